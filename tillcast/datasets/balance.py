@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.features.matrix import feature_matrix
-from tillcast.features.registry import MULTI_VALUED, TARGET, columns_of, select_features
+from tillcast.features.registry import TARGET, VARIANT_COLUMNS
 from tillcast.functions.literals import local_frame
 from tillcast.snapshots import DEFAULT_RUN_DAY, TRAINING_OFFSETS, Snapshots
 from tillcast.sources.tables import Source
@@ -26,14 +26,13 @@ class TooFewNonSellers(ValueError):
     """A date has more rows that sold than rows without a sale."""
 
 
-def random_number(rows: DataFrame, seed: int, purpose: str) -> Column:
+def random_number(seed: int, purpose: str) -> Column:
     """A uniform 64-bit number per feature row, the same on every run, layout and task retry.
 
     It hashes only the columns that tell rows apart, which are free of summation noise.
     """
-    variants = [name for name in columns_of(select_features(MULTI_VALUED)) if name in rows.columns]
     # The hash skips nulls, which would make it blind to where in a row they are.
-    cells = (F.expr(f"coalesce(double({name}), double('NaN'))") for name in variants)
+    cells = (F.expr(f"coalesce(double({name}), double('NaN'))") for name in VARIANT_COLUMNS)
     return F.xxhash64(F.lit(f"{purpose} {seed}"), "snapshot_date", "sku", *cells)
 
 
@@ -44,12 +43,13 @@ def balance(rows: DataFrame, seed: int = DEFAULT_SEED, strict: bool = False) ->
     which cell a date's quota runs out, so no date is ever sorted as a whole. `rows` is read twice.
     """
     sold, unsold = F.col(TARGET) > 0, F.col(TARGET).isNull()
-    numbered = rows.withColumn("_draw", random_number(rows, seed, "balance")).withColumn(
+    numbered = rows.withColumn("_draw", random_number(seed, "balance")).withColumn(
         "_cell", F.shiftright("_draw", 64 - _CELL_BITS)
     )
     quotas = _quotas(numbered, sold, unsold)
     _report_shortages(quotas, strict)
 
+    # One row per date, so the broadcast does not grow with the data.
     cuts = local_frame(
         rows.sparkSession,
         [(quota.snapshot_date, quota.last_cell, quota.left_to_draw) for quota in quotas],

@@ -50,7 +50,8 @@ def sellable_sku_base(spark: SparkSession, source: Source) -> DataFrame:
 
     Names are returned as stored. Items without a SKU, or sharing one, each keep their row.
     """
-    return _sellable(open_sources(spark, source)).select("item_id", "sku", "type_name", "brand_name")
+    items = _sellable(open_sources(spark, source))
+    return items.select("item_id", "sku", "type_name", "brand_name")
 
 
 def sellable_sku_top100(spark: SparkSession, source: Source, *, count: int = 100) -> DataFrame:

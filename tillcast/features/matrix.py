@@ -18,11 +18,14 @@ from tillcast.features.registry import (
     select_features,
     with_weekday,
 )
-from tillcast.operators.skew import spread
-from tillcast.snapshots import DEFAULT_RUN_DAY, YESTERDAY, Snapshots
+from tillcast.operators.daily_grid import daily_grid, join_spans, span_days
+from tillcast.snapshots import DEFAULT_RUN_DAY, HISTORY_OFFSETS, YESTERDAY, Snapshots
 from tillcast.sources.tables import Source, Sources, open_sources
 from tillcast.storage.workspace import as_table
 
+# A SKU with more items than this can fan out into too many rows for one task.
+CROWDED_SKU_ITEMS = 100
+
 
 def feature_scope(sources: Sources, snapshots: Snapshots, base: str = "training") -> Scope:
     """Resolve the SKU base once, as every feature family joins to it."""
@@ -30,19 +33,22 @@ def feature_scope(sources: Sources, snapshots: Snapshots, base: str = "training"
 
 
 def assemble(scope: Scope, features: Sequence[str] = FEATURE_NAMES) -> DataFrame:
-    """Join the named features for all dates in one plan that scans each fact table once.
+    """Join the named features for all dates in one plan that scans each event table once.
 
     A feature without a row for a SKU is null. Each family is free of repeats, so the result is
-    too, and needs no final shuffle to remove them.
+    too. A SKU's rows are generated in one task and never shuffled, unless some SKU is crowded, in
+    which case they are spread out date by date.
     """
     chosen = select_features(features)
     families = build_families(scope, [each for each in chosen if each is not WEEKDAY]).values()
-    rows = spread(scope.skus, "sku")
-    for undated in (family for family in families if "snapshot_date" not in family.columns):
-        rows = rows.join(undated, "sku", "left")
-    rows = scope.snapshots.on_every_date(rows)
-    for dated in (family for family in families if "snapshot_date" in family.columns):
-        rows = rows.join(dated, ["snapshot_date", "sku"], "left")
+    daily = [family for family in families if "snapshot_date" in family.columns]
+    rows = daily_grid(scope.skus, daily, scope.snapshots)
+    most_items = scope.items.groupBy("sku").count().agg(F.max("count")).first()[0] or 0
+    for spans in (family for family in families if "snapshot_date" not in family.columns):
+        if most_items > CROWDED_SKU_ITEMS:
+            rows = rows.join(span_days(spans, scope.snapshots), ["sku", "snapshot_date"], "left")
+        else:
+            rows = join_spans(rows, spans, "sku")
     return with_weekday(rows, scope.snapshots).select("snapshot_date", "sku", *columns_of(chosen))
 
 
@@ -109,6 +115,23 @@ def scoring_feature_matrix(
     return feature_matrix(spark, source, snapshots, base=base).drop("snapshot_date")
 
 
+def calendar_feature_matrix(
+    spark: SparkSession,
+    source: Source,
+    *,
+    run_day: date = DEFAULT_RUN_DAY,
+    offsets: Sequence[int] = HISTORY_OFFSETS,
+    span: int = 1,
+) -> DataFrame:
+    """Build all features for many past days by plain calendar days, so that they add up over time.
+
+    Unlike in the standard table, a sale or quote at midnight counts once, and `day_of_week` is each
+    date's own, so that a model can learn from it.
+    """
+    snapshots = Snapshots(run_day, offsets, span, closed_days=False, own_weekday=True)
+    return feature_matrix(spark, source, snapshots)
+
+
 def sku_fanout_audit(
     spark: SparkSession, source: Source, *, run_day: date = DEFAULT_RUN_DAY, offset: int = YESTERDAY
 ) -> DataFrame:

@@ -18,6 +18,7 @@ from tillcast.features.registry import (
     build_families,
     select_features,
 )
+from tillcast.operators.daily_grid import SPAN, span_days
 from tillcast.session import map_concurrently
 from tillcast.snapshots import DEFAULT_RUN_DAY, YESTERDAY, Snapshots
 from tillcast.sources.tables import Source, open_sources
@@ -32,7 +33,8 @@ def feature_table(
     (feature,) = select_features([name])
     sources = open_sources(spark, source)
     scope = Scope(sources, base_items(sources, base), snapshots)
-    return _narrow(feature.family(scope, feature.columns), feature)
+    rows = feature.family(scope, feature.columns)
+    return _narrow(span_days(rows, snapshots) if "first_date" in rows.columns else rows, feature)
 
 
 def feature_tables_export(
@@ -57,7 +59,7 @@ def feature_tables_export(
     tables = ResultTables(spark, output)
 
     def export_family(family: Family) -> list[DataFrame]:
-        with cached(families[family].drop("snapshot_date")) as rows:
+        with cached(families[family].drop("snapshot_date", *SPAN)) as rows:
             members = [feature for feature in chosen if feature.family is family]
             return [tables.save(_narrow(rows, each), "feature", each.name) for each in members]
 

@@ -2,14 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.features.catalog import sellable_items
 from tillcast.features.clicks import CLICK_COLUMNS, click_features
-from tillcast.features.prices import item_day_prices
+from tillcast.features.prices import price_spans
 from tillcast.features.sales import item_day_units
 from tillcast.functions.dates import within_days
+from tillcast.operators.daily_grid import SPAN, daily_grid, join_spans
 from tillcast.operators.skew import spread
 from tillcast.snapshots import DEFAULT_RUN_DAY, HISTORY_DAYS, Snapshots
 from tillcast.sources.tables import Source, open_sources
@@ -42,15 +43,34 @@ class Panel:
             .agg(F.zeroifnull(F.sum("units")).alias("units"))
         )
 
-    def prices(self) -> DataFrame:
-        """`web_price` and `base_price` at midnight, of the lowest item that has a price setting."""
+    def price_spans(self) -> DataFrame:
+        """Runs of days with the `web_price` and `base_price` of each SKU's lowest priced item.
+
+        An item stays priced once it has a setting, so its runs end where a lower item's begin.
+        """
         columns = ["web_price", "base_price"]
+        first, last = self.snapshots.first, self.snapshots.last
+        spans = (
+            price_spans(self.sources["item_history"], first, last, columns)
+            .join(self.items, "item_id")
+            .groupBy("sku", *SPAN)
+            .agg(*(F.min_by(name, "item_id").alias(name) for name in ("item_id", *columns)))
+        )
+        sku = Window.partitionBy("sku")
+        lower_items = sku.orderBy("item_rank").rangeBetween(Window.unboundedPreceding, -1)
+        taken_over = F.min("first_date").over(lower_items)
         return (
-            item_day_prices(self.sources["item_history"], self.items, self.snapshots, columns)
-            .groupBy(PANEL_KEY)
-            .agg(*(F.min_by(name, "item_id").alias(name) for name in columns))
+            spread(spans, "sku")
+            .withColumn("item_rank", F.dense_rank().over(sku.orderBy("item_id")))
+            .withColumn("last_date", F.least("last_date", F.date_sub(taken_over, 1)))
+            .where(F.col("first_date") <= F.col("last_date"))
+            .select("sku", *SPAN, *columns)
         )
 
+    def with_prices(self, rows: DataFrame) -> DataFrame:
+        """Add the prices at midnight to rows of SKUs and dates."""
+        return join_spans(rows, self.price_spans(), "sku")
+
     def competitor_lows(self) -> DataFrame:
         """The day's lowest competitor price above zero, as `min_competitor_price`."""
         time = F.col("price_time")
@@ -69,24 +89,28 @@ class Panel:
         return click_features(self.sources["click_event"], self.snapshots)
 
     def grid(self, *parts: DataFrame) -> DataFrame:
-        """Every SKU on every day, with its `type_id` and the given parts; missing counts are 0."""
-        rows = self.snapshots.on_every_date(spread(self.skus(), "sku"))
-        for part in parts:
-            rows = rows.join(part, PANEL_KEY, "left")
+        """Every SKU on every day with the given parts, partitioned by SKU. Missing counts are 0."""
+        rows = daily_grid(self.skus().select("sku"), parts, self.snapshots)
         counts = [name for name in ("units", *CLICK_COLUMNS) if name in rows.columns]
         return rows.withColumns({name: F.zeroifnull(name) for name in counts})
 
+    def whole(self) -> DataFrame:
+        return self.with_prices(self.grid(self.units(), self.competitor_lows(), self.clicks()))
+
 
 def sku_day_panel(
-    spark: SparkSession, source: Source, *, run_day: date = DEFAULT_RUN_DAY, days: int = HISTORY_DAYS
+    spark: SparkSession,
+    source: Source,
+    *,
+    run_day: date = DEFAULT_RUN_DAY,
+    days: int = HISTORY_DAYS,
 ) -> DataFrame:
     """Build one row per sellable SKU and calendar day, for analysis and per-SKU models.
 
     Unlike in the feature table, midnight counts once, a SKU has one price, missing counts are 0,
     and `day_of_week` (Sunday = 1) is the date's own.
     """
-    panel = Panel(spark, source, run_day, days)
-    rows = panel.grid(panel.units(), panel.prices(), panel.competitor_lows(), panel.clicks())
+    rows = Panel(spark, source, run_day, days).whole()
     return rows.select(
         *PANEL_KEY,
         F.dayofweek("snapshot_date").alias("day_of_week"),

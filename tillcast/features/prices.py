@@ -11,6 +11,7 @@ from tillcast.functions.dates import DAY_MICROS, epoch_micros, instant
 from tillcast.functions.prices import PRICE_COLUMNS, effective_discount, same_price, web_price
 from tillcast.operators.adjacent import with_next, with_previous
 from tillcast.operators.asof import asof_join, daily_spans, latest_per_key
+from tillcast.operators.daily_grid import span_days, without_overlaps
 from tillcast.operators.skew import spread
 from tillcast.snapshots import DEFAULT_RUN_DAY, HISTORY_OFFSETS, Snapshots
 from tillcast.sources.tables import Source, open_sources
@@ -59,18 +60,6 @@ def prices_on(history: DataFrame, day: date, columns: Sequence[str] = PRICE_COLU
     return price_spans(history, day, day, columns).select("item_id", *columns)
 
 
-def item_day_prices(
-    history: DataFrame,
-    items: DataFrame,
-    snapshots: Snapshots,
-    columns: Sequence[str] = PRICE_COLUMNS,
-) -> DataFrame:
-    """The prices of the given items at the start of each snapshot date, with their SKU."""
-    spans = price_spans(history, snapshots.first, snapshots.last, columns)
-    known = spread(spans, "item_id").join(items.select("item_id", "sku"), "item_id")
-    return snapshots.on_dates_between(known, F.col("first_date"), F.col("last_date"))
-
-
 def with_price_in_force(
     events: DataFrame, time: str, history: DataFrame, columns: Sequence[str]
 ) -> DataFrame:
@@ -79,8 +68,10 @@ def with_price_in_force(
 
 
 def price_features(history: DataFrame, items: DataFrame, snapshots: Snapshots) -> DataFrame:
-    daily = item_day_prices(history, items, snapshots)
-    return daily.select("snapshot_date", "sku", *PRICE_COLUMNS).distinct()
+    """Each SKU's distinct prices, with the runs of days on which one of its items had them."""
+    spans = price_spans(history, snapshots.first, snapshots.last)
+    known = spans.join(items.select("item_id", "sku"), "item_id").drop("item_id")
+    return without_overlaps(known)
 
 
 def web_price_history(spark: SparkSession, source: Source) -> DataFrame:
@@ -102,7 +93,8 @@ def price_asof(
     """
     sources = open_sources(spark, source)
     snapshots = Snapshots(run_day, offsets)
-    return price_features(sources["item_history"], sellable_items(sources), snapshots)
+    spans = price_features(sources["item_history"], sellable_items(sources), snapshots)
+    return span_days(spans, snapshots).select("snapshot_date", "sku", *PRICE_COLUMNS)
 
 
 def trailing_avg_discount(

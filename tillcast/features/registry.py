@@ -21,6 +21,7 @@ from tillcast.features.competitors import (
 from tillcast.features.prices import price_features
 from tillcast.features.sales import SALES_COLUMNS, sales_features
 from tillcast.functions.prices import PRICE_COLUMNS
+from tillcast.operators.daily_grid import daily_grid
 from tillcast.snapshots import YESTERDAY, Snapshots
 from tillcast.sources.tables import Sources
 
@@ -38,7 +39,8 @@ class Scope:
         return self.items.select("sku").distinct()
 
 
-# Gives at least the wanted columns, keyed by `sku` and, if they vary by day, `snapshot_date`.
+# Gives at least the wanted columns per `sku`. A row holds for its `snapshot_date`, or for the span
+# from its `first_date` to its `last_date`, or if it has neither, for every date.
 Family = Callable[[Scope, Sequence[str]], DataFrame]
 
 
@@ -69,7 +71,7 @@ def _sizes(scope: Scope, _: Sequence[str]) -> DataFrame:
 
 
 def _weekday(scope: Scope, _: Sequence[str]) -> DataFrame:
-    return with_weekday(scope.snapshots.on_every_date(scope.skus), scope.snapshots)
+    return with_weekday(daily_grid(scope.skus, [], scope.snapshots), scope.snapshots)
 
 
 def _competitors(scope: Scope, _: Sequence[str]) -> DataFrame:
@@ -115,6 +117,7 @@ INPUT_COLUMNS = tuple(column for column in FEATURE_COLUMNS if column != TARGET)
 
 # A SKU can have several values of these features on one date, and then has several rows.
 MULTI_VALUED = ("prices", "sizes", "peer_qty")
+VARIANT_COLUMNS = (*PRICE_COLUMNS, *SIZE_COLUMNS, "peer_qty")
 
 
 def select_features(names: Iterable[str]) -> list[Feature]:

@@ -1,6 +1,6 @@
 """Calendar arithmetic on zoneless timestamps. Nothing here depends on the session time zone."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 HOUR_MICROS = 3_600_000_000
 DAY_MICROS = 24 * HOUR_MICROS
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def instant(moment: date | datetime) -> Column:
     """A zoneless timestamp literal; a date stands for its opening midnight."""
@@ -44,10 +46,15 @@ def week_start(day: Column) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970 on the timestamp's own clock."""
-    elapsed = time - instant(date(1970, 1, 1))
+    elapsed = time - instant(_EPOCH)
     return F.call_function("div", elapsed, F.expr("INTERVAL '0.000001' SECOND"))
 
 
+def instant_at(micros: int) -> Column:
+    """The timestamp literal whose `epoch_micros` is given."""
+    return instant(_EPOCH + timedelta(microseconds=micros))
+
+
 def floor_to(micros: Column, width: int) -> Column:
     """The start of the `width`-long slice of time that holds the instant."""
     return micros - F.pmod(micros, F.lit(width))

@@ -1,2 +1,2 @@
--- uses: judged_clicks
-SELECT action_object, key_status, sku, count(*) AS row_count FROM judged_clicks GROUP BY ALL
+-- uses: keyed_clicks
+SELECT action_object, key_status, sku, count(*) AS row_count FROM keyed_clicks GROUP BY ALL

@@ -80,4 +80,4 @@ class _Progress:
         return {date.fromisoformat(day) for day, state in states.items() if state == wanted}
 
     def _notes(self) -> list[str]:
-        return [name for name in files.list_names(self.spark, self.folder) if name.endswith(".json")]
+        return files.list_names(self.spark, self.folder, ".json")

@@ -3,16 +3,17 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.features.catalog import sellable_items
 from tillcast.features.registry import FEATURE_SCHEMA
 from tillcast.features.sales import SALES_COLUMNS, sales_features
-from tillcast.functions.dates import instant
+from tillcast.functions.dates import epoch_micros, instant, instant_at
 from tillcast.snapshots import DEFAULT_RUN_DAY, HISTORY_OFFSETS, Snapshots
 from tillcast.sources.tables import Source, open_sources
+from tillcast.storage import files
 from tillcast.storage.partitioned import MergedTable
 from tillcast.storage.workspace import output_folder
 
@@ -29,17 +30,32 @@ class SalesFeatureTable:
         self.items = items
         self.snapshots = snapshots
         schema = StructType([FEATURE_SCHEMA[name] for name in (*_KEY, *SALES_COLUMNS)])
-        schema.add("changed_by", "string").add("change", "string")
+        schema.add("changed_by", "long").add("change", "string")
         self.table = MergedTable(items.sparkSession, path, schema, "snapshot_date")
+        windows = repr(snapshots)
+        if files.keep_note(items.sparkSession, f"{path}/_windows.json", lambda: windows) != windows:
+            raise ValueError(f"{path} holds sums for other dates or another span")
 
-    def merge(self, load_id: str, orders: DataFrame) -> None:
-        """Add order events that no other load holds. Merging the same load again does nothing."""
-        sums = sales_features(orders, self.items, self.snapshots)
+    def merge_up_to(self, orders: DataFrame, loaded_by: Column) -> None:
+        """Add the events that were loaded after the last merge and no later than `loaded_by`.
+
+        The limit may be an aggregate over `orders`. It names the load, so that an event is added
+        once however often the merge is repeated or restarted.
+        """
+        load_id = orders.agg(epoch_micros(loaded_by)).first()[0]
+        merged = self.table.merged_loads()
+        if load_id is None or (merged and load_id <= merged[-1]):
+            return
+        load = orders.where(F.col("loaded_at") <= instant_at(load_id))
+        if merged:
+            load = load.where(F.col("loaded_at") > instant_at(merged[-1]))
+        sums = sales_features(load, self.items, self.snapshots)
         self.table.merge(load_id, sums, lambda stored, new: _add_sums(stored, new, load_id))
 
-    def restated_by(self, load_id: str) -> DataFrame:
-        """All rows, with the `merge_action` that the latest load took on each."""
-        action = F.when(F.col("changed_by") == load_id, F.col("change")).otherwise("unchanged")
+    def read(self) -> DataFrame:
+        """All rows, with the `merge_action` of the latest load after the first build."""
+        latest = self.table.merged_loads()[1:][-1:]
+        action = F.when(F.col("changed_by").isin(latest), F.col("change")).otherwise("unchanged")
         return self.table.read().select(*_KEY, *SALES_COLUMNS, action.alias("merge_action"))
 
 
@@ -55,20 +71,18 @@ def late_sales_merge(
 ) -> DataFrame:
     """Merge recently loaded order events into stored sales features, showing what was restated.
 
-    The table is first built from the events loaded up to midnight `built_days_ago` days before the
-    run day. All later arrivals are then merged in, however old the sales they describe.
+    A new table is first built from the events loaded up to midnight `built_days_ago` days before
+    the run day. All later arrivals are then merged in, however old the sales they describe.
     """
     sources = open_sources(spark, source)
     path = f"{output_folder(spark, output)}/{run_day}sales_features"
     table = SalesFeatureTable(path, sellable_items(sources), Snapshots(run_day, offsets, span))
-    built_on = run_day - timedelta(built_days_ago)
-    in_first_build = F.col("loaded_at") <= instant(built_on)
-    table.merge("first-build", sources["order_event"].where(in_first_build))
-    table.merge("later-arrivals", sources["order_event"].where(~in_first_build))
-    return table.restated_by("later-arrivals")
+    table.merge_up_to(sources["order_event"], instant(run_day - timedelta(built_days_ago)))
+    table.merge_up_to(sources["order_event"], F.max("loaded_at"))
+    return table.read()
 
 
-def _add_sums(stored: DataFrame, load: DataFrame, load_id: str) -> DataFrame:
+def _add_sums(stored: DataFrame, load: DataFrame, load_id: int) -> DataFrame:
     added = load.select(*_KEY, *(F.col(name).alias(f"added_{name}") for name in SALES_COLUMNS))
     sums = {
         name: F.coalesce(F.col(name) + F.col(f"added_{name}"), name, f"added_{name}")

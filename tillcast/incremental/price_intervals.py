@@ -23,7 +23,8 @@ class PriceIntervalTable:
         self.intervals = MergedTable(
             spark,
             f"{folder}/price_intervals",
-            f"item_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, {_PRICES}, bucket int",
+            "item_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, "
+            f"{_PRICES}, bucket int",
             "bucket",
         )
         self.log = AppendOnlyTable(
@@ -58,13 +59,13 @@ def price_interval_merge(
 ) -> DataFrame:
     """Bring the stored table of price periods up to date with the price history, and return it.
 
-    Settings saved since the last merged batch are taken in as `batches` runs of ascending id.
+    Settings saved since the last merged batch are taken in as `batches` runs of ascending id,
+    each named after its highest.
     """
     history = open_sources(spark, source)["item_history"]
     table = PriceIntervalTable(output_folder(spark, output), history)
-    merged_up_to = max(map(int, table.intervals.merged_loads()), default=None)
-    if merged_up_to is not None:
-        history = history.where(F.col("history_id") > merged_up_to)
+    if merged := table.intervals.merged_loads():
+        history = history.where(F.col("history_id") > merged[-1])
     lowest, highest = history.agg(F.min("history_id"), F.max("history_id")).first()
     if lowest is not None:
         width = (highest - lowest) // batches + 1

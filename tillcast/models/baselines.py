@@ -76,7 +76,11 @@ def naive_sku_mae(
 
 
 def smoothed_demand_forecast(
-    spark: SparkSession, source: Source, *, run_day: date = DEFAULT_RUN_DAY, days: int = HISTORY_DAYS
+    spark: SparkSession,
+    source: Source,
+    *,
+    run_day: date = DEFAULT_RUN_DAY,
+    days: int = HISTORY_DAYS,
 ) -> DataFrame:
     """Forecast each SKU's demand for the run day by exponential smoothing.
 

@@ -25,9 +25,16 @@ def cold_start_neighbours(
     items = as_table(
         sources["catalog_item"]
         .join(prices, "item_id")
-        .where(F.col("type_id").isNotNull() & (F.col("volume_liter") > 0) & (F.col("start_price") > 0))
         .join(item_units(sources["order_event"].where(F.col("qty") > 0)), "item_id", "left")
-        .selectExpr("item_id AS id", "type_id AS group", "ln(start_price) AS x", "ln(volume_liter) AS y", "units")
+        .where(F.col("type_id").isNotNull())
+        .where((F.col("start_price") > 0) & (F.col("volume_liter") > 0))
+        .select(
+            F.col("item_id").alias("id"),
+            F.col("type_id").alias("group"),
+            F.log("start_price").alias("x"),
+            F.log("volume_liter").alias("y"),
+            "units",
+        )
     )
     cold = items.where(F.col("units").isNull()).drop("units")
     return nearest_neighbours(cold, items.dropna(subset=["units"]), count).selectExpr(

@@ -15,7 +15,7 @@ from tillcast.operators.regression import (
     least_squares_by_group,
     linear_prediction,
 )
-from tillcast.operators.skew import salted_join, spread
+from tillcast.operators.skew import salted_join
 from tillcast.snapshots import DEFAULT_RUN_DAY, HISTORY_DAYS
 from tillcast.sources.tables import Source
 from tillcast.storage.workspace import as_table
@@ -27,7 +27,11 @@ RIDGE = 1.0
 
 
 def median_demand_regression(
-    spark: SparkSession, source: Source, *, run_day: date = DEFAULT_RUN_DAY, days: int = HISTORY_DAYS
+    spark: SparkSession,
+    source: Source,
+    *,
+    run_day: date = DEFAULT_RUN_DAY,
+    days: int = HISTORY_DAYS,
 ) -> DataFrame:
     """Fit a linear model of next week's units that minimises the mean absolute error.
 
@@ -80,7 +84,8 @@ def sale_probability_model(
     is_test = F.col("snapshot_date") > panel.snapshots.last - timedelta(test_days)
     train = cases.where(~is_test).withColumn("features", array_to_vector(F.array(*inputs)))
     fitted = LogisticRegression(labelCol="sold", regParam=1e-4, tol=1e-4).fit(train)
-    log_odds = linear_prediction([fitted.intercept, *fitted.coefficients.toArray().tolist()], inputs)
+    weights = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
+    log_odds = linear_prediction(weights, inputs)
     return cases.where(is_test).select(
         *PANEL_KEY,
         F.col("sold").cast("boolean"),
@@ -110,7 +115,7 @@ def per_type_demand_models(
         "overall_rate": F.col("units_so_far") / days_so_far,
     }
     rows = _with_totals(panel.grid(panel.units(), panel.clicks()), "units").withColumns(inputs)
-    cases = as_table(rows.select(*PANEL_KEY, "type_id", "units", *inputs))
+    cases = as_table(rows.select(*PANEL_KEY, "units", *inputs).join(panel.skus(), "sku"))
     is_test = F.col("snapshot_date") > panel.snapshots.last - timedelta(test_days)
     models = least_squares_by_group(cases.where(~is_test), "type_id", list(inputs), "units", RIDGE)
     forecast = F.greatest(linear_prediction(F.col("weights"), inputs), F.lit(0.0))
@@ -127,8 +132,7 @@ def per_type_demand_models(
 
 
 def _daily_rows(panel: Panel) -> DataFrame:
-    rows = panel.grid(panel.units(), panel.prices(), panel.competitor_lows(), panel.clicks())
-    marked = rows.withColumn("sold", (F.col("units") > 0).cast("int"))
+    marked = panel.whole().withColumn("sold", (F.col("units") > 0).cast("int"))
     return _with_totals(marked, "sold", "views_qty", "cart_qty")
 
 
@@ -158,7 +162,7 @@ def _sku_days() -> WindowSpec:
 def _with_totals(rows: DataFrame, *counts: str) -> DataFrame:
     """Add `NAME_so_far`, each count's sum over the SKU's earlier days."""
     totals = {f"{name}_so_far": F.sum(name).over(_sku_days()) - F.col(name) for name in counts}
-    return spread(rows, "sku").withColumns(totals)
+    return rows.withColumns(totals)
 
 
 def _past_sum(count: str, days: int) -> Column:

@@ -90,7 +90,7 @@ class DemandModel:
             raise ValueError("there are no training rows: nothing sold on the training dates")
         medians = {name: medians[name] for name in INPUT_COLUMNS if name in medians}
         cases = rows.select(
-            random_number(rows, seed, "training").alias("case_id"),
+            random_number(seed, "training").alias("case_id"),
             _input_array(medians).alias("inputs"),
             F.zeroifnull(TARGET).alias("label"),
         )
@@ -107,7 +107,11 @@ class DemandModel:
 
     def save(self, spark: SparkSession, folder: str, run_day: date) -> None:
         """Save under the run day's date, replacing an earlier model of that day."""
-        description = {"settings": asdict(self.settings), "medians": self.medians, "span": self.span}
+        description = {
+            "settings": asdict(self.settings),
+            "medians": self.medians,
+            "span": self.span,
+        }
         with replacing(spark, model_path(folder, run_day)) as draft:
             self.forest.save(spark, f"{draft}/forest")
             files.write_note(spark, f"{draft}/model.json", description)

@@ -2,25 +2,30 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.features.panel import PANEL_KEY, Panel
+from tillcast.features.panel import Panel
 from tillcast.functions.prices import is_cheaper
 from tillcast.operators.skew import salted_join, spread
 from tillcast.snapshots import DEFAULT_RUN_DAY, HISTORY_DAYS
 from tillcast.sources.tables import Source
-from tillcast.storage.workspace import materialize
+from tillcast.storage.workspace import as_table
 
 ELASTICITY_LIMIT = 10.0
 
-# Each pass cuts a type's interval into this many parts; three narrow it from 20 to 0.0006.
-_SEARCH_PARTS = 32
-_SEARCH_PASSES = 3
+# Each pass cuts a type's interval into this many parts. Two narrow it from 20 to 0.0125, across
+# which the slope of the likelihood is straight enough to interpolate.
+_SEARCH_PARTS = 40
+_SEARCH_PASSES = 2
 
 
 def sku_price_elasticity(
-    spark: SparkSession, source: Source, *, run_day: date = DEFAULT_RUN_DAY, days: int = HISTORY_DAYS
+    spark: SparkSession,
+    source: Source,
+    *,
+    run_day: date = DEFAULT_RUN_DAY,
+    days: int = HISTORY_DAYS,
 ) -> DataFrame:
     """Fit each SKU's own line of ln(1 + units) against ln(price), days without sales included.
 
@@ -53,7 +58,11 @@ def sku_price_elasticity(
 
 
 def type_price_elasticity(
-    spark: SparkSession, source: Source, *, run_day: date = DEFAULT_RUN_DAY, days: int = HISTORY_DAYS
+    spark: SparkSession,
+    source: Source,
+    *,
+    run_day: date = DEFAULT_RUN_DAY,
+    days: int = HISTORY_DAYS,
 ) -> DataFrame:
     """Estimate one elasticity per product type, allowing each SKU its own level of demand.
 
@@ -61,91 +70,76 @@ def type_price_elasticity(
     which leaves a concave likelihood in the elasticity alone. Its peak, or the limit of -10 or 10
     that it keeps rising toward, is bracketed for all types at once.
     """
-    skus = materialize(_price_profiles(Panel(spark, source, run_day, days)))
-    types = skus.groupBy("type_id").agg(
-        F.count("*").alias("sku_count"),
-        F.sum("day_count").alias("day_count"),
-        F.lit(-ELASTICITY_LIMIT).alias("low"),
+    prices = as_table(_sku_prices(Panel(spark, source, run_day, days)))
+    types = prices.groupBy("type_id").agg(
+        F.count_distinct("sku").alias("sku_count"), F.sum("days").alias("day_count")
     )
-    width = 2 * ELASTICITY_LIMIT
-    for _ in range(_SEARCH_PASSES):
-        width /= _SEARCH_PARTS
-        types = materialize(_narrow(types, skus, width))
-    low = F.col("low")
-    elasticity = (
-        F.when(low == -ELASTICITY_LIMIT, low)
-        .when(low + width == ELASTICITY_LIMIT, ELASTICITY_LIMIT)
-        .otherwise(low + width / 2)
+    brackets = types.select(
+        "type_id", F.lit(-ELASTICITY_LIMIT).alias("low"), F.lit(ELASTICITY_LIMIT).alias("high")
     )
-    return types.select("type_id", "sku_count", "day_count", elasticity.alias("elasticity"))
+    for _ in range(_SEARCH_PASSES):
+        brackets = as_table(_narrow(brackets, prices))
+    part_way = F.zeroifnull(F.col("rise") / (F.col("rise") + F.col("fall")))
+    peak = F.col("low") + part_way * (F.col("high") - F.col("low"))
+    return types.join(brackets.select("type_id", peak.alias("elasticity")), "type_id")
 
 
 def _priced_days(panel: Panel) -> DataFrame:
-    """The SKU-days that have a real price and no net returns."""
-    return (
-        panel.prices()
-        .where(F.col("web_price") > 0)
-        .join(panel.units(), PANEL_KEY, "left")
-        .fillna({"units": 0})
-        .where(F.col("units") >= 0)
-    )
+    """The SKU-days that have a real price and no net returns, partitioned by SKU."""
+    rows = panel.with_prices(panel.grid(panel.units()))
+    return rows.where((F.col("web_price") > 0) & (F.col("units") >= 0))
+
 
+def _sku_prices(panel: Panel) -> DataFrame:
+    """The days and units at each price of the SKUs that sold and changed price.
 
-def _price_profiles(panel: Panel) -> DataFrame:
-    """The SKUs that sold and changed price, each with its days and units at every log price."""
-    at_price = (
+    A price is given as its log ratio to the SKU's lowest, and to its highest.
+    """
+    sku, price = Window.partitionBy("sku"), F.col("web_price")
+    lowest, highest = F.min(price).over(sku), F.max(price).over(sku)
+    return (
         _priced_days(panel)
         .groupBy("sku", "web_price")
         .agg(F.count("*").alias("days"), F.sum("units").alias("units"))
-        .withColumn("x", F.log("web_price"))
-    )
-    return (
-        spread(at_price, "sku")
-        .groupBy("sku")
-        .agg(
-            # The list is short: a SKU has at most one price per day.
-            F.collect_list(F.struct("x", "days", "units")).alias("prices"),
-            F.sum("days").alias("day_count"),
-            F.sum("units").alias("units"),
-            F.min("x").alias("lowest_x"),
-            F.max("x").alias("highest_x"),
-            is_cheaper(F.min("web_price"), F.max("web_price")).alias("price_moved"),
+        .select(
+            "sku",
+            "days",
+            "units",
+            F.log(price / lowest).alias("over_lowest"),
+            F.log(price / highest).alias("over_highest"),
+            (is_cheaper(lowest, highest) & (F.sum("units").over(sku) > 0)).alias("informative"),
         )
-        .where(F.col("price_moved") & (F.col("units") > 0))
+        .where("informative")
         .join(panel.skus(), "sku")
     )
 
 
-def _narrow(types: DataFrame, skus: DataFrame, width: float) -> DataFrame:
-    """Move each type's `low` up to the last grid point at which its likelihood still rises."""
-    rising = (
-        salted_join(skus, types.drop("day_count"), ["type_id"], size="sku_count")
-        .withColumn("part", F.explode(F.sequence(F.lit(1), F.lit(_SEARCH_PARTS - 1))))
-        .withColumn("tried", F.col("low") + F.col("part") * width)
+def _narrow(brackets: DataFrame, prices: DataFrame) -> DataFrame:
+    """The neighbouring grid points between which each type's likelihood turns from rise to fall.
+
+    Its slope is the log price summed over the units sold, less what the elasticity would expect.
+    Prices are measured from the one that the elasticity favours most, so that no power overflows
+    and the sign stays right where the slope is nearly 0.
+    """
+    tried, slope = F.col("tried"), F.col("slope")
+    x = F.when(tried < 0, F.col("over_lowest")).otherwise(F.col("over_highest"))
+    weight = F.col("days") * F.exp(tried * x)
+    sku_slope = F.sum(F.col("units") * x) - F.sum("units") * F.sum(weight * x) / F.sum(weight)
+    rising, falling = F.when(slope > 0, tried), F.when(slope <= 0, tried)
+    part_width = (F.col("high") - F.col("low")) / _SEARCH_PARTS
+    return (
+        spread(salted_join(prices, brackets, ["type_id"]), "sku")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_SEARCH_PARTS))))
+        .withColumn("tried", F.col("low") + F.col("part") * part_width)
+        .groupBy("type_id", "tried", "sku")
+        .agg(sku_slope.alias("slope"))
         .groupBy("type_id", "tried")
-        .agg(F.sum(_likelihood_slope(F.col("tried"))).alias("slope"))
-        .where(F.col("slope") > 0)
+        .agg(F.sum("slope").alias("slope"))
         .groupBy("type_id")
-        .agg(F.max("tried").alias("raised"))
+        .agg(
+            F.coalesce(F.max(rising), F.min(tried)).alias("low"),
+            F.coalesce(F.min(falling), F.max(tried)).alias("high"),
+            F.max_by(slope, rising).alias("rise"),
+            F.min_by(-slope, falling).alias("fall"),
+        )
     )
-    moved = types.join(rising, "type_id", "left")
-    return moved.withColumn("low", F.coalesce("raised", "low")).drop("raised")
-
-
-def _likelihood_slope(elasticity: Column) -> Column:
-    """A SKU's log price summed over the units it sold, less what the elasticity would expect.
-
-    Prices are measured from the one the elasticity favours most, so that no power overflows and
-    the sign stays right where the slope is nearly 0.
-    """
-    origin = F.when(elasticity < 0, F.col("lowest_x")).otherwise(F.col("highest_x"))
-
-    def add(sums: Column, price: Column) -> Column:
-        x = price["x"] - origin
-        weight = price["days"] * F.exp(elasticity * x)
-        return F.array(sums[0] + price["units"] * x, sums[1] + weight * x, sums[2] + weight)
-
-    def finish(sums: Column) -> Column:
-        return sums[0] - F.col("units") * sums[1] / sums[2]
-
-    return F.aggregate("prices", F.lit([0.0, 0.0, 0.0]), add, finish)

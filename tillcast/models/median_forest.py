@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillcast.functions.literals import array_literal
 from tillcast.operators.medians import quantile_values
 from tillcast.operators.skew import spread
 from tillcast.storage import files
@@ -71,23 +70,17 @@ class MedianForest:
         return forest
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `prediction`, the mean of the trees' leaf medians, without leaving the JVM."""
+        """Add `prediction`, the mean of the medians of the leaves that a row's `inputs` reach."""
         tree_count, node_count = self.median.shape
-        split_input = array_literal(self.split_input.tolist(), "array<int>")
-        threshold = array_literal(self.threshold.tolist(), "array<double>")
-        median = array_literal(self.median.tolist(), "array<double>")
+        depth = node_count.bit_length() - 2
 
-        def add_tree(total: Column, tree: Column) -> Column:
-            def descend(node: Column, _: Column) -> Column:
-                tested = split_input[tree][node]
-                above = F.col("inputs")[tested] > threshold[tree][node]
-                return F.when(tested == _LEAF, node).otherwise(2 * node + above.cast("int"))
+        @F.arrow_udf("double")
+        def mean_of_leaves(inputs: pa.Array) -> pa.Array:
+            values = _matrix(inputs)
+            leaves = [self.nodes_reached(tree, values, depth) for tree in range(tree_count)]
+            return pa.array(np.take_along_axis(self.median, np.array(leaves), axis=1).mean(axis=0))
 
-            levels = F.array_repeat(F.lit(0), node_count.bit_length() - 2)
-            return total + median[tree][F.aggregate(levels, F.lit(1), descend)]
-
-        trees = F.sequence(F.lit(0), F.lit(tree_count - 1))
-        return rows.withColumn("prediction", F.aggregate(trees, F.lit(0.0), add_tree) / tree_count)
+        return rows.withColumn("prediction", mean_of_leaves("inputs"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         arrays = {name: array.tolist() for name, array in vars(self).items()}
@@ -159,7 +152,7 @@ def _split_level(
     ) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(int)
         for batch in batches:
-            for label, counts in zip(batch["label"].to_pylist(), _matrix(batch, "counts")):
+            for label, counts in zip(batch["label"].to_pylist(), _matrix(batch["counts"])):
                 totals[label] += counts.reshape(shape).astype(np.int64)
         labels = sorted(totals)
         best = best_split(np.array(labels), np.stack([totals[label] for label in labels], axis=-1))
@@ -179,13 +172,13 @@ def _count_batch(
     shape: tuple[int, int],
 ) -> Iterator[tuple[tuple[int, int, int], np.ndarray]]:
     """Per tree, open node and label: the resampled number of rows in every bin of every input."""
-    inputs, (input_count, bin_count) = _matrix(batch, "inputs"), shape
+    inputs, (input_count, bin_count) = _matrix(batch["inputs"]), shape
     labels, label_index = np.unique(batch["label"].to_numpy(), return_inverse=True)
     cells = np.column_stack(
         [at * bin_count + np.searchsorted(cuts[at], inputs[:, at]) for at in range(input_count)]
     )
     cell_count = input_count * bin_count
-    for tree, weights in enumerate(_matrix(batch, "weights").T):
+    for tree, weights in enumerate(_matrix(batch["weights"]).T):
         node = forest.nodes_reached(tree, inputs, depth)
         drawn = np.repeat(np.arange(len(node)), weights * (node >= 2**depth))
         groups, group = np.unique((node * len(labels) + label_index)[drawn], return_inverse=True)
@@ -204,10 +197,11 @@ def best_split(labels: np.ndarray, counts: np.ndarray) -> dict:
     whole = left[0, -1]
     error = _absolute_error(labels, left) + _absolute_error(labels, whole - left)
     best = np.unravel_index(error.argmin(), error.shape)
-    if error[best] >= _absolute_error(labels, whole):
-        return {"median": _median(labels, whole)}
-    sides = [_median(labels, left[best]), _median(labels, whole - left[best])]
-    return {"median": _median(labels, whole), "input": best[0], "bin": best[1], "side_medians": sides}
+    node = {"median": _median(labels, whole)}
+    if error[best] < _absolute_error(labels, whole):
+        sides = [_median(labels, left[best]), _median(labels, whole - left[best])]
+        node |= {"input": best[0], "bin": best[1], "side_medians": sides}
+    return node
 
 
 def _absolute_error(labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -223,5 +217,5 @@ def _median(labels: np.ndarray, counts: np.ndarray) -> float:
     return float(labels[np.searchsorted(below, middle_ranks)].mean())
 
 
-def _matrix(batch: pa.RecordBatch, column: str) -> np.ndarray:
-    return batch[column].flatten().to_numpy().reshape(batch.num_rows, -1)
+def _matrix(arrays: pa.Array) -> np.ndarray:
+    return arrays.flatten().to_numpy().reshape(len(arrays), -1)

@@ -36,8 +36,9 @@ class Trial:
 
     def fit(self, span: int, forest: ForestSettings, seed: int) -> DemandModel:
         """Fit on the inputs that have values in both splits."""
-        usable = {name: fill for name, fill in self.train_medians.items() if name in self.test_medians}
-        return DemandModel.fit(self.splits.train, usable, span, forest, seed)
+        usable = self.train_medians.keys() & self.test_medians.keys()
+        medians = {name: self.train_medians[name] for name in usable}
+        return DemandModel.fit(self.splits.train, medians, span, forest, seed)
 
     def predict_test(self, model: DemandModel) -> DataFrame:
         return model.predict(fill_target(fill_inputs(self.splits.test, self.test_medians)))

@@ -15,7 +15,7 @@ from tillcast.features.registry import INPUT_COLUMNS, TARGET
 from tillcast.functions.literals import local_frame
 from tillcast.models.baselines import recent_average
 from tillcast.models.demand import DEFAULT_FOREST, DemandModel, ForestSettings
-from tillcast.models.errors import mean_absolute_error
+from tillcast.models.errors import absolute_error, mean_absolute_error
 from tillcast.models.training import Trial
 from tillcast.operators.running import with_position
 from tillcast.operators.skew import spread
@@ -126,29 +126,26 @@ def permutation_importance(model: DemandModel, rows: DataFrame, seed: int) -> Da
     """Pair each row with a donor by one random permutation, and swap in one input at a time."""
     rows = materialize(fill_target(rows))
     own, donors = (
-        with_position(rows, [random_number(rows, seed, purpose)], "position")
+        with_position(rows, [random_number(seed, purpose)], "position")
         for purpose in ("own order", "donor order")
     )
     donated = donors.select("position", F.struct(*INPUT_COLUMNS).alias("donor"))
     paired = model.predict(spread(own, "position").join(donated, "position"))
+    swaps = (f"if(feature_name = '{name}', donor.{name}, {name}) {name}" for name in INPUT_COLUMNS)
     shuffled = (
         paired.withColumnRenamed("prediction", "unshuffled")
         .withColumn("feature_name", F.explode(F.lit(list(INPUT_COLUMNS))))
-        .selectExpr(
-            "feature_name",
-            "unshuffled",
-            TARGET,
-            *(f"if(feature_name = '{name}', donor.{name}, {name}) {name}" for name in INPUT_COLUMNS),
-        )
+        .selectExpr("feature_name", "unshuffled", TARGET, *swaps)
     )
-    base_mae = mean_absolute_error(F.col("unshuffled"))
+    base_mae = model.predict(rows).agg(mean_absolute_error(F.col("prediction"))).first()[0]
+    increase = absolute_error(F.col("prediction")) - absolute_error(F.col("unshuffled"))
     return (
         model.predict(shuffled)
         .groupBy("feature_name")
         .agg(
             F.count("*").alias("row_count"),
-            base_mae.alias("base_mae"),
-            (mean_absolute_error(F.col("prediction")) - base_mae).alias("mae_increase"),
+            F.lit(base_mae).cast("double").alias("base_mae"),
+            F.avg(increase).alias("mae_increase"),
         )
     )
 

@@ -13,6 +13,7 @@ from tillcast.functions.dates import (
     instant,
     next_midnight_date,
 )
+from tillcast.operators.skew import spread
 
 BURST_LANES = 64
 
@@ -41,7 +42,8 @@ def daily_spans(
     if first == last:
         return winners.withColumn("last_date", F.col("first_date"))
     superseded = F.lead("first_date").over(Window.partitionBy(key).orderBy("first_date"))
-    return winners.withColumn("last_date", F.coalesce(F.date_sub(superseded, 1), F.lit(last)))
+    last_date = F.coalesce(F.date_sub(superseded, 1), F.lit(last))
+    return spread(winners, key).withColumn("last_date", last_date)
 
 
 def asof_join(
@@ -63,9 +65,9 @@ def asof_join(
     at = F.col("_at")
     hour = floor_to(at, HOUR_MICROS)
     any_lane = F.pmod(F.xxhash64(*events.columns), F.lit(BURST_LANES))
-    placed = events.withColumn("_at", epoch_micros(F.col(event_time))).withColumns(
-        {"_hour": hour, "_lane": F.when(F.col(key).isNotNull() & (at > hour), 0).otherwise(any_lane)}
-    )
+    lane = F.when(F.col(key).isNotNull() & (at > hour), 0).otherwise(any_lane)
+    timed = events.withColumn("_at", epoch_micros(F.col(event_time)))
+    placed = timed.withColumns({"_hour": hour, "_lane": lane})
     timeline = placed.unionByName(
         changes.withColumns({"_hour": hour, "_lane": F.lit(0)}), allowMissingColumns=True
     ).unionByName(_opening_versions(placed, changes, key), allowMissingColumns=True)

@@ -53,8 +53,10 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that links to a lower one has no other link."""
     ends = links.selectExpr("stack(2, node, true, neighbour, false) AS (node, links_down)")
-    degrees = ends.groupBy("node").agg(F.max("links_down").alias("links_down"), F.count("*").alias("n"))
-    return degrees.where(F.col("links_down") & (F.col("n") > 1)).isEmpty()
+    degrees = ends.groupBy("node").agg(
+        F.max("links_down").alias("links_down"), F.count("*").alias("degree")
+    )
+    return degrees.where(F.col("links_down") & (F.col("degree") > 1)).isEmpty()
 
 
 def ancestor_closure(parents: DataFrame) -> DataFrame:
@@ -63,9 +65,8 @@ def ancestor_closure(parents: DataFrame) -> DataFrame:
     A parent that is not a node ends the chain, and a cycle is gone through once. Each pass doubles
     the length of the chains covered.
     """
-    known = parents.select(F.col("node").alias("parent"))
-    jumps = materialize(parents.join(known, "parent", "left_semi").selectExpr("node", "parent AS via"))
-    closure = materialize(parents.selectExpr("node", "node AS ancestor"))
+    jumps = parents.selectExpr("node", "parent AS via")
+    closure = parents.selectExpr("node", "node AS ancestor")
     size = closure.count()
     while True:
         further = jumps.join(closure.withColumnRenamed("node", "via"), "via").drop("via")

@@ -52,8 +52,9 @@ def nearest_neighbours(queries: DataFrame, targets: DataFrame, count: int) -> Da
 
 def _cell(level: int | None) -> Column:
     """A target's cell at a level, which is the number of low grid bits left out; None is all."""
-    corner = (F.lit(0).cast("long") if level is None else F.shiftright(a, level) for a in ("gx", "gy"))
-    return F.array(*corner)
+    if level is None:
+        return F.lit(0)
+    return F.array(F.shiftright("gx", level), F.shiftright("gy", level))
 
 
 def _levels(points: DataFrame) -> list[int]:
@@ -87,10 +88,11 @@ def _prune(boxes: DataFrame, count: int) -> DataFrame:
     nearest = _length(*(F.greatest(below, beyond, F.lit(0.0)) for below, beyond in outside))
     farthest = _length(*(F.least(below, beyond) for below, beyond in outside))
     query = Window.partitionBy("id")
+    far_enough = F.when(F.col("enclosed") >= count, F.col("farthest"))
     return (
         boxes.withColumns({"nearest": nearest, "farthest": farthest})
         .withColumn("enclosed", F.sum("targets").over(query.orderBy("farthest")))
-        .withColumn("radius", F.min(F.when(F.col("enclosed") >= count, F.col("farthest"))).over(query))
+        .withColumn("radius", F.min(far_enough).over(query))
         .where(F.col("radius").isNull() | (F.col("nearest") <= F.col("radius")))
         .select("id", "group", "x", "y", F.col("subcell").alias("cell"))
     )

@@ -92,11 +92,11 @@ class _SmoothedLoss:
         self, weights: np.ndarray, softness: float
     ) -> tuple[float, float, np.ndarray, np.ndarray]:
         """The error, its lower bound, and the negative gradient and Hessian of the smooth loss."""
-        smooth = F.expr(f"sqrt(r * r + {_double(softness**2)})")
+        s_squared = _double(softness**2)
         totals = (
             self._residuals(weights)
-            .withColumn("smooth", smooth)
-            .withColumn("bend", F.expr(f"count * {_double(softness**2)} / (smooth * smooth * smooth)"))
+            .withColumn("smooth", F.expr(f"sqrt(r * r + {s_squared})"))
+            .withColumn("bend", F.expr(f"count * {s_squared} / (smooth * smooth * smooth)"))
             .agg(
                 _sums(["double(count)", "count * abs(r)", "count * r * r / smooth"]),
                 _sums(f"count * r / smooth * {term}" for term in self.terms),

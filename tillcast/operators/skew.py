@@ -33,7 +33,7 @@ def salted_join(
     size: str | None = None,
     rows_per_lane: int = ROWS_PER_LANE,
 ) -> DataFrame:
-    """An inner or left join that deals the rows of each hot key out over several tasks.
+    """An inner, left or semi join that deals the rows of each hot key out over several tasks.
 
     Spark cannot split a skewed join whose other side is an aggregate on the join key, which is
     what joining group totals back to their rows looks like. Here a hot key gets lanes in

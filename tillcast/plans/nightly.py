@@ -55,7 +55,7 @@ def nightly_repricing_run(
 
 
 class NightlyRun:
-    """The stages of one run. Each reads what the one before it wrote, so a restart is no special case."""
+    """The stages of one run. Each can start from what the earlier ones have written."""
 
     def __init__(
         self, sources: Sources, training: Snapshots, seed: int, forest: ForestSettings, folder: str
@@ -107,7 +107,7 @@ class NightlyRun:
             publish_sku_errors(predicted, self.tables)
             segments = self.tables.save(segment_errors(predicted), "other", SEGMENT_ERROR_TABLE)
         for row in segments.collect():
-            log.info("mean absolute error on %d '%s' rows: %.4f", row.row_count, row.segment, row.mae)
+            log.info("mean absolute error on '%s' sales: %.4f", row.segment, row.mae)
 
     def sweep(self) -> None:
         publish_elasticity(model_sweep(self.sources, self._model, self.run_day), self.tables)
@@ -116,7 +116,7 @@ class NightlyRun:
         self.tables.save(best_prices(self.tables.read("elasticity")), "optimal")
 
     def report(self) -> DataFrame:
-        """The rows and distinct SKUs of each output as read back; for 'train', the SKUs that sold."""
+        """The rows and distinct SKUs of each output; for 'train', only the SKUs that sold."""
         splits = Splits.read_csv(self.spark, self.folder, self.run_day)
         outputs = {
             "train": splits.train.withColumn("sku", F.when(F.col(TARGET) > 0, F.col("sku"))),

@@ -11,8 +11,8 @@ from tillcast.features.sales import item_units
 from tillcast.functions.dates import within_days
 from tillcast.functions.prices import MONEY_TOLERANCE
 from tillcast.operators.skew import spread
-from tillcast.pricing.sweep import sweep_prices
-from tillcast.snapshots import DEFAULT_RUN_DAY, YESTERDAY
+from tillcast.pricing.sweep import OUTCOME_COLUMNS, sweep_prices
+from tillcast.snapshots import DEFAULT_RUN_DAY, YESTERDAY, Snapshots
 from tillcast.sources.tables import Source, Sources, open_sources
 
 # The days before the run day that set an item's level of demand and its competitors' usual price.
@@ -58,9 +58,8 @@ def formula_price_sweep(
 
     At the current price, an item is expected to sell what it sold in the last 30 days.
     """
-    return formula_sweep(priced_items(open_sources(spark, source), run_day)).select(
-        "item_id", "step", "sku", "base_price", "web_price", "predicted_sales", "profit"
-    )
+    sweep = formula_sweep(priced_items(open_sources(spark, source), run_day))
+    return sweep.select("item_id", "step", "sku", "base_price", *OUTCOME_COLUMNS)
 
 
 def formula_optimal_price(
@@ -68,10 +67,9 @@ def formula_optimal_price(
 ) -> DataFrame:
     """Pick each listed item's most profitable price under the formula; the lowest one on a tie."""
     current = _item_max(F.when(F.col("step") == 0, F.col("profit")))
-    sweep = formula_price_sweep(spark, source, run_day=run_day).withColumn("current_profit", current)
-    return _lowest_best_step(sweep).select(
-        "item_id", "sku", "step", "base_price", "web_price", "predicted_sales", "profit", "current_profit"
-    )
+    sweep = formula_price_sweep(spark, source, run_day=run_day)
+    best = _lowest_best_step(sweep.withColumn("current_profit", current))
+    return best.select("item_id", "sku", "step", "base_price", *OUTCOME_COLUMNS, "current_profit")
 
 
 def competitor_capped_price(
@@ -90,12 +88,13 @@ def competitor_capped_price(
     allowed = (F.col("step") == 0) | cap.isNull() | (F.col("web_price") <= cap + CAP_TOLERANCE)
     forgone = _item_max(F.col("profit")) - F.col("profit")
     return _lowest_best_step(sweep.withColumn("forgone_profit", forgone).where(allowed)).select(
-        "item_id", "price_cap", "step", "web_price", "predicted_sales", "profit", "forgone_profit"
+        "item_id", "price_cap", "step", *OUTCOME_COLUMNS, "forgone_profit"
     )
 
 
 def _is_recent(time: str, run_day: date) -> Column:
-    return within_days(F.col(time), run_day - timedelta(RECENT_DAYS), run_day - timedelta(YESTERDAY))
+    recent = Snapshots.last_days(run_day, RECENT_DAYS)
+    return within_days(F.col(time), recent.first, recent.last)
 
 
 def _item_max(value: Column) -> Column:

@@ -1,39 +1,42 @@
 """Pricing the SKUs of a menu category together, as they take demand from one another.
 
-When a price rise loses a SKU some units, a share of those shoppers buys another listed SKU of one
-of its categories instead, picking among them in proportion to their demand. The shop keeps that
-margin, so a rise can pay for the category where it would not for the SKU alone. How much is kept
-depends on the peers' prices, so all SKUs answer each other's last choice until none moves.
+When a price rise loses a SKU some units, a share of those shoppers buys another listed SKU
+instead. They split evenly over the SKU's categories, and within one pick its peers in proportion
+to their demand at today's prices. The shop keeps that margin, so a rise can pay for the category
+where it would not for the SKU alone. What it pays depends on the peers' prices, so all SKUs answer
+each other's last choice, pass after pass, for as long as the total profit grows.
+
+Every sum over a SKU's peers is the category's total less its own part, so SKUs are never paired.
 """
 
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.features.categories import category_listings
 from tillcast.functions.prices import MONEY_TOLERANCE
-from tillcast.models.demand import DemandModel
 from tillcast.operators.skew import salted_join, spread
-from tillcast.pricing.optimal import model_sweep
+from tillcast.pricing.optimal import ModelChoice, model_sweep
 from tillcast.snapshots import DEFAULT_RUN_DAY
 from tillcast.sources.tables import Source, open_sources
-from tillcast.storage.workspace import as_table
+from tillcast.storage.workspace import as_table, cached
 
 log = logging.getLogger(__name__)
 
-_CHOICE = ("step", "base_price", "web_price", "expected_sales", "profit", "recaptured_profit")
-
 # Peers that are expected to sell no more than this attract nobody.
-_NO_DEMAND = 1e-9
+_NO_DEMAND = 1e-6
+
+# A pass has to raise the total profit by more than this share to be kept.
+_WORTHWHILE_GAIN = 1e-6
 
 
 def joint_category_pricing(
     spark: SparkSession,
     source: Source,
     *,
-    model: DemandModel | None = None,
+    model: ModelChoice = None,
     run_day: date = DEFAULT_RUN_DAY,
     diversion: float = 0.3,
     max_passes: int = 10,
@@ -41,9 +44,8 @@ def joint_category_pricing(
     """Reprice listed SKUs that share menu categories together, allowing for diverted demand.
 
     `diversion` is the share of a SKU's lost units that go to its peers. Each SKU with both prices
-    gets its joint `step`, the `solo_step` it would take alone, its own expected units and profit,
-    and the `recaptured_profit` that its lost units bring elsewhere. `settled` is false for a SKU
-    that was still moving in the last of `max_passes` passes.
+    gets its `step`, the units it is expected to sell on its own and to gain from peers, and its
+    `profit` on both. `solo_step` and `solo_profit` show what pricing each SKU alone would give.
     """
     sources = open_sources(spark, source)
     curves = (
@@ -62,67 +64,81 @@ def joint_category_pricing(
 def price_jointly(
     curves: DataFrame, listings: DataFrame, diversion: float, max_passes: int
 ) -> DataFrame:
-    """Iterate best responses on rows of `sku`, `step`, both prices and `expected_sales`."""
+    """Improve on separate prices, given rows of `sku`, `step`, both prices and `expected_sales`."""
     if not 0 <= diversion <= 1:
         raise ValueError(f"the diversion must be from 0 to 1, got {diversion}")
-    if max_passes < 1:
-        raise ValueError("at least one pass is needed")
-    units = F.col("expected_sales")
-    at_current_price = F.first(units).over(Window.partitionBy("sku").orderBy("step"))
+    appeal = F.first("expected_sales").over(Window.partitionBy("sku").orderBy("step"))
     curves = as_table(
         spread(curves, "sku").withColumns(
             {
-                "lost": at_current_price - units,
-                "profit": units * (F.col("web_price") - F.col("base_price")),
+                "margin": F.col("web_price") - F.col("base_price"),
+                "diverted": diversion * (appeal - F.col("expected_sales")),
             }
         )
     )
-    solo = choices = as_table(_best_steps(curves.withColumn("peer_margin", F.lit(0.0)), diversion))
-    members = as_table(listings.join(solo, "sku", "left_semi"))
-    for passes in range(1, max_passes + 1):
-        offers = curves.join(_peer_margins(choices, members), "sku", "left")
-        previous = choices.select("sku", F.col("step").alias("previous_step"))
-        choices = as_table(_best_steps(offers, diversion).join(previous, "sku"))
-        moved = choices.where(F.col("step") != F.col("previous_step")).count()
-        log.info("pass %d moved %d prices", passes, moved)
-        if not moved:
+    members = as_table(_memberships(curves, listings))
+
+    no_peers = {"gained_sales": F.lit(0.0), "peer_margin": F.lit(0.0)}
+    solo = best = _respond(curves.withColumns(no_peers), members)
+    best_total = _total_profit(best)
+    for number in range(1, max_passes + 1):
+        answer = _respond(curves.join(best.select("sku", *no_peers), "sku"), members)
+        total = _total_profit(answer)
+        log.info("pass %d takes the total profit from %.2f to %.2f", number, best_total, total)
+        if total <= best_total + _WORTHWHILE_GAIN * abs(best_total):
             break
-    return choices.join(solo.select("sku", F.col("step").alias("solo_step")), "sku").select(
-        "sku",
-        "solo_step",
-        *_CHOICE,
-        (F.col("step") == F.col("previous_step")).alias("settled"),
-        F.lit(passes).alias("passes"),
-    )
+        best, best_total = answer, total
 
-
-def _best_steps(offers: DataFrame, diversion: float) -> DataFrame:
-    """The lowest step with the highest sum of a SKU's own and its recaptured profit."""
-    recaptured = diversion * F.col("lost") * F.zeroifnull("peer_margin")
-    worth = F.rint((F.col("profit") + F.col("recaptured_profit")) / MONEY_TOLERANCE)
-    return (
-        offers.withColumn("recaptured_profit", recaptured)
-        .groupBy("sku")
-        .agg(F.min(F.struct((-worth).alias("shortfall"), *_CHOICE)).alias("best"))
-        .select("sku", *(f"best.{name}" for name in _CHOICE))
-    )
+    alone = solo.selectExpr("sku", "step AS solo_step", "profit AS solo_profit")
+    figures = ("base_price", "web_price", "expected_sales", "gained_sales", "profit")
+    return best.select("sku", "step", *figures).join(alone, "sku")
 
 
-def _peer_margins(choices: DataFrame, members: DataFrame) -> DataFrame:
-    """The margin on a unit that leaves a SKU for its peers, averaged over its categories.
+def _memberships(curves: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each SKU in each of its categories.
 
-    The peers' sums are the category's less the SKU's own, so SKUs are never paired.
+    `appeal` is its demand today. `flow` is the share of its diverted units that a peer in this
+    category gets per unit of the peer's own appeal.
     """
-    placed = members.join(choices.select("sku", "expected_sales", "profit"), "sku")
-    totals = placed.groupBy("nav_category_id").agg(
-        F.count("*").alias("members"),
-        F.sum("expected_sales").alias("all_sales"),
-        F.sum("profit").alias("all_profit"),
+    today = curves.where(F.col("step") == 0).selectExpr("sku", "expected_sales AS appeal")
+    members = as_table(_with_peer_sums(listings.join(today, "sku"), peer_appeal=F.col("appeal")))
+    has_peers = F.col("peer_appeal") > _NO_DEMAND
+    outlets = members.groupBy("sku").agg(
+        F.count_if(has_peers).alias("outlets"), F.count("*").alias("listings")
     )
-    peer_sales = F.col("all_sales") - F.col("expected_sales")
-    margin = F.when(peer_sales > _NO_DEMAND, (F.col("all_profit") - F.col("profit")) / peer_sales)
-    return (
-        salted_join(placed, totals, ["nav_category_id"], size="members")
-        .groupBy("sku")
-        .agg(F.avg(margin).alias("peer_margin"))
+    flow = F.when(has_peers, 1 / (F.col("outlets") * F.col("peer_appeal"))).otherwise(0.0)
+    return salted_join(members, outlets, ["sku"], size="listings").select(
+        "sku", "nav_category_id", "appeal", flow.alias("flow")
     )
+
+
+def _respond(offers: DataFrame, members: DataFrame) -> DataFrame:
+    """Pick each SKU's step that adds most to the total profit, and see what all picks bring."""
+    profit = (F.col("expected_sales") + F.col("gained_sales")) * F.col("margin")
+    worth = F.rint((profit + F.col("diverted") * F.col("peer_margin")) / MONEY_TOLERANCE)
+    place = F.row_number().over(Window.partitionBy("sku").orderBy(worth.desc(), "step"))
+    ranked = offers.withColumn("place", place).drop("gained_sales", "peer_margin")
+    with cached(ranked.where(F.col("place") == 1).drop("place")) as picks:
+        peers = _with_peer_sums(
+            members.join(picks, "sku"),
+            inflow=F.col("diverted") * F.col("flow"),
+            margins=F.col("appeal") * F.col("margin"),
+        )
+        effects = peers.groupBy("sku").agg(
+            F.sum(F.col("appeal") * F.col("inflow")).alias("gained_sales"),
+            F.sum(F.col("flow") * F.col("margins")).alias("peer_margin"),
+        )
+        return as_table(picks.join(effects, "sku", "left").fillna(0.0).withColumn("profit", profit))
+
+
+def _with_peer_sums(members: DataFrame, **values: Column) -> DataFrame:
+    """Add each value's sum over the other SKUs of the row's category."""
+    totals = members.groupBy("nav_category_id").agg(
+        F.count("*").alias("members"), *(F.sum(value).alias(name) for name, value in values.items())
+    )
+    joined = salted_join(members, totals, ["nav_category_id"], size="members")
+    return joined.withColumns({name: F.col(name) - value for name, value in values.items()})
+
+
+def _total_profit(picks: DataFrame) -> float:
+    return picks.agg(F.zeroifnull(F.sum("profit"))).first()[0]

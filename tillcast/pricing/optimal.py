@@ -6,22 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.features.matrix import scoring_feature_matrix
-from tillcast.features.registry import INPUT_COLUMNS
-from tillcast.models.demand import DemandModel
+from tillcast.features.registry import INPUT_COLUMNS, VARIANT_COLUMNS
+from tillcast.models.demand import DemandModel, ForestSettings
 from tillcast.models.training import train_model
 from tillcast.operators.skew import spread
-from tillcast.pricing.sweep import sweep_prices
+from tillcast.pricing.sweep import OUTCOME_COLUMNS, sweep_prices
 from tillcast.snapshots import DEFAULT_RUN_DAY
 from tillcast.sources.tables import Source, Sources, open_sources
 from tillcast.storage.results import ResultTables
 
+# A trained model, a folder that holds the run day's saved model, or None to train one first.
+ModelChoice = DemandModel | str | None
 
-def model_sweep(sources: Sources, model: DemandModel | None, run_day: date) -> DataFrame:
-    """Sweep yesterday's feature rows of the listed SKUs, first training a model if none is given."""
+
+def model_sweep(sources: Sources, model: ModelChoice, run_day: date) -> DataFrame:
+    """Sweep yesterday's feature rows of the listed SKUs."""
     spark = sources.spark
-    model = model or train_model(spark, sources, run_day=run_day)
+    if model is None:
+        model = train_model(spark, sources, run_day=run_day)
+    elif isinstance(model, str):
+        model = DemandModel.load(spark, model, run_day)
     rows = scoring_feature_matrix(spark, sources, run_day=run_day, span=model.span)
-    return sweep_prices(spread(rows, "sku", "web_price", "volume_liter", "peer_qty"), model)
+    return sweep_prices(spread(rows, "sku", *VARIANT_COLUMNS), model)
 
 
 def publish_elasticity(sweep: DataFrame, tables: ResultTables) -> DataFrame:
@@ -31,10 +37,9 @@ def publish_elasticity(sweep: DataFrame, tables: ResultTables) -> DataFrame:
 
 def best_prices(sweep: DataFrame) -> DataFrame:
     """Each SKU's most profitable row. Ties go to the lowest step, site price and then cost."""
-    choice = ["step", "base_price", "web_price", "predicted_sales", "profit"]
-    ranking = F.struct(
-        (-F.col("profit")).alias("loss"), "step", "web_price", "base_price", "predicted_sales", "profit"
-    )
+    choice = ["step", "base_price", *OUTCOME_COLUMNS]
+    loss = (-F.col("profit")).alias("loss")
+    ranking = F.struct(loss, "step", "web_price", "base_price", "predicted_sales", "profit")
     return (
         sweep.where(F.col("profit").isNotNull())
         .groupBy("sku")
@@ -51,7 +56,7 @@ def price_sweep(
     spark: SparkSession,
     source: Source,
     *,
-    model: DemandModel | None = None,
+    model: ModelChoice = None,
     run_day: date = DEFAULT_RUN_DAY,
     output: str | None = None,
 ) -> DataFrame:
@@ -67,7 +72,7 @@ def optimal_price_table(
     spark: SparkSession,
     source: Source,
     *,
-    model: DemandModel | None = None,
+    model: ModelChoice = None,
     run_day: date = DEFAULT_RUN_DAY,
     output: str | None = None,
 ) -> DataFrame:
@@ -77,3 +82,22 @@ def optimal_price_table(
     """
     sweep = model_sweep(open_sources(spark, source), model, run_day)
     return ResultTables(spark, output).save(best_prices(sweep), "optimal")
+
+
+def absolute_error_price_table(
+    spark: SparkSession,
+    source: Source,
+    *,
+    run_day: date = DEFAULT_RUN_DAY,
+    tree_count: int = 10,
+    max_depth: int = 6,
+    output: str | None = None,
+) -> DataFrame:
+    """Publish the optimal price table from a forest that minimises absolute error.
+
+    Prices then follow a typical day's demand, not a mean that a few bulk orders have lifted.
+    """
+    sources = open_sources(spark, source)
+    forest = ForestSettings(tree_count, max_depth, "absolute_error")
+    model = train_model(spark, sources, run_day=run_day, forest=forest)
+    return optimal_price_table(spark, sources, model=model, run_day=run_day, output=output)

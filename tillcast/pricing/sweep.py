@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # A step is one percent of the current price.
 LAST_STEP = 100
 
+OUTCOME_COLUMNS = ("web_price", "predicted_sales", "profit")
+
 
 class Demand(Protocol):
     """Anything that forecasts units: a trained model, or a formula."""

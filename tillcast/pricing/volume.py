@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from tillcast.operators.asof import latest_per_key
 from tillcast.operators.running import global_running_totals
 from tillcast.pricing.formula import formula_price_sweep
+from tillcast.pricing.sweep import OUTCOME_COLUMNS
 from tillcast.snapshots import DEFAULT_RUN_DAY
 from tillcast.sources.tables import Source
 
-_CHOICE = ("step", "web_price", "predicted_sales", "profit")
+_CHOICE = ("step", *OUTCOME_COLUMNS)
 
 
 def volume_constrained_prices(
@@ -29,7 +30,7 @@ def volume_constrained_prices(
 ) -> DataFrame:
     """Choose the listed items' prices for the highest total profit that keeps most unit sales.
 
-    Under the demand formula, total units stay at or above `keep_percent` of those at today's prices.
+    Under the demand formula, the items sell at least `keep_percent` of what they do now.
     """
     return keep_volume(formula_price_sweep(spark, source, run_day=run_day), keep_percent)
 
@@ -52,7 +53,8 @@ def _hull_moves(sweep: DataFrame) -> DataFrame:
 
     The first point is free, and carries the item's current units as `owed`.
     """
-    point = F.struct("predicted_sales", (-F.col("profit")).alias("loss"), "step", "web_price", "profit")
+    loss = (-F.col("profit")).alias("loss")
+    point = F.struct("predicted_sales", loss, "step", "web_price", "profit")
     items = sweep.groupBy("item_id").agg(
         # The list is short: one entry per price step.
         F.sort_array(F.collect_list(point)).alias("points"),

@@ -29,19 +29,19 @@ def category_peer_prices(
     """
     panel = Panel(spark, source, run_day, days=1)
     price = F.col("web_price")
-    priced = panel.prices().where(price > 0).select("sku", "web_price")
+    priced = panel.price_spans().where(price > 0).select("sku", "web_price")
     members = as_table(category_listings(panel.sources).join(priced, "sku"))
     levels = members.groupBy(CATEGORY, "web_price").agg(F.count("*").alias("skus"))
     standings = as_table(_price_standings(levels))
-    return salted_join(members, standings, [CATEGORY, "web_price"], size="skus").select(
-        CATEGORY, "sku", "web_price", "peer_count", "cheaper_peers", "peer_mean_price", "peer_min_price"
-    )
+    placed = salted_join(members, standings, [CATEGORY, "web_price"], size="skus")
+    figures = ("peer_count", "cheaper_peers", "peer_mean_price", "peer_min_price")
+    return placed.select(CATEGORY, "sku", "web_price", *figures)
 
 
 def category_top_sellers(spark: SparkSession, source: Source, *, count: int = 10) -> DataFrame:
     """List the best-selling SKUs of each menu category, with their share of all its units."""
     sources = open_sources(spark, source)
-    members = category_listings(sources).join(sku_units(sources), "sku")
+    members = as_table(salted_join(category_listings(sources), sku_units(sources), ["sku"]))
     totals = members.groupBy(CATEGORY).agg(F.sum("units").alias("category_units"))
     # Spark applies a limit on the rank within each task, before a category's rows are shuffled.
     rank = F.row_number().over(Window.partitionBy(CATEGORY).orderBy(F.desc("units"), "sku"))
@@ -62,8 +62,10 @@ def peer_groups(spark: SparkSession, source: Source) -> DataFrame:
     """
     sources = open_sources(spark, source)
     skus = sellable_items(sources).select("sku").distinct()
-    listings = as_table(category_listings(sources).join(skus, "sku", "left_semi"))
-    homes = listings.groupBy("sku").agg(F.min(CATEGORY).alias("node"), F.count("*").alias("listings"))
+    listings = as_table(salted_join(category_listings(sources), skus, ["sku"]))
+    homes = listings.groupBy("sku").agg(
+        F.min(CATEGORY).alias("node"), F.count("*").alias("listings")
+    )
     links = salted_join(listings, homes, ["sku"], size="listings")
     roots = connected_components(links.select("node", F.col(CATEGORY).alias("neighbour")))
     rooted = salted_join(homes, roots, ["node"], "left")
@@ -96,15 +98,16 @@ def _price_standings(levels: DataFrame) -> DataFrame:
         levels.withColumn("place", place)
         .where(F.col("place") <= 2)
         .groupBy(CATEGORY)
-        .agg(F.min(price).alias("lowest"), F.nullif(F.max(price), F.min(price)).alias("next_lowest"))
+        .agg(F.min(price).alias("lowest"), F.max(price).alias("next_lowest"))
         .join(levels.groupBy(CATEGORY).count(), CATEGORY)
     )
     peers = F.col("members_total") - 1
-    alone_cheapest = (price == F.col("lowest")) & (F.col("skus") == 1)
+    has_equal_or_lower = (price > F.col("lowest")) | (F.col("skus") > 1)
+    peer_min = F.when(has_equal_or_lower, F.col("lowest")).when(peers > 0, F.col("next_lowest"))
     return salted_join(readings, cheapest, [CATEGORY], size="count").select(
         *levels.columns,
         peers.alias("peer_count"),
         F.col("members_before").alias("cheaper_peers"),
         F.try_divide(F.col("prices_total") - price, peers).alias("peer_mean_price"),
-        F.when(alone_cheapest, F.col("next_lowest")).otherwise(F.col("lowest")).alias("peer_min_price"),
+        peer_min.alias("peer_min_price"),
     )

@@ -1,7 +1,8 @@
 -- uses: category_listings, sku_units
 SELECT
     nav_category_id,
-    row_number() OVER (PARTITION BY nav_category_id ORDER BY units DESC, sku)::INTEGER AS sales_rank,
+    row_number() OVER (PARTITION BY nav_category_id ORDER BY units DESC, sku)::INTEGER
+        AS sales_rank,
     sku,
     units,
     units / sum(units) OVER (PARTITION BY nav_category_id) AS unit_share

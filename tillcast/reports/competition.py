@@ -22,7 +22,11 @@ QUANTILE_ACCURACY = 500
 
 
 def competitor_price_index(
-    spark: SparkSession, source: Source, *, run_day: date = DEFAULT_RUN_DAY, days: int = HISTORY_DAYS
+    spark: SparkSession,
+    source: Source,
+    *,
+    run_day: date = DEFAULT_RUN_DAY,
+    days: int = HISTORY_DAYS,
 ) -> DataFrame:
     """Index the shop's prices against the cheapest competitor's, per menu category and week.
 
@@ -51,7 +55,11 @@ def competitor_price_index(
 
 
 def competitor_undercut_spells(
-    spark: SparkSession, source: Source, *, run_day: date = DEFAULT_RUN_DAY, days: int = HISTORY_DAYS
+    spark: SparkSession,
+    source: Source,
+    *,
+    run_day: date = DEFAULT_RUN_DAY,
+    days: int = HISTORY_DAYS,
 ) -> DataFrame:
     """Find each SKU's runs of consecutive days on which a competitor was cheaper than the shop.
 
@@ -84,10 +92,11 @@ def competitor_price_outliers(
     """Flag the quotes that lie more than `factor` times above or below their item's median.
 
     Such quotes are mostly slipped decimal points, and they distort the competitor features. Items
-    with fewer than `min_quotes` quotes have no usual level to judge by.
+    with fewer than `min_quotes` quotes have no usual level to compare with.
     """
     quotes = open_sources(spark, source)["competitor_price"].where(F.col("price") > 0)
-    usual = as_table(usual_prices(quoted_price_counts(quotes)).where(F.col("quote_count") >= min_quotes))
+    medians = usual_prices(quoted_price_counts(quotes))
+    usual = as_table(medians.where(F.col("quote_count") >= min_quotes))
     price, median = F.col("price"), F.col("median_price")
     side = F.when(is_cheaper(median * factor, price), "high").when(
         is_cheaper(price, median / factor), "low"
@@ -101,7 +110,7 @@ def competitor_price_outliers(
 
 
 def approx_competitor_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the 10th, 50th and 90th percentile of competitor prices per product type and week."""
+    """Estimate the 10th, 50th and 90th percentile of the quotes per product type and week."""
     sources = open_sources(spark, source)
     quotes = sources["competitor_price"].dropna().where(F.col("price") > 0)
     estimates = F.percentile_approx("price", list(QUANTILES.values()), QUANTILE_ACCURACY)
@@ -117,8 +126,7 @@ def approx_competitor_quantiles(spark: SparkSession, source: Source) -> DataFram
 def _compared_days(panel: Panel) -> DataFrame:
     """The SKU-days with both a real site price and a quote, and whether the shop was `undercut`."""
     return (
-        panel.prices()
+        panel.with_prices(panel.competitor_lows())
         .where(F.col("web_price") > 0)
-        .join(panel.competitor_lows(), PANEL_KEY)
         .withColumn("undercut", is_cheaper(F.col("min_competitor_price"), F.col("web_price")))
     )

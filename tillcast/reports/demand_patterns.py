@@ -35,9 +35,13 @@ def sku_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def demand_intermittency(
-    spark: SparkSession, source: Source, *, run_day: date = DEFAULT_RUN_DAY, days: int = HISTORY_DAYS
+    spark: SparkSession,
+    source: Source,
+    *,
+    run_day: date = DEFAULT_RUN_DAY,
+    days: int = HISTORY_DAYS,
 ) -> DataFrame:
-    """Describe how rarely and how unevenly each SKU sells, to judge where a daily forecast works.
+    """Describe how rarely and how unevenly each SKU sells, to see where a daily forecast works.
 
     Gives the mean gap between selling days, the mean and squared coefficient of variation of the
     units on them, and the longest run of days without a sale.
@@ -64,7 +68,11 @@ def demand_intermittency(
 
 
 def weekday_demand_index(
-    spark: SparkSession, source: Source, *, run_day: date = DEFAULT_RUN_DAY, days: int = HISTORY_DAYS
+    spark: SparkSession,
+    source: Source,
+    *,
+    run_day: date = DEFAULT_RUN_DAY,
+    days: int = HISTORY_DAYS,
 ) -> DataFrame:
     """Show how each product type's demand varies with the day of the week (Sunday = 1).
 
@@ -73,11 +81,12 @@ def weekday_demand_index(
     panel = Panel(spark, source, run_day, days)
     skus = panel.skus()
     weekday = F.dayofweek("snapshot_date").alias("day_of_week")
-    sold = panel.units().join(skus, "sku").groupBy("type_id", weekday).agg(F.sum("units").alias("units"))
+    typed_units = panel.units().join(skus, "sku")
+    sold = typed_units.groupBy("type_id", weekday).agg(F.sum("units").alias("units"))
     occurrences = Counter(day.isoweekday() % 7 for day in panel.snapshots.dates)
-    weekday_days = F.element_at(F.lit([occurrences[each] for each in range(7)]), F.col("day_of_week"))
+    weekday_days = F.lit([occurrences[each] for each in range(7)])[F.col("day_of_week") - 1]
     type_units = F.sum("units").over(Window.partitionBy("type_id"))
-    index = (F.col("units") / weekday_days) / (F.col("type_units") / days)
+    index = F.try_divide("units", weekday_days) / (F.col("type_units") / days)
     return (
         skus.groupBy("type_id")
         .count()

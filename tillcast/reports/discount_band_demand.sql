@@ -9,6 +9,8 @@ SELECT
 FROM catalog_item
 JOIN item_day_prices USING (item_id)
 LEFT JOIN (
-    SELECT item_id, event_time::DATE AS snapshot_date, sum(qty) AS sold FROM sale_events GROUP BY ALL
+    SELECT item_id, event_time::DATE AS snapshot_date, sum(qty) AS sold
+    FROM sale_events
+    GROUP BY ALL
 ) USING (item_id, snapshot_date)
 GROUP BY ALL

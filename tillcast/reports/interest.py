@@ -83,14 +83,13 @@ def approx_category_reach(spark: SparkSession, source: Source) -> DataFrame:
     a HyperLogLog sketch per SKU and week before it meets the categories.
     """
     sources = open_sources(spark, source)
+    weekly, overall = ("nav_category_id", "week_start"), ("nav_category_id",)
     return (
         sku_views(sources["click_event"])
         .groupBy("sku", week_start(F.col("event_date")).alias("week_start"))
         .agg(F.hll_sketch_agg("page_view_id", SKETCH_BITS).alias("sketch"))
         .join(category_listings(sources), "sku")
-        .groupingSets(
-            [("nav_category_id", "week_start"), ("nav_category_id",)], "nav_category_id", "week_start"
-        )
+        .groupingSets([weekly, overall], *weekly)
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_page_views"))
     )
 

@@ -10,7 +10,10 @@ WITH RECURSIVE listings AS (
     UNION
     SELECT there, by_sku FROM reached JOIN links ON here = nav_category_id
 )
-SELECT sku, least(sku, min(by_sku)) AS group_sku, count(*) OVER (PARTITION BY group_sku) AS group_size
+SELECT
+    sku,
+    least(sku, min(by_sku)) AS group_sku,
+    count(*) OVER (PARTITION BY group_sku) AS group_size
 FROM sellable_items
 LEFT JOIN listings USING (sku)
 LEFT JOIN reached USING (nav_category_id)

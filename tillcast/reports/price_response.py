@@ -58,7 +58,11 @@ def price_change_response(
 
 
 def discount_band_demand(
-    spark: SparkSession, source: Source, *, run_day: date = DEFAULT_RUN_DAY, days: int = HISTORY_DAYS
+    spark: SparkSession,
+    source: Source,
+    *,
+    run_day: date = DEFAULT_RUN_DAY,
+    days: int = HISTORY_DAYS,
 ) -> DataFrame:
     """Give the daily demand per product type at each depth of discount.
 
@@ -96,8 +100,9 @@ def _with_units_around(changes: DataFrame, sales: DataFrame, reach: int) -> Data
     The item's running total of units is read at the start, middle and end of the two windows, so
     changes are never paired with sales.
     """
+    sides = [-1, 0, 1]
     readings = (
-        changes.withColumn("side", F.explode(F.lit([-1, 0, 1])))
+        changes.withColumn("side", F.explode(F.lit(sides)))
         .withColumn("at", epoch_micros(F.col("changed_at")) + F.col("side") * reach)
         .withColumn("units", F.lit(0))
     )
@@ -108,7 +113,9 @@ def _with_units_around(changes: DataFrame, sales: DataFrame, reach: int) -> Data
         "is_sale", F.col("side").isNull()
     )
     hour = floor_to(F.col("at"), HOUR_MICROS)
-    start, middle, end = (F.max(F.when(F.col("side") == s, F.col("units_before"))) for s in (-1, 0, 1))
+    start, middle, end = (
+        F.max(F.when(F.col("side") == side, F.col("units_before"))) for side in sides
+    )
     return (
         running_totals(timeline, ["item_id"], ["at", "is_sale"], ["units"], block=hour)
         .where(~F.col("is_sale"))

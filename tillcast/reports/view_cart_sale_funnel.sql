@@ -1,10 +1,10 @@
--- uses: judged_clicks, sale_events
+-- uses: keyed_clicks, sale_events
 WITH counts AS (
     SELECT
         known.sku,
-        (SELECT count(DISTINCT page_view_id) FROM judged_clicks WHERE sku = known.sku) AS page_views,
+        (SELECT count(DISTINCT page_view_id) FROM keyed_clicks WHERE sku = known.sku) AS page_views,
         (
-            SELECT count(DISTINCT page_view_id) FROM judged_clicks
+            SELECT count(DISTINCT page_view_id) FROM keyed_clicks
             WHERE sku = known.sku AND action_type IN ('to_cart', 'increment')
         ) AS cart_page_views,
         (

@@ -82,12 +82,11 @@ class Snapshots:
         has_gaps = (self.last - self.first).days >= len(self.offsets)
         return in_range & day.isin(self.dates) if has_gaps else in_range
 
-    def on_every_date(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for every `snapshot_date`."""
-        return self.on_dates_between(rows, F.lit(self.first), F.lit(self.last))
-
     def on_dates_between(self, rows: DataFrame, start: Column, end: Column) -> DataFrame:
-        """Repeat each row for every `snapshot_date` from its `start` to its `end`, inclusive."""
+        """Repeat each row for every `snapshot_date` from its `start` to its `end`, inclusive.
+
+        A null bound is no bound.
+        """
         start, end = F.greatest(start, F.lit(self.first)), F.least(end, F.lit(self.last))
         days = F.when(start <= end, F.sequence(F.unix_date(start), F.unix_date(end)))
         return (

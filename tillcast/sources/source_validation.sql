@@ -1,4 +1,4 @@
--- uses: judged_clicks
+-- uses: keyed_clicks
 WITH links(table_name, column_name, copies, is_null, is_known) AS (
     SELECT 'catalog_item', 'brand_id', n, brand_id IS NULL, brand_id IN (SELECT brand_id FROM brand)
     FROM (SELECT *, count(*) AS n FROM catalog_item GROUP BY ALL)
@@ -30,7 +30,7 @@ WITH links(table_name, column_name, copies, is_null, is_known) AS (
     UNION ALL
     SELECT 'click_event', 'action_object', n, action_object IS NULL,
         sku IN (SELECT sku FROM catalog_item)
-    FROM (SELECT *, count(*) AS n FROM judged_clicks GROUP BY ALL)
+    FROM (SELECT *, count(*) AS n FROM keyed_clicks GROUP BY ALL)
 )
 SELECT
     table_name,

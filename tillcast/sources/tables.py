@@ -22,19 +22,30 @@ class Sources:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Sources":
         """Tables stored as `NAME.parquet`: a file, or a folder that may be partitioned."""
-        return cls(spark, folder, lambda name: spark.read.parquet(table_path(folder, name)))
+
+        def open_table(name: str) -> DataFrame:
+            path = table_path(folder, name)
+            # A declared schema alone would read a missing column as nulls.
+            check_schema(name, spark.read.parquet(path).schema)
+            return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+        return cls(spark, folder, open_table)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> "Sources":
         """Tables or views of one database in the session's catalog."""
-        return cls(spark, database, lambda name: spark.table(f"{database}.{name}"))
+
+        def open_table(name: str) -> DataFrame:
+            table = spark.table(f"{database}.{name}")
+            check_schema(name, table.schema)
+            return table
+
+        return cls(spark, database, open_table)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             columns = SCHEMAS[name].names
-            table = self._open_table(name)
-            check_schema(name, table.schema)
-            self._opened[name] = table.select(columns)
+            self._opened[name] = self._open_table(name).select(columns)
         return self._opened[name]
 
     def check_schemas(self) -> None:

@@ -23,8 +23,9 @@ def sql_twins() -> dict[str, str]:
 
 
 def _complete(name: str, texts: dict[str, str]) -> str:
-    steps = ",\n".join(f"{step} AS (\n{texts[step]})" for step in dict.fromkeys(_steps(name, texts)))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    steps = dict.fromkeys(_steps(name, texts))
+    definitions = ",\n".join(f"{step} AS (\n{texts[step]})" for step in steps)
+    return f"WITH {definitions}\nSELECT * FROM {name}"
 
 
 def _steps(name: str, texts: dict[str, str]) -> list[str]:

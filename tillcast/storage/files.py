@@ -1,6 +1,7 @@
 """The few file operations that Spark's writers lack, on any file system Spark can reach."""
 
 import json
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -16,12 +17,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
+def list_names(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     """The names directly inside a folder, sorted; none if the folder does not exist."""
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if name.endswith(suffix))
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
@@ -54,3 +56,10 @@ def read_note(spark: SparkSession, path: str) -> Any:
         return json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
+
+
+def keep_note(spark: SparkSession, path: str, decide: Callable[[], Any]) -> Any:
+    """A decision that is made once and stored, so that every restart abides by it."""
+    if not exists(spark, path):
+        write_note(spark, path, decide())
+    return read_note(spark, path)

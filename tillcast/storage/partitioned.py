@@ -16,7 +16,8 @@ from tillcast.storage.workspace import cached
 
 Partition = date | int
 
-KEYS_PER_BUCKET = 1_000_000
+ROWS_PER_BUCKET = 5_000_000
+MIN_BUCKETS, MAX_BUCKETS = 8, 4_096
 
 
 class PartitionedTable:
@@ -74,18 +75,19 @@ class MergedTable(PartitionedTable):
     repeats the copy, so a load is never combined with its own result.
     """
 
-    def has_merged(self, load_id: str | int) -> bool:
+    def has_merged(self, load_id: int) -> bool:
         self._finish_pending()
         return files.exists(self.spark, self._receipt(load_id))
 
-    def merged_loads(self) -> list[str]:
+    def merged_loads(self) -> list[int]:
+        """The ids of the loads merged so far, ascending."""
         self._finish_pending()
-        names = files.list_names(self.spark, f"{self.path}/_loads/merged")
-        return [name.removesuffix(".json") for name in names if name.endswith(".json")]
+        names = files.list_names(self.spark, f"{self.path}/_loads/merged", ".json")
+        return sorted(int(name.removesuffix(".json")) for name in names)
 
     def merge(
         self,
-        load_id: str | int,
+        load_id: int,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> None:
@@ -102,7 +104,7 @@ class MergedTable(PartitionedTable):
         self._finish_pending()
 
     def accumulate(
-        self, load_id: str | int, changes: DataFrame, keys: Sequence[str], *totals: Column
+        self, load_id: int, changes: DataFrame, keys: Sequence[str], *totals: Column
     ) -> None:
         """Merge partial aggregates by applying `totals` to the stored and new rows of each key."""
         self.merge(
@@ -113,7 +115,7 @@ class MergedTable(PartitionedTable):
     def _pending(self) -> str:
         return f"{self.path}/_loads/pending"
 
-    def _receipt(self, load_id: str | int) -> str:
+    def _receipt(self, load_id: int) -> str:
         return f"{self.path}/_loads/merged/{load_id}.json"
 
     def _finish_pending(self) -> None:
@@ -150,7 +152,9 @@ def key_bucket(table_path: str, key: str, expected: DataFrame) -> Column:
     The number of buckets is sized from the `expected` rows when the table is first used, and is
     kept with the table, because a key must never move to another bucket.
     """
-    spark, note = expected.sparkSession, f"{table_path}/_buckets.json"
-    if not files.exists(spark, note):
-        files.write_note(spark, note, 1 + expected.count() // KEYS_PER_BUCKET)
-    return F.pmod(F.xxhash64(key), F.lit(files.read_note(spark, note))).cast("int")
+
+    def bucket_count() -> int:
+        return min(max(expected.count() // ROWS_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
+
+    buckets = files.keep_note(expected.sparkSession, f"{table_path}/_buckets.json", bucket_count)
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")

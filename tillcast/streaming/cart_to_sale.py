@@ -1,5 +1,7 @@
 """Live matching of sales with the cart additions that preceded them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from tillcast.features.clicks import sku_clicks
 from tillcast.features.sales import sale_events
 from tillcast.functions.dates import HOUR_MICROS, epoch_micros, floor_to
 from tillcast.functions.tracker import adds_to_cart
+from tillcast.operators.skew import salted_join
+from tillcast.session import map_concurrently
 from tillcast.sources.tables import Source, Sources, open_sources
 from tillcast.storage.partitioned import AppendOnlyTable, MergedTable
 from tillcast.storage.workspace import cached, output_folder
@@ -19,8 +23,8 @@ _SALE = ["event_id", "sku", "sale_time", "sale_date"]
 class LiveCartMatches(LiveTable):
     """Each sale with its SKU's cart additions in the hour up to it, whichever arrives first.
 
-    Cart additions are filed under every date whose sales they can precede. New rows on either side
-    then need only their own dates, and within those only their own SKUs are matched again.
+    Cart additions are filed under every date whose sales they can precede, so new rows on either
+    side call for matching only their own dates again.
     """
 
     def __init__(self, sources: Sources, output: str) -> None:
@@ -51,7 +55,8 @@ class LiveCartMatches(LiveTable):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         time = F.col("cart_time")
-        dates_reached = F.sequence(time.cast("date"), (time + F.expr("INTERVAL 1 HOUR")).cast("date"))
+        hour_later = time + F.expr("INTERVAL 1 HOUR")
+        dates_reached = F.sequence(time.cast("date"), hour_later.cast("date"))
         with cached(batch):
             carts = (
                 batch.where(time.isNotNull())
@@ -59,28 +64,21 @@ class LiveCartMatches(LiveTable):
                 .agg(F.count("*").alias("additions"))
                 .withColumn("sale_date", F.explode(dates_reached))
             )
-            sales = (
-                batch.select("event_id", "item_id", "sale_time")
-                .distinct()
-                .join(self.skus, "item_id")
-                .withColumn("sale_date", F.col("sale_time").cast("date"))
+            events = batch.select("event_id", "item_id", "sale_time").dropna().distinct()
+            sales = salted_join(events, self.skus, ["item_id"]).withColumn(
+                "sale_date", F.col("sale_time").cast("date")
             )
             self.carts.append(batch_id, carts)
-            changes = sales.select(_SALE).unionByName(
-                carts.select("sku", "sale_date").distinct(), allowMissingColumns=True
-            )
+            cart_dates = carts.select("sale_date").distinct()
+            changes = sales.select(_SALE).unionByName(cart_dates, allowMissingColumns=True)
             self.matches.merge(batch_id, changes, self._match_again)
 
     def read(self) -> DataFrame:
         return self.matches.read().drop("sale_date")
 
     def _match_again(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        key = ["sale_date", "sku"]
-        touched = changes.select(key).distinct()
-        earlier_sales = stored.join(touched, key, "left_semi").select(_SALE)
-        sales = earlier_sales.unionByName(changes.dropna()).distinct()
-        carts = self.carts.read(self.carts.partitions_of(changes)).join(touched, key, "left_semi")
-        return stored.join(touched, key, "left_anti").unionByName(match_carts(sales, carts))
+        sales = stored.select(_SALE).unionByName(changes.dropna()).distinct()
+        return match_carts(sales, self.carts.read(self.carts.partitions_of(changes)))
 
 
 def match_carts(sales: DataFrame, carts: DataFrame) -> DataFrame:
@@ -122,6 +120,6 @@ def stream_cart_to_sale(
     """
     sources = open_sources(spark, source)
     table = LiveCartMatches(sources, output_folder(spark, output))
-    orders = replay(sources, "order_event", table.folder, batches)
-    clicks = replay(sources, "click_event", table.folder, batches)
+    replayed = partial(replay, sources, folder=table.folder, batches=batches)
+    orders, clicks = map_concurrently(spark, replayed, ["order_event", "click_event"])
     return table.catch_up(table.feed_of(orders, clicks))

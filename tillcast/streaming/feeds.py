@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillcast.operators.skew import task_count
 from tillcast.sources.schemas import SCHEMAS
 from tillcast.sources.tables import Sources
 from tillcast.storage import files
@@ -28,7 +29,7 @@ ARRIVAL_COLUMNS = {
     "scoring_sku": "sku",
 }
 
-_ROWS_PER_FILE = 2_000_000
+_MIN_ROWS_PER_FILE = 25_000
 
 
 class LiveTable(ABC):
@@ -79,12 +80,12 @@ def replay(sources: Sources, table: str, folder: str, batches: int) -> DataFrame
 
     The rows are laid out as deliveries once, so that a restart finds the same files.
     """
-    path = f"{folder}/deliveries/{table}"
-    if not files.exists(sources.spark, path):
+    spark, path = sources.spark, f"{folder}/deliveries/{table}"
+    if not files.exists(spark, path):
         rows = sources[table]
-        file_count = batches * math.ceil((rows.count() + 1) / batches / _ROWS_PER_FILE)
-        ordered = rows.repartitionByRange(file_count, ARRIVAL_COLUMNS[table], F.xxhash64(*rows.columns))
-        with replacing(sources.spark, path) as draft:
-            ordered.write.parquet(draft)
-    delivered = [name for name in files.list_names(sources.spark, path) if name.endswith(".parquet")]
-    return read_feed(sources.spark, path, table, math.ceil(len(delivered) / batches))
+        per_batch = min(task_count(rows), 1 + rows.count() // (batches * _MIN_ROWS_PER_FILE))
+        order = ARRIVAL_COLUMNS[table], F.xxhash64(*rows.columns)
+        with replacing(spark, path) as draft:
+            rows.repartitionByRange(batches * per_batch, *order).write.parquet(draft)
+    file_count = len(files.list_names(spark, path, ".parquet"))
+    return read_feed(spark, path, table, math.ceil(file_count / batches))

@@ -11,6 +11,7 @@ from tillcast.features.prices import SETTING_ORDER, price_settings, with_price_i
 from tillcast.functions.dates import instant
 from tillcast.functions.prices import is_cheaper
 from tillcast.operators.asof import latest_per_key
+from tillcast.operators.skew import salted_join
 from tillcast.snapshots import DEFAULT_RUN_DAY
 from tillcast.sources.tables import Source, Sources, open_sources
 from tillcast.storage.partitioned import AppendOnlyTable, MergedTable, key_bucket
@@ -92,7 +93,8 @@ class UndercutAlerts(LiveTable):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         theirs, ours = F.col("price"), F.col("web_price")
         with cached(batch.distinct()) as quotes:
-            history = self.history.join(quotes.select("item_id").distinct(), "item_id", "left_semi")
+            quoted = quotes.select("item_id").distinct()
+            history = salted_join(self.history, quoted, ["item_id"], "left_semi")
             alerts = (
                 with_price_in_force(quotes, "price_time", history, ["web_price"])
                 .where(is_cheaper(theirs, ours))

@@ -98,7 +98,7 @@ def stream_trailing_sales(
 
 def _dated_sales(orders: DataFrame) -> DataFrame:
     sales = sale_events(orders).dropna(subset=["item_id", "event_time"])
-    return sales.select("event_id", "item_id", "qty", F.col("event_time").cast("date").alias("sale_date"))
+    return sales.selectExpr("event_id", "item_id", "qty", "date(event_time) AS sale_date")
 
 
 def _item_day_totals(sales: DataFrame) -> DataFrame:

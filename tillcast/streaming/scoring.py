@@ -26,7 +26,8 @@ class LivePredictions(LiveTable):
         self.predictions = MergedTable(
             features.sparkSession,
             f"{self.folder}/predictions",
-            "sku bigint, request_count bigint, row_count bigint, predicted_sales double, bucket int",
+            "sku bigint, request_count bigint, row_count bigint, "
+            "predicted_sales double, bucket int",
             "bucket",
         )
         self.bucket = key_bucket(self.predictions.path, "sku", self.features)
