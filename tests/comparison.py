@@ -1,5 +1,7 @@
 """Comparing results as sets of rows, with their column names and types."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -50,3 +52,15 @@ def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     doubles = [pc.round(column, 7) for column in table.columns if pa.types.is_floating(column.type)]
     keys = pa.table({str(place): column for place, column in enumerate(exact + doubles)})
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.schema.names]))
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows of a small result as sorted tuples, nulls first."""
+    chosen = rows.select(*(columns or rows.columns))
+    return [tuple(row) for row in chosen.orderBy(chosen.columns).collect()]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
