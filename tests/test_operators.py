@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, tuples
 from tillcast.functions.literals import local_frame
+from tillcast.operators import skew
 from tillcast.operators.adjacent import with_next, with_previous
 from tillcast.operators.asof import asof_join
 from tillcast.operators.correlation import pairwise_correlations
@@ -32,12 +33,18 @@ def rng():
     return random.Random(3)
 
 
+@pytest.fixture(autouse=True)
+def narrow_lanes(monkeypatch):
+    """Lets a handful of rows make a key hot, so that the salted paths run."""
+    monkeypatch.setattr(skew, "ROWS_PER_LANE", 4)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_salted_join_equals_the_plain_join(spark, rng, how):
     keys = [rng.choice([1, 1, None, rng.randint(2, 9)]) for _ in range(300)]
     rows = local_frame(spark, [(key, n) for n, key in enumerate(keys)], "key int, n int")
     lookup = local_frame(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key int, tag string")
-    salted = salted_join(rows, lookup, ["key"], how, rows_per_lane=10)
+    salted = salted_join(rows, lookup, ["key"], how)
     assert_same_rows(salted, rows.join(lookup, "key", how))
 
 
@@ -45,7 +52,7 @@ def test_salted_join_spreads_a_hot_key_over_tasks(spark, session_settings):
     session_settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     session_settings({"spark.sql.adaptive.enabled": False})
     rows = spark.range(3000).withColumn("key", F.col("id") < 2990)
-    joined = salted_join(rows, rows.groupBy("key").count(), ["key"], size="count", rows_per_lane=30)
+    joined = salted_join(rows, rows.groupBy("key").count(), ["key"], size="count")
     per_task = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
     assert per_task.total() == 3000
     assert max(per_task.values()) < 1500

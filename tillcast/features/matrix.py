@@ -60,7 +60,6 @@ def feature_matrix(
     base: str = "training",
 ) -> DataFrame:
     """The feature table for any dates, features and SKU base ('training' or 'scoring')."""
-    select_features(features)
     return assemble(feature_scope(open_sources(spark, source), snapshots, base), features)
 
 

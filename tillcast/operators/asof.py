@@ -13,9 +13,7 @@ from tillcast.functions.dates import (
     instant,
     next_midnight_date,
 )
-from tillcast.operators.skew import spread
-
-BURST_LANES = 64
+from tillcast.operators.skew import Lanes, spread
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -53,45 +51,40 @@ def asof_join(
 
     Events and versions are sorted together instead of being paired. To keep a busy key off a
     single task, they are sorted hour by hour, each hour seeded with the version in force when it
-    opens. Events that need nothing but that seed, such as a batch stamped at midnight, or that
-    can match nothing at all, are further dealt out over lanes.
+    opens. An hour that is still crowded, as by a batch with one timestamp, is split into lanes.
     """
     carried = [name for name in versions.columns if name != key]
-    changes = versions.dropna(subset=[key, order[0]]).select(
-        key,
-        epoch_micros(F.col(order[0])).alias("_at"),
-        F.struct(*order, *(name for name in carried if name not in order)).alias("_version"),
+    hour = floor_to(F.col("_at"), HOUR_MICROS)
+    version = F.struct(*order, *(name for name in carried if name not in order))
+    changes = (
+        versions.dropna(subset=[key, order[0]])
+        .groupBy(key, epoch_micros(F.col(order[0])).alias("_at"))
+        .agg(F.max(version).alias("_version"))
+        .withColumn("_hour", hour)
     )
-    at = F.col("_at")
-    hour = floor_to(at, HOUR_MICROS)
-    any_lane = F.pmod(F.xxhash64(*events.columns), F.lit(BURST_LANES))
-    lane = F.when(F.col(key).isNotNull() & (at > hour), 0).otherwise(any_lane)
-    timed = events.withColumn("_at", epoch_micros(F.col(event_time)))
-    placed = timed.withColumns({"_hour": hour, "_lane": lane})
-    timeline = placed.unionByName(
-        changes.withColumns({"_hour": hour, "_lane": F.lit(0)}), allowMissingColumns=True
-    ).unionByName(_opening_versions(placed, changes, key), allowMissingColumns=True)
+    timed = events.withColumn("_at", epoch_micros(F.col(event_time))).withColumn("_hour", hour)
+    lanes = Lanes.between(timed, changes, [key, "_hour"])
+    seeded = changes.unionByName(_opening_versions(timed, changes, key))
     so_far = Window.partitionBy(key, "_hour", "_lane").orderBy("_at")
     return (
-        timeline.withColumn("_in_force", F.max("_version").over(so_far))
+        lanes.deal(timed)
+        .unionByName(lanes.copy(seeded), allowMissingColumns=True)
+        .withColumn("_in_force", F.max("_version").over(so_far))
         .where(F.col("_version").isNull())
         .select(*events.columns, *(f"_in_force.{name}" for name in carried))
     )
 
 
 def _opening_versions(events: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The version in force at the start of every hour and lane in which a key has events."""
-    next_hour = floor_to(F.col("_at") + (HOUR_MICROS - 1), HOUR_MICROS)
-    hours = (
-        events.select(key, "_hour", "_lane")
-        .dropna()
-        .unionByName(
-            changes.select(key, next_hour.alias("_hour"), "_version"), allowMissingColumns=True
-        )
-        .groupBy(key, "_hour", "_lane")
-        .agg(F.max("_version").alias("_version"))
-    )
+    """The version in force at the start of every hour in which a key has events."""
+    next_hour = floor_to(F.col("_at") + (HOUR_MICROS - 1), HOUR_MICROS).alias("_hour")
     opening = F.max("_version").over(Window.partitionBy(key).orderBy("_hour"))
-    return hours.withColumns({"_version": opening, "_at": F.col("_hour")}).where(
-        F.col("_lane").isNotNull() & F.col("_version").isNotNull()
+    return (
+        events.select(key, "_hour", F.lit(True).alias("_needed"))
+        .unionByName(changes.select(key, next_hour, "_version"), allowMissingColumns=True)
+        .groupBy(key, "_hour")
+        .agg(F.max("_version").alias("_version"), F.max("_needed").alias("_needed"))
+        .withColumns({"_version": opening, "_at": F.col("_hour")})
+        .where(F.col("_needed") & F.col("_version").isNotNull())
+        .drop("_needed")
     )

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.session import is_local
+
 # Any key outside the busiest HOT_KEYS holds under a HOT_KEYS-th of the rows.
 HOT_KEYS = 10_000
 ROWS_PER_LANE = 20_000
@@ -12,7 +14,11 @@ MAX_LANES = 4_096
 
 
 def task_count(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The session's shuffle partitions; on a single machine where they are unset, its cores."""
+    spark, setting = rows.sparkSession, "spark.sql.shuffle.partitions"
+    if is_local(spark) and spark.conf.get(setting, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(setting))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -24,6 +30,46 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows), *keys)
 
 
+class Lanes:
+    """Salt for hot keys only: each gets lanes in proportion to its rows, and any other key one.
+
+    `deal` puts each row in one lane of its key, and `copy` puts a row in all of them, so that dealt
+    rows meet the same copied rows whichever lane they are in. Both add the column `_lane`.
+    """
+
+    def __init__(self, sizes: DataFrame, keys: Sequence[str], lanes_needed: Column) -> None:
+        lanes = F.least(F.ceil(lanes_needed), F.lit(MAX_LANES))
+        hot_keys = [f"_hot_{key}" for key in keys]
+        self._is_hot = [F.col(key).eqNullSafe(F.col(hot)) for key, hot in zip(keys, hot_keys)]
+        self._hot = F.broadcast(
+            sizes.select(*keys, lanes)
+            .toDF(*hot_keys, "_lanes")
+            .where(F.col("_lanes") > 1)
+            .orderBy(F.desc("_lanes"), *hot_keys)
+            .limit(HOT_KEYS)
+        )
+
+    @classmethod
+    def between(cls, dealt: DataFrame, copied: DataFrame, keys: Sequence[str]) -> "Lanes":
+        """Lanes for where both sides can be hot. The copies never outnumber the dealt rows much."""
+        sides = dealt.select(*keys, F.lit(True).alias("_dealt")).unionByName(
+            copied.select(*keys, F.lit(False).alias("_dealt"))
+        )
+        per_lane = F.greatest(F.count_if(~F.col("_dealt")), F.lit(ROWS_PER_LANE))
+        sizes = sides.groupBy(*keys).agg((F.count_if("_dealt") / per_lane).alias("_needed"))
+        return cls(sizes, keys, F.col("_needed"))
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        return self._with_lane(rows, F.pmod(F.xxhash64(*rows.columns), F.col("_lanes")))
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        return self._with_lane(rows, F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
+
+    def _with_lane(self, rows: DataFrame, lane: Column) -> DataFrame:
+        counted = rows.join(self._hot, self._is_hot, "left").fillna({"_lanes": 1})
+        return counted.select(*rows.columns, lane.alias("_lane"))
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -31,32 +77,15 @@ def salted_join(
     how: str = "inner",
     *,
     size: str | None = None,
-    rows_per_lane: int = ROWS_PER_LANE,
 ) -> DataFrame:
     """An inner, left or semi join that deals the rows of each hot key out over several tasks.
 
     Spark cannot split a skewed join whose other side is an aggregate on the join key, which is
-    what joining group totals back to their rows looks like. Here a hot key gets lanes in
-    proportion to its rows, and its `lookup` rows are copied to each. Other keys cost nothing more.
+    what joining group totals back to their rows looks like.
 
     Args:
         size: A column of `lookup` that already holds each key's number of rows, if there is one.
     """
-    keys = list(keys)
-    sizes = (
-        lookup.select(*keys, F.col(size).alias("count")) if size else rows.groupBy(*keys).count()
-    )
-    hot = F.broadcast(
-        sizes.where(F.col("count") > rows_per_lane)
-        .orderBy(F.desc("count"), *keys)
-        .limit(HOT_KEYS)
-        .select(*keys, F.ceil(F.col("count") / rows_per_lane).alias("_lanes"))
-    )
-    lanes = F.least(F.coalesce("_lanes", F.lit(1)), F.lit(MAX_LANES))
-    dealt = rows.join(hot, keys, "left").withColumn(
-        "_lane", F.pmod(F.xxhash64(*rows.columns), lanes)
-    )
-    copied = lookup.join(hot, keys, "left").withColumn(
-        "_lane", F.explode(F.sequence(F.lit(0), lanes - 1))
-    )
-    return dealt.drop("_lanes").join(copied.drop("_lanes"), [*keys, "_lane"], how).drop("_lane")
+    sizes = lookup if size else rows.groupBy(*keys).count()
+    lanes = Lanes(sizes, keys, F.col(size or "count") / ROWS_PER_LANE)
+    return lanes.deal(rows).join(lanes.copy(lookup), [*keys, "_lane"], how).drop("_lane")

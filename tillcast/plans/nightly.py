@@ -95,8 +95,8 @@ class NightlyRun:
             files.write_note(self.spark, self._receipt(outputs), stage.__name__)
 
     def write_splits(self) -> None:
-        splits = build_splits(self.spark, self.sources, self.training, self.seed)
-        splits.write_csv(self.folder, self.run_day)
+        self._splits = build_splits(self.spark, self.sources, self.training, self.seed)
+        self._splits.write_csv(self.folder, self.run_day)
 
     def train(self) -> None:
         self._model = self._trial.fit(self.training.span, self.forest, self.seed)
@@ -133,9 +133,13 @@ class NightlyRun:
         )
         return reduce(DataFrame.unionByName, counts)
 
+    @cached_property
+    def _splits(self) -> Splits:
+        return Splits.read_csv(self.spark, self.folder, self.run_day)
+
     @cached_property
     def _trial(self) -> Trial:
-        return Trial.prepare(Splits.read_csv(self.spark, self.folder, self.run_day))
+        return Trial.prepare(self._splits)
 
     @cached_property
     def _model(self) -> DemandModel:

@@ -35,6 +35,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Submit independent Spark actions side by side, so that small ones share the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -10,11 +10,11 @@ from tillcast.features.clicks import sku_clicks
 from tillcast.features.sales import sale_events
 from tillcast.functions.dates import HOUR_MICROS, epoch_micros, floor_to
 from tillcast.functions.tracker import adds_to_cart
-from tillcast.operators.skew import salted_join
+from tillcast.operators.skew import Lanes, salted_join
 from tillcast.session import map_concurrently
 from tillcast.sources.tables import Source, Sources, open_sources
 from tillcast.storage.partitioned import AppendOnlyTable, MergedTable
-from tillcast.storage.workspace import cached, output_folder
+from tillcast.storage.workspace import materialize, output_folder
 from tillcast.streaming.feeds import REPLAY_BATCHES, LiveTable, replay
 
 _SALE = ["event_id", "sku", "sale_time", "sale_date"]
@@ -57,27 +57,26 @@ class LiveCartMatches(LiveTable):
         time = F.col("cart_time")
         hour_later = time + F.expr("INTERVAL 1 HOUR")
         dates_reached = F.sequence(time.cast("date"), hour_later.cast("date"))
-        with cached(batch):
-            carts = (
-                batch.where(time.isNotNull())
-                .groupBy("sku", "cart_time")
-                .agg(F.count("*").alias("additions"))
-                .withColumn("sale_date", F.explode(dates_reached))
-            )
-            events = batch.select("event_id", "item_id", "sale_time").dropna().distinct()
-            sales = salted_join(events, self.skus, ["item_id"]).withColumn(
-                "sale_date", F.col("sale_time").cast("date")
-            )
-            self.carts.append(batch_id, carts)
-            cart_dates = carts.select("sale_date").distinct()
-            changes = sales.select(_SALE).unionByName(cart_dates, allowMissingColumns=True)
-            self.matches.merge(batch_id, changes, self._match_again)
+        carts = materialize(
+            batch.where(time.isNotNull())
+            .groupBy("sku", "cart_time")
+            .agg(F.count("*").alias("additions"))
+            .withColumn("sale_date", F.explode(dates_reached))
+        )
+        events = materialize(batch.select("event_id", "item_id", "sale_time").dropna().distinct())
+        sales = salted_join(events, self.skus, ["item_id"]).withColumn(
+            "sale_date", F.col("sale_time").cast("date")
+        )
+        self.carts.append(batch_id, carts)
+        cart_dates = carts.select("sale_date").distinct()
+        changes = sales.select(_SALE).unionByName(cart_dates, allowMissingColumns=True)
+        self.matches.merge(batch_id, changes, self._match_again)
 
     def read(self) -> DataFrame:
         return self.matches.read().drop("sale_date")
 
     def _match_again(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        sales = stored.select(_SALE).unionByName(changes.dropna()).distinct()
+        sales = materialize(stored.select(_SALE).unionByName(changes.dropna()).distinct())
         return match_carts(sales, self.carts.read(self.carts.partitions_of(changes)))
 
 
@@ -99,11 +98,12 @@ def match_carts(sales: DataFrame, carts: DataFrame) -> DataFrame:
         )
     ]
     sold = epoch_micros(F.col("sale_time"))
-    timeline = sales.withColumns({"hour": floor_to(sold, HOUR_MICROS), "at": sold}).unionByName(
-        carts.select("sku", "sale_date", "cart_time", F.inline(F.array(*moves))),
-        allowMissingColumns=True,
-    )
-    so_far = Window.partitionBy("sku", "sale_date", "hour").orderBy("at")
+    readings = sales.withColumns({"hour": floor_to(sold, HOUR_MICROS), "at": sold})
+    changes = carts.select("sku", "sale_date", "cart_time", F.inline(F.array(*moves)))
+    sku_hour = ["sku", "sale_date", "hour"]
+    lanes = Lanes.between(readings, changes, sku_hour)
+    timeline = lanes.deal(readings).unionByName(lanes.copy(changes), allowMissingColumns=True)
+    so_far = Window.partitionBy(*sku_hour, "_lane").orderBy("at")
     count = F.zeroifnull(F.sum("change").over(so_far))
     latest = F.when(count > 0, F.max("cart_time").over(so_far))
     matched = timeline.select(*_SALE, count.alias("cart_count"), latest.alias("last_cart_time"))

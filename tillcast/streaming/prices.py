@@ -15,7 +15,7 @@ from tillcast.operators.skew import salted_join
 from tillcast.snapshots import DEFAULT_RUN_DAY
 from tillcast.sources.tables import Source, Sources, open_sources
 from tillcast.storage.partitioned import AppendOnlyTable, MergedTable, key_bucket
-from tillcast.storage.workspace import as_table, cached, output_folder
+from tillcast.storage.workspace import as_table, materialize, output_folder
 from tillcast.streaming.feeds import REPLAY_BATCHES, LiveTable, replay
 
 
@@ -92,20 +92,17 @@ class UndercutAlerts(LiveTable):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         theirs, ours = F.col("price"), F.col("web_price")
-        with cached(batch.distinct()) as quotes:
-            quoted = quotes.select("item_id").distinct()
-            history = salted_join(self.history, quoted, ["item_id"], "left_semi")
-            alerts = (
-                with_price_in_force(quotes, "price_time", history, ["web_price"])
-                .where(is_cheaper(theirs, ours))
-                .select(
-                    *quotes.columns,
-                    ours,
-                    ((ours - theirs) / ours).alias("price_gap"),
-                    F.col("price_time").cast("date").alias("price_date"),
-                )
-            )
-            self.alerts.append_unseen(batch_id, alerts, quotes.columns)
+        quotes = materialize(batch.distinct())
+        quoted = quotes.select("item_id").distinct()
+        history = materialize(salted_join(self.history, quoted, ["item_id"], "left_semi"))
+        priced = with_price_in_force(quotes, "price_time", history, ["web_price"])
+        alerts = priced.where(is_cheaper(theirs, ours)).select(
+            *quotes.columns,
+            ours,
+            ((ours - theirs) / ours).alias("price_gap"),
+            F.col("price_time").cast("date").alias("price_date"),
+        )
+        self.alerts.append_unseen(batch_id, alerts, quotes.columns)
 
     def read(self) -> DataFrame:
         return self.alerts.read().drop("price_date", "load_id")
