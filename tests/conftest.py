@@ -21,7 +21,11 @@ from tillcast.snapshots import TRAINING_OFFSETS, Snapshots
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     home = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
+        # The tests run many short plans, which the JVM's quick compiler serves best.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:+UseSerialGC -XX:ReservedCodeCacheSize=400m"
+        ),
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.checkpoint.dir": str(home / "checkpoints"),

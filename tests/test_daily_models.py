@@ -131,6 +131,10 @@ def test_a_shop_that_never_sold_still_gets_its_models(spark, shop):
     assert tuples(per_type_demand_models(spark, source)) == [(1, 54, 7, 0.0, 0.0)]
 
 
+def test_a_shop_without_items_has_no_sale_probabilities(spark, shop):
+    assert sale_probability_model(spark, shop()).isEmpty()
+
+
 def test_every_type_gets_a_model_and_together_they_beat_their_means(spark, medium_shop):
     types = per_type_demand_models(spark, medium_shop).toArrow().to_pandas().set_index("type_id")
     sku_counts = panel_of(medium_shop).groupby("type_id").sku.nunique()

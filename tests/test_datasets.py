@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows, tuples, twin
 from tillcast.datasets.balance import TooFewNonSellers, balance, balanced_training_set
 from tillcast.datasets.imputation import fill_inputs, fill_with_modes, medians_by
+from tillcast.datasets.quality import feature_drift
 from tillcast.datasets.splits import train_test_export
 from tillcast.features.registry import FEATURE_SCHEMA
 from tillcast.functions.literals import local_frame
@@ -81,3 +82,8 @@ def test_a_median_between_two_counts_is_kept_and_an_empty_column_stays_empty(spa
 def test_a_tied_mode_is_the_smallest_name(spark):
     rows = local_frame(spark, [("b", None), ("Z", None), (None, None)], "name string, empty string")
     assert tuples(fill_with_modes(rows, rows.columns)) == [("Z", None), ("Z", None), ("b", None)]
+
+
+def test_drift_has_a_row_for_every_feature_of_an_empty_table(spark, shop):
+    drift = feature_drift(spark, shop()).drop("feature_name")
+    assert tuples(drift) == [(0, 0, None, None, None)] * 21

@@ -122,16 +122,14 @@ def test_two_rivals_settle_on_the_prices_that_are_best_for_both(spark):
     listings = local_frame(spark, [(1, 7), (2, 7), (3, 8)], "sku bigint, nav_category_id bigint")
     first, second, alone = price_jointly(curves, listings, 0.3, 10).orderBy("sku").collect()
 
-    diverted = 0.3 * (units[0] - units)
-    total = (units[:, None] + diverted[None, :]) * (price[:, None] - costs[1]) + (
-        units[None, :] + diverted[:, None]
-    ) * (price[None, :] - costs[2])
+    with_gains = np.outer(units, 1 + 0.3 * (1 - units / units[0]))
+    total = with_gains * (price - costs[1])[:, None] + with_gains.T * (price - costs[2])
     assert total[first.step, second.step] == pytest.approx(total.max(), rel=1e-4)
     assert first.profit + second.profit == pytest.approx(total[first.step, second.step])
     assert first.step > first.solo_step == alone.solo_step == alone.step
 
 
-def test_joint_prices_earn_no_less_than_separate_ones(spark, medium_shop, model, sweep):
+def test_joint_prices_earn_more_than_separate_ones(spark, medium_shop, model, sweep):
     rows = joint_category_pricing(spark, medium_shop, model=model).toPandas()
     assert len(rows) == sweep.dropna(subset=["profit"]).select("sku").distinct().count()
-    assert rows.profit.sum() >= rows.solo_profit.sum()
+    assert rows.profit.sum() > rows.solo_profit.sum()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillcast.datasets.imputation import fill_target
 from tillcast.features.matrix import feature_matrix
 from tillcast.features.registry import FEATURE_COLUMNS
+from tillcast.functions.literals import local_frame
 from tillcast.operators.correlation import pairwise_correlations
 from tillcast.operators.medians import medians_of_counts, value_counts
 from tillcast.operators.running import magnitude_band, running_totals
@@ -89,7 +90,14 @@ def feature_drift(
         )
     )
     gaps = {s: F.sum(F.when(F.col("value").isNull(), F.col(s)).otherwise(0)) for s in _SIDES}
-    completeness = counts.groupBy("feature_name").agg(
+    # A count of zero for every feature gives it a row even if the table has none.
+    zeros = local_frame(
+        spark,
+        [(name, None, 0, 0) for name in FEATURE_COLUMNS],
+        "feature_name string, value double, history bigint, test bigint",
+    )
+    per_feature = counts.unionByName(zeros).groupBy("feature_name")
+    completeness = per_feature.agg(
         *((F.sum(side) - gaps[side]).alias(f"{side}_count") for side in _SIDES),
         *(F.try_divide(gaps[side], F.sum(side)).alias(f"{side}_null_share") for side in _SIDES),
     )

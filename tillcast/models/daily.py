@@ -82,10 +82,7 @@ def sale_probability_model(
     inputs = _morning_inputs(panel)
     cases = as_table(_daily_rows(panel).withColumns(inputs).select(*PANEL_KEY, "sold", *inputs))
     is_test = F.col("snapshot_date") > panel.snapshots.last - timedelta(test_days)
-    train = cases.where(~is_test).withColumn("features", array_to_vector(F.array(*inputs)))
-    fitted = LogisticRegression(labelCol="sold", regParam=1e-4, tol=1e-4).fit(train)
-    weights = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
-    log_odds = linear_prediction(weights, inputs)
+    log_odds = linear_prediction(_logistic_weights(cases.where(~is_test), list(inputs)), inputs)
     return cases.where(is_test).select(
         *PANEL_KEY,
         F.col("sold").cast("boolean"),
@@ -131,13 +128,25 @@ def per_type_demand_models(
     )
 
 
+def _logistic_weights(cases: DataFrame, inputs: list[str]) -> list[float]:
+    """The intercept and input weights for the log odds of `sold`; even odds without any case."""
+    if cases.isEmpty():
+        return [0.0] * (1 + len(inputs))
+    vectors = cases.withColumn("features", array_to_vector(F.array(*inputs)))
+    fitted = LogisticRegression(labelCol="sold", regParam=1e-4, tol=1e-4).fit(vectors)
+    return [fitted.intercept, *fitted.coefficients.toArray().tolist()]
+
+
 def _daily_rows(panel: Panel) -> DataFrame:
     marked = panel.whole().withColumn("sold", (F.col("units") > 0).cast("int"))
     return _with_totals(marked, "sold", "views_qty", "cart_qty")
 
 
 def _morning_inputs(panel: Panel) -> dict[str, Column]:
-    """Inputs that use the day's own price and weekday, and otherwise only earlier days."""
+    """Inputs that use the day's own price and weekday, and otherwise only earlier days.
+
+    Each rate starts from a few imagined days of a typical SKU, so that early days are not extreme.
+    """
     days_so_far = _days_so_far(panel)
     log_price = F.log("web_price")
     undercut = is_cheaper(F.col("min_competitor_price"), F.col("web_price")).cast("int")

@@ -16,10 +16,13 @@ from tillcast.functions.literals import local_frame
 from tillcast.models.demand import DEFAULT_FOREST, DemandModel, ForestSettings
 from tillcast.models.errors import SEGMENT_ERROR_SCHEMA, segment_errors, sku_errors
 from tillcast.snapshots import DEFAULT_RUN_DAY, HISTORY_DAYS, TRAINING_OFFSETS, YESTERDAY, Snapshots
-from tillcast.sources.tables import Source
+from tillcast.sources.tables import Source, Sources
 from tillcast.storage.results import ResultTables
 from tillcast.storage.workspace import output_folder
 
+# A trained model, a folder that holds the run day's saved model, or None to train one first.
+ModelChoice = DemandModel | str | None
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -59,6 +62,12 @@ def train_model(
     return Trial.prepare(splits).fit(span, forest, seed)
 
 
+def resolve_model(sources: Sources, model: ModelChoice, run_day: date) -> DemandModel:
+    if model is None:
+        return train_model(sources.spark, sources, run_day=run_day)
+    return DemandModel.load(sources.spark, model, run_day) if isinstance(model, str) else model
+
+
 def demand_model_train(
     spark: SparkSession,
     source: Source,

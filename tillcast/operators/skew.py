@@ -59,8 +59,9 @@ class Lanes:
         sizes = sides.groupBy(*keys).agg((F.count_if("_dealt") / per_lane).alias("_needed"))
         return cls(sizes, keys, F.col("_needed"))
 
-    def deal(self, rows: DataFrame) -> DataFrame:
-        return self._with_lane(rows, F.pmod(F.xxhash64(*rows.columns), F.col("_lanes")))
+    def deal(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Deal by a hash of all columns, or of some. A retried task must compute them the same."""
+        return self._with_lane(rows, F.pmod(F.xxhash64(*(by or rows.columns)), F.col("_lanes")))
 
     def copy(self, rows: DataFrame) -> DataFrame:
         return self._with_lane(rows, F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
@@ -77,6 +78,7 @@ def salted_join(
     how: str = "inner",
     *,
     size: str | None = None,
+    deal_by: Sequence[str] = (),
 ) -> DataFrame:
     """An inner, left or semi join that deals the rows of each hot key out over several tasks.
 
@@ -85,7 +87,8 @@ def salted_join(
 
     Args:
         size: A column of `lookup` that already holds each key's number of rows, if there is one.
+        deal_by: The columns that pick a lane, where others are floating-point sums.
     """
     sizes = lookup if size else rows.groupBy(*keys).count()
     lanes = Lanes(sizes, keys, F.col(size or "count") / ROWS_PER_LANE)
-    return lanes.deal(rows).join(lanes.copy(lookup), [*keys, "_lane"], how).drop("_lane")
+    return lanes.deal(rows, deal_by).join(lanes.copy(lookup), [*keys, "_lane"], how).drop("_lane")

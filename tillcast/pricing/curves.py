@@ -1,0 +1,60 @@
+"""Demand curves that take their level from the forest and their slope from observed elasticity.
+
+The forest sees a day's views and carts, which leave the price little to explain, so its own curves
+are nearly flat. The elasticity of the product type says what a price change really does.
+"""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillcast.features.catalog import listed_items
+from tillcast.features.matrix import scoring_feature_matrix
+from tillcast.models.demand import DemandModel
+from tillcast.models.elasticity import type_price_elasticity
+from tillcast.operators.skew import salted_join, spread
+from tillcast.pricing.sweep import sweep_prices
+from tillcast.sources.tables import Sources
+from tillcast.storage.workspace import as_table
+
+# In a type's elasticity, the mean over all types weighs as much as this many of its own SKUs.
+PRIOR_SKUS = 20
+
+
+class ConstantElasticityDemand:
+    """Demand that is `level` at the current price and follows the price ratio to `elasticity`."""
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        response = F.pow(1 + F.col("step") / 100, "elasticity")
+        return rows.withColumn("prediction", F.col("level") * response)
+
+
+def elastic_curves(sources: Sources, model: DemandModel, run_day: date) -> DataFrame:
+    """Both prices and the unrounded `expected_sales` of each listed, priced SKU at every step.
+
+    Small types are pulled toward the mean elasticity, and demand never rises with the price.
+    """
+    spark = sources.spark
+    rows = scoring_feature_matrix(spark, sources, run_day=run_day, span=model.span)
+    first_type = F.min_by("type_id", "item_id").alias("type_id")
+    skus = as_table(
+        model.predict(rows.dropna(subset=["web_price", "base_price"]))
+        .groupBy("sku")
+        .agg(
+            F.avg("base_price").alias("base_price"),
+            F.avg("web_price").alias("web_price"),
+            F.avg("prediction").alias("level"),
+        )
+        .join(listed_items(sources).groupBy("sku").agg(first_type), "sku")
+    )
+
+    types = as_table(type_price_elasticity(spark, sources, run_day=run_day))
+    weight, evidence = F.col("sku_count"), F.col("sku_count") * F.col("elasticity")
+    mean = types.agg(F.sum(evidence) / F.sum(weight)).first()[0] or 0.0
+    shrunk = (F.zeroifnull(evidence) + PRIOR_SKUS * mean) / (F.zeroifnull(weight) + PRIOR_SKUS)
+    typed = salted_join(skus, types, ["type_id"], "left")
+    elastic = spread(typed.withColumn("elasticity", F.least(shrunk, F.lit(0.0))), "sku")
+    return sweep_prices(elastic, ConstantElasticityDemand()).selectExpr(
+        "sku", "step", "base_price", "web_price", "prediction AS expected_sales"
+    )

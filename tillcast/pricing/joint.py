@@ -1,10 +1,11 @@
 """Pricing the SKUs of a menu category together, as they take demand from one another.
 
-When a price rise loses a SKU some units, a share of those shoppers buys another listed SKU
-instead. They split evenly over the SKU's categories, and within one pick its peers in proportion
-to their demand at today's prices. The shop keeps that margin, so a rise can pay for the category
-where it would not for the SKU alone. What it pays depends on the peers' prices, so all SKUs answer
-each other's last choice, pass after pass, for as long as the total profit grows.
+When a price rise loses a SKU some units, a share of those shoppers looks at another listed SKU
+instead. They split evenly over the SKU's categories, and within one go to its peers in proportion
+to their demand today. There they are put off by a raised price just as the peer's own shoppers
+are. The shop keeps the margin of those who buy, so a rise can pay for the category where it would
+not for the SKU alone. What it pays depends on the peers' prices, so all SKUs answer each other's
+last choice, pass after pass, for as long as the total profit grows.
 
 Every sum over a SKU's peers is the category's total less its own part, so SKUs are never paired.
 """
@@ -17,11 +18,12 @@ from pyspark.sql import functions as F
 
 from tillcast.features.categories import category_listings
 from tillcast.functions.prices import MONEY_TOLERANCE
+from tillcast.models.training import ModelChoice, resolve_model
 from tillcast.operators.skew import salted_join, spread
-from tillcast.pricing.optimal import ModelChoice, model_sweep
+from tillcast.pricing.curves import elastic_curves
 from tillcast.snapshots import DEFAULT_RUN_DAY
 from tillcast.sources.tables import Source, open_sources
-from tillcast.storage.workspace import as_table, cached
+from tillcast.storage.workspace import as_table
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +31,7 @@ log = logging.getLogger(__name__)
 _NO_DEMAND = 1e-6
 
 # A pass has to raise the total profit by more than this share to be kept.
-_WORTHWHILE_GAIN = 1e-6
+_WORTHWHILE_GAIN = 1e-4
 
 
 def joint_category_pricing(
@@ -43,21 +45,13 @@ def joint_category_pricing(
 ) -> DataFrame:
     """Reprice listed SKUs that share menu categories together, allowing for diverted demand.
 
+    The model gives a SKU's demand today, and its type's elasticity how that falls with the price.
     `diversion` is the share of a SKU's lost units that go to its peers. Each SKU with both prices
     gets its `step`, the units it is expected to sell on its own and to gain from peers, and its
     `profit` on both. `solo_step` and `solo_profit` show what pricing each SKU alone would give.
     """
     sources = open_sources(spark, source)
-    curves = (
-        model_sweep(sources, model, run_day)
-        .dropna(subset=["web_price", "base_price"])
-        .groupBy("sku", "step")
-        .agg(
-            F.avg("base_price").alias("base_price"),
-            F.avg("web_price").alias("web_price"),
-            F.avg("prediction").alias("expected_sales"),
-        )
-    )
+    curves = elastic_curves(sources, resolve_model(sources, model, run_day), run_day)
     return price_jointly(curves, category_listings(sources), diversion, max_passes)
 
 
@@ -78,7 +72,7 @@ def price_jointly(
     )
     members = as_table(_memberships(curves, listings))
 
-    no_peers = {"gained_sales": F.lit(0.0), "peer_margin": F.lit(0.0)}
+    no_peers = {"uplift": F.lit(0.0), "peer_margin": F.lit(0.0)}
     solo = best = _respond(curves.withColumns(no_peers), members)
     best_total = _total_profit(best)
     for number in range(1, max_passes + 1):
@@ -97,8 +91,8 @@ def price_jointly(
 def _memberships(curves: DataFrame, listings: DataFrame) -> DataFrame:
     """Each SKU in each of its categories.
 
-    `appeal` is its demand today. `flow` is the share of its diverted units that a peer in this
-    category gets per unit of the peer's own appeal.
+    `flow` is the share of its diverted shoppers that a peer in this category gets per unit of the
+    peer's appeal, which is its demand today.
     """
     today = curves.where(F.col("step") == 0).selectExpr("sku", "expected_sales AS appeal")
     members = as_table(_with_peer_sums(listings.join(today, "sku"), peer_appeal=F.col("appeal")))
@@ -107,28 +101,33 @@ def _memberships(curves: DataFrame, listings: DataFrame) -> DataFrame:
         F.count_if(has_peers).alias("outlets"), F.count("*").alias("listings")
     )
     flow = F.when(has_peers, 1 / (F.col("outlets") * F.col("peer_appeal"))).otherwise(0.0)
-    return salted_join(members, outlets, ["sku"], size="listings").select(
-        "sku", "nav_category_id", "appeal", flow.alias("flow")
-    )
+    counted = salted_join(members, outlets, ["sku"], size="listings")
+    return counted.select("sku", "nav_category_id", flow.alias("flow"))
 
 
 def _respond(offers: DataFrame, members: DataFrame) -> DataFrame:
-    """Pick each SKU's step that adds most to the total profit, and see what all picks bring."""
-    profit = (F.col("expected_sales") + F.col("gained_sales")) * F.col("margin")
+    """Pick each SKU's step that adds most to the total profit, and see what all picks bring.
+
+    The peers' picks reach a SKU as `uplift`, the units it gains per unit it sells anyway, and as
+    `peer_margin`, what they earn per shopper it sends them.
+    """
+    gained = F.col("expected_sales") * F.col("uplift")
+    profit = (F.col("expected_sales") + gained) * F.col("margin")
     worth = F.rint((profit + F.col("diverted") * F.col("peer_margin")) / MONEY_TOLERANCE)
     place = F.row_number().over(Window.partitionBy("sku").orderBy(worth.desc(), "step"))
-    ranked = offers.withColumn("place", place).drop("gained_sales", "peer_margin")
-    with cached(ranked.where(F.col("place") == 1).drop("place")) as picks:
-        peers = _with_peer_sums(
-            members.join(picks, "sku"),
-            inflow=F.col("diverted") * F.col("flow"),
-            margins=F.col("appeal") * F.col("margin"),
-        )
-        effects = peers.groupBy("sku").agg(
-            F.sum(F.col("appeal") * F.col("inflow")).alias("gained_sales"),
-            F.sum(F.col("flow") * F.col("margins")).alias("peer_margin"),
-        )
-        return as_table(picks.join(effects, "sku", "left").fillna(0.0).withColumn("profit", profit))
+    ranked = offers.withColumn("place", place).drop("uplift", "peer_margin")
+    picks = as_table(ranked.where(F.col("place") == 1).drop("place"))
+    peers = _with_peer_sums(
+        members.join(picks, "sku"),
+        inflow=F.col("diverted") * F.col("flow"),
+        earnings=F.col("expected_sales") * F.col("margin"),
+    )
+    effects = peers.groupBy("sku").agg(
+        F.sum("inflow").alias("uplift"),
+        F.sum(F.col("flow") * F.col("earnings")).alias("peer_margin"),
+    )
+    outcomes = picks.join(effects, "sku", "left").fillna(0.0, ["uplift", "peer_margin"])
+    return as_table(outcomes.withColumns({"gained_sales": gained, "profit": profit}))
 
 
 def _with_peer_sums(members: DataFrame, **values: Column) -> DataFrame:

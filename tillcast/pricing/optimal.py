@@ -7,26 +7,19 @@ from pyspark.sql import functions as F
 
 from tillcast.features.matrix import scoring_feature_matrix
 from tillcast.features.registry import INPUT_COLUMNS, VARIANT_COLUMNS
-from tillcast.models.demand import DemandModel, ForestSettings
-from tillcast.models.training import train_model
+from tillcast.models.demand import ForestSettings
+from tillcast.models.training import ModelChoice, resolve_model, train_model
 from tillcast.operators.skew import spread
 from tillcast.pricing.sweep import OUTCOME_COLUMNS, sweep_prices
 from tillcast.snapshots import DEFAULT_RUN_DAY
 from tillcast.sources.tables import Source, Sources, open_sources
 from tillcast.storage.results import ResultTables
 
-# A trained model, a folder that holds the run day's saved model, or None to train one first.
-ModelChoice = DemandModel | str | None
-
 
 def model_sweep(sources: Sources, model: ModelChoice, run_day: date) -> DataFrame:
     """Sweep yesterday's feature rows of the listed SKUs."""
-    spark = sources.spark
-    if model is None:
-        model = train_model(spark, sources, run_day=run_day)
-    elif isinstance(model, str):
-        model = DemandModel.load(spark, model, run_day)
-    rows = scoring_feature_matrix(spark, sources, run_day=run_day, span=model.span)
+    model = resolve_model(sources, model, run_day)
+    rows = scoring_feature_matrix(sources.spark, sources, run_day=run_day, span=model.span)
     return sweep_prices(spread(rows, "sku", *VARIANT_COLUMNS), model)
 
 

@@ -104,7 +104,7 @@ def _price_standings(levels: DataFrame) -> DataFrame:
     peers = F.col("members_total") - 1
     has_equal_or_lower = (price > F.col("lowest")) | (F.col("skus") > 1)
     peer_min = F.when(has_equal_or_lower, F.col("lowest")).when(peers > 0, F.col("next_lowest"))
-    return salted_join(readings, cheapest, [CATEGORY], size="count").select(
+    return salted_join(readings, cheapest, [CATEGORY], size="count", deal_by=["web_price"]).select(
         *levels.columns,
         peers.alias("peer_count"),
         F.col("members_before").alias("cheaper_peers"),
