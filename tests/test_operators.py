@@ -48,10 +48,10 @@ def test_salted_join_equals_the_plain_join(spark, rng, how):
     assert_same_rows(salted, rows.join(lookup, "key", how))
 
 
-def test_salted_join_spreads_a_hot_key_over_tasks(spark, session_settings):
+def test_salted_join_spreads_even_exact_copies_over_tasks(spark, session_settings):
     session_settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     session_settings({"spark.sql.adaptive.enabled": False})
-    rows = spark.range(3000).withColumn("key", F.col("id") < 2990)
+    rows = spark.range(0, 3000, numPartitions=40).selectExpr("id < 2990 AS key")
     joined = salted_join(rows, rows.groupBy("key").count(), ["key"], size="count")
     per_task = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
     assert per_task.total() == 3000
@@ -179,9 +179,10 @@ def test_correlations_survive_gaps_large_offsets_and_constants(spark, session_se
         assert correlation == (pytest.approx(both[a].corr(both[b]), abs=1e-9) if varies else None)
 
 
-def test_least_absolute_error_is_near_the_best_line_through_two_points(spark, rng):
-    xs = [rng.randint(0, 30) for _ in range(60)]
-    cases = [(x, 2 * x + rng.choice([0, 1, -3, 5, 900]), rng.randint(1, 4)) for x in xs]
+@pytest.mark.parametrize("giant", [900, 10**8])
+def test_least_absolute_error_is_near_the_best_line_through_two_points(spark, rng, giant):
+    xs = [rng.randint(0, 30) + rng.choice([0, 0, giant]) for _ in range(60)]
+    cases = [(x, 2 * x + rng.choice([0, 1, -3, 5, giant]), rng.choice([1, 4, giant])) for x in xs]
     frame = local_frame(spark, cases, "x int, y int, count int").selectExpr("*", "x AS again")
 
     def error(intercept, slope):

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.operators.skew import salted_join
 from tillcast.sources.tables import Source, Sources, open_sources
 
 SIZE_COLUMNS = ("width_cm", "height_cm", "depth_cm", "weight_kg", "volume_liter")
@@ -68,7 +69,7 @@ def scoring_sku_base(spark: SparkSession, source: Source) -> DataFrame:
         .join(sources["item_type"], "type_id", "left")
         .join(sources["brand"], "brand_id", "left")
     )
-    matched = sources["scoring_sku"].join(named, "sku", "left")
+    matched = salted_join(sources["scoring_sku"], named, ["sku"], "left")
     return matched.select("sku", "item_id", "type_name", "brand_name")
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillcast.datasets.balance import DEFAULT_SEED, balance, random_number
 from tillcast.datasets.imputation import fill_target, input_medians, medians_by
-from tillcast.datasets.splits import build_splits, split_history
+from tillcast.datasets.splits import build_splits
 from tillcast.features.matrix import feature_matrix
 from tillcast.features.registry import INPUT_COLUMNS, TARGET
 from tillcast.functions.literals import local_frame
@@ -45,22 +46,18 @@ def demand_model_backtest(
     folds = training.with_offsets(test_offsets)
     all_dates = training.with_offsets([*offsets, *test_offsets])
     history = as_table(feature_matrix(spark, source, all_dates))
-    balanced = split_history(history, training, seed).train
     day = F.col("snapshot_date")
+    balanced = as_table(balance(history.where(training.contains(day)), seed))
     in_folds = balanced.withColumn("test_date", F.explode(F.lit(folds.dates)))
     medians = medians_by(in_folds.where(day < F.col("test_date")), "test_date")
 
-    def run_fold(test_date: date) -> tuple:
+    def run_fold(test_date: date) -> DataFrame:
         train = balanced.where(day < test_date)
         model = DemandModel.fit(train, medians[test_date], span, forest, seed)
-        return test_date, *_holdout_errors(model, train, history.where(day == test_date))
+        errors = _holdout_errors(model, train, history.where(day == test_date))
+        return errors.select(F.lit(test_date).alias("test_date"), "*")
 
-    return local_frame(
-        spark,
-        map_concurrently(spark, run_fold, folds.dates),
-        "test_date date, train_rows bigint, test_rows bigint, "
-        "mae double, constant_mae double, naive_mae double",
-    )
+    return reduce(DataFrame.unionByName, map_concurrently(spark, run_fold, folds.dates))
 
 
 def demand_model_tuning(
@@ -88,7 +85,7 @@ def demand_model_tuning(
     def try_setting(setting: tuple[int, int]) -> Row:
         max_depth, tree_count = setting
         model = DemandModel.fit(train, medians, span, ForestSettings(tree_count, max_depth), seed)
-        return _holdout_errors(model, train, history.where(held_out))
+        return _holdout_errors(model, train, history.where(held_out)).first()
 
     grid = sorted(set(product(depths, tree_counts)))
     results = dict(zip(grid, map_concurrently(spark, try_setting, grid), strict=True))
@@ -150,16 +147,12 @@ def permutation_importance(model: DemandModel, rows: DataFrame, seed: int) -> Da
     )
 
 
-def _holdout_errors(model: DemandModel, train: DataFrame, test: DataFrame) -> Row:
+def _holdout_errors(model: DemandModel, train: DataFrame, test: DataFrame) -> DataFrame:
     train_rows, mean_sales = fill_target(train).agg(F.count("*"), F.avg(TARGET)).first()
-    return (
-        model.predict(fill_target(test))
-        .agg(
-            F.lit(train_rows).alias("train_rows"),
-            F.count("*").alias("test_rows"),
-            mean_absolute_error(F.col("prediction")).alias("mae"),
-            mean_absolute_error(mean_sales).alias("constant_mae"),
-            mean_absolute_error(recent_average(model.span)).alias("naive_mae"),
-        )
-        .first()
+    return model.predict(fill_target(test)).agg(
+        F.lit(train_rows).cast("long").alias("train_rows"),
+        F.count("*").alias("test_rows"),
+        mean_absolute_error(F.col("prediction")).alias("mae"),
+        mean_absolute_error(mean_sales).alias("constant_mae"),
+        mean_absolute_error(recent_average(model.span)).alias("naive_mae"),
     )

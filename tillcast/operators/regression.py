@@ -4,6 +4,7 @@ Only sums of products, a few dozen numbers per model, ever leave the tasks.
 """
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,11 @@ from pyspark.sql import functions as F
 
 MAX_NEWTON_STEPS = 200
 
-# The step lengths that one pass compares along a Newton direction.
-_STEP_LENGTHS = 2.0 ** np.arange(1, -15, -1)
+# Errors this small are rounding noise.
+_EXACT_FIT = 1e-10
+
+# The dampings that one pass compares, from a step that is sure to descend to Newton's own.
+_DAMPINGS = 4.0 ** -np.arange(18)
 
 
 def least_squares_by_group(
@@ -24,13 +28,12 @@ def least_squares_by_group(
     A group's rows are summed wherever they lie, so its size does not matter.
     """
     terms = ["1D", *(f"double({name})" for name in inputs)]
-    penalty = np.diag([0.0] + [ridge] * len(inputs))
+    penalty = np.diag([0.0] + [ridge] * len(inputs)).ravel()
 
     @F.arrow_udf("array<double>")
     def solve(products: pa.Array, moments: pa.Array) -> pa.Array:
-        gram = products.flatten().to_numpy().reshape(-1, len(terms), len(terms))
-        right = moments.flatten().to_numpy().reshape(-1, len(terms), 1)
-        return pa.array(list(np.linalg.solve(gram + penalty, right)[..., 0]))
+        groups = zip(products.to_pylist(), moments.to_pylist(), strict=True)
+        return pa.array([_solve(penalty + gram, right) for gram, right in groups])
 
     sums = cases.groupBy(group).agg(
         F.count("*").alias("case_count"),
@@ -52,27 +55,37 @@ def least_absolute_error(
     """The weights, intercept first, that minimise mean absolute error, and that error.
 
     Each row stands for `count` cases, and there must be at least one. The corner of |r| is rounded
-    off to sqrt(r^2 + s^2), which Newton's method can minimise, and s is shrunk step by step. At
-    each such minimum, the mean of r^2 / sqrt(r^2 + s^2) is a lower bound on the least attainable
-    error, so the search stops when it is provably within `tolerance` of it.
+    off to sqrt(r^2 + s^2), which damped Newton steps minimise, and s is shrunk bit by bit. At each
+    such minimum, the mean of r^2 / sqrt(r^2 + s^2) is a lower bound on the least attainable error,
+    and the search stops once the error is within `tolerance` of that bound.
     """
     loss = _SmoothedLoss(cases, ["1D", *inputs], target)
     weights = loss.least_squares()
     softness = loss.mean_error(weights)
     for _ in range(MAX_NEWTON_STEPS):
-        if softness < 1e-12:
+        if softness < _EXACT_FIT:
             return weights.tolist(), loss.mean_error(weights)
-        error, lower_bound, descent, curvature = loss.around(weights, softness)
-        direction = _solve(curvature, descent)
-        if descent @ direction > 0.1 * tolerance * softness:
-            weights = weights + loss.best_step(weights, direction, softness) * direction
-        elif error <= (1 + tolerance) * lower_bound:
-            return weights.tolist(), error
+        here = loss.around(weights, softness)
+        steps = [_solve(here.curvature + each * here.ceiling, here.descent) for each in _DAMPINGS]
+        if here.descent @ steps[-1] > 0.1 * tolerance * softness:
+            weights = loss.best_of([weights + step for step in steps], softness)
+        elif here.error <= (1 + tolerance) * here.lower_bound:
+            return weights.tolist(), float(here.error)
         else:
             softness /= 8
     raise RuntimeError(f"the fit did not converge in {MAX_NEWTON_STEPS} steps")
 
 
+class _Surroundings(NamedTuple):
+    """The smooth loss around some weights. A parabola of curvature `ceiling` lies above it."""
+
+    error: float
+    lower_bound: float
+    descent: np.ndarray
+    curvature: np.ndarray
+    ceiling: np.ndarray
+
+
 class _SmoothedLoss:
     """The passes over the cases that `least_absolute_error` needs, one aggregate each."""
 
@@ -86,38 +99,36 @@ class _SmoothedLoss:
         return _solve(*self.cases.agg(_product_sums(self.terms, "count"), moments).first())
 
     def mean_error(self, weights: np.ndarray) -> float:
-        return self._residuals(weights).selectExpr("sum(count * abs(r)) / sum(count)").first()[0]
+        mean = f"sum(count * abs({self._residual(weights)})) / sum(count)"
+        return self.cases.selectExpr(mean).first()[0]
 
-    def around(
-        self, weights: np.ndarray, softness: float
-    ) -> tuple[float, float, np.ndarray, np.ndarray]:
-        """The error, its lower bound, and the negative gradient and Hessian of the smooth loss."""
+    def around(self, weights: np.ndarray, softness: float) -> _Surroundings:
         s_squared = _double(softness**2)
-        totals = (
-            self._residuals(weights)
-            .withColumn("smooth", F.expr(f"sqrt(r * r + {s_squared})"))
-            .withColumn("bend", F.expr(f"count * {s_squared} / (smooth * smooth * smooth)"))
+        case_count, *totals = (
+            self.cases.selectExpr("*", f"{self._residual(weights)} AS r")
+            .selectExpr("*", f"sqrt(r * r + {s_squared}) AS smooth")
+            .selectExpr("*", "count / smooth AS pull")
+            .selectExpr("*", f"pull * {s_squared} / smooth / smooth AS bend")
             .agg(
-                _sums(["double(count)", "count * abs(r)", "count * r * r / smooth"]),
-                _sums(f"count * r / smooth * {term}" for term in self.terms),
+                F.sum("count"),
+                F.expr("sum(count * abs(r))"),
+                F.expr("sum(pull * r * r)"),
+                _sums(f"pull * r * {term}" for term in self.terms),
                 _product_sums(self.terms, "bend"),
+                _product_sums(self.terms, "pull"),
             )
             .first()
         )
-        (_, error, lower_bound), descent, curvature = (np.array(t) / totals[0][0] for t in totals)
-        return float(error), float(lower_bound), descent, curvature
-
-    def best_step(self, weights: np.ndarray, direction: np.ndarray, softness: float) -> float:
-        moved = (f"(r - {_double(length)} * shift)" for length in _STEP_LENGTHS)
-        losses = _sums(f"count * sqrt({r} * {r} + {_double(softness**2)})" for r in moved)
-        along = self._residuals(weights).withColumn("shift", self._combination(direction))
-        return _STEP_LENGTHS[np.argmin(along.agg(losses).first()[0])]
+        return _Surroundings(*(np.divide(total, case_count) for total in totals))
 
-    def _residuals(self, weights: np.ndarray) -> DataFrame:
-        return self.cases.withColumn("r", F.col(self.target) - self._combination(weights))
+    def best_of(self, candidates: list[np.ndarray], softness: float) -> np.ndarray:
+        residuals = map(self._residual, candidates)
+        losses = _sums(f"count * sqrt(pow({r}, 2) + {_double(softness**2)})" for r in residuals)
+        return candidates[np.argmin(self.cases.agg(losses).first()[0])]
 
-    def _combination(self, weights: np.ndarray) -> Column:
-        return F.expr(" + ".join(f"{_double(w)} * {term}" for w, term in zip(weights, self.terms)))
+    def _residual(self, weights: np.ndarray) -> str:
+        products = (f"{_double(weight)} * {term}" for weight, term in zip(weights, self.terms))
+        return f"({self.target} - ({' + '.join(products)}))"
 
 
 def _solve(products: Sequence[float], right: Sequence[float]) -> np.ndarray:

@@ -60,8 +60,12 @@ class Lanes:
         return cls(sizes, keys, F.col("_needed"))
 
     def deal(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Deal by a hash of all columns, or of some. A retried task must compute them the same."""
-        return self._with_lane(rows, F.pmod(F.xxhash64(*(by or rows.columns)), F.col("_lanes")))
+        """Deal by a hash of all columns, or of some that a retried task computes exactly alike.
+
+        The row's partition is hashed in as well, which parts exact copies and survives a retry.
+        """
+        salt = F.xxhash64(F.spark_partition_id(), *(by or rows.columns))
+        return self._with_lane(rows, F.pmod(salt, F.col("_lanes")))
 
     def copy(self, rows: DataFrame) -> DataFrame:
         return self._with_lane(rows, F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
