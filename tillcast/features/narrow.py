@@ -23,7 +23,7 @@ from tillcast.session import map_concurrently
 from tillcast.snapshots import DEFAULT_RUN_DAY, YESTERDAY, Snapshots
 from tillcast.sources.tables import Source, open_sources
 from tillcast.storage.results import ResultTables
-from tillcast.storage.workspace import cached
+from tillcast.storage.workspace import materialize
 
 
 def feature_table(
@@ -59,9 +59,9 @@ def feature_tables_export(
     tables = ResultTables(spark, output)
 
     def export_family(family: Family) -> list[DataFrame]:
-        with cached(families[family].drop("snapshot_date", *SPAN)) as rows:
-            members = [feature for feature in chosen if feature.family is family]
-            return [tables.save(_narrow(rows, each), "feature", each.name) for each in members]
+        rows = materialize(families[family].drop("snapshot_date", *SPAN))
+        members = [feature for feature in chosen if feature.family is family]
+        return [tables.save(_narrow(rows, each), "feature", each.name) for each in members]
 
     written = chain.from_iterable(map_concurrently(spark, export_family, families))
     return reduce(DataFrame.unionByName, map(_cells, written)).distinct()

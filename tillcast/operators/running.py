@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillcast.functions.literals import array_literal
-from tillcast.operators.skew import task_count
+from tillcast.session import task_count
 from tillcast.storage.workspace import materialize
 
 BANDS_PER_DOUBLING = 512
@@ -66,7 +66,7 @@ def global_running_totals(
     The blocks are sampled ranges of equal size. They are checkpointed, because sampling again
     would cut them elsewhere.
     """
-    block_count = task_count(rows)
+    block_count = task_count(rows.sparkSession)
     ranged = rows.repartitionByRange(block_count, *order)
     blocked = materialize(ranged.withColumn("_block", F.spark_partition_id()))
     block_sums = blocked.groupBy("_block").agg(*(F.sum(n).alias(n) for n in amounts)).collect()

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.session import is_local
+from tillcast.session import task_count
 
 # Any key outside the busiest HOT_KEYS holds under a HOT_KEYS-th of the rows.
 HOT_KEYS = 10_000
@@ -13,21 +13,13 @@ ROWS_PER_LANE = 20_000
 MAX_LANES = 4_096
 
 
-def task_count(rows: DataFrame) -> int:
-    """The session's shuffle partitions; on a single machine where they are unset, its cores."""
-    spark, setting = rows.sparkSession, "spark.sql.shuffle.partitions"
-    if is_local(spark) and spark.conf.get(setting, None) is None:
-        return spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(setting))
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all tasks ahead of a step that multiplies them or works hard on each.
 
     The count is explicit because adaptive execution sizes tasks by their input bytes, and would
     pack such rows into too few.
     """
-    return rows.repartition(task_count(rows), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 class Lanes:

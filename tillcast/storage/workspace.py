@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.session import is_local
+from tillcast.session import is_local, task_count
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -49,7 +49,8 @@ def as_table(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block that passes over them repeatedly."""
-    rows = rows.persist()
+    # Adaptive execution does not merge the small partitions of a cached plan.
+    rows = rows.coalesce(task_count(rows.sparkSession)).persist()
     try:
         yield rows
     finally:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillcast.operators.skew import task_count
+from tillcast.session import task_count
 from tillcast.sources.schemas import SCHEMAS
 from tillcast.sources.tables import Sources
 from tillcast.storage import files
@@ -83,7 +83,7 @@ def replay(sources: Sources, table: str, folder: str, batches: int) -> DataFrame
     spark, path = sources.spark, f"{folder}/deliveries/{table}"
     if not files.exists(spark, path):
         rows = sources[table]
-        per_batch = min(task_count(rows), 1 + rows.count() // (batches * _MIN_ROWS_PER_FILE))
+        per_batch = min(task_count(spark), 1 + rows.count() // (batches * _MIN_ROWS_PER_FILE))
         order = ARRIVAL_COLUMNS[table], F.xxhash64(*rows.columns)
         with replacing(spark, path) as draft:
             rows.repartitionByRange(batches * per_batch, *order).write.parquet(draft)
