@@ -35,6 +35,12 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not move {path} to {new_path}")
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a scratch folder that this run has made for itself."""
+    file_system, location = _resolve(spark, folder)
+    file_system.delete(location, True)
+
+
 def write_note(spark: SparkSession, path: str, content: Any) -> None:
     """Create a small JSON file that appears whole or not at all."""
     file_system, draft = _resolve(spark, f"{path}.draft")

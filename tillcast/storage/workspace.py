@@ -2,15 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.session import is_local, task_count
+from tillcast.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[..., DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -28,8 +32,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, folder: str | None) -> str:
-    """The folder the caller asked for, or else a new one in the shared folder."""
-    return str(folder).rstrip("/") if folder else f"{shared_folder(spark)}/{uuid.uuid4().hex}"
+    """The folder the caller asked for, or else a new one under `outputs` in the shared folder."""
+    if folder:
+        return str(folder).rstrip("/")
+    return f"{shared_folder(spark)}/outputs/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,12 +44,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def as_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet: later steps prune columns and know the true size."""
-    spark = rows.sparkSession
-    path = output_folder(spark, None)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+def as_table(rows: DataFrame, **options: str) -> DataFrame:
+    """Like `materialize`, but as Parquet: later steps prune columns and know the true size.
+
+    The table lies under `scratch` in the shared folder, and is of no use once the application ends.
+    """
+    return _write_table(f"{shared_folder(rows.sparkSession)}/scratch", rows, **options)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give an `as_table` whose tables are removed again when the block ends."""
+    folder = f"{shared_folder(spark)}/scratch/{uuid.uuid4().hex}"
+    try:
+        yield partial(_write_table, folder)
+    finally:
+        files.remove(spark, folder)
+
+
+def _write_table(folder: str, rows: DataFrame, **options: str) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
