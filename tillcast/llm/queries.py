@@ -1,15 +1,75 @@
 """Each corpus operator on the whole `documents` table of a folder, as a report of counts and digests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.bpe import BytePairTokenizer, token_count
-from tillcast.llm.corpus import read_table, whole_text
+from tillcast.llm.corpus import in_fold, read_table, whole_text
 from tillcast.llm.exact_dedup import exact_duplicates
+from tillcast.llm.identifiers import IDENTIFIERS
 from tillcast.llm.line_rules import remove_frequent_lines, text_counts
+from tillcast.llm.minhash import MinHashScheme
+from tillcast.llm.near_dedup import near_duplicates
+from tillcast.llm.packing import cut_pieces, pack_best_fit
+from tillcast.llm.pii import sanitize
+from tillcast.llm.site_quality import score_quality
+from tillcast.llm.toxicity import THRESHOLD, train_toxicity_model
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+# The (fold, folds) of the ids that are held out from learning.
+LABEL_TEST_FOLD = (1, 3)
+LANGUAGE_TEST_FOLD = (2, 7)
+
+
+def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(spark, sf_dir, "labels").where(~in_fold(*LABEL_TEST_FOLD))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's identifiers by kind, and all its sanitised spans as `kind:start:end`."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def spelt(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    kinds = [identifier.kind for identifier in IDENTIFIERS]
+    return sanitize(read_table(spark, sf_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(spelt(of_kinds(*kinds)), 256).alias("base_sha256"),
+        spelt(F.col("spans")).alias("spans"),
+    )
+
+
+def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each tokenised document lies among the sequences of 2048 tokens."""
+    pieces = cut_pieces(read_table(spark, sf_dir, "documents"), BytePairTokenizer(spark))
+    return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of texts whose three-word shingles are at least 85% alike."""
+    scheme = MinHashScheme(shingle_words=3, threshold=0.85)
+    return near_duplicates(read_table(spark, sf_dir, "documents"), scheme).drop("key")
+
+
+def site_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality. Its source is the host, and its language that host's section."""
+    docs, levels = read_table(spark, sf_dir, "documents"), [F.col("source"), F.col("lang")]
+    scores = score_quality(docs, training_labels(spark, sf_dir), levels)
+    return scores.withColumn("held_out", in_fold(*LABEL_TEST_FOLD))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learnt without the held-out labels."""
+    docs = read_table(spark, sf_dir, "documents")
+    score = train_toxicity_model(docs, training_labels(spark, sf_dir)).score(whole_text())
+    scored = docs.select("doc_id", in_fold(*LABEL_TEST_FOLD).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
