@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.bpe import BytePairTokenizer, token_count
-from tillcast.llm.corpus import in_fold, read_table, whole_text
+from tillcast.llm.context_mixing import train_context_mixer
+from tillcast.llm.corpus import in_fold, read_table, row_key, whole_text
 from tillcast.llm.exact_dedup import exact_duplicates
 from tillcast.llm.identifiers import IDENTIFIERS
 from tillcast.llm.line_rules import remove_frequent_lines, text_counts
@@ -13,7 +14,10 @@ from tillcast.llm.near_dedup import near_duplicates
 from tillcast.llm.packing import cut_pieces, pack_best_fit
 from tillcast.llm.pii import sanitize
 from tillcast.llm.site_quality import score_quality
+from tillcast.llm.suffix_dedup import remove_repeated_passages
 from tillcast.llm.toxicity import THRESHOLD, train_toxicity_model
+from tillcast.llm.unigram import unigram_scores
+from tillcast.storage.workspace import as_table
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -21,6 +25,57 @@ MAX_REPEAT_PERCENT = 50
 LABEL_TEST_FOLD = (1, 3)
 LANGUAGE_TEST_FOLD = (2, 7)
 
+# Plain DuckDB statements of two of the reports, which the tests hold them to.
+EXACT_DEDUP_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, length(coalesce(text, '')) AS code_points,
+           regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content
+    FROM documents)
+SELECT doc_id, first(doc_id) OVER best_first AS keep_id,
+       count(*) OVER (PARTITION BY content) AS group_size,
+       row_number() OVER best_first = 1 AS kept, sha256(content) AS text_sha256
+FROM texts
+WINDOW best_first AS (PARTITION BY content ORDER BY code_points DESC, doc_id NULLS LAST)
+"""
+
+QUALITY_RULES_SQL = r"""
+WITH pages AS (
+    SELECT source, text, row_number() OVER (ORDER BY source, text) AS page,
+           count(*) OVER (PARTITION BY source) AS host_pages,
+           regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words
+    FROM (SELECT DISTINCT source, coalesce(text, '') AS text FROM documents)),
+lines AS (
+    SELECT *, regexp_extract_all(
+        regexp_replace(lower(line), '[0-9]+', '0', 'g'), '[^\x20\x09-\x0D]+') AS plain
+    FROM (SELECT source, page, host_pages, unnest(string_split(text, chr(10))) AS line FROM pages)
+    WHERE len(plain) > 0),
+line_counts AS (
+    SELECT page, count(*) - count(DISTINCT line) AS duplicates,
+           sum(len(plain)) FILTER (sharing > 5 AND sharing > 0.01 * host_pages) AS lost
+    FROM (SELECT *, count(DISTINCT page) OVER (PARTITION BY source, plain) AS sharing FROM lines)
+    GROUP BY page),
+repeated_windows AS (
+    SELECT page, place
+    FROM (SELECT page, unnest(range(len(words))) AS place,
+                 unnest(words) AS a, unnest(words[2:]) AS b, unnest(words[3:]) AS c FROM pages)
+    WHERE c IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY page, a, b, c) > 1),
+repeat_counts AS (
+    SELECT page, count(DISTINCT place + step) AS repeats
+    FROM repeated_windows, range(3) AS steps(step) GROUP BY page)
+SELECT doc_id, len(words) AS n_words,
+       length(regexp_replace(pages.text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(pages.text, '[#*$%&|<>]')) AS n_symbols,
+       coalesce(duplicates, 0) AS n_dup_lines, coalesce(repeats, 0) AS n_repeat_words,
+       n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
+       NOT base_failed AND n_words - coalesce(lost, 0) >= greatest(20, 0.5 * n_words) AS kept
+FROM documents
+JOIN pages ON pages.source IS NOT DISTINCT FROM documents.source
+          AND pages.text = coalesce(documents.text, '')
+LEFT JOIN line_counts USING (page)
+LEFT JOIN repeat_counts USING (page)
+"""
+
 
 def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "labels").where(~in_fold(*LABEL_TEST_FOLD))
@@ -57,6 +112,35 @@ def near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, sf_dir, "documents"), scheme).drop("key")
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under a unigram baseline and under the context mixer."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(*LANGUAGE_TEST_FOLD)
+    mixed = train_context_mixer(docs.where(~held_out)).score(docs)
+    mixed = mixed.select(row_key().alias("key"), F.col("log10_probability").alias("score"), "bits_per_byte")
+    mixed = as_table(mixed.dropDuplicates(["key"]))
+    return unigram_scores(docs, ~held_out).join(mixed, "key").select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("log10_probability").alias("base_score"),
+        "score",
+        "bits_per_byte",
+    )
+
+
+def suffix_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses to passages of 50 bytes or more that an earlier one has too."""
+    return remove_repeated_passages(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def site_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality. Its source is the host, and its language that host's section."""
     docs, levels = read_table(spark, sf_dir, "documents"), [F.col("source"), F.col("lang")]
