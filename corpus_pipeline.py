@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage takes a session, the documents that the stage before it kept, and the folder of the source
-tables. All but the last return the columns that they were given.
+Each stage takes a session, the documents that the stage before it kept, and the folder of the
+source tables. All but the last return the columns that they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +46,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rewrite the texts that hold personal data, and their `n_chars`. No row is dropped or merged."""
+    """Rewrite the texts that hold personal data, and their `n_chars`. Every row stays."""
     masked = sanitize(docs.select("text", F.struct(docs["*"]).alias("original")))
     original = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -77,13 +77,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Run the stages on the folder's `documents`, each written as Parquet under `output` and reread.
+    """Run the stages on the folder's `documents`, storing each result as Parquet under `output`.
 
-    A stage's table appears whole or not at all. Run again with the same `output`, a stopped pipeline
-    goes on after its last finished stage; other documents need an `output` of their own.
+    A stage's table appears whole or not at all. Run again with the same `output`, a stopped
+    pipeline goes on after its last finished stage; other documents need an `output` of their own.
     """
     output, docs = output_folder(spark, output), read_table(spark, sf_dir, "documents")
-    source = docs.agg(F.count("*"), F.bit_xor(F.xxhash64("doc_id", "_metadata.file_modification_time")))
+    source = docs.agg(
+        F.count("*"), F.bit_xor(F.xxhash64("doc_id", "_metadata.file_modification_time"))
+    )
     source = list(source.first())
     if files.keep_note(spark, f"{output}/_source.json", lambda: source) != source:
         raise ValueError(f"{output} holds a run on other documents")

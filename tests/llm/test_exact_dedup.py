@@ -15,7 +15,9 @@ def test_the_report_matches_its_sql(spark, small_shop):
 
 
 @pytest.mark.parametrize("bucket_bytes", [1, 3_000, 2**23])
-def test_groups_are_the_same_whether_spark_or_a_task_splits_them(spark, tmp_path, monkeypatch, bucket_bytes):
+def test_groups_are_the_same_whether_spark_or_a_task_splits_them(
+    spark, tmp_path, monkeypatch, bucket_bytes
+):
     monkeypatch.setattr(radix, "LARGEST_BUCKET_BYTES", bucket_bytes)
     header = prose(9, 200)
     at_digit_edges = ["x" * length for length in (31, 32, 32, 33, 543, 544, 544, 545)]
@@ -26,7 +28,9 @@ def test_groups_are_the_same_whether_spark_or_a_task_splits_them(spark, tmp_path
 
 
 def test_the_longest_text_stays_and_then_the_smallest_id(spark):
-    docs = frame(spark, [(1, "ab"), (None, "a b"), (3, "a\tb"), (2, "ab\n"), (2, "ab\n"), (4, "aB")])
+    docs = frame(
+        spark, [(1, "ab"), (None, "a b"), (3, "a\tb"), (2, "ab\n"), (2, "ab\n"), (4, "aB")]
+    )
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
     assert tuples(kept, "doc_id", "text", "key") == [(2, "ab\n", "own"), (4, "aB", "own")]

@@ -1,4 +1,4 @@
-"""The unigram baseline is exact, and the context mixer is a probability distribution that learns."""
+"""The unigram baseline is exact, and the context mixer is a distribution that learns."""
 
 import math
 import random
@@ -30,7 +30,9 @@ def assert_plain_unigram(scores, score: str, rows: Rows, training: Rows) -> None
         log = sum(math.log10((count + 1) / (total + len(counts) + 1)) for count in seen)
         expected.append((rank(doc_id), len(seen), sum(map(bool, seen)), total, log))
     found = scores.select("doc_id", "n_tokens", "n_known", "train_tokens", score).collect()
-    np.testing.assert_allclose(sorted((rank(n), *rest) for n, *rest in found), sorted(expected), rtol=1e-9)
+    np.testing.assert_allclose(
+        sorted((rank(n), *rest) for n, *rest in found), sorted(expected), rtol=1e-9
+    )
 
 
 @pytest.fixture(scope="module")
@@ -42,8 +44,12 @@ def test_unigram_scores_of_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(unigram, "BLOCK_BYTES", 100)
     rows = odd_rows()
     scores = unigram_scores(frame(spark, rows), F.col("doc_id") % 2 != 0)
-    assert_plain_unigram(scores, "log10_probability", rows, [row for row in rows if (row[0] or 0) % 2])
-    assert_plain_unigram(unigram_scores(frame(spark, rows), F.lit(False)), "log10_probability", rows, [])
+    assert_plain_unigram(
+        scores, "log10_probability", rows, [row for row in rows if (row[0] or 0) % 2]
+    )
+    assert_plain_unigram(
+        unigram_scores(frame(spark, rows), F.lit(False)), "log10_probability", rows, []
+    )
 
 
 def test_the_report_learns_nothing_from_held_out_documents(spark, small_shop):
@@ -52,14 +58,18 @@ def test_the_report_learns_nothing_from_held_out_documents(spark, small_shop):
     assert_plain_unigram(report, "base_score", rows, training)
     assert report.where("NOT held_out").count() == len(training)
     apart = train_context_mixer(frame(spark, training, partitions=2)).score(frame(spark, rows))
-    np.testing.assert_allclose(tuples(report, "doc_id", "score"), tuples(apart, "doc_id", "log10_probability"))
+    np.testing.assert_allclose(
+        tuples(report, "doc_id", "score"), tuples(apart, "doc_id", "log10_probability")
+    )
     assert 1 < report.where("held_out").agg(F.median("bits_per_byte")).first()[0] < 3.2
 
 
 def test_unseen_prose_costs_little_more_than_its_entropy_and_noise_far_more(spark, model):
     text = prose(1, 3_000)
     shuffled = "".join(random.Random(1).sample(text, len(text)))
-    (_, natural), (_, noise) = tuples(model.score(frame(spark, numbered([text, shuffled]))), "doc_id", "bits")
+    (_, natural), (_, noise) = tuples(
+        model.score(frame(spark, numbered([text, shuffled]))), "doc_id", "bits"
+    )
     entropy = 3_000 * (math.log2(3) + 2 * math.log2(16))
     assert 0.98 * entropy < natural < 1.15 * entropy
     assert noise > 2 * natural

@@ -51,8 +51,12 @@ def test_a_line_goes_only_on_the_host_where_it_is_frequent(spark):
 
 def test_copies_do_not_turn_their_own_lines_into_boilerplate(spark):
     rows = numbered([prose(7)] * 40) + odd_rows()
-    expected = Counter((n, text or "", len((text or "").split(" ")) >= 20, "own") for n, text in rows)
-    assert bag(remove_frequent_lines(frame(spark, rows)), ["doc_id", "text", "kept", "host"]) == expected
+    expected = Counter(
+        (n, text or "", len((text or "").split(" ")) >= 20, "own") for n, text in rows
+    )
+    assert bag(
+        remove_frequent_lines(frame(spark, rows)), ["doc_id", "text", "kept", "host"]
+    ) == expected
 
 
 def test_an_empty_table_stays_empty(spark):

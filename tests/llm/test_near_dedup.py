@@ -9,7 +9,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import tuples
-from tests.llm.corpora import Rows, bag, edited, frame, numbered, odd_rows, prose, rank, stored_rows, words_of
+from tests.llm.corpora import (
+    Rows,
+    bag,
+    edited,
+    frame,
+    numbered,
+    odd_rows,
+    prose,
+    rank,
+    stored_rows,
+    words_of,
+)
 from tillcast.llm import near_dedup as tiling
 from tillcast.llm.minhash import MinHashScheme
 from tillcast.llm.near_dedup import drop_near_duplicates, estimated_similarity, near_duplicates
@@ -30,7 +41,9 @@ def all_pairs_groups(rows: Rows, width: int, percent: int) -> Counter:
         if common and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
             groups = [groups[a] if group == groups[b] else group for group in groups]
     ids = {group: [n for (n, _), own in zip(rows, groups) if own == group] for group in groups}
-    return Counter((n, len(own), min(ids[group], key=rank)) for (n, _), own, group in zip(rows, sets, groups))
+    return Counter(
+        (n, len(own), min(ids[group], key=rank)) for (n, _), own, group in zip(rows, sets, groups)
+    )
 
 
 @pytest.mark.parametrize("tile_bytes", [8_000, 2**20])
@@ -50,7 +63,15 @@ def test_the_report_links_three_word_shingles_from_85_percent(spark, medium_shop
 
 
 def test_a_pair_right_at_the_threshold_is_linked_and_one_row_of_it_stays(spark):
-    rows = [(1, "a b c d"), (1, "a b c d"), (2, "A B C D E"), (3, "p q r"), (4, "p q r s"), (5, None), (6, "")]
+    rows = [
+        (1, "a b c d"),
+        (1, "a b c d"),
+        (2, "A B C D E"),
+        (3, "p q r"),
+        (4, "p q r s"),
+        (5, None),
+        (6, ""),
+    ]
     docs = frame(spark, rows)
     kept = drop_near_duplicates(docs, MinHashScheme(shingle_words=1))
     assert kept.columns == docs.columns

@@ -42,7 +42,9 @@ def count_valid_sequences(packed, capacity: int) -> int:
 
 
 def of_lengths(spark, lengths):
-    return spark.createDataFrame([(n, "own", "own") for n in lengths], "length long, number string, offset string")
+    return spark.createDataFrame(
+        [(n, "own", "own") for n in lengths], "length long, number string, offset string"
+    )
 
 
 def test_only_the_first_piece_of_a_long_document_is_short(spark, tokenizer, library):
@@ -66,9 +68,13 @@ def test_packing_is_within_a_percent_of_sequential_best_fit(spark, shortest, lon
 
 
 def test_the_report_places_every_piece(spark, small_shop, library):
-    report, pieces = best_fit_packing(spark, small_shop), plain_pieces(stored_rows(small_shop), library)
+    report, pieces = (
+        best_fit_packing(spark, small_shop), plain_pieces(stored_rows(small_shop), library)
+    )
     assert bag(report, report.columns[:5]) == Counter((*p[:4], zlib.crc32(p[4])) for p in pieces)
-    assert count_valid_sequences(report, 2048) <= 1 + best_fit_decreasing([p[3] for p in pieces], 2048)
+    assert count_valid_sequences(report, 2048) <= 1 + best_fit_decreasing(
+        [p[3] for p in pieces], 2048
+    )
 
 
 def test_sequences_hold_their_pieces_in_order(spark, tokenizer, library):

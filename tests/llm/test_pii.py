@@ -15,7 +15,9 @@ from tillcast.llm.identifiers import IDENTIFIERS, find_spans, listed_names
 from tillcast.llm.pii import PrivacyPolicy, sanitize
 from tillcast.llm.queries import personal_data
 
-PARTS = [*"a.@-_+ (1", "0", "255", "256", "1.2.", "b.c", "4111 1111 ", "11111111", "+49 30", "é", "٣"]
+PARTS = [
+    *"a.@-_+ (1", "0", "255", "256", "1.2.", "b.c", "4111 1111 ", "11111111", "+49 30", "é", "٣"
+]
 
 
 def plain_spans(text: str) -> list[tuple]:
@@ -32,7 +34,12 @@ def plain_spans(text: str) -> list[tuple]:
         ("card", r"[0-9]([ -]?[0-9])+", lambda v: 12 <= len(digits(v)) <= 19 and passes_luhn(v)),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15),
     )
-    spans = [(kind, *m.span()) for kind, rule, valid in rules for m in re.finditer(rule, text) if valid(m[0])]
+    spans = [
+        (kind, *m.span())
+        for kind, rule, valid in rules
+        for m in re.finditer(rule, text)
+        if valid(m[0])
+    ]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -49,12 +56,14 @@ def test_spans_equal_those_of_the_plain_patterns(text):
 
 
 def test_identifiers_are_masked_and_all_other_rows_pass_unchanged(spark):
+    long_runs = f"{'a' * 200_000} {'1' * 200_000}"
     masked = {
-        "😀 a@b.example_c@d.example, 10.0.0.255 and 10.0.0.256": "😀 [EMAIL][EMAIL], [IP] and 10.0.0.256",
+        "😀 a@b.example_c@d.example": "😀 [EMAIL][EMAIL]",
+        "10.0.0.255 and 10.0.0.256": "[IP] and 10.0.0.256",
         "4111-1111-1111-1111 or 4111-1111-1111-1112": "[CARD] or 4111-1111-1111-1112",
         "+1 (202) 555-0100, +1 202": "[PHONE], +1 202",
         "root@10.0.0.1!": "[EMAIL]!",
-        f"{'a' * 200_000} {'1' * 200_000} 1.1.1.1 x@y.example": f"{'a' * 200_000} {'1' * 200_000} [IP] [EMAIL]",
+        f"{long_runs} 1.1.1.1 x@y.example": f"{long_runs} [IP] [EMAIL]",
     }
     rows = [(doc_id, text) for text in masked for doc_id in (1, 1, None)] + odd_rows()
     expected = Counter((doc_id, masked.get(text, text), "own") for doc_id, text in rows)
@@ -62,8 +71,13 @@ def test_identifiers_are_masked_and_all_other_rows_pass_unchanged(spark):
 
 
 def test_a_term_that_gives_an_entity_away_is_generalised_or_removed(spark):
-    letters = [f"Quorvax {prose(n, 3)} write to q@mail.example in 90210 {prose(n, 20)} quorvax" for n in range(4)]
-    found = texts_after(spark, letters + [f"area {90220 + n}" for n in range(40)] + ["quorvax alone"])
+    letters = [
+        f"Quorvax {prose(n, 3)} write to q@mail.example in 90210 {prose(n, 20)} quorvax"
+        for n in range(4)
+    ]
+    found = texts_after(
+        spark, letters + [f"area {90220 + n}" for n in range(40)] + ["quorvax alone"]
+    )
     assert found[0] == f"[REMOVED] {prose(0, 3)} write to [EMAIL] in 902* {prose(0, 20)} [REMOVED]"
     assert found[-1] == "quorvax alone"
 
@@ -74,7 +88,11 @@ def test_copies_of_one_meeting_are_no_evidence(spark):
 
 def test_the_first_broader_term_below_the_threshold_is_chosen(spark):
     taxonomy = {"zorbitol": "antizorbic", "antizorbic": "drug", "aspirin": "drug"}
-    texts = [f"{prose(n, 2)} Zorb Fever zorbitol" for n in range(3)] + ["aspirin"] * 30 + ["zorbitol"] * 2
+    texts = (
+        [f"{prose(n, 2)} Zorb Fever zorbitol" for n in range(3)]
+        + ["aspirin"] * 30
+        + ["zorbitol"] * 2
+    )
     names = [listed_names("illness", ["zorb fever"])]
     strict = PrivacyPolicy(names, max_disclosure=0.7, taxonomy=taxonomy)
     assert texts_after(spark, texts, strict)[0] == f"{prose(0, 2)} [ILLNESS] drug"
@@ -90,7 +108,9 @@ def test_a_taxonomy_with_a_cycle_is_refused():
 def test_the_report_counts_and_digests_the_identifiers(spark, medium_shop):
     report = {row.doc_id: row for row in personal_data(spark, medium_shop).collect()}
     for doc_id, text in stored_rows(medium_shop):
-        spans, row = [f"{kind}:{start}:{end}" for kind, start, end in plain_spans(text)], report[doc_id]
+        spans, row = (
+            [f"{kind}:{start}:{end}" for kind, start, end in plain_spans(text)], report[doc_id]
+        )
         assert row.base_sha256 == sha256(",".join(spans).encode()).hexdigest()
         assert row.n_email + row.n_ip + row.n_card + row.n_phone == len(spans)
         assert [span for span in row.spans.split(",") if span and "term" not in span] == spans

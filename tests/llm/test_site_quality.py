@@ -25,7 +25,9 @@ def unlabelled_scores(spark, sites: dict[str, list[int]]) -> dict[str, float]:
 
 
 def test_held_out_documents_are_classified_well(spark, medium_shop):
-    judged = site_quality(spark, medium_shop).join(read_table(spark, medium_shop, "labels"), "doc_id")
+    judged = site_quality(spark, medium_shop).join(
+        read_table(spark, medium_shop, "labels"), "doc_id"
+    )
     outcomes = bag(judged.where("held_out"), ["quality", "kept"])
     assert outcomes[1, False] <= 0.03 * outcomes[1, True]
     assert outcomes[0, True] <= 0.2 * outcomes[0, False]
@@ -38,7 +40,9 @@ def test_sparse_sites_stay_near_their_parent(spark):
     score = unlabelled_scores(spark, sites)
     assert score["bad.example/a"] < 0.1 < 0.3 < score["sparse.example/a"] < score["new.example/a"]
     assert score["new.example/a"] == pytest.approx(0.515, abs=0.01)
-    assert score["good.example/spam"] < 0.5 < 0.7 < score["good.example/new"] < score["good.example/a"]
+    assert score["good.example/spam"] < 0.5 < 0.7 < score["good.example/new"] < score[
+        "good.example/a"
+    ]
 
 
 def test_sites_that_differ_only_by_chance_are_pooled(spark):
@@ -49,15 +53,21 @@ def test_sites_that_differ_only_by_chance_are_pooled(spark):
 
 
 def test_levels_of_links(spark):
-    links = spark.createDataFrame([("http://WWW.A.example/x/y?z",), ("no link",), (None,)], "url string")
+    links = spark.createDataFrame(
+        [("http://WWW.A.example/x/y?z",), ("no link",), (None,)], "url string"
+    )
     levels = links.select(url_levels(F.col("url"))).collect()
     assert list(map(tuple, levels)) == [("a.example", "x"), (None, None), (None, None)]
 
 
 def test_odd_rows_and_labels_each_get_one_score(spark):
     docs, levels = frame(spark, odd_rows()), [F.col("source"), F.col("host")]
-    labels = spark.createDataFrame([(1005, 1), (1005, 0), (1009, 0), (None, 1), (1004, None)], LABELS)
+    labels = spark.createDataFrame(
+        [(1005, 1), (1005, 0), (1009, 0), (None, 1), (1004, None)], LABELS
+    )
     scored = score_quality(docs, labels, levels)
     assert bag(scored.where("score BETWEEN 0 AND 1"), ["doc_id"]) == bag(docs, ["doc_id"])
-    assert set(tuples(score_quality(docs, labels.limit(0), levels), "score", "kept")) == {(0.5, True)}
+    assert set(
+        tuples(score_quality(docs, labels.limit(0), levels), "score", "kept")
+    ) == {(0.5, True)}
     assert score_quality(docs.limit(0), labels, levels).collect() == []

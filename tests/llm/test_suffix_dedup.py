@@ -27,7 +27,9 @@ def every_window(rows: Rows, length: int) -> list[tuple]:
             if first_holder.setdefault(data[at : at + length], doc_id) != doc_id:
                 gone[at : at + length] = b"x" * length
         spans = tuple(run.span() for run in re.finditer(b"x+", gone))
-        results.append((doc_id, len(data), spans, bytes(b for b, lost in zip(data, gone) if not lost)))
+        results.append(
+            (doc_id, len(data), spans, bytes(b for b, lost in zip(data, gone) if not lost))
+        )
     return results
 
 
@@ -39,17 +41,30 @@ def assert_exact(spark, rows: Rows, length: int) -> None:
 
 def test_odd_rows_and_matches_of_the_least_length(spark):
     passage = "".join(random.Random(1).choices("abcdefgh", k=50))
-    texts = [f"<{passage}>", passage, passage[:49], f"é{passage[1:]}", passage[:25], passage[25:], "a" * 60]
+    texts = [
+        f"<{passage}>",
+        passage,
+        passage[:49],
+        f"é{passage[1:]}",
+        passage[:25],
+        passage[25:],
+        "a" * 60,
+    ]
     assert_exact(spark, numbered(texts) + odd_rows(), 50)
 
 
 @pytest.mark.parametrize("length", [1, 7, 50])
-def test_a_passage_in_most_documents_is_compared_across_bucket_boundaries(spark, monkeypatch, length):
+def test_a_passage_in_most_documents_is_compared_across_bucket_boundaries(
+    spark, monkeypatch, length
+):
     monkeypatch.setattr(blocks, "BUCKET_RECORDS", 2_000 // length)
     monkeypatch.setattr(sorting, "ANCHORS_PER_SAMPLE", 3)
     monkeypatch.setattr(sorting, "BLOCK_BYTES", 5_000)
     draw, passage = random.Random(length), prose(8, 25)
-    texts = [prose(n, 4) + passage[draw.randrange(30) : -draw.randrange(1, 30)] + prose(-n, 3) for n in range(120)]
+    texts = [
+        prose(n, 4) + passage[draw.randrange(30) : -draw.randrange(1, 30)] + prose(-n, 3)
+        for n in range(120)
+    ]
     texts += [edited(prose(9, 60), seed, 3) for seed in range(10)]
     texts += ["".join(draw.choices("\0a", [20, 1], k=120)) for _ in range(15)]
     draw.shuffle(texts)

@@ -11,17 +11,23 @@ from tillcast.llm.toxicity import IdentitySwapper, drop_toxic, train_toxicity_mo
 
 
 def train(spark, examples: list[tuple[str | None, int | None]], **options):
-    labels = spark.createDataFrame(list(enumerate(y for _, y in examples)), "doc_id long, toxic int")
+    labels = spark.createDataFrame(
+        list(enumerate(y for _, y in examples)), "doc_id long, toxic int"
+    )
     return train_toxicity_model(frame(spark, numbered(x for x, _ in examples)), labels, **options)
 
 
 def scores(spark, model, texts: list[str | None]) -> list[float]:
-    scored = frame(spark, numbered(texts)).select("doc_id", model.score(F.col("text")).alias("score"))
+    scored = frame(spark, numbered(texts)).select(
+        "doc_id", model.score(F.col("text")).alias("score")
+    )
     return [score for _, score in tuples(scored)]
 
 
 def test_held_out_documents_are_classified_well(spark, medium_shop):
-    judged = toxicity_scores(spark, medium_shop).join(read_table(spark, medium_shop, "labels"), "doc_id")
+    judged = toxicity_scores(spark, medium_shop).join(
+        read_table(spark, medium_shop, "labels"), "doc_id"
+    )
     outcomes = bag(judged.where("held_out"), ["toxic", "predicted"])
     assert outcomes[1, 1] >= outcomes[1, 0]
     assert outcomes[0, 1] <= 0.02 * outcomes[0, 0]

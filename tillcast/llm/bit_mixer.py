@@ -1,10 +1,10 @@
 """Predicting the bits of a text from hashed contexts, inside a task.
 
-The design follows Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression" (2005),
-with logistic mixing. Each context hashes to one slot per half byte. A slot's 16 cells count the half
-bytes seen there, which gives a logit for each of their four bits. A mixer weighs the contexts' logits
-with the weight set that a gate picks, and an adaptive probability map refines the result. Texts are
-read side by side in lanes, and both stages learn after every `STEP_BYTES`.
+The design follows Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression"
+(2005), with logistic mixing. Each context hashes to one slot per half byte. A slot's 16 cells count
+the half bytes seen there, which gives a logit for each of their four bits. A mixer weighs the
+contexts' logits with the weight set that a gate picks, and an adaptive probability map refines the
+result. Texts are read side by side in lanes, and both stages learn after every `STEP_BYTES`.
 """
 
 from collections.abc import Iterator, Sequence
@@ -43,7 +43,7 @@ _COPY_TO_CONTEXTS = _SUM_CONTEXTS.T.copy()
 
 
 class Window(NamedTuple):
-    """The next bytes of the texts `lanes`. Arrays have a row per lane, and `live` marks real bytes."""
+    """The next bytes of the texts `lanes`, a row for each; `live` marks real ones."""
 
     lanes: np.ndarray
     live: np.ndarray
@@ -114,7 +114,7 @@ def slot_logits(counts: np.ndarray) -> np.ndarray:
 
 
 def path_logits(logits: np.ndarray) -> np.ndarray:
-    """Per cell, the four logits in favour of its own bits, packed so that one lookup gets them all."""
+    """Per cell, the four logits in favour of its own bits, packed for a single lookup."""
     path = (16 + np.arange(16))[:, None] >> np.arange(3, -1, -1)
     signs = (2 * (path & 1) - 1).astype(np.int8).reshape(-1)
     table = logits.take((path >> 1).reshape(-1), axis=1)
@@ -149,10 +149,12 @@ class Mixer:
         return 8 * (np.diff(texts.bounds) + 1) - saved
 
     def _steps(self, texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The lanes still reading, their next bytes' inputs, and the gates one-hot; none for padding."""
+        """The lanes still reading, their next inputs, and their gates one-hot; padding has none."""
         one_hot = np.eye(GATES + 1, GATES, dtype=np.float32)
         for window in windows(texts, self._slot_bits):
-            packed = np.stack([self._tables[context].take(cells) for context, cells in window.cells], 2)
+            packed = np.stack(
+                [self._tables[context].take(cells) for context, cells in window.cells], 2
+            )
             gates = np.where(window.live, window.gates, GATES)
             for start in range(0, packed.shape[1], STEP_BYTES):
                 step = np.s_[: np.count_nonzero(window.live[:, start]), start : start + STEP_BYTES]
@@ -160,8 +162,10 @@ class Mixer:
                 yield window.lanes[step[0]], inputs, one_hot.take(gates[step], axis=0)
 
 
-def _mix(inputs: np.ndarray, gates: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per lane: how many true bits got each level of logit, and the slope of their log likelihood."""
+def _mix(
+    inputs: np.ndarray, gates: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per lane: how many true bits got each level of logit, and the likelihood's slope."""
     products = gates @ (weights * (LOGIT_UNIT / MAP_UNIT))
     products *= inputs
     levels = (products @ _SUM_CONTEXTS).clip(-MAP_REACH, MAP_REACH)

@@ -1,8 +1,8 @@
 """Shuffles for operators that have a record per word or suffix, which is too many for a row each.
 
 The corpus is stored once as numbered blocks of a few megabytes. A block sends its records to their
-buckets in compressed cells, one row per bucket, and the buckets send their answers back the same way.
-The number of buckets grows with the corpus, so the size of a bucket does not.
+buckets in compressed cells, one row per bucket, and the buckets send their answers back the same
+way. The number of buckets grows with the corpus, so the size of a bucket does not.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -48,13 +48,15 @@ def to_cells(rows: pa.RecordBatch, targets: np.ndarray) -> pa.Table:
     order = np.argsort(targets, kind="stable")
     firsts = np.flatnonzero(run_starts(targets[order]))
     cells = [pack(rows.take(order[start:end])) for start, end in pairwise([*firsts, len(order)])]
-    return pa.table({"target": targets[order[firsts]].astype(np.int64), "cell": pa.array(cells, "binary")})
+    return pa.table(
+        {"target": targets[order[firsts]].astype(np.int64), "cell": pa.array(cells, "binary")}
+    )
 
 
 def write_blocks(
     rows: DataFrame, describe: Callable[[pa.RecordBatch], dict], schema: str, block_bytes: int
 ) -> DataFrame:
-    """Store what `describe` makes of each block of rows, by the size of their `text`, as a `block`."""
+    """Store what `describe` makes of about every `block_bytes` of `text`, as a numbered `block`."""
 
     def describe_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,23 +72,28 @@ def bucket_count(blocks: DataFrame, records: int) -> int:
 
 
 def corpus_totals(
-    blocks: DataFrame, tally: Callable[[pa.Scalar], tuple[np.ndarray, pa.Array, np.ndarray]], buckets: int
+    blocks: DataFrame,
+    tally: Callable[[pa.Scalar], tuple[np.ndarray, pa.Array, np.ndarray]],
+    buckets: int,
 ) -> DataFrame:
     """Tell each block what its counts add up to over all blocks, for `read_totals`.
 
-    A block sends each key once, so even the most frequent key is a small part of its bucket. The sum
-    of the extra column `counted_keys` is the number of distinct keys with a total above 0.
+    A block sends each key once, so even the most frequent key is a small part of its bucket. The
+    sum of the extra column `counted_keys` is the number of distinct keys with a total above 0.
 
     Args:
         blocks: The columns `block` and `content`.
-        tally: Gives a block's 64-bit hashes in ascending order, their distinct keys, and their counts.
+        tally: Gives a block's 64-bit hashes in ascending order, their distinct keys, and their
+            counts.
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, content in zip(batch["block"], batch["content"]):
                 hashes, keys, counts = tally(content)
-                cells = to_cells(pa.record_batch({"key": keys, "count": counts}), (hashes >> 32) * buckets >> 32)
+                cells = to_cells(
+                    pa.record_batch({"key": keys, "count": counts}), (hashes >> 32) * buckets >> 32
+                )
                 yield from cells.append_column("block", pa.repeat(block, len(cells))).to_batches()
 
     def add_up(bucket: pa.Table) -> pa.Table:
@@ -120,8 +127,13 @@ def by_target(cells: DataFrame, process: Callable[[pa.Table], pa.Table], schema:
 
 
 def by_block(
-    blocks: DataFrame, cells: DataFrame, process: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    blocks: DataFrame,
+    cells: DataFrame,
+    process: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
 ) -> DataFrame:
     """Process each block, a table of one row, together with the cells that target it."""
-    together = spread(blocks, "block").groupBy("block").cogroup(spread(cells, "target").groupBy("target"))
+    together = (
+        spread(blocks, "block").groupBy("block").cogroup(spread(cells, "target").groupBy("target"))
+    )
     return together.applyInArrow(process, schema)

@@ -37,9 +37,9 @@ _WHITE_SPACE = _CLASS_EXAMPLES.index("\t")
 class BytePairTokenizer:
     """Gives the ids and texts that the `tokenizers` library gives for the same vocabulary file.
 
-    Ids are packed as little-endian unsigned 32-bit integers, as in training shards. No special token
-    is added, but one that is spelt out in a text becomes its id. Null counts as empty. Rows are
-    independent, so repeated rows repeat their result, and nothing is truncated or padded.
+    Ids are packed as little-endian unsigned 32-bit integers, as in training shards. No special
+    token is added, but one that is spelt out in a text becomes its id. Null counts as empty. Rows
+    are independent, so repeated rows repeat their result, and nothing is truncated or padded.
 
     Args:
         path: A byte-level BPE file; by default `DEFAULT_VOCABULARY` in `$TOKENIZER_DIR`. Executors
@@ -84,7 +84,9 @@ def _as_text(data: Column) -> Column:
 def read_vocabulary(file: Path) -> dict:
     """The arguments of `Codec`. A file that needs any other step than plain merging is refused."""
     content = json.loads(file.read_text(encoding="utf-8"))
-    model, splitter, added = content["model"], content["pre_tokenizer"] or {}, content["added_tokens"]
+    model, splitter, added = (
+        content["model"], content["pre_tokenizer"] or {}, content["added_tokens"]
+    )
     extras = [
         content["normalizer"],
         splitter.get("add_prefix_space"),

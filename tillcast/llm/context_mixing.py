@@ -35,11 +35,11 @@ class ContextMixingModel:
     logits: Broadcast
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Every row with its columns, and its text's `bits`, `bits_per_byte` and `log10_probability`.
+        """Add each text's `bits`, `bits_per_byte` and `log10_probability`.
 
-        The end of a text counts as one more byte, so a null or empty text has a finite score too. The
-        mixer adapts within a text but starts afresh on the next, so a score does not depend
-        on other rows, and repeated rows score alike.
+        The end of a text counts as one more byte, so a null or empty text has a finite score too.
+        The mixer adapts within a text but starts afresh on the next, so a score does not depend on
+        other rows, and repeated rows score alike.
         """
 
         def code_lengths(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -57,17 +57,22 @@ class ContextMixingModel:
         )
 
 
-def train_context_mixer(docs: DataFrame, slot_bits: Sequence[int] = SLOT_BITS) -> ContextMixingModel:
+def train_context_mixer(
+    docs: DataFrame, slot_bits: Sequence[int] = SLOT_BITS
+) -> ContextMixingModel:
     """Learn from every byte of every row. With no rows, the model charges 8 bits for any byte.
 
     Args:
-        slot_bits: For each of the `CONTEXTS`, the binary logarithm of its table's slots. A slot is 16
-            bytes to broadcast and 64 in a task; more slots mean fewer collisions in a larger corpus.
+        slot_bits: For each of the `CONTEXTS`, the binary logarithm of its table's slots. A slot is
+            16 bytes to broadcast and 64 in a task; more slots mean fewer collisions in a larger
+            corpus.
     """
     if len(slot_bits) != len(CONTEXTS) or not 0 < min(slot_bits) <= max(slot_bits) <= MAX_SLOT_BITS:
         raise ValueError(f"give 1 to {MAX_SLOT_BITS} slot bits for each of {CONTEXTS}")
     texts = docs.select(whole_text().alias("text"))
-    return ContextMixingModel(docs.sparkSession.sparkContext.broadcast(_context_logits(texts, slot_bits)))
+    return ContextMixingModel(
+        docs.sparkSession.sparkContext.broadcast(_context_logits(texts, slot_bits))
+    )
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Texts]:
@@ -100,7 +105,9 @@ def _context_logits(texts: DataFrame, slot_bits: Sequence[int]) -> list[np.ndarr
         if counted:
             yield from hand_in(counts)
 
-    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         start = key[0].as_py()
         totals = np.zeros(min(SHARD_CELLS, bounds[-1] - start), np.int64)
         for sparse in (unpack(cell) for batch in batches for cell in batch["cell"]):

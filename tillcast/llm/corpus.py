@@ -22,7 +22,7 @@ def id_rank() -> Column:
 
 
 def row_key() -> Column:
-    """A join key, ordered by id, that also tells apart different texts under one id or under none."""
+    """A join key, ordered by id, that also tells apart different texts under one id or none."""
     return F.struct(id_rank().alias("id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 

@@ -90,7 +90,9 @@ def _split_groups(rows: DataFrame, store: Store) -> DataFrame:
     small, finished = [], []
     while True:
         groups = rows.groupBy(*group).agg(
-            F.sum("size").alias("bytes"), F.min("rank").alias("best"), F.count("*").alias("group_size")
+            F.sum("size").alias("bytes"),
+            F.min("rank").alias("best"),
+            F.count("*").alias("group_size"),
         )
         is_final = (F.col("group_size") == 1) | (F.octet_length("digit") < _digit_width(depth))
         large = store(
@@ -129,7 +131,7 @@ def _split_bucket(bucket: pa.Table) -> pa.Table:
 
 
 def _equal_groups(contents: Sequence[bytes], members: list[int]) -> Iterator[list[int]]:
-    """Split the members digit by digit, keeping their order, until each group is single or ended."""
+    """Split digit by digit, keeping the members' order, until each group is single or ended."""
     unsplit = [(members, 0)]
     while unsplit:
         members, depth = unsplit.pop()

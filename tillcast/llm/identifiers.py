@@ -19,8 +19,8 @@ class Span(NamedTuple):
 class Identifier(NamedTuple):
     """A pattern `head + tail`, whose leftmost non-overlapping matches count if they are valid.
 
-    A head without its tail is skipped whole. Trying again inside it would fail in the same place, and
-    take quadratic time on a long run of letters or digits.
+    A head without its tail is skipped whole. Trying again inside it would fail in the same place,
+    and take quadratic time on a long run of letters or digits.
     """
 
     kind: str

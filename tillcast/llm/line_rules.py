@@ -17,7 +17,8 @@ WINDOW_WORDS = 3
 @dataclass(frozen=True)
 class LineLimits:
     """A line is boilerplate on a host where it is above both `max_documents` and `max_share` of the
-    documents. A document is depleted if under `min_words`, or under `min_share` of its words, remain.
+    documents. A document is depleted if under `min_words`, or under `min_share` of its words,
+    remain.
     """
 
     max_documents: int = 5
@@ -32,9 +33,10 @@ def remove_frequent_lines(
     """Strip the lines that many documents of a host share, and reject what that leaves depleted.
 
     Returns every row with its columns, `text` without those lines, `n_removed_lines`,
-    `n_removed_words` and `kept`. Lines are compared without regard to case, white space or the values
-    of numbers; blank lines always stay. Copies of a text and repeated rows count as one document and
-    get the same result. Null hosts form one host. A null text comes back empty, and depleted.
+    `n_removed_words` and `kept`. Lines are compared without regard to case, white space or the
+    values of numbers; blank lines always stay. Copies of a text and repeated rows count as one
+    document and get the same result. Null hosts form one host. A null text comes back empty, and
+    depleted.
     """
     host = F.col(host) if isinstance(host, str) else host
     pages = docs.select(
@@ -108,8 +110,8 @@ def text_counts(text: Column) -> Column:
     """A struct of counts within one text, all 0 for a null or empty one.
 
     `n_words` and `word_chars` count words and their code points, and `n_symbols` the `SYMBOLS`.
-    `n_dup_lines` counts the lines with a word that equal an earlier line. `n_repeat_words` counts the
-    words inside any run of three that occurs more than once.
+    `n_dup_lines` counts the lines with a word that equal an earlier line. `n_repeat_words` counts
+    the words inside any run of three that occurs more than once.
     """
     text = F.coalesce(text, F.lit(""))
     filled = F.filter(_lines(text), lambda line: F.btrim(line, F.lit(" \t\v\f\r")) != "")

@@ -12,14 +12,18 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def fit_logistic(inputs: np.ndarray, labels: np.ndarray, ridge: float = 0.1) -> tuple[np.ndarray, float]:
+def fit_logistic(
+    inputs: np.ndarray, labels: np.ndarray, ridge: float = 0.1
+) -> tuple[np.ndarray, float]:
     """Weights and bias by damped Newton steps. The ridge keeps them finite on any sample."""
     design = np.column_stack([inputs, np.ones(len(inputs))])
     weights = np.zeros(design.shape[1])
     for _ in range(MAX_SWEEPS):
         predicted = sigmoid(design @ weights)
         slope = design.T @ (predicted - labels) + ridge * weights
-        curvature = (design.T * (predicted * (1 - predicted))) @ design + ridge * np.eye(len(weights))
+        curvature = (
+            (design.T * (predicted * (1 - predicted))) @ design + ridge * np.eye(len(weights))
+        )
         step = np.linalg.solve(curvature, slope)
         weights -= step / max(1, np.abs(step).max())
         if np.abs(step).max() < TOLERANCE:
@@ -28,7 +32,10 @@ def fit_logistic(inputs: np.ndarray, labels: np.ndarray, ridge: float = 0.1) ->
 
 
 def fit_paired_logistic(
-    bits: np.ndarray, labels: np.ndarray, pairs: tuple[np.ndarray, np.ndarray], pairing_weight: float
+    bits: np.ndarray,
+    labels: np.ndarray,
+    pairs: tuple[np.ndarray, np.ndarray],
+    pairing_weight: float,
 ) -> tuple[np.ndarray, float]:
     """Sparse non-negative weights and a bias for 0/1 features, by coordinate descent.
 
@@ -56,7 +63,9 @@ def fit_paired_logistic(
             price = SPARSITY * (len(rows) - positives + 1) / (positives + 1)
             slope = price + RIDGE * weights[feature] + 2 * pairing_weight * (changes @ differences)
             curvature = RIDGE + 2 * pairing_weight * np.count_nonzero(changes)
-            step = max(_newton_step(logits[rows], labels[rows], slope, curvature), -weights[feature])
+            step = max(
+                _newton_step(logits[rows], labels[rows], slope, curvature), -weights[feature]
+            )
             weights[feature] += step
             logits[rows] += step
             differences += step * changes

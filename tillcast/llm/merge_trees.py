@@ -1,8 +1,8 @@
 """Byte-pair merging driven by a segment tree over the ranks of adjacent pairs.
 
-Leaf `i` of a piece's tree holds `rank * width + i` for the pair that starts at symbol `i`, and every
-other node the smaller of its children. The root thus names the leftmost merge of the lowest rank.
-A merge changes three leaves, each repaired along one path, so n bytes take O(n log n) steps.
+Leaf `i` of a piece's tree holds `rank * width + i` for the pair that starts at symbol `i`, and
+every other node the smaller of its children. The root thus names the leftmost merge of the lowest
+rank. A merge changes three leaves, each repaired along one path, so n bytes take O(n log n) steps.
 """
 
 from typing import NamedTuple
@@ -85,7 +85,7 @@ def merge_pieces(
 
 
 def _merge_side_by_side(symbols: np.ndarray, width: int, table: MergeTable) -> None:
-    """Make one merge per step in every unfinished piece, each being `width` symbols of the array."""
+    """Make one merge per step in every unfinished piece. A piece is `width` symbols long."""
     count, height = len(symbols) // width, width.bit_length() - 1
     place = np.arange(width)
     following, preceding = np.tile(np.roll(place, -1), count), np.tile(np.roll(place, 1), count)
@@ -120,7 +120,9 @@ def _merge_alone(symbols: list[int], rank_of: dict[int, int], table: MergeTable)
     following, preceding = [*range(1, width), 0], [width - 1, *range(width - 1)]
 
     def leaf_value(place: int) -> int:
-        return rank_of.get(symbols[place] << 32 | symbols[following[place]], no_rank) * width + place
+        return (
+            rank_of.get(symbols[place] << 32 | symbols[following[place]], no_rank) * width + place
+        )
 
     nodes = [0] * width + [leaf_value(place) for place in range(width)]
     for node in reversed(range(1, width)):

@@ -33,8 +33,8 @@ class MinHashScheme:
     Attributes:
         threshold: The least Jaccard similarity of two sets of shingles.
         bits: How many low bits of each minimum a signature keeps: 1, 2, 4 or 8.
-        miss_rate: The bands, and the filter on the estimate, each lose a pair right at the threshold
-            with at most about this probability.
+        miss_rate: The bands, and the filter on the estimate, each lose a pair right at the
+            threshold with at most about this probability.
     """
 
     shingle_words: int = 5
@@ -45,7 +45,9 @@ class MinHashScheme:
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
+            raise ValueError(
+                "shingles need a word, and the threshold must be above 0 and at most 1"
+            )
         if self.bits not in (1, 2, 4, 8) or self.permutations * self.bits % 64:
             raise ValueError("signatures must fill 64-bit words with 1, 2, 4 or 8 bits per minimum")
 
@@ -88,21 +90,25 @@ class MinHashScheme:
         return common * threshold.denominator >= (sizes - common) * threshold.numerator
 
     def sketch(self, texts: Texts) -> pa.StructArray:
-        """Per text the `SKETCH`: the size and 128-bit digest of its set, its signature and band keys."""
+        """Per text the `SKETCH`: its set's size and 128-bit digest, signature and band keys."""
         shingles, counts = _distinct_shingle_hashes(texts, self.shingle_words)
         bounds, minima = bounds_of(counts), self._minima(shingles, counts)
-        sums = [np.diff(bounds_of(part.view("i8"))[bounds]) for part in (shingles, scramble(~shingles))]
+        sums = [
+            np.diff(bounds_of(part.view("i8"))[bounds]) for part in (shingles, scramble(~shingles))
+        ]
         digests = binary_array(np.column_stack(sums), np.arange(len(texts) + 1) * 16)
 
         per_word, rows = 64 // self.bits, self.band_rows
         low_bits = (minima & 2**self.bits - 1).reshape(len(texts), -1, per_word)
         signatures = (low_bits << np.arange(0, 64, self.bits, dtype=np.uint64)).sum(axis=2)
         banded = minima[:, : self.permutations // rows * rows].reshape(len(texts), -1, rows)
-        columns = [counts, digests.cast(pa.binary()), _lists(signatures), _lists(banded.sum(axis=2))]
+        columns = [
+            counts, digests.cast(pa.binary()), _lists(signatures), _lists(banded.sum(axis=2))
+        ]
         return pa.StructArray.from_arrays(columns, ["n_shingles", "digest", "signature", "bands"])
 
     def _minima(self, shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Each text's minimum under each permutation, hashed again so that its low bits are uniform."""
+        """Each text's minimum under each permutation, hashed again for uniform low bits."""
         seeds = scramble(np.arange(1, self.permutations + 1, dtype=np.uint64) * GOLDEN)
         multipliers = seeds.astype(np.uint32) | 1
         minima = np.full((self.permutations, len(counts)), 2**32 - 1, np.uint32)

@@ -31,26 +31,39 @@ NODE_BYTES = 2**10
 def near_duplicates(docs: DataFrame, scheme: MinHashScheme = MinHashScheme()) -> DataFrame:
     """Group the documents that a chain of near-duplicate links connects.
 
-    A text is the set of its shingles, with A to Z in lower case and words parted by ASCII white space;
-    a text with too few words is one shingle. Returns a row per input row: `doc_id`, its `row_key` as
-    `key`, `n_shingles`, `component_id`, the smallest id of the group, and `kept` for the row with that
-    id. Repeats of that row are all `kept`. A null or blank text is linked with nothing.
+    A text is the set of its shingles, with A to Z in lower case and words parted by ASCII white
+    space; a text with too few words is one shingle. Returns a row per input row: `doc_id`, its
+    `row_key` as `key`, `n_shingles`, `component_id`, the smallest id of the group, and `kept` for
+    the row with that id. Repeats of that row are all `kept`. A null or blank text is linked with
+    nothing.
     """
     own = F.struct(row_key().alias("key"), "doc_id").alias("own")
     with scratch_tables(docs.sparkSession) as store:
         sketched = docs.select(own, _sketch(whole_text(), scheme).alias("sketch"))
-        rows = store(sketched.select("own", "sketch.*", F.monotonically_increasing_id().alias("row")))
+        rows = store(
+            sketched.select("own", "sketch.*", F.monotonically_increasing_id().alias("row"))
+        )
         sets = store(
             rows.where(F.col("n_shingles") > 0)
             .groupBy("digest")
-            .agg(F.min("row").alias("node"), F.min("own").alias("first"), F.count("*").alias("copies"))
+            .agg(
+                F.min("row").alias("node"),
+                F.min("own").alias("first"),
+                F.count("*").alias("copies"),
+            )
         )
         nodes = rows.withColumnRenamed("row", "node").join(sets, "node", "semi")
-        members = store(_linked_groups(docs, nodes, scheme, store).join(sets.select("node", "first"), "node"))
-        groups = members.groupBy("group").agg(F.min("first").alias("best"), F.count("*").alias("nodes"))
+        members = store(
+            _linked_groups(docs, nodes, scheme, store).join(sets.select("node", "first"), "node")
+        )
+        groups = members.groupBy("group").agg(
+            F.min("first").alias("best"), F.count("*").alias("nodes")
+        )
         bests = salted_join(members, groups, ["group"], size="nodes").select("node", "best")
         verdicts = store(sets.join(bests, "node", "left"))
-        judged = salted_join(rows.select("own", "n_shingles", "digest"), verdicts, ["digest"], "left", size="copies")
+        judged = salted_join(
+            rows.select("own", "n_shingles", "digest"), verdicts, ["digest"], "left", size="copies"
+        )
         best = F.coalesce("best", "first", "own")
         return as_table(
             judged.select(
@@ -69,7 +82,7 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHashScheme = MinHashScheme(
 
 
 def estimated_similarity(signature: Column, other: Column, scheme: MinHashScheme) -> Column:
-    """The collision-corrected Jaccard similarity of two packed signatures, from their bit counts."""
+    """The collision-corrected Jaccard similarity of two packed signatures, from bit counts."""
 
     def differing(word: Column, other_word: Column) -> Column:
         differs = word.bitwiseXOR(other_word)
@@ -88,7 +101,9 @@ def _sketch(text: Column, scheme: MinHashScheme) -> Column:
     return block_udf(sketch, SKETCH)(text)
 
 
-def _linked_groups(docs: DataFrame, nodes: DataFrame, scheme: MinHashScheme, store: Store) -> DataFrame:
+def _linked_groups(
+    docs: DataFrame, nodes: DataFrame, scheme: MinHashScheme, store: Store
+) -> DataFrame:
     """The `group` of each `node` that shares a bucket with another."""
     bands = nodes.select("node", F.explode("bands").alias("bucket"))
     buckets = bands.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("nodes"))
@@ -103,28 +118,44 @@ def _linked_groups(docs: DataFrame, nodes: DataFrame, scheme: MinHashScheme, sto
     groups = candidates.select("node", "bytes", F.col("node").alias("group"))
     groups = store(_merged(groups, _pivot_links(members, candidates, scheme, store)))
     tiles = _tiles(store(members.select("bucket", "node").join(groups, "node")), store)
-    return _merged(groups, _tile_links(tiles.join(candidates, "node"), scheme)).select("node", "group")
+    return _merged(
+        groups, _tile_links(tiles.join(candidates, "node"), scheme)
+    ).select("node", "group")
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     """Give the groups that `links` connect one name."""
     roots = connected_components(links).withColumnRenamed("node", "group")
-    return groups.join(roots, "group", "left").withColumn("group", F.coalesce("root", "group")).drop("root")
+    return (
+        groups.join(roots, "group", "left")
+        .withColumn("group", F.coalesce("root", "group"))
+        .drop("root")
+    )
 
 
-def _pivot_links(members: DataFrame, candidates: DataFrame, scheme: MinHashScheme, store: Store) -> DataFrame:
+def _pivot_links(
+    members: DataFrame, candidates: DataFrame, scheme: MinHashScheme, store: Store
+) -> DataFrame:
     """At most one confirmed link per node, to the most promising first member of its buckets."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pairs in (batch[rows] for batch in batches for rows in block_slices(batch["text"], TILE_SIDE_BYTES)):
+        for pairs in (
+            batch[rows]
+            for batch in batches
+            for rows in block_slices(batch["text"], TILE_SIDE_BYTES)
+        ):
             count = len(pairs)
             both = pa.concat_arrays([pairs["text"], pairs["pivot_text"]])
             sets = ShingleSets(Texts.of(both), scheme.shingle_words)
-            common = np.concatenate([sets.common(row, np.array([count + row])) for row in range(count)])
+            common = np.concatenate(
+                [sets.common(row, np.array([count + row])) for row in range(count)]
+            )
             linked = scheme.links(common, sets.sizes[:count] + sets.sizes[count:])
             yield pairs.select(["node", "neighbour"]).filter(linked)
 
-    pivots = candidates.selectExpr("node AS neighbour", "signature AS pivot_signature", "text AS pivot_text")
+    pivots = candidates.selectExpr(
+        "node AS neighbour", "signature AS pivot_signature", "text AS pivot_text"
+    )
     pairs = members.where("node != pivot").selectExpr("node", "pivot AS neighbour").distinct()
     estimate = estimated_similarity(F.col("signature"), F.col("pivot_signature"), scheme)
     best = store(
@@ -143,16 +174,20 @@ def _tiles(members: DataFrame, store: Store) -> DataFrame:
     """Copy nodes into tiles, so that any two of a bucket's nodes in different groups share one.
 
     A bucket's strays, the nodes outside its largest group, are dealt into the first blocks and that
-    group into the rest. Tile (`low`, `high`) joins two blocks, of which `low` always holds strays. A
-    bucket that fits into one block is one tile.
+    group into the rest. Tile (`low`, `high`) joins two blocks, of which `low` always holds strays.
+    A bucket that fits into one block is one tile.
     """
-    groups = members.groupBy("bucket", "group").agg(F.sum("bytes").alias("bytes"), F.count("*").alias("nodes"))
+    groups = members.groupBy("bucket", "group").agg(
+        F.sum("bytes").alias("bytes"), F.count("*").alias("nodes")
+    )
     total, largest = F.sum("bytes"), F.max("bytes")
     buckets = groups.groupBy("bucket").agg(
         F.max_by("group", "bytes").alias("largest_group"),
         F.sum("nodes").alias("nodes"),
         F.ceil((total - largest) / TILE_SIDE_BYTES).alias("stray_blocks"),
-        F.when(total > TILE_SIDE_BYTES, F.ceil(largest / TILE_SIDE_BYTES)).otherwise(0).alias("other_blocks"),
+        F.when(total > TILE_SIDE_BYTES, F.ceil(largest / TILE_SIDE_BYTES))
+        .otherwise(0)
+        .alias("other_blocks"),
     )
     strays, others = F.col("stray_blocks"), F.col("other_blocks")
     is_stray = (F.col("group") != F.col("largest_group")) | (others == 0)
@@ -161,7 +196,9 @@ def _tiles(members: DataFrame, store: Store) -> DataFrame:
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + others).otherwise(strays) - 1)
     return (
         salted_join(members, store(buckets.where(strays > 0)), ["bucket"], size="nodes")
-        .select("bucket", "node", "group", block.alias("block"), F.explode(partners).alias("partner"))
+        .select(
+            "bucket", "node", "group", block.alias("block"), F.explode(partners).alias("partner")
+        )
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
 
@@ -185,8 +222,12 @@ def _tile_links(tiles: DataFrame, scheme: MinHashScheme) -> DataFrame:
             others = others[estimates >= scheme.least_estimate]
             others = others[(earlier[others] != earlier[row]).all(axis=1)]
             if len(others):
-                sets = sets or ShingleSets(Texts.of(tile["text"].combine_chunks()), scheme.shingle_words)
-                linked = scheme.links(sets.common(row, others), sets.sizes[row] + sets.sizes[others])
+                sets = sets or ShingleSets(
+                    Texts.of(tile["text"].combine_chunks()), scheme.shingle_words
+                )
+                linked = scheme.links(
+                    sets.common(row, others), sets.sizes[row] + sets.sizes[others]
+                )
                 for group in set(groups[others[linked]]):
                     links.append((groups[row], group))
                     groups[groups == group] = groups[row]

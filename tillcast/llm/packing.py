@@ -29,8 +29,8 @@ def cut_pieces(
     """Tokenise each text, append `end_id`, and cut it only if it is longer than a sequence.
 
     Returns `doc_id`, `piece`, `start`, `length` and the packed `ids`. All pieces of a document but
-    the first fill a sequence. A null or empty text is one piece of length 1, and repeated rows repeat
-    their pieces.
+    the first fill a sequence. A null or empty text is one piece of length 1, and repeated rows
+    repeat their pieces.
     """
     end = F.lit(end_id.to_bytes(ID_BYTES, "little"))
     encoded = docs.select("doc_id", F.concat(tokenizer.encode(whole_text()), end).alias("ids"))
@@ -38,9 +38,14 @@ def cut_pieces(
 
     def piece_up_to(stop: Column, number: Column) -> Column:
         start = F.greatest(stop - capacity, F.lit(0))
-        ids = F.substring("ids", start.cast("int") * ID_BYTES + 1, (stop - start).cast("int") * ID_BYTES)
+        ids = F.substring(
+            "ids", start.cast("int") * ID_BYTES + 1, (stop - start).cast("int") * ID_BYTES
+        )
         return F.struct(
-            number.alias("piece"), start.alias("start"), (stop - start).alias("length"), ids.alias("ids")
+            number.alias("piece"),
+            start.alias("start"),
+            (stop - start).alias("length"),
+            ids.alias("ids"),
         )
 
     stops = F.sequence((total - 1) % capacity + 1, total, F.lit(capacity).cast("long"))
@@ -51,22 +56,30 @@ def pack_best_fit(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give every row a `sequence_id` and an `offset` there, by its `length`; other columns stay.
 
     Sequences are filled from offset 0 without holes. Repeated rows are packed one by one, and equal
-    lengths are served in the order of the input. A row whose length is null or below 1 takes no room
-    and gets nulls; a length above the capacity is refused.
+    lengths are served in the order of the input. A row whose length is null or below 1 takes no
+    room and gets nulls; a length above the capacity is refused.
     """
     number = F.monotonically_increasing_id().alias("number")
-    rows = as_table(pieces.select(number, F.col("length").cast("long"), whole_row(pieces)), compression="zstd")
+    rows = as_table(
+        pieces.select(number, F.col("length").cast("long"), whole_row(pieces)), compression="zstd"
+    )
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "number")
     offset = F.sum("size").over(in_sequence) - F.col("size")
     with scratch_tables(pieces.sparkSession) as store:
-        placed = _place(rows.where("length > 0").selectExpr("number", "length AS size"), capacity, store)
+        placed = _place(
+            rows.where("length > 0").selectExpr("number", "length AS size"), capacity, store
+        )
         places = as_table(placed.select("number", "sequence_id", offset.alias("offset")))
-    row = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
+    row = (
+        F.col("row")
+        .withField("sequence_id", F.col("sequence_id"))
+        .withField("offset", F.col("offset"))
+    )
     return rows.join(places, "number", "left").select(row.alias("row")).select("row.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its packed `ids`, and the `doc_ids` and `offsets` for attention masks."""
+    """One row per sequence: packed `ids`, with `doc_ids` and `offsets` for attention masks."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     return (
@@ -137,11 +150,15 @@ def _offers(gaps: DataFrame, longest: int) -> DataFrame:
 
 
 def _sweep(waiting: DataFrame, offers: DataFrame) -> DataFrame:
-    """Each piece with the `sequence_id` of its partner, or null. A depth has two rows per size at most."""
+    """Each piece with its partner's `sequence_id`, if any. A depth has at most two rows a size."""
     brackets = offers.withColumn("step", F.lit(1)).union(waiting.withColumn("step", F.lit(-1)))
     order = [F.desc("size"), F.desc("step"), F.col("number")]
     swept = global_running_totals(brackets, order, ["step"])
     is_gap = F.col("step") > 0
     at_depth = Window.partitionBy(F.col("step_before") + is_gap.cast("int")).orderBy(*order)
     partner = F.lag(F.when(is_gap, F.col("number"))).over(at_depth)
-    return swept.withColumn("sequence_id", partner).where(~is_gap).select(*waiting.columns, "sequence_id")
+    return (
+        swept.withColumn("sequence_id", partner)
+        .where(~is_gap)
+        .select(*waiting.columns, "sequence_id")
+    )

@@ -6,8 +6,8 @@ discloses the share PMI(c; t) / IC(c) of the information in a protected entity c
 
     PMI(c; t) = log(p(c, t) / (p(c) p(t)))        IC(c) = -log p(c)
 
-The probabilities are shares of all documents. A term that discloses too much is replaced by its first
-broader term that does not, or removed if there is none.
+The probabilities are shares of all documents. A term that discloses too much is replaced by its
+first broader term that does not, or removed if there is none.
 """
 
 import re
@@ -36,7 +36,9 @@ _SPANS = "array<struct<kind: string, start: int, end: int>>"
 _MENTIONS = "array<struct<entity: string, context: long, chains: array<array<string>>>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 _ARROW_MENTIONS = pa.list_(
-    pa.struct({"entity": pa.string(), "context": pa.int64(), "chains": pa.list_(pa.list_(pa.string()))})
+    pa.struct(
+        {"entity": pa.string(), "context": pa.int64(), "chains": pa.list_(pa.list_(pa.string()))}
+    )
 )
 
 
@@ -47,10 +49,12 @@ class PrivacyPolicy:
     Attributes:
         max_disclosure: The share of an entity's information from which a term is sanitised.
         window: A term co-occurs with an entity if it is among this many before or after it.
-        min_contexts: In how many differently worded windows a term must meet an entity. One meeting,
-            or many copies of it, is chance: any rare word would seem to give its neighbour away.
-        taxonomy: Broader terms, in lower case, such as "lyon" to "france". It travels with each task.
-            A term that it lacks is generalised to its first three characters, as 90210 to 902*.
+        min_contexts: In how many differently worded windows a term must meet an entity. One
+            meeting, or many copies of it, is chance: any rare word would seem to give its neighbour
+            away.
+        taxonomy: Broader terms, in lower case, such as "lyon" to "france". It travels with each
+            task. A term that it lacks is generalised to its first three characters, as 90210 to
+            902*.
     """
 
     identifiers: Sequence[Identifier] = IDENTIFIERS
@@ -63,7 +67,9 @@ class PrivacyPolicy:
         """The terms, then their ever broader forms, with null past the end of a chain."""
         narrow = pa.array(self.taxonomy.keys(), pa.string())
         broad = pa.array(self.taxonomy.values(), pa.string())
-        levels = [terms, pc.coalesce(broad.take(pc.index_in(terms, narrow)), stems(terms, STEM_LENGTH))]
+        levels = [
+            terms, pc.coalesce(broad.take(pc.index_in(terms, narrow)), stems(terms, STEM_LENGTH))
+        ]
         while (broader := broad.take(pc.index_in(levels[-1], narrow))).null_count < len(terms):
             if len(levels) > len(narrow) + 1:
                 raise ValueError("the taxonomy has a cycle")
@@ -74,20 +80,27 @@ class PrivacyPolicy:
 def sanitize(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFrame:
     """Every row with its columns, a sanitised `text`, and the `spans` changed in the original text.
 
-    An entity becomes its kind, as `[EMAIL]`. A revealing term, of kind "term", is replaced throughout
-    the documents where it stands near that entity; a document without entities is never changed, and
-    a null text stays null. Spans are ordered by start and then by kind, and overlapping ones are all
-    listed but masked once. Repeated rows count as documents, and get the same result.
+    An entity becomes its kind, as `[EMAIL]`. A revealing term, of kind "term", is replaced
+    throughout the documents where it stands near that entity; a document without entities is never
+    changed, and a null text stays null. Spans are ordered by start and then by kind, and
+    overlapping ones are all listed but masked once. Repeated rows count as documents, and get the
+    same result.
     """
     text = F.make_valid_utf8(whole_text())
     rows = docs.select(whole_row(docs), _entity_spans(text, policy).alias("spans"))
-    exposed = as_table(rows.where(F.size("spans") > 0).withColumn("number", F.monotonically_increasing_id()))
+    exposed = as_table(
+        rows.where(F.size("spans") > 0).withColumn("number", F.monotonically_increasing_id())
+    )
     with scratch_tables(docs.sparkSession) as store:
-        replacements = as_table(_replacements(docs.select(text.alias("text")), exposed, policy, store))
+        replacements = as_table(
+            _replacements(docs.select(text.alias("text")), exposed, policy, store)
+        )
     rewritten = exposed.join(replacements, "number", "left").select(
         "row", _rewrite(_exposed_text(), F.col("spans"), F.col("replacements")).alias("new")
     )
-    changed = F.col("row").withField("text", F.col("new.text")).withField("spans", F.col("new.spans"))
+    changed = (
+        F.col("row").withField("text", F.col("new.text")).withField("spans", F.col("new.spans"))
+    )
     clean = rows.where(F.size("spans") == 0).select(F.col("row").withField("spans", F.col("spans")))
     return rewritten.select(changed.alias("row")).union(clean).select("row.*")
 
@@ -106,12 +119,18 @@ def _entity_spans(text: Column, policy: PrivacyPolicy) -> Column:
     return block_udf(entity_spans, _SPANS).asNondeterministic()(text)
 
 
-def _replacements(texts: DataFrame, exposed: DataFrame, policy: PrivacyPolicy, store: Store) -> DataFrame:
+def _replacements(
+    texts: DataFrame, exposed: DataFrame, policy: PrivacyPolicy, store: Store
+) -> DataFrame:
     """Per exposed row that needs any, its revealing terms and the safe `broader` term of each."""
     found = _mentions(_exposed_text(), F.col("spans"), policy).alias("mentions")
     mentions = store(exposed.select("number", found)).select("number", F.inline("mentions"))
-    meetings = mentions.select("number", "entity", "context", F.explode("chains").alias("chain")).select(
-        "number", "entity", "context", F.col("chain")[0].alias("term"), F.posexplode("chain").alias("level", "concept")
+    meetings = mentions.withColumn("chain", F.explode("chains")).select(
+        "number",
+        "entity",
+        "context",
+        F.col("chain")[0].alias("term"),
+        F.posexplode("chain").alias("level", "concept"),
     )
     together = store(
         meetings.groupBy("entity", "concept")
@@ -123,11 +142,15 @@ def _replacements(texts: DataFrame, exposed: DataFrame, policy: PrivacyPolicy, s
     )
     entities = mentions.groupBy("entity").agg(F.count_distinct("number").alias("with_entity"))
     counts = salted_join(together, entities, ["entity"], size="with_entity")
-    counts = salted_join(counts, store(_document_counts(texts, policy)), ["concept"], size="with_concept")
+    counts = salted_join(
+        counts, store(_document_counts(texts, policy)), ["concept"], size="with_concept"
+    )
     information = F.log(texts.count() / F.col("with_entity"))
     mutual_information = F.log(F.col("with_both") / F.col("with_concept")) + information
     revealing = store(
-        counts.where((information > 0) & (mutual_information >= policy.max_disclosure * information))
+        counts.where(
+            (information > 0) & (mutual_information >= policy.max_disclosure * information)
+        )
     )
     judged = salted_join(meetings, revealing, ["entity", "concept"], "left", size="with_both")
     levels = judged.groupBy("number", "term", "level", "concept").agg(
@@ -167,7 +190,7 @@ def _free_terms(text: str, spans: list[Span]) -> tuple[list[Span], pa.Array]:
 
 
 def _mentions(text: Column, spans: Column, policy: PrivacyPolicy) -> Column:
-    """Per entity of a text: a checksum of its window, and each term there with its broader forms."""
+    """Per entity: a checksum of its window, and each term there with its broader forms."""
     canonical = {identifier.kind: identifier.canonical for identifier in policy.identifiers}
 
     def of_text(text: str, spans: list[Span]) -> Iterator[tuple]:
@@ -193,7 +216,9 @@ def _rewrite(text: Column, spans: Column, replacements: Column) -> Column:
         if replacements:
             broader = {each["term"]: each["broader"] or "[REMOVED]" for each in replacements}
             places, terms = _free_terms(text, spans)
-            masks |= {at: broader[term] for at, term in zip(places, terms.to_pylist()) if term in broader}
+            masks |= {
+                at: broader[term] for at, term in zip(places, terms.to_pylist()) if term in broader
+            }
         spans, parts, done = sorted(masks, key=lambda span: span.start), [], 0
         for span in spans:
             if span.start >= done:

@@ -1,4 +1,4 @@
-"""Each corpus operator on the whole `documents` table of a folder, as a report of counts and digests."""
+"""Each corpus operator on a folder's whole `documents` table, reported in counts and digests."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,7 +116,9 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log10 probability under a unigram baseline and under the context mixer."""
     docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(*LANGUAGE_TEST_FOLD)
     mixed = train_context_mixer(docs.where(~held_out)).score(docs)
-    mixed = mixed.select(row_key().alias("key"), F.col("log10_probability").alias("score"), "bits_per_byte")
+    mixed = mixed.select(
+        row_key().alias("key"), F.col("log10_probability").alias("score"), "bits_per_byte"
+    )
     mixed = as_table(mixed.dropDuplicates(["key"]))
     return unigram_scores(docs, ~held_out).join(mixed, "key").select(
         "doc_id",
@@ -152,7 +154,9 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's probability of being toxic, learnt without the held-out labels."""
     docs = read_table(spark, sf_dir, "documents")
     score = train_toxicity_model(docs, training_labels(spark, sf_dir)).score(whole_text())
-    scored = docs.select("doc_id", in_fold(*LABEL_TEST_FOLD).alias("held_out"), score.alias("score"))
+    scored = docs.select(
+        "doc_id", in_fold(*LABEL_TEST_FOLD).alias("held_out"), score.alias("score")
+    )
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 

@@ -43,7 +43,7 @@ def score_quality(
     threshold: float = THRESHOLD,
     max_examples: int = 100_000,
 ) -> DataFrame:
-    """A row per input row: `doc_id`, `text_score`, `site_rate`, their posterior `score`, and `kept`.
+    """A row per input row: `doc_id`, `text_score`, `site_rate`, the posterior `score` and `kept`.
 
     Every document informs its sites, by its label if it has one and else by its `text_score`, but
     not its own `site_rate`. A null host or path is a site like any other, a null text is scored as
@@ -52,18 +52,24 @@ def score_quality(
     Args:
         labels: `doc_id` and a 0/1 `quality`. Nulls are skipped, and an id takes its highest label.
         levels: The site of a document from wide to narrow, such as `url_levels(F.col("url"))`.
-        max_examples: The bound on the labelled rows, drawn by hash, that the text model is fitted on.
+        max_examples: The bound on the labelled rows, drawn by hash, that the text model is fitted
+            on.
     """
     sites = [f"site_{depth}" for depth in range(len(levels))]
     known = labels.groupBy("doc_id").agg((F.max("quality") > 0).cast("double").alias("label"))
     described = docs.select(
         "doc_id",
-        *(F.xxhash64(F.to_json(F.array(level.cast("string")))).alias(site) for level, site in zip(levels, sites)),
+        *(
+            F.xxhash64(F.to_json(F.array(level.cast("string")))).alias(site)
+            for level, site in zip(levels, sites)
+        ),
         text_signals(whole_text()).alias("signals"),
     )
     rows = as_table(described.join(known, "doc_id", "left"))
     logit, sample_rate = _fit_text_model(rows, max_examples)
-    rows = rows.select("doc_id", *sites, logit.alias("logit"), F.coalesce("label", _sigmoid(logit)).alias("good"))
+    rows = rows.select(
+        "doc_id", *sites, logit.alias("logit"), F.coalesce("label", _sigmoid(logit)).alias("good")
+    )
     count, good = rows.agg(F.count("*"), F.sum("good")).first()
     global_rate = F.lit(((good or 0) + 1) / (count + 2))
     rows = rows.withColumns({"parent_rate": global_rate, "site_rate": global_rate})
@@ -82,24 +88,30 @@ def score_quality(
 
 
 def _descend(rows: DataFrame, site: list[str]) -> DataFrame:
-    """Move both rates one level down: `parent_rate` from all documents, `site_rate` from the others."""
+    """Go one level down: `parent_rate` learns from all documents, `site_rate` from the others."""
     sites = as_table(
         rows.groupBy(*site).agg(
-            F.count("*").alias("documents"), F.sum("good").alias("sum_good"), F.max("parent_rate").alias("expected")
+            F.count("*").alias("documents"),
+            F.sum("good").alias("sum_good"),
+            F.max("parent_rate").alias("expected"),
         )
     )
     weight = _prior_documents(sites)
     documents, good = F.col("documents"), F.col("sum_good")
     rates = {
         "parent_rate": (weight * F.col("parent_rate") + good) / (weight + documents),
-        "site_rate": (weight * F.col("site_rate") + good - F.col("good")) / (weight + documents - 1),
+        "site_rate": (weight * F.col("site_rate") + good - F.col("good"))
+        / (weight + documents - 1),
     }
     joined = salted_join(rows, sites, site, size="documents", deal_by=["doc_id"])
     return joined.withColumns(rates).select(*rows.columns)
 
 
 def _prior_documents(sites: DataFrame) -> float:
-    """The beta prior's weight w by moments: n documents vary by n p (1 - p) (1 + (n - 1) / (w + 1))."""
+    """The beta prior's weight w, by moments.
+
+    Among n documents, the number of good ones has the variance n p (1 - p) (1 + (n - 1) / (w + 1)).
+    """
     documents, expected = F.col("documents"), F.col("expected")
     chance = expected * (1 - expected)
     excess = (F.col("sum_good") - documents * expected) ** 2 / documents - chance
@@ -120,12 +132,14 @@ def _fit_text_model(rows: DataFrame, max_examples: int) -> tuple[Column, float]:
 
 
 def text_signals(text: Column) -> Column:
-    """A struct of the `SIGNALS`, which need no knowledge of a language and lie mostly within 0 to 10."""
+    """A struct of the `SIGNALS`, which suit any language and lie mostly between 0 and 10."""
 
     def signals(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (pa.StructArray.from_arrays(_signals(Texts.of(block)), SIGNALS) for block in blocks)
 
-    return block_udf(signals, ", ".join(f"{name} double" for name in SIGNALS))(F.make_valid_utf8(text))
+    return block_udf(
+        signals, ", ".join(f"{name} double" for name in SIGNALS)
+    )(F.make_valid_utf8(text))
 
 
 def _signals(texts: Texts) -> list[np.ndarray]:

@@ -1,7 +1,7 @@
 """Removing the passages that an earlier document already has, by a distributed sparse suffix sort.
 
-1. Suffixes are thinned to anchors (see `SparseSuffixes`), which loses no match. Anchors whose leading
-   bytes occur in no other document cannot match, and are left out.
+1. Suffixes are thinned to anchors (see `SparseSuffixes`), which loses no match. Anchors whose
+   leading bytes occur in no other document cannot match, and are left out.
 2. Sampled splitters range-partition the rest by their leading bytes. Equal leads are ordered by a
    salt, so a passage in a third of all documents spreads over as many buckets as it needs.
 3. Each bucket sorts its suffixes by multikey quicksort, and compares neighbours byte for byte.
@@ -45,7 +45,7 @@ MAX_SPLITTER_BYTES = 2**28
 
 
 class _Strings(NamedTuple):
-    """Equally long byte strings, each with the rank of its document and its position in its block."""
+    """Equally long byte strings, each with its document's rank and its position in its block."""
 
     content: np.ndarray
     rank: np.ndarray
@@ -70,7 +70,7 @@ class _Strings(NamedTuple):
         return np.stack([self.block, self.start + skipped, self.start + skipped + length])
 
     def sift(self, part_starts: np.ndarray = np.zeros(1, int)) -> tuple["_Strings", "_Strings"]:
-        """Sort, and part the strings into those of the first document that has them, and the repeats."""
+        """Sort, and part into the strings of the first document that has them, and repeats."""
         digits = as_digits(self.content)
         order = multikey_quicksort(digits, part_starts)
         ranks = self.rank[order]
@@ -92,7 +92,9 @@ def remove_repeated_passages(docs: DataFrame, match_bytes: int = MATCH_BYTES) ->
 
     def describe(rows: pa.RecordBatch) -> dict:
         texts, ranks, anchors = _open(rows, suffixes)
-        sample = _segments(texts, ranks, anchors.take(slice(0, None, ANCHORS_PER_SAMPLE)), 0, suffixes)
+        sample = _segments(
+            texts, ranks, anchors.take(slice(0, None, ANCHORS_PER_SAMPLE)), 0, suffixes
+        )
         keys = pa.scalar(_range_keys(sample, suffixes).tolist(), pa.list_(pa.binary()))
         return {"content": pack(rows), "anchors": len(anchors.places), "sample": keys}
 
@@ -110,8 +112,12 @@ def remove_repeated_passages(docs: DataFrame, match_bytes: int = MATCH_BYTES) ->
         _, which = np.unique(suffixes.lead_hashes(texts, anchors), return_inverse=True)
         shared, cells = np.flatnonzero(read_totals(answers)[which] > 1), []
         for part in np.array_split(shared, len(shared) // SEGMENTS_AT_ONCE + 1):
-            segments = _segments(texts, ranks, anchors.take(part), block["block"][0].as_py(), suffixes)
-            cells.append(segments.send(np.searchsorted(splitters.value, _range_keys(segments, suffixes))))
+            segments = _segments(
+                texts, ranks, anchors.take(part), block["block"][0].as_py(), suffixes
+            )
+            cells.append(
+                segments.send(np.searchsorted(splitters.value, _range_keys(segments, suffixes)))
+            )
         return pa.concat_tables(cells)
 
     def sort_bucket(cells: pa.Table) -> pa.Table:
@@ -124,10 +130,14 @@ def remove_repeated_passages(docs: DataFrame, match_bytes: int = MATCH_BYTES) ->
 
     text = F.col("text").cast("string").cast("binary")
     rows = docs.select(F.col("doc_id").cast("long"), id_rank().alias("rank"), text)
-    stored = write_blocks(rows, describe, "content binary, anchors long, sample array<binary>", BLOCK_BYTES)
+    stored = write_blocks(
+        rows, describe, "content binary, anchors long, sample array<binary>", BLOCK_BYTES
+    )
     anchors, samples = stored.agg(F.sum("anchors"), F.sum(F.size("sample"))).fillna(0).first()
     buckets = bucket_count(stored, anchors)
-    splitters = docs.sparkSession.sparkContext.broadcast(_splitters(stored, samples, buckets, suffixes))
+    splitters = docs.sparkSession.sparkContext.broadcast(
+        _splitters(stored, samples, buckets, suffixes)
+    )
 
     blocks = stored.select("block", "content")
     cells = by_block(blocks, corpus_totals(blocks, tally, buckets), partition, CELLS)
@@ -141,19 +151,30 @@ def _open(rows: pa.RecordBatch, suffixes: SparseSuffixes) -> tuple[Texts, np.nda
     return texts, rows["rank"].to_numpy(), suffixes.anchors(texts)
 
 
-def _segments(texts: Texts, ranks: np.ndarray, anchors: Anchors, block: int, suffixes: SparseSuffixes) -> _Strings:
+def _segments(
+    texts: Texts, ranks: np.ndarray, anchors: Anchors, block: int, suffixes: SparseSuffixes
+) -> _Strings:
     starts = (anchors.places - suffixes.reach).astype(np.int32)
-    return _Strings(suffixes.segments(texts, anchors), ranks[anchors.owners], np.full(len(starts), block), starts)
+    return _Strings(
+        suffixes.segments(texts, anchors),
+        ranks[anchors.owners],
+        np.full(len(starts), block),
+        starts,
+    )
 
 
 def _range_keys(segments: _Strings, suffixes: SparseSuffixes) -> np.ndarray:
     """The leading bytes and a salt of four, as fixed-width strings."""
     salt = scramble(scramble(segments.rank.view(np.uint64)) + segments.start.view(np.uint32))
-    keys = np.hstack([segments.content[:, : suffixes.lead], salt.astype(np.uint32)[:, None].view(np.uint8)])
+    keys = np.hstack(
+        [segments.content[:, : suffixes.lead], salt.astype(np.uint32)[:, None].view(np.uint8)]
+    )
     return keys.view(f"S{suffixes.lead + 4}")[:, 0]
 
 
-def _splitters(stored: DataFrame, samples: int, buckets: int, suffixes: SparseSuffixes) -> np.ndarray:
+def _splitters(
+    stored: DataFrame, samples: int, buckets: int, suffixes: SparseSuffixes
+) -> np.ndarray:
     """Evenly spaced keys of the sample, which is sorted on the cluster."""
     width = suffixes.lead + 4
     stride = samples // min(buckets, MAX_SPLITTER_BYTES // width) + 1
@@ -163,7 +184,7 @@ def _splitters(stored: DataFrame, samples: int, buckets: int, suffixes: SparseSu
 
 
 def _sort_bucket(cells: pa.Table, splitters: np.ndarray, suffixes: SparseSuffixes) -> pa.Table:
-    """Send removals to their blocks, and windows at a boundary to negative targets, by their hash."""
+    """Send removals to their blocks, and windows at a boundary to negative targets, by hash."""
     segments, repeats = _Strings.read(cells).sift()
     first, last = suffixes.shifts(repeats.content)
     removed, at_boundary = [repeats.remove(first, last - first + suffixes.length)], []
@@ -177,14 +198,18 @@ def _sort_bucket(cells: pa.Table, splitters: np.ndarray, suffixes: SparseSuffixe
 
     leads = leads_of(segments.content)
     new_lead = run_starts(leads)
-    contested = over_runs(np.minimum, segments.rank, new_lead) < over_runs(np.maximum, segments.rank, new_lead)
+    contested = over_runs(np.minimum, segments.rank, new_lead) < over_runs(
+        np.maximum, segments.rank, new_lead
+    )
     contested |= np.isin(leads, boundary_leads)
     segments, groups = segments.take(contested), np.cumsum(new_lead)[contested]
     first, last = suffixes.shifts(segments.content)
     for shift in range(suffixes.reach + 1):
         serving = (first <= shift) & (shift <= last)
         some = segments.take(serving)
-        windows = some._replace(content=suffixes.windows(some.content, shift), start=some.start + shift)
+        windows = some._replace(
+            content=suffixes.windows(some.content, shift), start=some.start + shift
+        )
         windows, repeats = windows.sift(np.flatnonzero(run_starts(groups[serving])))
         removed.append(repeats.remove(0, suffixes.length))
         leads = leads_of(windows.content[:, suffixes.reach - shift :])
@@ -192,7 +217,9 @@ def _sort_bucket(cells: pa.Table, splitters: np.ndarray, suffixes: SparseSuffixe
 
     windows = _Strings(*map(np.concatenate, zip(*at_boundary)))
     lots = scramble(as_digits(windows.content)).sum(axis=1) % (len(splitters) + 1)
-    return pa.concat_tables([_removals(np.hstack(removed)), windows.send(-1 - lots.astype(np.int64))])
+    return pa.concat_tables(
+        [_removals(np.hstack(removed)), windows.send(-1 - lots.astype(np.int64))]
+    )
 
 
 def _removals(spans: np.ndarray) -> pa.Table:

@@ -13,8 +13,7 @@ WINDOWS_AT_ONCE = 2**15
 
 
 class Anchors(NamedTuple):
-    """Anchor `i` lies at `places[i]` in text `owners[i]`, and serves the windows from `firsts[i]` to
-    `lasts[i]`. All three are positions in the block."""
+    """Each anchor's text, its position in the block, and those of its first and last window."""
 
     owners: np.ndarray
     places: np.ndarray
@@ -29,10 +28,10 @@ class Anchors(NamedTuple):
 class SparseSuffixes:
     """The suffixes that must be sorted to find every repeated window of `length` bytes.
 
-    A window's anchor is the one of its first `reach + 1` suffixes with the lowest hash (a minimizer;
-    Roberts et al., 2004). That depends on the window's bytes alone, so equal windows have anchors at
-    the same distance, which begin with the same `lead` bytes. Neighbouring windows mostly share their
-    anchor; together they are its segment.
+    A window's anchor is the one of its first `reach + 1` suffixes with the lowest hash (a
+    minimizer; Roberts et al., 2004). That depends on the window's bytes alone, so equal windows
+    have anchors at the same distance, which begin with the same `lead` bytes. Neighbouring windows
+    mostly share their anchor; together they are its segment.
     """
 
     length: int
@@ -68,24 +67,29 @@ class SparseSuffixes:
     def lead_hashes(self, texts: Texts, anchors: Anchors) -> np.ndarray:
         numbers, hashes = numbers_at(texts.data, "<u8"), np.zeros(len(anchors.places), np.uint64)
         for skip in range(0, self.lead, 8):
-            hashes = scramble(hashes + (numbers[anchors.places + skip] << 8 * max(8 - self.lead + skip, 0)))
+            hashes = scramble(
+                hashes + (numbers[anchors.places + skip] << 8 * max(8 - self.lead + skip, 0))
+            )
         return hashes
 
     def segments(self, texts: Texts, anchors: Anchors) -> np.ndarray:
         """A row of bytes per anchor: its suffix, the bytes before it, and which windows it serves.
 
-        Bytes outside those windows are zero, so two rows are equal exactly if all their windows are.
+        Bytes outside those windows are zero, so two rows are equal exactly if all their windows
+        are.
         """
         width = self.reach + self.length
         padded = np.frombuffer(bytes(self.reach) + texts.data + bytes(self.length), np.uint8)
         around = sliding_window_view(padded, width)[anchors.places]
-        shifts = np.column_stack([anchors.firsts, anchors.lasts]) - (anchors.places - self.reach)[:, None]
+        shifts = np.column_stack(
+            [anchors.firsts, anchors.lasts]
+        ) - (anchors.places - self.reach)[:, None]
         shifts, columns = shifts.astype(np.uint16), np.arange(width, dtype=np.uint16)
         around *= (columns >= shifts[:, :1]) & (columns < shifts[:, 1:] + self.length)
         return np.hstack([around[:, self.reach :], around[:, : self.reach], shifts.view(np.uint8)])
 
     def shifts(self, segments: np.ndarray) -> np.ndarray:
-        """Where the segments' first and last windows start, from `reach` bytes before the anchor."""
+        """Where the first and the last windows start, from `reach` bytes before the anchor."""
         return segments[:, -4:].copy().view(np.uint16).T.astype(np.int32)
 
     def windows(self, segments: np.ndarray, shift: int) -> np.ndarray:
@@ -103,8 +107,8 @@ def as_digits(rows: np.ndarray) -> np.ndarray:
 def multikey_quicksort(digits: np.ndarray, part_starts: np.ndarray) -> np.ndarray:
     """The order that sorts the rows within each part (Bentley and Sedgewick, 1997).
 
-    A part is split three ways around a pivot digit, and only its equal rows move on to the next digit.
-    All unsorted parts take their step together.
+    A part is split three ways around a pivot digit, and only its equal rows move on to the next
+    digit. All unsorted parts take their step together.
     """
     order, random = np.arange(len(digits)), np.random.default_rng(0)
     parts = np.stack([part_starts, np.diff(part_starts, append=len(digits)), 0 * part_starts])

@@ -79,7 +79,9 @@ class IdentitySwapper:
 
     def mentions(self, texts: Texts) -> list[int]:
         """The places of the texts that name a group."""
-        _, rows, _ = term_presence(texts, lambda terms: [terms], pa.array(self._others, pa.string()))
+        _, rows, _ = term_presence(
+            texts, lambda terms: [terms], pa.array(self._others, pa.string())
+        )
         return np.unique(rows).tolist()
 
     def swap(self, text: str, turn: int) -> str:
@@ -104,13 +106,13 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the texts of `docs` whose id has a 0/1 value in the column `toxic` of `labels`.
 
-    Copies of a text are one example, which is toxic if any of them is. Without labels the model gives
-    every text 0.5, and with one class only, one score near that class.
+    Copies of a text are one example, which is toxic if any of them is. Without labels the model
+    gives every text 0.5, and with one class only, one score near that class.
 
     Args:
         pairing_weight: The cost of a squared logit change under a swap; 0 gives a plain classifier.
-        max_examples: The bound on the labelled ids, drawn by hash, that the model is fitted on. Only
-            one bit per feature of each of them and of its swaps is collected.
+        max_examples: The bound on the labelled ids, drawn by hash, that the model is fitted on.
+            Only one bit per feature of each of them and of its swaps is collected.
         max_features: How many words and stems, the most telling ones, may get a weight.
     """
     texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
@@ -171,7 +173,9 @@ def _feature_bits(examples: DataFrame, features: list[str], swapper: IdentitySwa
         _, rows, found = term_presence(Texts.of(texts), _forms, pa.array(features, pa.string()))
         bits = np.zeros((len(texts), -(-len(features) // 8)), np.uint8)
         np.bitwise_or.at(bits, (rows, found // 8), (1 << found % 8).astype(np.uint8))
-        return binary_array(bits.tobytes(), np.arange(len(texts) + 1) * bits.shape[1]).cast("binary")
+        return binary_array(
+            bits.tobytes(), np.arange(len(texts) + 1) * bits.shape[1]
+        ).cast("binary")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch[rows] for batch in batches for rows in block_slices(batch["text"])):
@@ -179,7 +183,9 @@ def _feature_bits(examples: DataFrame, features: list[str], swapper: IdentitySwa
             for row in swapper.mentions(Texts.of(texts)):
                 swaps += [swapper.swap(texts[row].as_py(), turn) for turn in range(SWAPS_PER_TEXT)]
                 counts[row + 1] = SWAPS_PER_TEXT
-            swapped = pa.ListArray.from_arrays(counts.cumsum(), bits_of(pa.array(swaps, pa.string())))
+            swapped = pa.ListArray.from_arrays(
+                counts.cumsum(), bits_of(pa.array(swaps, pa.string()))
+            )
             columns = [block["checksum"], block["label"], bits_of(texts), swapped]
             yield pa.record_batch(columns, ["checksum", "label", "bits", "swaps"])
 

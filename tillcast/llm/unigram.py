@@ -29,12 +29,12 @@ BLOCK_BYTES = 2**22
 def unigram_scores(docs: DataFrame, is_training: Column) -> DataFrame:
     """Score every row by the token counts of the rows for which `is_training` is true.
 
-    Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text. A
-    token counted c times among N, of V distinct ones, has the probability (c + 1) / (N + V + 1).
+    Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text.
+    A token counted c times among N, of V distinct ones, has the probability (c + 1) / (N + V + 1).
 
-    Returns a row per input row: `doc_id`, its `row_key` as `key`, `n_tokens`, `n_known` for those with
-    c above 0, N as `train_tokens`, and the `log10_probability` of the text. A null text is only an
-    end, and repeated rows are all counted. Without training rows every probability is 1.
+    Returns a row per input row: `doc_id`, its `row_key` as `key`, `n_tokens`, `n_known` for those
+    with c above 0, N as `train_tokens`, and the `log10_probability` of the text. A null text is
+    only an end, and repeated rows are all counted. Without training rows every probability is 1.
     """
     rows = docs.select(
         F.col("doc_id").cast("long"),
@@ -45,7 +45,9 @@ def unigram_scores(docs: DataFrame, is_training: Column) -> DataFrame:
     schema = "postings binary, content binary, entries long, words long, ends long"
     blocks = write_blocks(rows, _index_words, schema, BLOCK_BYTES)
     entries, words, ends = blocks.groupBy().sum("entries", "words", "ends").fillna(0).first()
-    answers = as_table(corpus_totals(blocks.select("block", "content"), _tally, bucket_count(blocks, entries)))
+    answers = as_table(
+        corpus_totals(blocks.select("block", "content"), _tally, bucket_count(blocks, entries))
+    )
     vocabulary = (answers.agg(F.sum("counted_keys")).first()[0] or 0) + (ends > 0)
 
     key_type = rows.schema["key"].dataType.simpleString()
@@ -59,7 +61,9 @@ def unigram_scores(docs: DataFrame, is_training: Column) -> DataFrame:
         tokens.alias("n_tokens"),
         (F.col("known") + int(ends > 0)).alias("n_known"),
         F.lit(words + ends).cast("long").alias("train_tokens"),
-        (log_counts - tokens * F.log10(F.lit(words + ends + vocabulary + 1))).alias("log10_probability"),
+        (
+            log_counts - tokens * F.log10(F.lit(words + ends + vocabulary + 1))
+        ).alias("log10_probability"),
     )
 
 
@@ -78,7 +82,11 @@ def _index_words(rows: pa.RecordBatch) -> dict:
     postings = pa.ListArray.from_arrays(bounds_of(words.counts), places)
     return {
         "postings": pack(rows.select(["doc_id", "key"]).append_column("places", postings)),
-        "content": pack(pa.record_batch({"word": spellings.take(order).cast("binary"), "count": counts.astype("i4")})),
+        "content": pack(
+            pa.record_batch(
+                {"word": spellings.take(order).cast("binary"), "count": counts.astype("i4")}
+            )
+        ),
         "entries": len(order),
         "words": int(counts.sum()),
         "ends": int(is_training.sum()),
@@ -97,9 +105,13 @@ def _sum_counts(block: pa.Table, answers: pa.Table) -> pa.Table:
     return pa.table(
         {
             "doc_id": rows["doc_id"],
-            "key": rows["key"].cast(pa.struct([(field.name, field.type) for field in rows["key"].type])),
+            "key": rows["key"].cast(
+                pa.struct([(field.name, field.type) for field in rows["key"].type])
+            ),
             "words": words.astype(np.int64),
             "known": np.bincount(owners[(totals > 0)[places]], minlength=len(rows)),
-            "log_counts": np.bincount(owners, np.log10(totals + 1)[places], len(rows)).astype(float),
+            "log_counts": np.bincount(
+                owners, np.log10(totals + 1)[places], len(rows)
+            ).astype(float),
         }
     )
