@@ -14,7 +14,6 @@ from tillcast.datasets.splits import build_splits
 from tillcast.models.demand import DEFAULT_FOREST, DemandModel
 from tillcast.models.training import Trial
 from tillcast.session import build_session
-from tillcast.snapshots import TRAINING_OFFSETS, Snapshots
 
 
 @pytest.fixture(scope="session")
@@ -39,15 +38,21 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_shop() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_shop() -> str:
     """Large enough, at over a thousand SKUs, for a model's accuracy to be measured."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -98,10 +103,10 @@ def interrupt(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
 
 @pytest.fixture(scope="session")
 def trial(spark: SparkSession, medium_shop: str) -> Trial:
-    return Trial.prepare(build_splits(spark, medium_shop, Snapshots(offsets=TRAINING_OFFSETS), 42))
+    return Trial.prepare(build_splits(spark, medium_shop))
 
 
 @pytest.fixture(scope="session")
 def model(trial: Trial) -> DemandModel:
     """The medium shop's model, as the jobs train it by default."""
-    return trial.fit(span=1, forest=DEFAULT_FOREST, seed=42)
+    return trial.fit(forest=DEFAULT_FOREST, seed=42)

@@ -18,6 +18,20 @@ def test_options_are_read_by_their_type():
     assert (options.rebuild, options.seed, options.output) == (True, 42, None)
 
 
+def test_the_run_day_must_be_given(capsys):
+    with pytest.raises(SystemExit, match="2"):
+        cli.build_parser().parse_args(["nightly_repricing_run", "raw"])
+    assert "required: --run-day" in capsys.readouterr().err
+
+
+def test_a_destination_is_a_catalog_or_a_described_database(tmp_path):
+    (tmp_path / "warehouse.json").write_text('{"url": "jdbc:x", "connections": 3}')
+    line = "nightly_repricing_run raw --run-day 2025-01-02 --destination".split()
+    parse = cli.build_parser().parse_args
+    assert parse([*line, "catalog:prices"]).destination == "catalog:prices"
+    assert parse([*line, f"{tmp_path}/warehouse.json"]).destination.connections == 3
+
+
 def test_every_job_explains_itself(capsys):
     parser = cli.build_parser()
     for name in JOBS:
@@ -30,5 +44,6 @@ def test_every_job_explains_itself(capsys):
 def test_a_job_runs_and_stores_its_result(spark, small_shop, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     result = str(tmp_path / "result")
-    cli.main(["selected_feature_matrix", small_shop, "--features", "sales", "--result", result])
+    line = ["selected_feature_matrix", small_shop, "--features", "sales", "--result", result]
+    cli.main([*line, "--run-day", "2024-07-01"])
     assert spark.read.parquet(result).columns == ["sku", "sales"]

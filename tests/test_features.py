@@ -1,10 +1,12 @@
 """The feature rules on hand-made rows, and the options of the feature table."""
 
+import re
 import re
 from datetime import date
 
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, physical_plan, tuples, twin
 from tests.shops import click, item, sale, setting
@@ -90,11 +92,11 @@ def test_click_keys_keep_every_digit_and_an_empty_date_is_no_error(spark, shop):
     assert click_feature_matrix(spark, source, dates=[date(2024, 6, 1)]).isEmpty()
 
 
-@pytest.mark.parametrize("crowded_from", [0, matrix.CROWDED_SKU_ITEMS])
+@pytest.mark.parametrize("rows_per_lane", [1, matrix.ROWS_PER_LANE])
 def test_scattered_dates_get_their_rows_of_the_full_history(
-    spark, awkward_shop, monkeypatch, crowded_from
+    spark, awkward_shop, monkeypatch, rows_per_lane
 ):
-    monkeypatch.setattr(matrix, "CROWDED_SKU_ITEMS", crowded_from)
+    monkeypatch.setattr(matrix, "ROWS_PER_LANE", rows_per_lane)
     snapshots = Snapshots(offsets=[40, 2, 5, 5, 6])
     history = twin(awkward_shop, "feature_history")
     rows = feature_matrix(spark, awkward_shop, snapshots)
@@ -102,6 +104,20 @@ def test_scattered_dates_get_their_rows_of_the_full_history(
     assert_same_rows(rows, history.filter(pc.field("snapshot_date").isin(snapshots.dates)))
 
 
+def test_a_crowded_sku_is_shared_out_without_shuffling_any_grid(spark, shop, session_settings):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    source = shop(
+        catalog_item=[item(n, 10 if n else 20, width_cm=float(n % 50)) for n in range(1001)],
+        item_history=[setting(n, n, "2024-01-01", 1.0 + n) for n in range(41)],
+    )
+    rows = feature_matrix(spark, source, Snapshots(offsets=[1]), ["prices", "sizes"])
+    assert not re.search(r"hashpartitioning\([^)]*snapshot_date", physical_plan(rows))
+    by_task = rows.groupBy("sku", F.spark_partition_id()).count()
+    *crowded, plain = tuples(by_task, "sku", "count")
+    assert plain == (20, 1)
+    assert sum(count for _, count in crowded) == 50 * 40 > 2 * max(count for _, count in crowded)
+
+
 def test_a_sku_without_any_events_keeps_its_row(spark, shop):
     source = shop(catalog_item=[item(1, 10), item(2, 20, free_qty=0)], scoring_sku=[{"sku": 30}])
     (row,) = warehouse_feature_matrix(spark, source, run_day=date(2024, 7, 7), offset=3).collect()

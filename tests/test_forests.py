@@ -8,19 +8,23 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, tuples
-from tests.shops import item
+from tests.comparison import assert_same_rows, tuples, twin
+from tests.shops import item, sale
 from tillcast.datasets.imputation import fill_target
 from tillcast.datasets.splits import Splits
+from tillcast.features.registry import Recipe
 from tillcast.functions.literals import local_frame
-from tillcast.models.demand import ForestSettings
+from tillcast.models import median_forest
+from tillcast.models.calibration import demand_calibration
+from tillcast.models.demand import DemandModel, ForestSettings
 from tillcast.models.errors import segment_errors, sku_errors
-from tillcast.models.median_forest import MedianForest, best_split
+from tillcast.models.median_forest import MedianForest, best_split, label_histograms
 from tillcast.models.training import (
     Trial,
     absolute_error_forest,
     demand_model_train,
     saved_model_scoring,
+    selected_feature_training,
     sku_error_table,
 )
 from tillcast.models.validation import (
@@ -28,6 +32,7 @@ from tillcast.models.validation import (
     demand_model_tuning,
     feature_importance,
 )
+from tillcast.pricing.optimal import price_sweep
 from tillcast.snapshots import DEFAULT_RUN_DAY
 
 
@@ -55,7 +60,7 @@ def test_training_without_any_sale_says_so(spark, shop):
 
 def test_an_input_that_is_empty_on_the_test_day_is_left_out(trial):
     no_clicks = trial.splits.test.withColumn("views_qty", F.lit(None).cast("long"))
-    fitted = Trial.prepare(Splits(trial.splits.train, no_clicks)).fit(1, ForestSettings(1, 1), 0)
+    fitted = Trial.prepare(Splits(trial.splits.train, no_clicks)).fit(ForestSettings(1, 1), 0)
     assert len(fitted.medians) == 19
     assert "views_qty" not in fitted.medians
 
@@ -152,3 +157,89 @@ def test_the_absolute_error_forest_beats_a_constant_on_the_test_day(spark, mediu
     assert rows.predicted_sales.between(0, highest).all()
     assert np.allclose(halves, halves.round())
     assert (rows.sales - rows.predicted_sales).abs().mean() < 0.5 * (rows.sales - mean).abs().mean()
+
+
+def test_deep_trees_on_many_sales_values_get_one_histogram_per_value(spark, monkeypatch):
+    root_rows = []
+
+    def watched(cases, forest, cuts, first_open):
+        histograms = label_histograms(cases, forest, cuts, first_open)
+        if first_open == 0:
+            root_rows.extend(tuples(histograms, "node", "label"))
+        return histograms
+
+    monkeypatch.setattr(median_forest, "label_histograms", watched)
+    monkeypatch.setattr(median_forest, "_HISTOGRAMS_IN_MEMORY", 100)
+    label = F.col("id") % 1_500
+    bits = F.array(*(F.getbit(label, F.lit(bit)).cast("double") for bit in range(11)))
+    cases = spark.range(0, 30_000, numPartitions=5).select(
+        F.col("id").alias("case_id"), bits.alias("inputs"), label.alias("label")
+    )
+    forest = MedianForest.fit(cases, tree_count=1, max_depth=12, seed=0)
+    assert root_rows == [(0, value) for value in range(1_500)]
+    assert forest.predict(cases).where("prediction != label").isEmpty()
+
+
+def test_a_fold_without_an_earlier_sale_keeps_its_row(spark, shop):
+    source = shop(
+        catalog_item=[item(1, 10), item(2, 20)], order_event=[sale(1, 1, "2024-06-27 12:00", qty=4)]
+    )
+    folds = demand_model_backtest(spark, source, offsets=range(2, 9), test_offsets=[4, 1])
+    empty, trained = tuples(folds)
+    assert empty == (date(2024, 6, 27), 0, 2, None, None, 2.0)
+    assert (trained[1], trained[4], trained[5]) == (2, 2.0, 0.5)
+
+
+def test_each_feature_set_trains_on_its_own_distinct_rows(spark, small_shop, tmp_path):
+    options = {"forest": ForestSettings(2, 2), "output": str(tmp_path)}
+    report = selected_feature_training(spark, small_shop, feature_sets=["price_size"], **options)
+    recipe = Recipe(["prices", "sizes"])
+    rows = (
+        twin(small_shop, "feature_history")
+        .select(recipe.schema.names)
+        .to_pandas()
+        .drop_duplicates()
+    )
+    *past, (_, test) = rows.groupby("snapshot_date").sales
+    drawn = sum((day > 0).sum() + min((day > 0).sum(), day.isna().sum()) for _, day in past)
+    assert tuples(report, "segment", "input_count", "train_rows", "row_count") == [
+        ("positive", 8, drawn, (test > 0).sum()),
+        ("zero", 8, drawn, (test.fillna(0) == 0).sum()),
+    ]
+    assert Splits.read_csv(
+        spark, f"{tmp_path}/price_size", DEFAULT_RUN_DAY, recipe
+    ).train.count() == drawn
+    with pytest.raises(ValueError, match="colour"):
+        selected_feature_training(spark, small_shop, feature_sets=["sizes+colour"])
+
+
+def test_a_saved_model_is_scored_with_its_own_features_and_options(spark, shop, tmp_path):
+    orders = [sale(day, 1, f"2024-06-{day}") for day in range(20, 31)]
+    source = shop(
+        catalog_item=[item(1, 10), item(2, 20)], order_event=orders, scoring_sku=[{"sku": 10}]
+    )
+    options = {"features": ["sales_n"], "span": 3, "calendar_days": True}
+    demand_model_train(spark, source, offsets=[2, 3], output=str(tmp_path), **options)
+    assert DemandModel.load(spark, str(tmp_path), DEFAULT_RUN_DAY).recipe == Recipe(**options)
+    sweep = price_sweep(spark, source, model=str(tmp_path))
+    assert "views_qty" not in sweep.columns
+    assert set(tuples(sweep, "sales_n")) == {(3,)}
+
+
+def test_calibration_is_the_best_monotone_fit_and_is_saved(spark, small_shop, tmp_path):
+    result = demand_calibration(
+        spark, small_shop, forest=ForestSettings(3, 4), output=str(tmp_path)
+    )
+    rows = result.toPandas().sort_values("raw_sales")
+    assert rows.snapshot_date.nunique() == 8 and rows.notna().all(axis=None)
+    assert rows.calibrated_sales.is_monotonic_increasing
+    fitted, pools = rows[rows.snapshot_date < date(2024, 6, 30)], []
+    for _, sales in fitted.groupby(fitted.raw_sales.round(10)).sales:
+        pools.append(sales.to_numpy())
+        while len(pools) > 1 and pools[-2].mean() > pools[-1].mean():
+            pools[-2:] = [np.concatenate(pools[-2:])]
+    least = sum(len(pool) * pool.var() for pool in pools)
+    assert ((fitted.sales - fitted.calibrated_sales) ** 2).sum() == pytest.approx(least)
+    assert fitted.calibrated_sales.sum() == pytest.approx(fitted.sales.sum())
+    saved = DemandModel.load(spark, str(tmp_path), DEFAULT_RUN_DAY).calibration
+    assert result.where(saved(F.col("raw_sales")) != F.col("calibrated_sales")).isEmpty()

@@ -2,10 +2,11 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_same_rows, tuples, twin
-from tests.shops import at, click, item, sale, setting
+from tests.shops import at, awkward_rows, click, item, sale, setting
 from tillcast.incremental.click_load import click_key_cleaning
 from tillcast.incremental.history import BackfillError, feature_history
 from tillcast.incremental.late_sales import late_sales_merge
@@ -27,6 +28,9 @@ def test_a_failed_backfill_keeps_its_dates_and_a_restart_adds_the_rest(
     redone = feature_history(spark, small_shop, offsets=[3], output=str(tmp_path), rebuild=True)
     assert_same_rows(redone, expected)
     assert all(path.exists() for path in may)
+    for other in ({"span": 7}, {"features": ["prices"]}, {"calendar_days": True}):
+        with pytest.raises(ValueError, match="another span"):
+            feature_history(spark, small_shop, offsets=[3], output=str(tmp_path), **other)
 
 
 def test_each_new_load_of_orders_is_merged_once(spark, shop, tmp_path):
@@ -34,6 +38,8 @@ def test_each_new_load_of_orders_is_merged_once(spark, shop, tmp_path):
         sale(1, 1, "2024-06-10 09:00", qty=1),
         sale(2, 1, "2024-06-10 10:00", qty=2, loaded_at=at("2024-06-25")),
         sale(3, 2, "2024-06-10 11:00", qty=4, loaded_at=at("2024-06-26")),
+        sale(4, 2, "2024-06-11 00:00", qty=8, loaded_at=at("2024-06-26")),
+        sale(1, 1, "2024-06-10 09:00", qty=1),
     ]
 
     def merged(order_count, span=1):
@@ -44,10 +50,35 @@ def test_each_new_load_of_orders_is_merged_once(spark, shop, tmp_path):
     assert merged(1) == [(10, 1, "unchanged")]
     assert merged(2) == merged(2) == [(10, 3, "updated")]
     assert merged(3) == [(10, 3, "unchanged"), (20, 4, "inserted")]
+    assert merged(4) == [(10, 3, "unchanged"), (20, 12, "updated")]
+    assert merged(5) == [(10, 4, "updated"), (20, 12, "unchanged")]
     with pytest.raises(ValueError, match="another span"):
         merged(3, span=2)
 
 
+def test_a_late_sale_restates_just_the_dates_that_it_reaches(spark, shop, tmp_path):
+    tables = awkward_rows(seed=7)
+    late_sales_merge(spark, shop(**tables), output=str(tmp_path))
+    before = set(tmp_path.glob("*/snapshot_date=*/*.parquet"))
+    tables["order_event"].append(sale(9_999, 1, "2024-05-20 00:00", qty=3))
+    merged = late_sales_merge(spark, grown := shop(**tables), output=str(tmp_path))
+    assert_same_rows(
+        merged.drop("merge_action"), twin(grown, "late_sales_merge").drop("merge_action")
+    )
+    rewritten = set(tmp_path.glob("*/snapshot_date=*/*.parquet")) - before
+    assert {path.parent.name[-5:] for path in rewritten} == {f"05-{day}" for day in range(19, 26)}
+
+
+def test_one_new_setting_writes_the_periods_of_one_item(spark, shop, tmp_path):
+    history = [setting(n, n, "2024-06-01", 5.0) for n in range(2_000)]
+    price_interval_merge(spark, shop(item_history=history), batches=1, output=str(tmp_path))
+    before = set(tmp_path.rglob("part-*.parquet"))
+    grown = shop(item_history=[*history, setting(2_000, 7, "2024-06-02", 6.0)])
+    assert price_interval_merge(spark, grown, output=str(tmp_path)).count() == 2_001
+    written = set(tmp_path.rglob("part-*.parquet")) - before
+    assert sum(pq.read_metadata(path).num_rows for path in written) == 3
+
+
 def test_later_settings_split_and_rejoin_price_periods(spark, shop, tmp_path):
     history = [
         setting(1, 1, "2024-06-01", 5.0),

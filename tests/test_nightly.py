@@ -1,14 +1,18 @@
 """The nightly run: restarts, changed arguments, and broken sources."""
 
+from datetime import date
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparison import assert_same_rows, twin
+from tests.comparison import assert_same_rows, tuples, twin
+from tests.shops import item, sale, setting
 from tillcast.models.demand import ForestSettings
-from tillcast.plans.nightly import NightlyRun, nightly_repricing_run
+from tillcast.plans import nightly
+from tillcast.plans.nightly import FlatCurves, nightly_repricing_run, warehouse_result_publish
 from tillcast.sources.schemas import SchemaError
-from tillcast.storage.results import ResultTables
+from tillcast.storage.results import FIXED_TABLES, ResultTables
 
 
 def test_a_restart_runs_only_the_stages_whose_outputs_are_not_its_own(
@@ -25,19 +29,20 @@ def test_a_restart_runs_only_the_stages_whose_outputs_are_not_its_own(
         assert_same_rows(report, twin(small_shop, "nightly_repricing_run"))
         return [line.split()[-1] for line in caplog.messages if line.startswith("running stage")]
 
-    interrupt(NightlyRun, "evaluate")
+    interrupt(nightly, "best_prices")
     with pytest.raises(InterruptedError):
         run()
-    assert not (tmp_path / "optimal_price").exists()
-    assert run() == ["evaluate", "sweep", "choose_prices"]
+    assert not any((tmp_path / table).exists() for table in FIXED_TABLES.values())
+    assert run() == ["publish"]
+    assert "of the demand curves ignore the price" in caplog.text
     assert run() == []
 
     tables = ResultTables(spark, str(tmp_path))
     optimal = tables.read("optimal").drop("current_profit", "candidate_count")
     assert optimal.join(tables.read("elasticity"), optimal.columns, "left_anti").isEmpty()
     tables.save(spark.range(1), "elasticity")
-    assert run() == ["sweep", "choose_prices"]
-    assert len(run(seed=7)) == 5
+    assert run() == ["publish"]
+    assert run(seed=7) == ["write_splits", "train", "publish"]
 
 
 def test_a_broken_source_stops_the_run_before_anything_is_written(spark, shop, tmp_path):
@@ -46,3 +51,34 @@ def test_a_broken_source_stops_the_run_before_anything_is_written(spark, shop, t
     with pytest.raises(SchemaError, match="scoring_sku.sku"):
         nightly_repricing_run(spark, source, output=str(tmp_path))
     assert not list(tmp_path.iterdir())
+
+
+def test_two_nights_replace_each_other_in_the_catalog_and_a_refused_one_does_not(
+    spark, shop, tmp_path
+):
+    source = shop(
+        catalog_item=[item(1, 10), item(2, 20)],
+        scoring_sku=[{"sku": 10}, {"sku": 20}],
+        item_history=[setting(1, 1, "2024-06-01", 2.0), setting(2, 2, "2024-06-30", 4.0)],
+        order_event=[sale(day, 1, f"2024-06-{day} 12:00", qty=day) for day in range(27, 31)],
+    )
+    spark.sql("CREATE DATABASE two_nights")
+    options = {
+        "forest": ForestSettings(1, 1), "output": str(tmp_path), "destination": "catalog:two_nights"
+    }
+    first, second = date(2024, 6, 30), date(2024, 7, 1)
+    assert tuples(warehouse_result_publish(spark, source, days=4, **options)) == [
+        (first, "elasticity", 202, 2, pytest.approx(151.5 * 2)),
+        (first, "error", 2, 2, 29),
+        (first, "optimal", 1, 1, 101),
+        (second, "elasticity", 202, 2, pytest.approx(151.5 * 6)),
+        (second, "error", 2, 2, 30),
+        (second, "optimal", 2, 2, 202),
+    ]
+    with pytest.raises(FlatCurves, match="100%"):
+        nightly_repricing_run(
+            spark, source, run_day=first, offsets=[2, 3], max_flat_share=0.9, **options
+        )
+    assert tuples(spark.sql("SELECT sum(sales) AS sales FROM two_nights.sku_error")) == [(30,)]
+    with pytest.raises(ValueError, match="run day"):
+        nightly_repricing_run(spark, source, **options)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, tuples
 from tillcast.functions.literals import local_frame
-from tillcast.operators import skew
+from tillcast.operators import overlap, skew
 from tillcast.operators.adjacent import with_next, with_previous
 from tillcast.operators.asof import asof_join
 from tillcast.operators.correlation import pairwise_correlations
@@ -209,3 +209,21 @@ def test_each_group_gets_its_own_least_squares_line(spark):
         "steep": pytest.approx([1, 3]),
         "single": pytest.approx([7, 0], abs=1e-6),
     }
+
+
+@pytest.mark.parametrize("largest_paired", [0, 6, 1_000])
+def test_closest_partners_do_not_depend_on_which_groups_are_paired(
+    spark, monkeypatch, largest_paired
+):
+    monkeypatch.setattr(overlap, "LARGEST_PAIRED_GROUP", largest_paired)
+    rng = random.Random(4)
+    groups = [rng.sample(range(60), size) for size in [55, 30, 9, *rng.choices(range(1, 6), k=40)]]
+    own = {m: {g for g, group in enumerate(groups) if m in group} for m in range(60)}
+    expected = []
+    for a in own:
+        partners = [b for b in own if b != a and own[a] & own[b]]
+        partners.sort(key=lambda b: -len(own[a] & own[b]) / len(own[a] | own[b]))
+        expected += [(a, rank, b, len(own[a] & own[b])) for rank, b in enumerate(partners[:3], 1)]
+    rows = local_frame(spark, [(m, g) for m in own for g in own[m]] * 2, "member long, group long")
+    found = overlap.closest_partners(rows, 3)
+    assert tuples(found, "member", "rank", "partner", "shared") == expected

@@ -1,6 +1,7 @@
 """Price sweeps and the rules that choose from them, against exhaustive search."""
 
 import random
+from datetime import date
 
 import numpy as np
 import pytest
@@ -9,8 +10,17 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows, run_sql, tuples, twin
 from tests.shops import item, sale, setting
 from tillcast.functions.literals import local_frame
+from tillcast.models.demand import ForestSettings
+from tillcast.models.training import train_model
+from tillcast.pricing.audit import (
+    curve_shapes,
+    flat_share,
+    price_curve_audit,
+    price_recommendation_backtest,
+)
+from tillcast.pricing.elastic import elastic_optimal_price, stock_limited_prices
 from tillcast.pricing.formula import formula_price_sweep
-from tillcast.pricing.joint import joint_category_pricing, price_jointly
+from tillcast.pricing.joint import UnsettledPrices, joint_category_pricing, price_jointly
 from tillcast.pricing.optimal import absolute_error_price_table, optimal_price_table, price_sweep
 from tillcast.pricing.volume import keep_volume, volume_constrained_prices
 from tillcast.snapshots import DEFAULT_RUN_DAY
@@ -131,5 +141,109 @@ def test_two_rivals_settle_on_the_prices_that_are_best_for_both(spark):
 
 def test_joint_prices_earn_more_than_separate_ones(spark, medium_shop, model, sweep):
     rows = joint_category_pricing(spark, medium_shop, model=model).toPandas()
-    assert len(rows) == sweep.dropna(subset=["profit"]).select("sku").distinct().count()
+    priced = sweep.dropna(subset=["profit"]).where("web_price > 0").toPandas()
+    assert sorted(rows.sku) == sorted(set(priced.sku))
+    assert set(
+        rows.merge(priced, on=["sku", "step", "base_price", "web_price"]).sku
+    ) == set(rows.sku)
     assert rows.profit.sum() > rows.solo_profit.sum()
+
+
+def test_rivals_that_overshoot_together_settle_one_at_a_time(spark, caplog):
+    caplog.set_level("INFO", "tillcast")
+    curves = local_frame(
+        spark,
+        [(sku, *offer) for sku in (1, 2) for offer in ((0, 0.0, 1.0, 100.0), (1, 0.0, 2.0, 20.0))],
+        "sku bigint, step int, base_price double, web_price double, expected_sales double",
+    )
+    listings = local_frame(spark, [(1, 7), (2, 7)], "sku bigint, nav_category_id bigint")
+    assert tuples(price_jointly(curves, listings, 1.0, 20), "step", "profit") == [(0, 180), (1, 40)]
+    assert "from 200.00 to 144.00" in caplog.text
+    with pytest.raises(UnsettledPrices):
+        price_jointly(curves, listings, 1.0, 1)
+
+
+def test_a_bulk_order_lifts_the_mean_forests_table_but_not_the_median_forests(spark, shop):
+    source = shop(
+        catalog_item=[item(n, n) for n in range(40)],
+        scoring_sku=[{"sku": 1}],
+        item_history=[setting(n, n, "2024-01-01", 10.0) for n in range(40)],
+        order_event=[sale(n, n, "2024-06-10 12:00", qty=3 if n else 4_000) for n in range(40)],
+    )
+    assert tuples(absolute_error_price_table(spark, source), "predicted_sales") == [(3,)]
+    assert optimal_price_table(spark, source).first().predicted_sales > 30
+
+
+def test_a_planted_elasticity_leads_to_the_known_best_prices(spark, shop):
+    """Doubling the price cuts demand from 8 to 1, so the best price is 1.5 times the cost."""
+    days = [f"2024-{month}-{day:02} 12:00" for month in ("05", "06") for day in range(1, 31)]
+    source = shop(
+        catalog_item=[item(1, 10, free_qty=40), item(2, 20, free_qty=-3, type_id=None)],
+        scoring_sku=[{"sku": 10}, {"sku": 10}, {"sku": 20}, {"sku": 30}],
+        item_history=[
+            setting(1, 1, "2024-05-01", 20.0, base_price=9.0),
+            setting(2, 1, "2024-05-31", None),
+            setting(3, 1, "2024-06-01", 10.0, base_price=9.0),
+            setting(4, 2, "2024-06-01", 10.0, base_price=6.0),
+        ],
+        order_event=[sale(n, 1, day, qty=1 if n < 30 else 8) for n, day in enumerate(days)],
+    )
+    model = train_model(spark, source, offsets=range(2, 20), forest=ForestSettings(1, 1))
+    measured, assumed = tuples(elastic_optimal_price(spark, source, model=model))
+    assert measured == pytest.approx(
+        (10, 10, 9, -3, 8, 35, 13.5, 8 / 1.35**3, 36 / 1.35**3), rel=1e-4
+    )
+    assert assumed[:7] == (20, 10, 6, -2, 8, 20, 12)
+    limited = stock_limited_prices(spark, source, model=model)
+    assert tuples(limited, "sku", "free_stock", "step", "predicted_sales") == [
+        (10, 40, 81, 40), (20, 0, 0, 0)
+    ]
+
+
+def test_curves_are_told_apart_by_their_shape(spark):
+    curves = [(0, 0, 0), (2, 2, 2), (3, 3, 1), (0, 1, 2), (1, 5, 1)]
+    rows = [
+        (sku, step, units, 0.0)
+        for sku, curve in enumerate(curves)
+        for step, units in enumerate(curve)
+    ]
+    schema = "sku bigint, step int, predicted_sales bigint, profit double"
+    shapes = curve_shapes(
+        local_frame(spark, [*rows, *rows[3:6], (1, 0, 9, None), (9, 0, 1, None)], schema)
+    )
+    assert tuples(shapes) == [
+        (0, 3, 0, 0, 0, 0, "no_sales"),
+        (1, 6, 4, 4, 0, 0, "flat"),
+        (2, 3, 3, 1, 0, 1, "falling"),
+        (3, 3, 0, 2, 2, 0, "rising"),
+        (4, 3, 1, 1, 1, 1, "mixed"),
+    ]
+    assert flat_share(shapes) == 0.4
+
+
+def test_the_audit_finds_the_forests_curves_flatter_than_the_formulas(
+    spark, medium_shop, model, sweep
+):
+    audit = price_curve_audit(spark, medium_shop, model=model)
+    (_, forest), (_, formula) = tuples(audit.select("sweep_name", "flat_share").distinct())
+    assert forest > formula
+    of_forest = audit.where("sweep_name = 'forest'").drop("sweep_name", "flat_share")
+    assert_same_rows(of_forest, curve_shapes(sweep))
+
+
+def test_a_price_rise_is_judged_by_a_model_that_knows_only_may(spark, shop):
+    prices = {
+        "05-01": 10.0, "06-10": 12.05, "06-14": 9.0, "06-20": 9.01, "06-25": 30.0, "06-30": 33.0
+    }
+    orders = [sale(day, 1, f"2024-05-{day} 12:00", qty=5) for day in range(10, 20)]
+    source = shop(
+        catalog_item=[item(1, 10)],
+        item_history=[setting(n, 1, f"2024-{day}", prices[day]) for n, day in enumerate(prices)],
+        order_event=[
+            *orders, sale(1, 1, "2024-06-13 23:00", qty=2), sale(2, 1, "2024-06-14", qty=90)
+        ],
+    )
+    assert tuples(price_recommendation_backtest(spark, source, forest=ForestSettings(1, 2))) == [
+        (10, date(2024, 6, 10), 10.0, 12.05, 21, 4, 0.5, 5.0, 5.0, 5, 4.5),
+        (10, date(2024, 6, 30), 30.0, 33.0, 10, 1, 0.0, 5.0, 5.0, 5, 5.0),
+    ]

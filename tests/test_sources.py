@@ -1,15 +1,30 @@
 """Schema checks, catalog sources, and the database extract."""
 
+from datetime import date
+from decimal import Decimal
+
+import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.comparison import assert_same_rows, tuples, twin
+from tests.conftest import sample_folder
+from tests.shops import click, item, sale
+from tillcast.features.matrix import feature_matrix
 from tillcast.features.prices import web_price_history
-from tillcast.sources.database import Database, extract_sources
+from tillcast.snapshots import Snapshots
+from tillcast.sources.database import SPLIT_COLUMNS, Database, DatabaseSources, extract_sources
+from tillcast.sources.dated import DatedExtract
+from tillcast.sources.mapping import SourceMapping, load_mapped_sources
+from tillcast.sources.ranges import cut_ranges
 from tillcast.sources.schemas import SCHEMAS, SchemaError
 from tillcast.sources.tables import Sources
 from tillcast.sources.validation import source_validation
+from tillcast.storage.results import SaveError
+from tillcast.storage.warehouse import open_destination
 
 
 def test_every_missing_or_mistyped_column_is_named(spark, shop):
@@ -75,3 +90,109 @@ def test_a_result_replaces_its_database_table(spark, database):
 def test_a_login_is_never_printed():
     # The password is made up for this test.
     assert "swordfish" not in repr(Database("jdbc:x:swordfish", {"password": "swordfish"}))
+
+
+def test_a_publication_to_a_database_is_one_transaction(spark, database, tmp_path):
+    tables = open_destination(spark, database, str(tmp_path))
+
+    def publish(run, *optimal_columns):
+        with tables.publishing() as release:
+            release.save(spark.range(run, run + 1), "elasticity")
+            release.save(spark.range(run, run + 1).selectExpr(*optimal_columns), "optimal")
+
+    assert tables.version("optimal") is None
+    publish(1, "id")
+    publish(2, "id")
+    version = tables.version("optimal")
+    with pytest.raises(SaveError, match="optimal_price"):
+        publish(3, "id", "0 AS unexpected")
+    assert tuples(tables.read("elasticity")) == tuples(tables.read("optimal")) == [(2,)]
+    assert version and tables.version("optimal") == version
+
+
+def test_a_database_is_asked_in_its_own_column_names(spark, awkward_shop, database):
+    quotes = Sources.from_folder(spark, awkward_shop)["competitor_price"]
+    database.write(
+        quotes.selectExpr("int(item_id) ITEM", "price PRICE", "price_time SEEN"), "quotes", "error"
+    )
+    names = {"competitor_price": {"item_id": "item", "price_time": "seen"}}
+    mapped = Database(database.url, relations={"competitor_price": "quotes"}, columns=names)
+    fetched = DatabaseSources(spark, mapped, mapped, 100).fetch(
+        "competitor_price", "{price_time} >= '2024-06-25 00:00:00'"
+    )
+    assert_same_rows(fetched, quotes.where("price_time >= '2024-06-25'"))
+
+
+def range_sizes(table: str, rows: pa.Table, target: int) -> list[int]:
+    with duckdb.connect() as connection:
+        connection.register(table, rows.append_column("n", pa.array(range(len(rows)))))
+        ranges = cut_ranges(
+            lambda sql: connection.sql(sql).fetchall(), table, SPLIT_COLUMNS[table], target
+        )
+        parts = [
+            connection.sql(f"SELECT n FROM {table} WHERE {each}").fetchall() for each in ranges
+        ]
+    assert sorted(n for part in parts for (n,) in part) == list(range(len(rows)))
+    return list(map(len, parts))
+
+
+@pytest.mark.parametrize(
+    "table", ["catalog_item", "nav_category", "scoring_sku", "competitor_price"]
+)
+def test_ranges_are_even_despite_outlying_ids(table):
+    rows = pq.read_table(f"{sample_folder('sf0.1')}/{table}.parquet")
+    sizes = range_sizes(table, rows, len(rows) // 20)
+    assert max(sizes) <= len(rows) // 20 and len(sizes) <= 40
+
+
+def test_rows_of_one_instant_or_of_none_are_cut_by_the_next_column():
+    times = pa.array([None] * 300 + [5] * 300 + [10**15], pa.timestamp("us"))
+    quotes = pa.table({"price_time": times, "item_id": [-(2**63), *range(599), 2**63 - 1]})
+    assert max(range_sizes("competitor_price", quotes, 50)) <= 50
+
+
+def test_a_dated_extract_gives_the_same_features_as_its_source(
+    spark, awkward_shop, tmp_path, interrupt
+):
+    extract = DatedExtract(Sources.from_folder(spark, awkward_shop), str(tmp_path))
+    interrupt(DatedExtract, "_pull_events", call=2, after=True)
+    with pytest.raises(InterruptedError):
+        extract.pull(Snapshots(offsets=[2]))
+    stored, both = extract.pull(Snapshots(offsets=[3])), Snapshots(offsets=[2, 3])
+    expected = twin(awkward_shop, "feature_history").filter(
+        pc.field("snapshot_date").isin(both.dates)
+    )
+    assert_same_rows(feature_matrix(spark, stored, both), expected)
+    assert tuples(stored["click_event"].select("event_date").distinct()) == [
+        (day,) for day in both.dates
+    ]
+
+
+def test_pulling_a_date_again_adds_its_late_rows_once(spark, shop, tmp_path):
+    clicks = [click("10", "2024-06-30 08:00")] * 2 + [click("10", "2024-06-29")]
+    for count in (1, 3):
+        sources = Sources.from_folder(spark, shop(click_event=clicks[:count]))
+        stored = DatedExtract(sources, str(tmp_path)).pull(Snapshots(offsets=[1]))
+    assert tuples(stored["click_event"], "event_date") == [(date(2024, 6, 30),)] * 2
+    assert stored["order_event"].isEmpty()
+
+
+def test_a_mapped_load_converts_what_fits_and_names_what_does_not(spark, shop, tmp_path):
+    source = shop(catalog_item=[item(1, 10)], order_event=[sale(1, 1, "2024-06-01")] * 2)
+    mapping = SourceMapping(
+        relations={"nav_category": "Menu"}, columns={"nav_category": {"sku": "Code"}}
+    )
+
+    def load(**columns):
+        pq.write_table(pa.table(columns), f"{source}/Menu.parquet")
+        return load_mapped_sources(spark, source, mapping, str(tmp_path))
+
+    loaded = load(Code=[Decimal("7.0"), None], NAV_CATEGORY_ID=[True, False])
+    assert loaded["order_event"].count() == 2
+    with pytest.raises(SchemaError, match=r"nav_category.sku \(Code\) is missing"):
+        load(nav_category_id=[1])
+    with pytest.raises(SchemaError, match="nav_category.sku is bigint and cannot hold array"):
+        load(Code=[[1]], nav_category_id=[1])
+    with pytest.raises(PySparkException, match="nav_category.sku is bigint and cannot hold 7.5"):
+        load(Code=[Decimal("7.5")], nav_category_id=[1])
+    assert tuples(loaded["nav_category"]) == [(None, 0), (7, 1)]

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.comparison import tuples
 from tillcast.functions.literals import local_frame
+from tillcast.storage import files
+from tillcast.storage.layered import LayeredTable
 from tillcast.storage.partitioned import AppendOnlyTable, MergedTable, PartitionedTable
 from tillcast.storage.results import ResultTables, SaveError
-from tillcast.storage.workspace import output_folder, shared_folder
+from tillcast.storage.warehouse import CatalogTables, open_destination
+from tillcast.storage.workspace import output_folder, scratch_tables, shared_folder
 
 SCHEMA = "key int, amount bigint, part int"
 
@@ -36,6 +39,84 @@ def test_a_failed_save_names_its_table_and_leaves_the_old_one(spark, tmp_path):
     assert tables.read("optimal").count() == 3
 
 
+def publish(spark, destination, run: int, column: str = "run") -> None:
+    with destination.publishing() as release:
+        for mode in ("elasticity", "optimal"):
+            release.save(spark.range(run, run + 1).toDF(column), mode)
+
+
+def runs_in_use(destination) -> set[tuple]:
+    return {*tuples(destination.read("elasticity")), *tuples(destination.read("optimal"))}
+
+
+@pytest.mark.parametrize("failing_rename", range(1, 9))
+def test_a_failure_at_any_rename_leaves_matching_tables(spark, tmp_path, interrupt, failing_rename):
+    tables = ResultTables(spark, str(tmp_path))
+    publish(spark, tables, 1)
+    interrupt(files, "rename", call=failing_rename)
+    with pytest.raises(SaveError, match="optimal_price"):
+        publish(spark, tables, 2)
+    assert runs_in_use(tables) == {(2,) if failing_rename == 8 else (1,)}
+    publish(spark, tables, 3)
+    assert runs_in_use(tables) == {(3,)}
+
+
+def test_the_next_writer_finishes_a_swap_that_died_halfway(spark, tmp_path, monkeypatch):
+    tables, rename = ResultTables(spark, str(tmp_path)), files.rename
+    publish(spark, tables, 1)
+
+    def die_before_the_last_table(spark, path, new_path):
+        if new_path == tables.path("elasticity"):
+            raise SystemExit
+        rename(spark, path, new_path)
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(files, "rename", die_before_the_last_table)
+        publish(spark, tables, 2)
+    assert runs_in_use(open_destination(spark, None, str(tmp_path))) == {(2,)}
+
+
+def test_catalog_tables_switch_together_also_to_other_columns(spark, tmp_path, interrupt):
+    spark.sql("CREATE DATABASE switching")
+    tables = open_destination(spark, "catalog:switching", str(tmp_path))
+    publish(spark, tables, 1)
+    interrupt(CatalogTables, "_point_at")
+    with pytest.raises(SaveError, match="price_elasticity"):
+        publish(spark, tables, 2)
+    assert runs_in_use(tables) == {(1,)}
+    publish(spark, tables, 3, column="renamed")
+    tables.save(spark.range(2), "error")
+    assert runs_in_use(tables) == {(3,)}
+    assert tables.read("optimal").columns == ["renamed"]
+    assert all("optimal_price" in path for path in tables.read("optimal").inputFiles())
+
+
+def test_small_layers_are_compacted_without_the_large_one(spark, tmp_path, interrupt):
+    def combine(rows):
+        return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
+
+    table = LayeredTable(spark, str(tmp_path), "key bigint, amount bigint", combine)
+    table.merge(0, spark.range(50_000).selectExpr("id AS key", "1 AS amount"))
+    one_more = local_frame(spark, [(7, 1)], "key bigint, amount bigint")
+    interrupt(table, "_write", call=9, after=True)
+    with pytest.raises(InterruptedError):
+        for load_id in range(1, 9):
+            table.merge(load_id, one_more)
+    for load_id in range(8, 16):
+        table.merge(load_id, one_more)
+    assert tuples(table.read().where("amount > 1")) == [(7, 16)]
+    assert {
+        path.split("/")[-2] for path in table.read().inputFiles()
+    } == {"loads_0_0", "loads_1_15"}
+
+
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with scratch_tables(spark) as store:
+        (path, *_) = store(spark.range(3)).inputFiles()
+        assert files.exists(spark, path)
+    assert not files.exists(spark, path)
+
+
 def test_replacing_partitions_empties_those_without_rows_and_spares_the_rest(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), SCHEMA, "part")
     table.replace(local_frame(spark, [(1, 1, 1), (2, 2, 2), (3, 3, 3)], SCHEMA), [1, 2, 3])

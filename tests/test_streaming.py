@@ -1,19 +1,21 @@
 """Live tables lose and double nothing across stops, and take rows however late they come."""
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, tuples, twin
-from tests.shops import at, click, item, sale, setting, write_rows
+from tests.shops import at, awkward_rows, click, item, sale, setting, write_rows
 from tillcast.jobs import JOBS
 from tillcast.snapshots import DEFAULT_RUN_DAY
 from tillcast.sources.tables import Sources
 from tillcast.streaming.cart_to_sale import LiveCartMatches
 from tillcast.streaming.clicks import LiveClickCounts, stream_click_counts
-from tillcast.streaming.feeds import read_feed
+from tillcast.streaming.feeds import ARRIVAL_COLUMNS, read_feed
 from tillcast.streaming.prices import LiveCompetitorStats, LiveCurrentPrices, UndercutAlerts
 from tillcast.streaming.sales import LiveDailySales, LiveTrailingSales
 from tillcast.streaming.scoring import LivePredictions, stream_demand_scoring
@@ -40,6 +42,34 @@ def test_a_batch_that_is_stored_but_delivered_again_counts_once(
     assert_same_rows(JOBS[name](spark, small_shop, **options), twin(small_shop, name))
 
 
+@pytest.mark.parametrize("name", LIVE_TABLES)
+def test_a_rerun_takes_in_the_rows_that_reached_the_source_since(
+    spark, shop, awkward_shop, tmp_path, name
+):
+    tables = awkward_rows(seed=7)
+    fixed = {"item_history"} if name == "stream_undercut_alerts" else set()
+    earlier = shop(
+        **tables | {table: tables[table][::2] for table in ARRIVAL_COLUMNS.keys() - fixed}
+    )
+    JOBS[name](spark, earlier, batches=1, output=str(tmp_path))
+    caught_up = JOBS[name](spark, awkward_shop, batches=1, output=str(tmp_path))
+    assert_same_rows(caught_up, twin(awkward_shop, name))
+
+
+def test_later_requests_count_also_for_skus_that_were_never_listed(
+    spark, shop, model, deliver, tmp_path
+):
+    model.save(spark, str(tmp_path), DEFAULT_RUN_DAY)
+    for skus in ([10], [10, 10, 20, None]):
+        source = shop(catalog_item=[item(1, 10)], scoring_sku=[{"sku": sku} for sku in skus])
+        stored = stream_demand_scoring(spark, source, batches=1, output=str(tmp_path))
+    assert tuples(stored, "sku", "request_count") == [(10, 2), (20, 1)]
+    features = spark.createDataFrame(twin(source, "scoring_feature_matrix"))
+    live = LivePredictions(features, model, f"{tmp_path}/live", DEFAULT_RUN_DAY)
+    unlisted = live.catch_up(deliver("scoring_sku", {"sku": 30}, {"sku": None}))
+    assert tuples(unlisted) == [(30, *tuples(stored)[1][1:])]
+
+
 def test_streamed_predictions_equal_those_of_one_batch(
     spark, medium_shop, model, tmp_path, interrupt
 ):
@@ -106,3 +136,24 @@ def test_carts_that_arrive_after_their_sale_count_across_midnight(one_item, deli
 
 def test_an_empty_feed_gives_an_empty_table(spark, shop):
     assert stream_click_counts(spark, shop()).isEmpty()
+
+
+def stored_rows(folder: Path) -> dict[Path, int]:
+    return {path: pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet")}
+
+
+def test_a_small_batch_writes_only_its_own_rows_into_a_large_table(one_item, deliver, tmp_path):
+    output, many = tmp_path / "live", range(2_000)
+    prices = LiveCurrentPrices(one_item, str(output), DEFAULT_RUN_DAY)
+    matches = LiveCartMatches(one_item, str(output))
+    prices.catch_up(deliver("item_history", *(setting(n, n, "2024-06-01", 5.0) for n in many)))
+    sales = (sale(n, 1, f"2024-06-01 {'09:00' if n else '18:00'}") for n in many)
+    feed = matches.feed_of(deliver("order_event", *sales), deliver("click_event"))
+    matches.catch_up(feed)
+    before = stored_rows(output)
+
+    current = prices.catch_up(deliver("item_history", setting(9_999, 7, "2024-06-02", 6.0)))
+    deliver("click_event", click("10", "2024-06-01 17:30", "to_cart"))
+    assert tuples(matches.catch_up(feed).groupBy("cart_count").count()) == [(0, 1_999), (1, 1)]
+    assert tuples(current.groupBy("web_price").count()) == [(5.0, 1_999), (6.0, 1)]
+    assert sum(rows for path, rows in stored_rows(output).items() if path not in before) == 4

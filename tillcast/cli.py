@@ -12,7 +12,9 @@ from pathlib import Path
 from tillcast.jobs import JOBS
 from tillcast.models.demand import ForestSettings
 from tillcast.session import build_session
-from tillcast.sources.database import Database, extract_sources
+from tillcast.sources.database import Database, DatabaseSources, extract_sources
+from tillcast.sources.mapping import SourceMapping, load_mapped_sources
+from tillcast.storage.warehouse import DestinationChoice
 
 
 def numbers(text: str) -> list[int]:
@@ -34,17 +36,32 @@ def forest(text: str) -> ForestSettings:
     return ForestSettings(int(tree_count), int(max_depth), *split_rule)
 
 
+def destination(text: str) -> DestinationChoice:
+    return Database(**_read_json(text)) if text.endswith(".json") else text
+
+
+def databases(path: str) -> tuple[Database, Database]:
+    described = _read_json(path)
+    return Database(**described["warehouse"]), Database(**described["tracker"])
+
+
+def mapping(path: str) -> SourceMapping:
+    return SourceMapping(**_read_json(path))
+
+
 # How an option of each type is written; all others are folders.
 _OPTION_FORMS = {
     bool: {"action": "store_true"},
     int: {"type": int, "metavar": "N"},
     float: {"type": float, "metavar": "X"},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    date | None: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     str: {"metavar": "NAME"},
     Sequence[int]: {"type": numbers, "metavar": "N-M,K"},
     Sequence[str]: {"type": names, "metavar": "NAME,NAME"},
     Sequence[date] | None: {"type": dates, "metavar": "DATE,DATE"},
     ForestSettings: {"type": forest, "metavar": "TREES,DEPTH[,RULE]"},
+    DestinationChoice: {"type": destination, "metavar": "FOLDER|catalog:NAME|DATABASE.json"},
 }
 
 
@@ -58,19 +75,29 @@ def build_parser() -> argparse.ArgumentParser:
         return commands.add_parser(job.__name__, help=summary, description=text)
 
     extract = add_command(extract_sources)
-    extract.add_argument("databases", type=Path, help="JSON file with a warehouse and a tracker")
+    extract.add_argument(
+        "databases", type=databases, help="JSON file with a warehouse and a tracker"
+    )
     extract.add_argument("output", help="folder to copy the source tables to")
 
+    load = add_command(load_mapped_sources)
+    load.add_argument("source", help="folder with the warehouse's own tables")
+    load.add_argument("mapping", type=mapping, help="JSON file with its relations and columns")
+    load.add_argument("output", help="folder to write the standard tables to")
+
     for job in JOBS.values():
         command = add_command(job)
-        command.add_argument("source", help="folder with the source tables as NAME.parquet")
+        command.add_argument("source", help="folder with tables as NAME.parquet, or DATABASES.json")
         command.add_argument("--result", metavar="FOLDER", help="new folder for the returned rows")
         for option in inspect.signature(job).parameters.values():
             if option.kind is option.KEYWORD_ONLY:
+                # A forgotten run day must not publish prices for some other day.
+                required = option.name == "run_day"
                 command.add_argument(
                     f"--{option.name.replace('_', '-')}",
+                    required=required,
                     default=option.default,
-                    help=f"default: {_as_written(option.default)}",
+                    help="required" if required else f"default: {_as_written(option.default)}",
                     **_OPTION_FORMS.get(option.annotation, {"metavar": "FOLDER"}),
                 )
     return parser
@@ -82,10 +109,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tillcast").setLevel(logging.INFO)
     spark, name = build_session(), options.pop("job")
     if name == extract_sources.__name__:
-        databases = json.loads(options["databases"].read_text())
-        warehouse, tracker = Database(**databases["warehouse"]), Database(**databases["tracker"])
-        extract_sources(spark, warehouse, tracker, options["output"])
+        extract_sources(spark, *options["databases"], options["output"])
+        return
+    if name == load_mapped_sources.__name__:
+        load_mapped_sources(spark, **options)
         return
+    if options["source"].endswith(".json"):
+        options["source"] = DatabaseSources(spark, *databases(options["source"]))
     result_folder = options.pop("result")
     result = JOBS[name](spark, **options)
     if result_folder:
@@ -94,6 +124,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
+def _read_json(path: str) -> dict:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
 def _as_written(default: object) -> str:
     """A default value the way it would be typed."""
     if isinstance(default, range):

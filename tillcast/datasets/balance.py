@@ -2,16 +2,16 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.features.matrix import feature_matrix
-from tillcast.features.registry import TARGET, VARIANT_COLUMNS
-from tillcast.functions.literals import local_frame
+from tillcast.features.matrix import Assembly, feature_scope
+from tillcast.features.registry import FEATURE_NAMES, MULTI_VALUED, TARGET, VARIANT_COLUMNS, Recipe
+from tillcast.functions.literals import array_literal
 from tillcast.snapshots import DEFAULT_RUN_DAY, TRAINING_OFFSETS, Snapshots
-from tillcast.sources.tables import Source
+from tillcast.sources.tables import Source, Sources, open_sources
 from tillcast.storage.workspace import as_table
 
 log = logging.getLogger(__name__)
@@ -26,45 +26,74 @@ class TooFewNonSellers(ValueError):
     """A date has more rows that sold than rows without a sale."""
 
 
-def random_number(seed: int, purpose: str) -> Column:
+def random_number(rows: DataFrame, seed: int, purpose: str) -> Column:
     """A uniform 64-bit number per feature row, the same on every run, layout and task retry.
 
     It hashes only the columns that tell rows apart, which are free of summation noise.
     """
+    variants = (name for name in VARIANT_COLUMNS if name in rows.columns)
     # The hash skips nulls, which would make it blind to where in a row they are.
-    cells = (F.expr(f"coalesce(double({name}), double('NaN'))") for name in VARIANT_COLUMNS)
+    cells = (F.expr(f"coalesce(double({name}), double('NaN'))") for name in variants)
     return F.xxhash64(F.lit(f"{purpose} {seed}"), "snapshot_date", "sku", *cells)
 
 
-def balance(rows: DataFrame, seed: int = DEFAULT_SEED, strict: bool = False) -> DataFrame:
-    """Per date, keep the rows that sold and draw exactly as many of the rows without a sale.
+class Draw:
+    """Per date, the rows that sold and exactly as many of the rows without a sale.
 
     The draw takes the candidates with the lowest random numbers. Counting them by cell shows in
-    which cell a date's quota runs out, so no date is ever sorted as a whole. `rows` is read twice.
+    which cell a date's quota runs out, and only that cell is ever ranked.
+
+    Args:
+        rows: The rows to draw from. Only their key, sales and multi-valued features are needed.
     """
-    sold, unsold = F.col(TARGET) > 0, F.col(TARGET).isNull()
-    numbered = rows.withColumn("_draw", random_number(seed, "balance")).withColumn(
-        "_cell", F.shiftright("_draw", 64 - _CELL_BITS)
-    )
-    quotas = _quotas(numbered, sold, unsold)
-    _report_shortages(quotas, strict)
-
-    # One row per date, so the broadcast does not grow with the data.
-    cuts = local_frame(
-        rows.sparkSession,
-        [(quota.snapshot_date, quota.last_cell, quota.left_to_draw) for quota in quotas],
-        "snapshot_date date, _last_cell bigint, _left_to_draw bigint",
-    )
-    cell, last_cell = F.col("_cell"), F.col("_last_cell")
-    within_cell = Window.partitionBy("snapshot_date", "_cell").orderBy("_draw", *rows.columns)
-    drawn_so_far = F.count_if(unsold).over(within_cell.rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        numbered.join(F.broadcast(cuts), "snapshot_date")
-        .where(sold | (unsold & (cell <= last_cell)))
-        .withColumn("_drawn", drawn_so_far)
-        .where(sold | (cell < last_cell) | (F.col("_drawn") <= F.col("_left_to_draw")))
-        .select(rows.columns)
-    )
+
+    def __init__(self, rows: DataFrame, seed: int, strict: bool = False) -> None:
+        self._number = random_number(rows, seed, "balance")
+        self._cell = F.shiftright(self._number, 64 - _CELL_BITS)
+        self._sold, self._unsold = F.col(TARGET) > 0, F.col(TARGET).isNull()
+        quotas = _quotas(rows.withColumn("_cell", self._cell), self._sold, self._unsold)
+        _report_shortages(quotas, strict)
+        self._last_cell, self._left_to_draw = (
+            _by_date({quota.snapshot_date: quota[name] for quota in quotas})
+            for name in ("last_cell", "left_to_draw")
+        )
+
+    def is_shortlisted(self) -> Column:
+        """True for all rows that are drawn, and for the rest of each date's last cell."""
+        return self._sold | (self._unsold & (self._cell <= self._last_cell))
+
+    def take(self, rows: DataFrame) -> DataFrame:
+        """The drawn rows, out of any that include the shortlist. They are read twice."""
+        certain = rows.where(self._sold | (self._unsold & (self._cell < self._last_cell)))
+        in_turn = Window.partitionBy("snapshot_date").orderBy(self._number, "sku")
+        last_cell = rows.where(self._unsold & (self._cell == self._last_cell))
+        ranked = last_cell.withColumn("_turn", F.row_number().over(in_turn))
+        return certain.union(ranked.where(F.col("_turn") <= self._left_to_draw).drop("_turn"))
+
+
+def balance(rows: DataFrame, seed: int = DEFAULT_SEED, strict: bool = False) -> DataFrame:
+    """The `Draw` from rows that are already stored."""
+    return Draw(rows, seed, strict).take(rows)
+
+
+def drawn_features(
+    sources: Sources,
+    features: Sequence[str],
+    training: Snapshots,
+    seed: int,
+    strict: bool = False,
+    whole_offsets: Sequence[int] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """The drawn feature rows of the training dates, and all rows of the dates at `whole_offsets`.
+
+    The draw is settled on the few columns that it needs, so the full grid is never stored.
+    """
+    all_dates = training.with_offsets([*training.offsets, *whole_offsets])
+    assembly = Assembly(feature_scope(sources, all_dates), features, reused=True)
+    draw = Draw(assembly.rows(training, only=[TARGET, *MULTI_VALUED]), seed, strict)
+    is_training = training.contains(F.col("snapshot_date"))
+    kept = as_table(assembly.rows().where(~is_training | draw.is_shortlisted()))
+    return draw.take(kept.where(is_training)), kept.where(~is_training)
 
 
 def balanced_training_set(
@@ -74,6 +103,9 @@ def balanced_training_set(
     run_day: date = DEFAULT_RUN_DAY,
     offsets: Sequence[int] = TRAINING_OFFSETS,
     span: int = 1,
+    features: Sequence[str] = FEATURE_NAMES,
+    calendar_days: bool = False,
+    own_weekday: bool = False,
     seed: int = DEFAULT_SEED,
     strict: bool = False,
 ) -> DataFrame:
@@ -82,8 +114,16 @@ def balanced_training_set(
     Rows whose sales net to zero or less are dropped. A date with too few rows without a sale keeps
     them all and is reported in the log, or stops the job if `strict`.
     """
-    history = as_table(feature_matrix(spark, source, Snapshots(run_day, offsets, span)))
-    return balance(history, seed, strict)
+    recipe = Recipe(features, span, calendar_days, own_weekday)
+    training = recipe.snapshots(run_day, offsets)
+    return drawn_features(open_sources(spark, source), recipe.features, training, seed, strict)[0]
+
+
+def _by_date(values: dict[date, int]) -> Column:
+    """The value for a row's `snapshot_date`, or null."""
+    first, last = min(values, default=DEFAULT_RUN_DAY), max(values, default=DEFAULT_RUN_DAY)
+    in_order = [values.get(first + timedelta(days)) for days in range((last - first).days + 1)]
+    return F.get(array_literal(in_order, "bigint"), F.datediff("snapshot_date", F.lit(first)))
 
 
 def _quotas(numbered: DataFrame, sold: Column, unsold: Column) -> list[Row]:

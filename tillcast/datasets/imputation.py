@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillcast.features.catalog import scoring_sku_base
 from tillcast.features.matrix import feature_matrix, scoring_feature_matrix
-from tillcast.features.registry import INPUT_COLUMNS, TARGET
+from tillcast.features.registry import INPUT_COLUMNS, TARGET, inputs_of
 from tillcast.operators.medians import medians_of_counts, value_counts
 from tillcast.snapshots import (
     DEFAULT_RUN_DAY,
@@ -28,7 +28,7 @@ MEDIAN_ACCURACY = 4_000
 
 def input_medians(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The exact `median` of each model input (`feature_name`) that has any value."""
-    counts = materialize(value_counts(rows, INPUT_COLUMNS, by))
+    counts = materialize(value_counts(rows, inputs_of(rows), by))
     return medians_of_counts(counts, [*by, "feature_name"]).drop("value_count")
 
 
@@ -46,7 +46,7 @@ def fill_target(rows: DataFrame) -> DataFrame:
 
 def fill_inputs(rows: DataFrame, medians: Mapping[str, float]) -> DataFrame:
     """Turn the model inputs into doubles, so that a median of 1.5 fits, and fill their gaps."""
-    widened = rows.withColumns({name: F.col(name).cast("double") for name in INPUT_COLUMNS})
+    widened = rows.withColumns({name: F.col(name).cast("double") for name in inputs_of(rows)})
     return widened.fillna(dict(medians)) if medians else widened
 
 

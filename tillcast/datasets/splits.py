@@ -7,12 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.datasets.balance import DEFAULT_SEED, balance
-from tillcast.features.matrix import feature_matrix
-from tillcast.features.registry import FEATURE_SCHEMA
-from tillcast.snapshots import DEFAULT_RUN_DAY, TRAINING_OFFSETS, YESTERDAY, Snapshots
-from tillcast.sources.tables import Source
-from tillcast.storage.outputs import replacing
+from tillcast.datasets.balance import DEFAULT_SEED, drawn_features
+from tillcast.features.registry import FEATURE_NAMES, Recipe
+from tillcast.snapshots import DEFAULT_RUN_DAY, TRAINING_OFFSETS, YESTERDAY
+from tillcast.sources.tables import Source, open_sources
+from tillcast.storage.outputs import replacing_together
 from tillcast.storage.workspace import as_table, output_folder
 
 
@@ -22,6 +21,7 @@ class Splits:
 
     train: DataFrame
     test: DataFrame
+    recipe: Recipe = Recipe()
 
     def labelled(self) -> DataFrame:
         """Both sets in one frame, told apart by `split_name`."""
@@ -30,43 +30,42 @@ class Splits:
 
     def write_csv(self, folder: str, run_day: date) -> None:
         """Replace the run day's two files, neither of them before both are written."""
-        spark = self.train.sparkSession
-        with (
-            replacing(spark, csv_path(folder, run_day, "train")) as train_draft,
-            replacing(spark, csv_path(folder, run_day, "test")) as test_draft,
-        ):
-            self.train.write.csv(train_draft, header=True)
-            self.test.write.csv(test_draft, header=True)
+        with replacing_together(self.train.sparkSession, folder) as drafts:
+            self.train.write.csv(csv_path(drafts, run_day, "train"), header=True)
+            self.test.write.csv(csv_path(drafts, run_day, "test"), header=True)
 
     @classmethod
-    def read_csv(cls, spark: SparkSession, folder: str, run_day: date) -> "Splits":
+    def read_csv(
+        cls, spark: SparkSession, folder: str, run_day: date, recipe: Recipe = Recipe()
+    ) -> "Splits":
         """Read the run day's files; a wrong header or a malformed value is an error."""
-        reader = spark.read.schema(FEATURE_SCHEMA).options(
+        reader = spark.read.schema(recipe.schema).options(
             header=True, enforceSchema=False, mode="FAILFAST"
         )
-        return cls(*(reader.csv(csv_path(folder, run_day, name)) for name in ("train", "test")))
+        return cls(
+            *(reader.csv(csv_path(folder, run_day, name)) for name in ("train", "test")), recipe
+        )
 
 
 def csv_path(folder: str, run_day: date, split_name: str) -> str:
     return f"{folder}/{run_day}{split_name}.csv"
 
 
-def training_history(spark: SparkSession, source: Source, training: Snapshots) -> DataFrame:
-    """The feature rows of the training dates and of yesterday, computed once."""
+def build_splits(
+    spark: SparkSession,
+    source: Source,
+    run_day: date = DEFAULT_RUN_DAY,
+    offsets: Sequence[int] = TRAINING_OFFSETS,
+    recipe: Recipe = Recipe(),
+    seed: int = DEFAULT_SEED,
+) -> Splits:
+    training, sources = recipe.snapshots(run_day, offsets), open_sources(spark, source)
     if min(training.offsets) <= YESTERDAY:
         raise ValueError("training offsets must be 2 or more, because offset 1 is the test day")
-    snapshots = training.with_offsets([YESTERDAY, *training.offsets])
-    return as_table(feature_matrix(spark, source, snapshots))
-
-
-def split_history(history: DataFrame, training: Snapshots, seed: int) -> Splits:
-    day = F.col("snapshot_date")
-    train = as_table(balance(history.where(training.contains(day)), seed))
-    return Splits(train, history.where(day == training.date_at(YESTERDAY)))
-
-
-def build_splits(spark: SparkSession, source: Source, training: Snapshots, seed: int) -> Splits:
-    return split_history(training_history(spark, source, training), training, seed)
+    train, test = drawn_features(
+        sources, recipe.features, training, seed, whole_offsets=[YESTERDAY]
+    )
+    return Splits(as_table(train), test, recipe)
 
 
 def train_test_export(
@@ -76,6 +75,9 @@ def train_test_export(
     run_day: date = DEFAULT_RUN_DAY,
     offsets: Sequence[int] = TRAINING_OFFSETS,
     span: int = 1,
+    features: Sequence[str] = FEATURE_NAMES,
+    calendar_days: bool = False,
+    own_weekday: bool = False,
     seed: int = DEFAULT_SEED,
     output: str | None = None,
 ) -> DataFrame:
@@ -83,6 +85,8 @@ def train_test_export(
 
     Each is a folder of parts with a header. Returns the rows of both as read back.
     """
-    folder = output_folder(spark, output)
-    build_splits(spark, source, Snapshots(run_day, offsets, span), seed).write_csv(folder, run_day)
-    return Splits.read_csv(spark, folder, run_day).labelled()
+    folder, recipe = (
+        output_folder(spark, output), Recipe(features, span, calendar_days, own_weekday)
+    )
+    build_splits(spark, source, run_day, offsets, recipe, seed).write_csv(folder, run_day)
+    return Splits.read_csv(spark, folder, run_day, recipe).labelled()

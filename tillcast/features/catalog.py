@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillcast.operators.skew import salted_join
 from tillcast.sources.tables import Source, Sources, open_sources
+from tillcast.storage.workspace import as_table
 
 SIZE_COLUMNS = ("width_cm", "height_cm", "depth_cm", "weight_kg", "volume_liter")
 ITEM_COLUMNS = ("item_id", "sku", "type_id", *SIZE_COLUMNS)
@@ -30,8 +31,11 @@ def sellable_items(sources: Sources) -> DataFrame:
 
 def listed_items(sources: Sources) -> DataFrame:
     """The scoring base: all items of each listed SKU, or one empty item if the SKU is unknown."""
-    listed = sources["scoring_sku"].dropna().distinct()
-    return listed.join(sources["catalog_item"], "sku", "left").select(*ITEM_COLUMNS)
+    listed, items = sources["scoring_sku"].dropna().distinct(), sources["catalog_item"]
+    counted = as_table(listed.join(items.groupBy("sku").count(), "sku", "left"))
+    known = salted_join(items.select(*ITEM_COLUMNS), counted, ["sku"], size="count")
+    unknown = counted.where(F.col("count").isNull())
+    return known.unionByName(unknown, allowMissingColumns=True).select(*ITEM_COLUMNS)
 
 
 def base_items(sources: Sources, base: str) -> DataFrame:

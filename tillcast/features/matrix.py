@@ -1,12 +1,13 @@
 """The wide feature table: every chosen feature, left-joined to every SKU on every date."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.features.catalog import base_items
+from tillcast.features.catalog import SIZE_COLUMNS, base_items
 from tillcast.features.registry import (
     FEATURE_NAMES,
     MULTI_VALUED,
@@ -18,13 +19,16 @@ from tillcast.features.registry import (
     select_features,
     with_weekday,
 )
-from tillcast.operators.daily_grid import daily_grid, join_spans, span_days
+from tillcast.operators.daily_grid import daily_grid, join_spans
+from tillcast.operators.skew import Lanes
+from tillcast.session import map_concurrently
 from tillcast.snapshots import DEFAULT_RUN_DAY, HISTORY_OFFSETS, YESTERDAY, Snapshots
 from tillcast.sources.tables import Source, Sources, open_sources
 from tillcast.storage.workspace import as_table
 
-# A SKU with more items than this can fan out into too many rows for one task.
-CROWDED_SKU_ITEMS = 100
+# A SKU's rows on one date can number its prices times its sizes. It gets a lane for so many of
+# them.
+ROWS_PER_LANE = 10_000
 
 
 def feature_scope(sources: Sources, snapshots: Snapshots, base: str = "training") -> Scope:
@@ -32,24 +36,54 @@ def feature_scope(sources: Sources, snapshots: Snapshots, base: str = "training"
     return Scope(sources, as_table(base_items(sources, base)), snapshots)
 
 
-def assemble(scope: Scope, features: Sequence[str] = FEATURE_NAMES) -> DataFrame:
-    """Join the named features for all dates in one plan that scans each event table once.
+class Assembly:
+    """Joins features for many dates in one plan that scans each event table once.
 
-    A feature without a row for a SKU is null. Each family is free of repeats, so the result is
-    too. A SKU's rows are generated in one task and never shuffled, unless some SKU is crowded, in
-    which case they are spread out date by date.
+    A feature without a row for a SKU is null. Each family is free of repeats, so the result is too.
+    Rows are generated where they are needed and never shuffled. A SKU with so many items that its
+    rows would swamp a task is shared out over several lanes; every other SKU has just one.
+
+    Args:
+        reused: Store the multi-valued features, for when `rows` is called more than once.
     """
-    chosen = select_features(features)
-    families = build_families(scope, [each for each in chosen if each is not WEEKDAY]).values()
-    daily = [family for family in families if "snapshot_date" in family.columns]
-    rows = daily_grid(scope.skus, daily, scope.snapshots)
-    most_items = scope.items.groupBy("sku").count().agg(F.max("count")).first()[0] or 0
-    for spans in (family for family in families if "snapshot_date" not in family.columns):
-        if most_items > CROWDED_SKU_ITEMS:
-            rows = rows.join(span_days(spans, scope.snapshots), ["sku", "snapshot_date"], "left")
-        else:
-            rows = join_spans(rows, spans, "sku")
-    return with_weekday(rows, scope.snapshots).select("snapshot_date", "sku", *columns_of(chosen))
+
+    def __init__(self, scope: Scope, features: Sequence[str], reused: bool = False) -> None:
+        self.scope = scope
+        self.features = select_features(features)
+        parts = {
+            each.name: each.family(scope, each.columns)
+            for each in self.features
+            if each.name in MULTI_VALUED
+        }
+        parts["item_counts"] = scope.items.groupBy("sku").count()
+        if reused:
+            parts = dict(
+                zip(parts, map_concurrently(scope.sources.spark, as_table, parts.values()))
+            )
+        self._item_counts = parts.pop("item_counts")
+        self._variants = parts
+
+    def rows(
+        self, snapshots: Snapshots | None = None, only: Sequence[str] = FEATURE_NAMES
+    ) -> DataFrame:
+        """The rows of some or all of the scope's dates, with some or all of the features."""
+        scope = replace(self.scope, snapshots=snapshots or self.scope.snapshots)
+        chosen = [each for each in self.features if each.name in only]
+        variants = {name: spans for name, spans in self._variants.items() if name in only}
+        daily = [each for each in chosen if each is not WEEKDAY and each.name not in variants]
+        lanes = Lanes(self._item_counts, ["sku"], F.col("count") ** 2 / ROWS_PER_LANE)
+        families = list(build_families(scope, daily).values())
+        rows = daily_grid(self._item_counts.select("sku"), families, scope.snapshots, lanes)
+        if "sizes" in variants:
+            rows = join_spans(rows, lanes.copy(variants.pop("sizes")), "sku", "_lane")
+        rows = lanes.share_out(
+            rows, [n for n in ("snapshot_date", *SIZE_COLUMNS) if n in rows.columns]
+        )
+        for spans in variants.values():
+            rows = join_spans(rows, lanes.copy(spans), "sku", "_lane")
+        return with_weekday(rows, scope.snapshots).select(
+            "snapshot_date", "sku", *columns_of(chosen)
+        )
 
 
 def feature_matrix(
@@ -60,7 +94,7 @@ def feature_matrix(
     base: str = "training",
 ) -> DataFrame:
     """The feature table for any dates, features and SKU base ('training' or 'scoring')."""
-    return assemble(feature_scope(open_sources(spark, source), snapshots, base), features)
+    return Assembly(feature_scope(open_sources(spark, source), snapshots, base), features).rows()
 
 
 def selected_feature_matrix(

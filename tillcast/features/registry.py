@@ -5,6 +5,7 @@ Features that read the same table form a family and are computed in one pass ove
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -132,9 +133,43 @@ def columns_of(features: Iterable[Feature]) -> list[str]:
     return [column for feature in features for column in feature.columns]
 
 
+def inputs_of(rows: DataFrame) -> list[str]:
+    """The model inputs that some feature rows have, in standard order."""
+    return [name for name in INPUT_COLUMNS if name in rows.columns]
+
+
 def build_families(scope: Scope, features: Sequence[Feature]) -> dict[Family, DataFrame]:
     """Build each family that the features belong to, once."""
     return {
         family: family(scope, columns_of(each for each in features if each.family is family))
         for family in dict.fromkeys(feature.family for feature in features)
     }
+
+
+@dataclass(frozen=True)
+class Recipe:
+    """How feature rows are made. Rows of different recipes must never meet in a table or a model.
+
+    Attributes:
+        features: The features that are switched on. The target is always among them.
+        span: N, the length in days of the shortest trailing window.
+        calendar_days: Whether a row stamped at midnight counts only for the day that it opens.
+        own_weekday: Whether `day_of_week` is that of each date, not that of yesterday.
+    """
+
+    features: Sequence[str] = FEATURE_NAMES
+    span: int = 1
+    calendar_days: bool = False
+    own_weekday: bool = False
+
+    def __post_init__(self) -> None:
+        names = tuple(feature.name for feature in select_features([TARGET, *self.features]))
+        object.__setattr__(self, "features", names)
+
+    @property
+    def schema(self) -> T.StructType:
+        columns = ["snapshot_date", "sku", *columns_of(select_features(self.features))]
+        return T.StructType([FEATURE_SCHEMA[name] for name in columns])
+
+    def snapshots(self, run_day: date, offsets: Sequence[int]) -> Snapshots:
+        return Snapshots(run_day, offsets, self.span, not self.calendar_days, self.own_weekday)

@@ -2,14 +2,13 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.features.matrix import assemble, feature_scope
-from tillcast.features.registry import FEATURE_SCHEMA
-from tillcast.snapshots import DEFAULT_RUN_DAY, HISTORY_OFFSETS, Snapshots
+from tillcast.features.matrix import Assembly, feature_scope
+from tillcast.features.registry import FEATURE_NAMES, Recipe
+from tillcast.snapshots import DEFAULT_RUN_DAY, HISTORY_OFFSETS
 from tillcast.sources.tables import Source, open_sources
 from tillcast.storage import files
 from tillcast.storage.partitioned import PartitionedTable
@@ -29,29 +28,37 @@ def feature_history(
     run_day: date = DEFAULT_RUN_DAY,
     offsets: Sequence[int] = HISTORY_OFFSETS,
     span: int = 1,
+    features: Sequence[str] = FEATURE_NAMES,
+    calendar_days: bool = False,
+    own_weekday: bool = False,
     output: str | None = None,
     dates_per_step: int = 31,
     rebuild: bool = False,
 ) -> DataFrame:
-    """Backfill a date-partitioned table of all features for many past days, and return it.
+    """Backfill a date-partitioned table of features for many past days, and return it.
 
-    A restart builds only the dates that are not yet finished for this run day and span.
-    `rebuild` replaces the given dates regardless, for when their sources have changed.
+    A restart builds only the dates that are not yet finished for this run day. `rebuild` replaces
+    the given dates regardless, for when their sources have changed. A table keeps the features,
+    span and options that it was started with (see `Recipe`), and refuses others.
     """
-    snapshots = Snapshots(run_day, offsets, span)
+    recipe = Recipe(features, span, calendar_days, own_weekday)
+    snapshots = recipe.snapshots(run_day, offsets)
     path = f"{output_folder(spark, output)}/feature_history"
-    table = PartitionedTable(spark, path, FEATURE_SCHEMA, "snapshot_date")
+    if (kept := files.keep_note(spark, f"{path}/_recipe.json", recipe.__repr__)) != repr(recipe):
+        raise ValueError(f"{path} holds other features or another span: {kept}")
+    table = PartitionedTable(spark, path, recipe.schema, "snapshot_date")
     progress = _Progress(spark, f"{path}/_progress")
-    built = f"built for run day {run_day} with span {span}"
+    built = f"built for run day {run_day}"
 
     finished = set() if rebuild else progress.dates_in_state(built)
     missing = [each for each in snapshots.offsets if snapshots.date_at(each) not in finished]
     if not missing:
         return table.read()
-    scope = feature_scope(open_sources(spark, source), snapshots)
+    scope = feature_scope(open_sources(spark, source), snapshots.with_offsets(missing))
+    assembly = Assembly(scope, recipe.features, reused=len(missing) > dates_per_step)
     for start in range(0, len(missing), dates_per_step):
         step = snapshots.with_offsets(missing[start : start + dates_per_step])
-        rows = assemble(replace(scope, snapshots=step))
+        rows = assembly.rows(step)
         progress.record(step.dates, "started")
         try:
             table.replace(rows, step.dates)

@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.features.catalog import sellable_items
 from tillcast.features.registry import FEATURE_SCHEMA
-from tillcast.features.sales import SALES_COLUMNS, sales_features
-from tillcast.functions.dates import epoch_micros, instant, instant_at
+from tillcast.features.sales import SALES_COLUMNS, sale_events, sales_features
+from tillcast.functions.dates import instant, within_days
+from tillcast.operators.changes import fingerprints
 from tillcast.snapshots import DEFAULT_RUN_DAY, HISTORY_OFFSETS, Snapshots
 from tillcast.sources.tables import Source, open_sources
 from tillcast.storage import files
@@ -23,7 +25,8 @@ _KEY = ["snapshot_date", "sku"]
 class SalesFeatureTable:
     """The five sales sums per date and SKU, each row marked with the load that last changed it.
 
-    The sums are additive, so a load is summed on its own and added to the dates it reaches.
+    A fingerprint of each day's sales is kept with the sums. A load restates only the dates that a
+    changed day reaches, and finds those days whatever their events say about when they were loaded.
     """
 
     def __init__(self, path: str, items: DataFrame, snapshots: Snapshots) -> None:
@@ -36,21 +39,28 @@ class SalesFeatureTable:
         if files.keep_note(items.sparkSession, f"{path}/_windows.json", lambda: windows) != windows:
             raise ValueError(f"{path} holds sums for other dates or another span")
 
-    def merge_up_to(self, orders: DataFrame, loaded_by: Column) -> None:
-        """Add the events that were loaded after the last merge and no later than `loaded_by`.
-
-        The limit may be an aggregate over `orders`. It names the load, so that an event is added
-        once however often the merge is repeated or restarted.
-        """
-        load_id = orders.agg(epoch_micros(loaded_by)).first()[0]
-        merged = self.table.merged_loads()
-        if load_id is None or (merged and load_id <= merged[-1]):
-            return
-        load = orders.where(F.col("loaded_at") <= instant_at(load_id))
-        if merged:
-            load = load.where(F.col("loaded_at") > instant_at(merged[-1]))
-        sums = sales_features(load, self.items, self.snapshots)
-        self.table.merge(load_id, sums, lambda stored, new: _add_sums(stored, new, load_id))
+    def is_built(self) -> bool:
+        return bool(self.table.merged_loads())
+
+    def merge(self, orders: DataFrame) -> None:
+        """Bring the sums up to date with all order events. If none is new, nothing changes."""
+        loads, reach = self.table.merged_loads(), self.snapshots.reach
+        time, first = F.col("event_time"), self.snapshots.first - timedelta(reach)
+        sales = sale_events(orders).where(
+            within_days(time, first, self.snapshots.last, closed=True)
+        )
+        days = dict(fingerprints(sales, time.cast("date").cast("string")).collect())
+        known = self.table.details_of(loads[-1]) if loads else {}
+        changed = [date.fromisoformat(day) for day in days if days[day] != known.get(day)]
+        stale = [
+            offset
+            for offset in self.snapshots.offsets
+            if any(-1 <= (self.snapshots.date_at(offset) - day).days <= reach for day in changed)
+        ]
+        if stale or not loads:
+            snapshots = self.snapshots.with_offsets(stale or self.snapshots.offsets)
+            sums = sales_features(orders, self.items, snapshots)
+            self.table.merge(len(loads), sums, partial(_mark_changes, load_id=len(loads)), days)
 
     def read(self) -> DataFrame:
         """All rows, with the `merge_action` of the latest load after the first build."""
@@ -77,22 +87,20 @@ def late_sales_merge(
     sources = open_sources(spark, source)
     path = f"{output_folder(spark, output)}/{run_day}sales_features"
     table = SalesFeatureTable(path, sellable_items(sources), Snapshots(run_day, offsets, span))
-    table.merge_up_to(sources["order_event"], instant(run_day - timedelta(built_days_ago)))
-    table.merge_up_to(sources["order_event"], F.max("loaded_at"))
+    orders, built_at = sources["order_event"], instant(run_day - timedelta(built_days_ago))
+    if not table.is_built():
+        table.merge(orders.where(F.col("loaded_at") <= built_at))
+    table.merge(orders)
     return table.read()
 
 
-def _add_sums(stored: DataFrame, load: DataFrame, load_id: int) -> DataFrame:
-    added = load.select(*_KEY, *(F.col(name).alias(f"added_{name}") for name in SALES_COLUMNS))
-    sums = {
-        name: F.coalesce(F.col(name) + F.col(f"added_{name}"), name, f"added_{name}")
-        for name in SALES_COLUMNS
-    }
-    change = F.when(F.col("changed_by").isNull(), "inserted").when(
-        F.array(*sums.values()) != F.array(*SALES_COLUMNS), "updated"
+def _mark_changes(stored: DataFrame, sums: DataFrame, load_id: int) -> DataFrame:
+    before = stored.select(*_KEY, "changed_by", "change", F.array(*SALES_COLUMNS).alias("sums"))
+    change = F.when(F.col("sums").isNull(), "inserted").when(
+        F.col("sums") != F.array(*SALES_COLUMNS), "updated"
     )
     marks = {
         "changed_by": F.when(change.isNull(), F.col("changed_by")).otherwise(load_id),
         "change": F.coalesce(change, "change"),
     }
-    return stored.join(added, _KEY, "full").withColumns(sums | marks)
+    return sums.join(before, _KEY, "left").withColumns(marks)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.features.prices import price_intervals, price_settings
+from tillcast.operators.skew import salted_join
 from tillcast.sources.tables import Source, open_sources
-from tillcast.storage.partitioned import AppendOnlyTable, MergedTable, key_bucket
-from tillcast.storage.workspace import output_folder
+from tillcast.storage.layered import LayeredTable
+from tillcast.storage.workspace import as_table, output_folder
 
 _PRICES = "base_price double, web_price double, start_price double"
 
@@ -15,43 +16,37 @@ class PriceIntervalTable:
     """Stored price periods, next to the log of settings they come from.
 
     The log is needed because a setting that changed nothing starts to matter once a back-dated
-    one lands before it. A batch recomputes the periods of its own items only.
+    one lands before it. A batch recomputes and writes the periods of its own items only.
     """
 
-    def __init__(self, folder: str, expected_history: DataFrame) -> None:
-        spark = expected_history.sparkSession
-        self.intervals = MergedTable(
-            spark,
-            f"{folder}/price_intervals",
-            "item_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, "
-            f"{_PRICES}, bucket int",
-            "bucket",
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        periods = f"item_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, {_PRICES}"
+        settings = f"history_id bigint, item_id bigint, moment timestamp_ntz, {_PRICES}"
+        self.intervals = LayeredTable(
+            spark, f"{folder}/price_intervals", f"{periods}, batch_id bigint", _newest_periods
         )
-        self.log = AppendOnlyTable(
-            spark,
-            f"{folder}/price_settings",
-            f"history_id bigint, item_id bigint, moment timestamp_ntz, {_PRICES}, bucket int",
-            "bucket",
-        )
-        self.bucket = key_bucket(self.intervals.path, "item_id", expected_history)
+        self.log = LayeredTable(spark, f"{folder}/price_settings", settings, lambda rows: rows)
 
     def merge(self, batch_id: int, history: DataFrame) -> None:
         """Take in rows of the price history. Rows that were merged before change nothing."""
         if self.intervals.has_merged(batch_id):
             return
         settings = price_settings(history).dropna(subset=["item_id", "moment"])
-        settings = settings.withColumn("bucket", self.bucket)
-        self.log.append(batch_id, settings)
-        self.intervals.merge(batch_id, settings.select("item_id", "bucket").distinct(), self._redo)
+        self.log.merge(batch_id, settings)
+        items = as_table(settings.select("item_id").distinct())
+        redone = price_intervals(self.log.read().join(items, "item_id", "left_semi"))
+        self.intervals.merge(batch_id, redone.withColumn("batch_id", F.lit(batch_id)))
 
     def read(self) -> DataFrame:
-        return self.intervals.read().drop("bucket")
+        return self.intervals.read().drop("batch_id")
+
 
-    def _redo(self, stored: DataFrame, items: DataFrame) -> DataFrame:
-        settings = self.log.read(self.log.partitions_of(items)).join(items, "item_id", "left_semi")
-        redone = price_intervals(settings.drop("bucket", "load_id"))
-        kept = stored.join(items, "item_id", "left_anti")
-        return kept.unionByName(redone.withColumn("bucket", self.bucket))
+def _newest_periods(periods: DataFrame) -> DataFrame:
+    """Each item's periods as the last batch that touched it left them."""
+    items = periods.groupBy("item_id").agg(
+        F.max("batch_id").alias("newest"), F.count("*").alias("rows")
+    )
+    return salted_join(periods, items, ["item_id"], size="rows").where("batch_id = newest")
 
 
 def price_interval_merge(
@@ -63,9 +58,9 @@ def price_interval_merge(
     each named after its highest.
     """
     history = open_sources(spark, source)["item_history"]
-    table = PriceIntervalTable(output_folder(spark, output), history)
-    if merged := table.intervals.merged_loads():
-        history = history.where(F.col("history_id") > merged[-1])
+    table = PriceIntervalTable(spark, output_folder(spark, output))
+    if (merged := table.intervals.last_load()) is not None:
+        history = history.where(F.col("history_id") > merged)
     lowest, highest = history.agg(F.min("history_id"), F.max("history_id")).first()
     if lowest is not None:
         width = (highest - lowest) // batches + 1

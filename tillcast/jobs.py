@@ -37,6 +37,7 @@ from tillcast.incremental.history import feature_history
 from tillcast.incremental.late_sales import late_sales_merge
 from tillcast.incremental.price_intervals import price_interval_merge
 from tillcast.models.baselines import naive_segment_mae, naive_sku_mae, smoothed_demand_forecast
+from tillcast.models.calibration import demand_calibration
 from tillcast.models.cold_start import cold_start_neighbours
 from tillcast.models.daily import (
     median_demand_regression,
@@ -48,6 +49,7 @@ from tillcast.models.training import (
     absolute_error_forest,
     demand_model_train,
     saved_model_scoring,
+    selected_feature_training,
     sku_error_table,
 )
 from tillcast.models.validation import (
@@ -55,7 +57,9 @@ from tillcast.models.validation import (
     demand_model_tuning,
     feature_importance,
 )
-from tillcast.plans.nightly import nightly_repricing_run
+from tillcast.plans.nightly import nightly_repricing_run, warehouse_result_publish
+from tillcast.pricing.audit import price_curve_audit, price_recommendation_backtest
+from tillcast.pricing.elastic import elastic_optimal_price, stock_limited_prices
 from tillcast.pricing.formula import (
     competitor_capped_price,
     formula_optimal_price,
@@ -85,6 +89,8 @@ from tillcast.reports.interest import (
 )
 from tillcast.reports.margins import margin_rollup, sales_at_price
 from tillcast.reports.price_response import discount_band_demand, price_change_response
+from tillcast.reports.substitutes import co_viewed_substitutes
+from tillcast.sources.dated import dated_source_extract
 from tillcast.sources.validation import source_validation
 from tillcast.streaming.cart_to_sale import stream_cart_to_sale
 from tillcast.streaming.clicks import stream_click_counts
@@ -98,6 +104,7 @@ from tillcast.streaming.scoring import stream_demand_scoring
 
 _ALL = (
     source_validation,
+    dated_source_extract,
     sellable_sku_base,
     sellable_sku_top100,
     scoring_sku_base,
@@ -143,6 +150,8 @@ _ALL = (
     demand_model_backtest,
     demand_model_tuning,
     feature_importance,
+    selected_feature_training,
+    demand_calibration,
     formula_price_sweep,
     formula_optimal_price,
     competitor_capped_price,
@@ -151,7 +160,12 @@ _ALL = (
     optimal_price_table,
     absolute_error_price_table,
     volume_constrained_prices,
+    elastic_optimal_price,
+    stock_limited_prices,
+    price_curve_audit,
+    price_recommendation_backtest,
     nightly_repricing_run,
+    warehouse_result_publish,
     category_peer_prices,
     category_top_sellers,
     peer_groups,
@@ -171,6 +185,7 @@ _ALL = (
     margin_rollup,
     price_change_response,
     discount_band_demand,
+    co_viewed_substitutes,
     click_key_cleaning,
     feature_history,
     late_sales_merge,

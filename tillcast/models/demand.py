@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.datasets.balance import random_number
-from tillcast.features.registry import INPUT_COLUMNS, TARGET
+from tillcast.features.registry import INPUT_COLUMNS, TARGET, Recipe
 from tillcast.models.median_forest import MedianForest
+from tillcast.operators.isotonic import MonotoneSteps
 from tillcast.storage import files
 from tillcast.storage.outputs import replacing
 
@@ -67,20 +68,22 @@ class DemandModel:
 
     Attributes:
         medians: The inputs, in order, each with the training median that fills its gaps.
-        span: The N of the trailing sales it learned from, which rows to score must share.
+        recipe: How the rows it learned from were made, and so how rows to score must be.
+        calibration: If it has been fitted, the correction of its predictions to true demand.
     """
 
     forest: MeanForest | MedianForest
     settings: ForestSettings
     medians: Mapping[str, float]
-    span: int
+    recipe: Recipe
+    calibration: MonotoneSteps | None = None
 
     @classmethod
     def fit(
         cls,
         rows: DataFrame,
         medians: Mapping[str, float],
-        span: int,
+        recipe: Recipe,
         settings: ForestSettings,
         seed: int,
     ) -> "DemandModel":
@@ -90,7 +93,7 @@ class DemandModel:
             raise ValueError("there are no training rows: nothing sold on the training dates")
         medians = {name: medians[name] for name in INPUT_COLUMNS if name in medians}
         cases = rows.select(
-            random_number(seed, "training").alias("case_id"),
+            random_number(rows, seed, "training").alias("case_id"),
             _input_array(medians).alias("inputs"),
             F.zeroifnull(TARGET).alias("label"),
         )
@@ -98,7 +101,7 @@ class DemandModel:
         ordered = cases.repartition(tasks, "case_id").sortWithinPartitions("case_id")
         kind = FORESTS[settings.split_rule]
         forest = kind.fit(ordered, settings.tree_count, settings.max_depth, seed)
-        return cls(forest, settings, medians, span)
+        return cls(forest, settings, medians, recipe)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `prediction`. Gaps are filled for the forest only, and stay in the returned rows."""
@@ -110,7 +113,8 @@ class DemandModel:
         description = {
             "settings": asdict(self.settings),
             "medians": self.medians,
-            "span": self.span,
+            "recipe": asdict(self.recipe),
+            "calibration": self.calibration and asdict(self.calibration),
         }
         with replacing(spark, model_path(folder, run_day)) as draft:
             self.forest.save(spark, f"{draft}/forest")
@@ -124,7 +128,10 @@ class DemandModel:
             raise FileNotFoundError(f"no model was saved for {run_day} in {folder}")
         settings = ForestSettings(**description["settings"])
         forest = FORESTS[settings.split_rule].load(spark, f"{path}/forest")
-        return cls(forest, settings, description["medians"], description["span"])
+        recipe, steps = Recipe(**description["recipe"]), description["calibration"]
+        return cls(
+            forest, settings, description["medians"], recipe, steps and MonotoneSteps(**steps)
+        )
 
 
 def model_path(folder: str, run_day: date) -> str:

@@ -2,7 +2,8 @@
 
 All trees grow together, one level per pass over the rows. Sales are whole numbers with few
 distinct values, so a node is fully described by counts per sales value, input and bin. Tasks count,
-the counts are shuffled by node, and each node picks its split from them. Rows never move.
+their counts are summed by node and sales value, and each node picks its split from one histogram
+per value, however many tasks there are. Rows never move.
 """
 
 import math
@@ -22,14 +23,14 @@ from tillcast.operators.skew import spread
 from tillcast.storage import files
 from tillcast.storage.workspace import cached, materialize
 
-MAX_DEPTH = 10
 QUANTILES = 32
 
 _LEAF = -1
+_HISTOGRAMS = "node long, label long, counts array<long>"
+_HISTOGRAMS_IN_MEMORY = 10_000
 _POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(9)))
 _SPLIT_SCHEMA = pa.schema(
     {
-        "tree": pa.int64(),
         "node": pa.int64(),
         "median": pa.float64(),
         "input": pa.int64(),
@@ -41,44 +42,46 @@ _SPLIT_SCHEMA = pa.schema(
 
 @dataclass(frozen=True)
 class MedianForest:
-    """Trees as arrays indexed by tree and node. The root is node 1; n has children 2n and 2n + 1.
+    """The nodes of all trees, level by level, as parallel arrays; node `t` is the root of tree `t`.
 
-    A row goes to the second child if its `split_input` is above the `threshold`.
+    A row goes to a node's `first_child`, or to the one after it if its `split_input` is above the
+    `threshold`. Only nodes that exist take room, so the depth is not limited.
     """
 
+    roots: np.ndarray
+    median: np.ndarray
     split_input: np.ndarray
     threshold: np.ndarray
-    median: np.ndarray
+    first_child: np.ndarray
 
     @classmethod
     def fit(cls, cases: DataFrame, tree_count: int, max_depth: int, seed: int) -> "MedianForest":
         """Fit on rows of `inputs` (an array), a whole-number `label` and a unique `case_id`."""
-        if not 1 <= max_depth <= MAX_DEPTH:
-            raise ValueError(f"the depth must be from 1 to {MAX_DEPTH}, got {max_depth}")
-        shape = (tree_count, 2 ** (max_depth + 1))
-        forest = cls(np.full(shape, _LEAF), np.zeros(shape), np.zeros(shape))
+        if max_depth < 1:
+            raise ValueError(f"the depth must be at least 1, got {max_depth}")
         weights = _resample_weights(tree_count, seed).alias("weights")
         with cached(cases.select("inputs", "label", weights)) as resampled:
             # A tree whose resample comes out empty stays a single leaf with this value.
-            forest.median[:, 1] = resampled.agg(F.min("label")).first()[0]
+            lowest = resampled.agg(F.min("label")).first()[0]
+            forest, first_open = cls(np.arange(tree_count), *_leaves([lowest] * tree_count)), 0
             cuts = _candidate_thresholds(resampled)
-            for depth in range(max_depth):
-                for node in _split_level(resampled, forest, cuts, depth):
-                    forest._record(node, cuts)
-                if (forest.split_input[:, 2**depth :] == _LEAF).all():
+            for _ in range(max_depth):
+                splits, first_open = (
+                    _split_level(resampled, forest, cuts, first_open), len(forest.median)
+                )
+                forest = forest._grown(splits, cuts)
+                if len(forest.median) == first_open:
                     break
         return forest
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `prediction`, the mean of the medians of the leaves that a row's `inputs` reach."""
-        tree_count, node_count = self.median.shape
-        depth = node_count.bit_length() - 2
 
         @F.arrow_udf("double")
         def mean_of_leaves(inputs: pa.Array) -> pa.Array:
             values = _matrix(inputs)
-            leaves = [self.nodes_reached(tree, values, depth) for tree in range(tree_count)]
-            return pa.array(np.take_along_axis(self.median, np.array(leaves), axis=1).mean(axis=0))
+            leaves = [self.leaves_reached(root, values) for root in self.roots]
+            return pa.array(self.median[np.array(leaves)].mean(axis=0))
 
         return rows.withColumn("prediction", mean_of_leaves("inputs"))
 
@@ -91,21 +94,30 @@ class MedianForest:
         arrays = files.read_note(spark, f"{path}/trees.json")
         return cls(**{name: np.array(values) for name, values in arrays.items()})
 
-    def nodes_reached(self, tree: int, inputs: np.ndarray, depth: int) -> np.ndarray:
-        """The node at which each row stands after at most `depth` steps."""
-        row, node = np.arange(len(inputs)), np.ones(len(inputs), dtype=np.int64)
-        for _ in range(depth):
-            tested = self.split_input[tree, node]
-            child = 2 * node + (inputs[row, tested] > self.threshold[tree, node])
-            node = np.where(tested == _LEAF, node, child)
-        return node
+    def leaves_reached(self, root: int, inputs: np.ndarray) -> np.ndarray:
+        nodes, rows = np.full(len(inputs), root), np.arange(len(inputs))
+        while len(rows := rows[self.split_input[nodes[rows]] != _LEAF]):
+            at = nodes[rows]
+            nodes[rows] = (
+                self.first_child[at] + (inputs[rows, self.split_input[at]] > self.threshold[at])
+            )
+        return nodes
+
+    def _grown(self, splits: list[Row], cuts: list[np.ndarray]) -> "MedianForest":
+        old, sides = (self.median, self.split_input, self.threshold, self.first_child), []
+        for split in sorted(splits, key=lambda split: split.node):
+            self.median[split.node] = split.median
+            if split.input is not None:
+                self.split_input[split.node] = split.input
+                self.threshold[split.node] = cuts[split.input][split.bin]
+                self.first_child[split.node] = len(self.median) + len(sides)
+                sides += split.side_medians
+        return MedianForest(self.roots, *map(np.concatenate, zip(old, _leaves(sides))))
+
 
-    def _record(self, node: Row, cuts: list[np.ndarray]) -> None:
-        self.median[node.tree, node.node] = node.median
-        if node.input is not None:
-            self.split_input[node.tree, node.node] = node.input
-            self.threshold[node.tree, node.node] = cuts[node.input][node.bin]
-            self.median[node.tree, 2 * node.node : 2 * node.node + 2] = node.side_medians
+def _leaves(medians: list[float]) -> tuple[np.ndarray, ...]:
+    count = len(medians)
+    return np.array(medians, float), np.full(count, _LEAF), np.zeros(count), np.zeros(count, int)
 
 
 def _resample_weights(tree_count: int, seed: int) -> Column:
@@ -132,60 +144,77 @@ def _candidate_thresholds(cases: DataFrame) -> list[np.ndarray]:
 
 
 def _split_level(
-    cases: DataFrame, forest: MedianForest, cuts: list[np.ndarray], depth: int
+    cases: DataFrame, forest: MedianForest, cuts: list[np.ndarray], first_open: int
 ) -> list[Row]:
-    """The best split of every node at one depth: at most `tree_count * 2**depth` rows."""
-    shape = (len(cuts), max(map(len, cuts)) + 1)
+    """The best split of every node of the last level, which begins at `first_open`."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(int)
-        for batch in batches:
-            for key, counts in _count_batch(batch, forest, cuts, depth, shape):
-                totals[key] += counts
-        if totals:
-            keys = np.array(list(totals), dtype=np.int64).T
-            counts = pa.array(list(totals.values()))
-            yield pa.record_batch([*keys, counts], names=["tree", "node", "label", "counts"])
-
-    def choose(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(int)
-        for batch in batches:
-            for label, counts in zip(batch["label"].to_pylist(), _matrix(batch["counts"])):
-                totals[label] += counts.reshape(shape).astype(np.int64)
-        labels = sorted(totals)
-        best = best_split(np.array(labels), np.stack([totals[label] for label in labels], axis=-1))
-        node = {"tree": key[0].as_py(), "node": key[1].as_py(), **best}
-        yield pa.RecordBatch.from_pylist([node], _SPLIT_SCHEMA)
-
-    counted = cases.mapInArrow(count, "tree long, node long, label long, counts array<int>")
-    nodes = spread(counted, "tree", "node").groupBy("tree", "node")
+    def choose(node: pa.Table) -> pa.Table:
+        node = node.sort_by("label").combine_chunks()
+        counts = _matrix(node["counts"].chunk(0)).T.reshape(len(cuts), -1, len(node))
+        best = best_split(node["label"].to_numpy(), counts)
+        return pa.Table.from_pylist([{"node": node["node"][0].as_py(), **best}], _SPLIT_SCHEMA)
+
+    nodes = spread(label_histograms(cases, forest, cuts, first_open), "node").groupBy("node")
     return nodes.applyInArrow(choose, from_arrow_schema(_SPLIT_SCHEMA)).collect()
 
 
+def label_histograms(
+    cases: DataFrame, forest: MedianForest, cuts: list[np.ndarray], first_open: int
+) -> DataFrame:
+    """One row per open `node` and `label`, with the resampled `counts` by input and bin."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _summed(
+            each for batch in batches for each in _count_batch(batch, forest, cuts, first_open)
+        )
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _summed(
+            each
+            for batch in batches
+            for each in zip(
+                batch["node"].to_pylist(), batch["label"].to_pylist(), _matrix(batch["counts"])
+            )
+        )
+
+    by_task = spread(cases.mapInArrow(count, _HISTOGRAMS), "node", "label")
+    return by_task.sortWithinPartitions("node", "label").mapInArrow(add_up, _HISTOGRAMS)
+
+
+def _summed(histograms: Iterator[tuple[int, int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Add up by node and label in bounded memory. Sorted input gives one row for each."""
+    totals = defaultdict(int)
+
+    def hand_in() -> pa.RecordBatch:
+        keys, counts = np.array(list(totals), dtype=np.int64).T, pa.array(list(totals.values()))
+        totals.clear()
+        return pa.record_batch([*keys, counts], names=["node", "label", "counts"])
+
+    for node, label, counts in histograms:
+        if len(totals) == _HISTOGRAMS_IN_MEMORY and (node, label) not in totals:
+            yield hand_in()
+        totals[node, label] += counts
+    if totals:
+        yield hand_in()
+
+
 def _count_batch(
-    batch: pa.RecordBatch,
-    forest: MedianForest,
-    cuts: list[np.ndarray],
-    depth: int,
-    shape: tuple[int, int],
-) -> Iterator[tuple[tuple[int, int, int], np.ndarray]]:
-    """Per tree, open node and label: the resampled number of rows in every bin of every input."""
-    inputs, (input_count, bin_count) = _matrix(batch["inputs"]), shape
+    batch: pa.RecordBatch, forest: MedianForest, cuts: list[np.ndarray], first_open: int
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    inputs, bin_count = _matrix(batch["inputs"]), max(map(len, cuts)) + 1
     labels, label_index = np.unique(batch["label"].to_numpy(), return_inverse=True)
     cells = np.column_stack(
-        [at * bin_count + np.searchsorted(cuts[at], inputs[:, at]) for at in range(input_count)]
+        [at * bin_count + np.searchsorted(cuts[at], inputs[:, at]) for at in range(len(cuts))]
     )
-    cell_count = input_count * bin_count
-    for tree, weights in enumerate(_matrix(batch["weights"]).T):
-        node = forest.nodes_reached(tree, inputs, depth)
-        drawn = np.repeat(np.arange(len(node)), weights * (node >= 2**depth))
+    cell_count = len(cuts) * bin_count
+    for root, weights in zip(forest.roots, _matrix(batch["weights"]).T):
+        node = forest.leaves_reached(root, inputs)
+        drawn = np.repeat(np.arange(len(node)), weights * (node >= first_open))
         groups, group = np.unique((node * len(labels) + label_index)[drawn], return_inverse=True)
         slots = (group[:, None] * cell_count + cells[drawn]).ravel()
-        counts = np.bincount(slots, minlength=len(groups) * cell_count).astype(np.int32)
+        counts = np.bincount(slots, minlength=len(groups) * cell_count)
         for code, row in zip(groups.tolist(), counts.reshape(-1, cell_count)):
-            yield (tree, code // len(labels), labels[code % len(labels)]), row
+            yield code // len(labels), labels[code % len(labels)], row
 
 
 def best_split(labels: np.ndarray, counts: np.ndarray) -> dict:

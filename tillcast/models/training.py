@@ -1,28 +1,36 @@
 """Training the demand model on older days, testing it on yesterday, and using it later."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.datasets.balance import DEFAULT_SEED
-from tillcast.datasets.imputation import fill_inputs, fill_target, medians_by
-from tillcast.datasets.splits import Splits, build_splits, split_history, training_history
+from tillcast.datasets.balance import DEFAULT_SEED, drawn_features
+from tillcast.datasets.imputation import fill_inputs, fill_target, input_medians, medians_by
+from tillcast.datasets.splits import Splits, build_splits
 from tillcast.features.matrix import feature_matrix
-from tillcast.features.registry import TARGET
+from tillcast.features.registry import FEATURE_NAMES, TARGET, WAREHOUSE_FEATURES, Recipe
 from tillcast.functions.literals import local_frame
 from tillcast.models.demand import DEFAULT_FOREST, DemandModel, ForestSettings
 from tillcast.models.errors import SEGMENT_ERROR_SCHEMA, segment_errors, sku_errors
-from tillcast.snapshots import DEFAULT_RUN_DAY, HISTORY_DAYS, TRAINING_OFFSETS, YESTERDAY, Snapshots
-from tillcast.sources.tables import Source, Sources
+from tillcast.session import map_concurrently
+from tillcast.snapshots import DEFAULT_RUN_DAY, HISTORY_DAYS, TRAINING_OFFSETS, YESTERDAY
+from tillcast.sources.tables import Source, Sources, open_sources
 from tillcast.storage.results import ResultTables
-from tillcast.storage.workspace import output_folder
+from tillcast.storage.workspace import as_table, output_folder
 
 # A trained model, a folder that holds the run day's saved model, or None to train one first.
 ModelChoice = DemandModel | str | None
 
+FEATURE_SETS = {
+    "all": FEATURE_NAMES,
+    "warehouse": tuple(feature.name for feature in WAREHOUSE_FEATURES),
+    "price_size": ("prices", "sizes"),
+}
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -37,11 +45,11 @@ class Trial:
         medians = medians_by(splits.labelled(), "split_name")
         return cls(splits, medians["train"], medians["test"])
 
-    def fit(self, span: int, forest: ForestSettings, seed: int) -> DemandModel:
+    def fit(self, forest: ForestSettings, seed: int) -> DemandModel:
         """Fit on the inputs that have values in both splits."""
         usable = self.train_medians.keys() & self.test_medians.keys()
         medians = {name: self.train_medians[name] for name in usable}
-        return DemandModel.fit(self.splits.train, medians, span, forest, seed)
+        return DemandModel.fit(self.splits.train, medians, self.splits.recipe, forest, seed)
 
     def predict_test(self, model: DemandModel) -> DataFrame:
         return model.predict(fill_target(fill_inputs(self.splits.test, self.test_medians)))
@@ -53,13 +61,14 @@ def train_model(
     *,
     run_day: date = DEFAULT_RUN_DAY,
     offsets: Sequence[int] = TRAINING_OFFSETS,
-    span: int = 1,
+    recipe: Recipe = Recipe(),
     seed: int = DEFAULT_SEED,
     forest: ForestSettings = DEFAULT_FOREST,
 ) -> DemandModel:
     """The model that `demand_model_train` would save, without writing any of its outputs."""
-    splits = build_splits(spark, source, Snapshots(run_day, offsets, span), seed)
-    return Trial.prepare(splits).fit(span, forest, seed)
+    return Trial.prepare(
+        build_splits(spark, source, run_day, offsets, recipe, seed)
+    ).fit(forest, seed)
 
 
 def resolve_model(sources: Sources, model: ModelChoice, run_day: date) -> DemandModel:
@@ -68,6 +77,28 @@ def resolve_model(sources: Sources, model: ModelChoice, run_day: date) -> Demand
     return DemandModel.load(sources.spark, model, run_day) if isinstance(model, str) else model
 
 
+def scoring_rows(sources: Sources, model: DemandModel, run_day: date) -> DataFrame:
+    """Yesterday's rows of the listed SKUs, made as the model's own were, and always with prices."""
+    snapshots, features = (
+        model.recipe.snapshots(run_day, [YESTERDAY]), [*model.recipe.features, "prices"]
+    )
+    return feature_matrix(
+        sources.spark, sources, snapshots, features, "scoring"
+    ).drop("snapshot_date")
+
+
+def train_on_past(
+    sources: Sources, run_day: date, offsets: Sequence[int], forest: ForestSettings, seed: int
+) -> DemandModel:
+    """A model that no other date has any part in, not even in the choice of its inputs."""
+    recipe = Recipe()
+    train = as_table(
+        drawn_features(sources, recipe.features, recipe.snapshots(run_day, offsets), seed)[0]
+    )
+    medians = {row.feature_name: row.median for row in input_medians(train).collect()}
+    return DemandModel.fit(train, medians, recipe, forest, seed)
+
+
 def demand_model_train(
     spark: SparkSession,
     source: Source,
@@ -75,6 +106,9 @@ def demand_model_train(
     run_day: date = DEFAULT_RUN_DAY,
     offsets: Sequence[int] = TRAINING_OFFSETS,
     span: int = 1,
+    features: Sequence[str] = FEATURE_NAMES,
+    calendar_days: bool = False,
+    own_weekday: bool = False,
     seed: int = DEFAULT_SEED,
     forest: ForestSettings = DEFAULT_FOREST,
     output: str | None = None,
@@ -85,17 +119,62 @@ def demand_model_train(
     """
     if not offsets:
         return local_frame(spark, [], SEGMENT_ERROR_SCHEMA)
-    folder = output_folder(spark, output)
-    splits = build_splits(spark, source, Snapshots(run_day, offsets, span), seed)
+    recipe = Recipe(features, span, calendar_days, own_weekday)
+    splits = build_splits(spark, source, run_day, offsets, recipe, seed)
+    return _train_and_save(splits, run_day, forest, seed, output_folder(spark, output))[1]
+
+
+def selected_feature_training(
+    spark: SparkSession,
+    source: Source,
+    *,
+    feature_sets: Sequence[str] = tuple(FEATURE_SETS),
+    run_day: date = DEFAULT_RUN_DAY,
+    offsets: Sequence[int] = TRAINING_OFFSETS,
+    span: int = 1,
+    calendar_days: bool = False,
+    own_weekday: bool = False,
+    seed: int = DEFAULT_SEED,
+    forest: ForestSettings = DEFAULT_FOREST,
+    output: str | None = None,
+) -> DataFrame:
+    """Train the demand forest on several choices of features, and compare their errors.
+
+    A set is one of `FEATURE_SETS`, or feature names joined by `+`. Its CSV files and its model go
+    to the subfolder of `output` that has its name.
+    """
+    sources, folder = open_sources(spark, source), output_folder(spark, output)
+    recipes = {
+        name: Recipe(FEATURE_SETS.get(name) or name.split("+"), span, calendar_days, own_weekday)
+        for name in feature_sets
+    }
+
+    def compare(name: str) -> DataFrame:
+        splits = build_splits(spark, sources, run_day, offsets, recipes[name], seed)
+        model, errors = _train_and_save(splits, run_day, forest, seed, f"{folder}/{name}")
+        return errors.select(
+            F.lit(name).alias("feature_set"),
+            "segment",
+            F.lit(len(model.medians)).alias("input_count"),
+            F.lit(splits.train.count()).cast("long").alias("train_rows"),
+            *errors.drop("segment").columns,
+        )
+
+    return reduce(DataFrame.unionByName, map_concurrently(spark, compare, recipes))
+
+
+def _train_and_save(
+    splits: Splits, run_day: date, forest: ForestSettings, seed: int, folder: str
+) -> tuple[DemandModel, DataFrame]:
     splits.write_csv(folder, run_day)
     trial = Trial.prepare(splits)
-    model = trial.fit(span, forest, seed)
-    model.save(spark, folder, run_day)
-    return segment_errors(trial.predict_test(model))
+    model = trial.fit(forest, seed)
+    model.save(splits.train.sparkSession, folder, run_day)
+    return model, segment_errors(trial.predict_test(model))
 
 
-def publish_sku_errors(predicted_test: DataFrame, tables: ResultTables) -> DataFrame:
-    return tables.save(sku_errors(predicted_test).drop("snapshot_date"), "error")
+def error_table(predicted_test: DataFrame) -> DataFrame:
+    return sku_errors(predicted_test).drop("snapshot_date")
 
 
 def sku_error_table(
@@ -105,14 +184,18 @@ def sku_error_table(
     run_day: date = DEFAULT_RUN_DAY,
     offsets: Sequence[int] = TRAINING_OFFSETS,
     span: int = 1,
+    features: Sequence[str] = FEATURE_NAMES,
+    calendar_days: bool = False,
+    own_weekday: bool = False,
     seed: int = DEFAULT_SEED,
     forest: ForestSettings = DEFAULT_FOREST,
     output: str | None = None,
 ) -> DataFrame:
     """Publish the trained forest's mean absolute error for every SKU on the test day."""
-    trial = Trial.prepare(build_splits(spark, source, Snapshots(run_day, offsets, span), seed))
-    predicted = trial.predict_test(trial.fit(span, forest, seed))
-    return publish_sku_errors(predicted, ResultTables(spark, output))
+    recipe = Recipe(features, span, calendar_days, own_weekday)
+    trial = Trial.prepare(build_splits(spark, source, run_day, offsets, recipe, seed))
+    predicted = trial.predict_test(trial.fit(forest, seed))
+    return ResultTables(spark, output).save(error_table(predicted), "error")
 
 
 def absolute_error_forest(
@@ -131,9 +214,10 @@ def absolute_error_forest(
     Its leaves predict medians, so a few bulk orders do not lift the forecast for everything like
     them. Gaps take the training medians, also in the rows that are predicted.
     """
-    trial = Trial.prepare(build_splits(spark, source, Snapshots(run_day, offsets, span), seed))
+    recipe = Recipe(span=span)
+    trial = Trial.prepare(build_splits(spark, source, run_day, offsets, recipe, seed))
     settings = ForestSettings(tree_count, max_depth, "absolute_error")
-    model = DemandModel.fit(trial.splits.train, trial.train_medians, span, settings, seed)
+    model = DemandModel.fit(trial.splits.train, trial.train_medians, recipe, settings, seed)
     return model.predict(fill_target(trial.splits.test)).select(
         "sku",
         TARGET,
@@ -155,15 +239,14 @@ def saved_model_scoring(
     It is an error if `model_folder` holds no such model. Without a folder, a model is first
     trained on those days and saved to a new one.
     """
-    snapshots = Snapshots(run_day, range(YESTERDAY, days + 1))
-    history = None
+    sources, offsets = open_sources(spark, source), range(YESTERDAY, days + 1)
     if model_folder is None:
         model_folder = output_folder(spark, None)
-        training = snapshots.with_offsets(range(YESTERDAY + 1, days + 1))
-        history = training_history(spark, source, training)
-        trial = Trial.prepare(split_history(history, training, DEFAULT_SEED))
-        trial.fit(training.span, DEFAULT_FOREST, DEFAULT_SEED).save(spark, model_folder, run_day)
+        train_model(spark, sources, run_day=run_day, offsets=offsets[1:]).save(
+            spark, model_folder, run_day
+        )
     model = DemandModel.load(spark, model_folder, run_day)
-    if history is None:
-        history = feature_matrix(spark, source, replace(snapshots, span=model.span))
+    history = feature_matrix(
+        spark, sources, model.recipe.snapshots(run_day, offsets), model.recipe.features
+    )
     return sku_errors(model.predict(fill_target(history))).drop("mae")

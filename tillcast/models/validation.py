@@ -12,7 +12,7 @@ from tillcast.datasets.balance import DEFAULT_SEED, balance, random_number
 from tillcast.datasets.imputation import fill_target, input_medians, medians_by
 from tillcast.datasets.splits import build_splits
 from tillcast.features.matrix import feature_matrix
-from tillcast.features.registry import INPUT_COLUMNS, TARGET
+from tillcast.features.registry import TARGET, Recipe, inputs_of
 from tillcast.functions.literals import local_frame
 from tillcast.models.baselines import recent_average
 from tillcast.models.demand import DEFAULT_FOREST, DemandModel, ForestSettings
@@ -40,7 +40,8 @@ def demand_model_backtest(
     """Retrain and test the forest at several past dates, to see whether its error is stable.
 
     Each fold learns its trees and its fill values from strictly earlier dates. Its error stands
-    next to those of the mean training sales and of the recent-average forecast.
+    next to those of the mean training sales and of the recent-average forecast. A fold with no
+    earlier sale keeps its row, with only the last of these.
     """
     training = Snapshots(run_day, offsets, span)
     folds = training.with_offsets(test_offsets)
@@ -53,8 +54,8 @@ def demand_model_backtest(
 
     def run_fold(test_date: date) -> DataFrame:
         train = balanced.where(day < test_date)
-        model = DemandModel.fit(train, medians[test_date], span, forest, seed)
-        errors = _holdout_errors(model, train, history.where(day == test_date))
+        test = history.where(day == test_date)
+        errors = _holdout_errors(train, test, medians[test_date], span, forest, seed)
         return errors.select(F.lit(test_date).alias("test_date"), "*")
 
     return reduce(DataFrame.unionByName, map_concurrently(spark, run_fold, folds.dates))
@@ -84,12 +85,12 @@ def demand_model_tuning(
 
     def try_setting(setting: tuple[int, int]) -> Row:
         max_depth, tree_count = setting
-        model = DemandModel.fit(train, medians, span, ForestSettings(tree_count, max_depth), seed)
-        return _holdout_errors(model, train, history.where(held_out)).first()
+        forest = ForestSettings(tree_count, max_depth)
+        return _holdout_errors(train, history.where(held_out), medians, span, forest, seed).first()
 
     grid = sorted(set(product(depths, tree_counts)))
     results = dict(zip(grid, map_concurrently(spark, try_setting, grid), strict=True))
-    best = min(grid, key=lambda setting: results[setting].mae)
+    best = min(grid, key=lambda setting: results[setting].mae or 0)
     return local_frame(
         spark,
         [
@@ -115,23 +116,23 @@ def feature_importance(
 
     A price sweep means little if shuffling `web_price` makes no difference.
     """
-    splits = build_splits(spark, source, Snapshots(run_day, offsets, span), seed)
-    return permutation_importance(Trial.prepare(splits).fit(span, forest, seed), splits.test, seed)
+    splits = build_splits(spark, source, run_day, offsets, Recipe(span=span), seed)
+    return permutation_importance(Trial.prepare(splits).fit(forest, seed), splits.test, seed)
 
 
 def permutation_importance(model: DemandModel, rows: DataFrame, seed: int) -> DataFrame:
     """Pair each row with a donor by one random permutation, and swap in one input at a time."""
-    rows = materialize(fill_target(rows))
+    rows, inputs = materialize(fill_target(rows)), inputs_of(rows)
     own, donors = (
-        with_position(rows, [random_number(seed, purpose)], "position")
+        with_position(rows, [random_number(rows, seed, purpose)], "position")
         for purpose in ("own order", "donor order")
     )
-    donated = donors.select("position", F.struct(*INPUT_COLUMNS).alias("donor"))
+    donated = donors.select("position", F.struct(*inputs).alias("donor"))
     paired = model.predict(spread(own, "position").join(donated, "position"))
-    swaps = (f"if(feature_name = '{name}', donor.{name}, {name}) {name}" for name in INPUT_COLUMNS)
+    swaps = (f"if(feature_name = '{name}', donor.{name}, {name}) {name}" for name in inputs)
     shuffled = (
         paired.withColumnRenamed("prediction", "unshuffled")
-        .withColumn("feature_name", F.explode(F.lit(list(INPUT_COLUMNS))))
+        .withColumn("feature_name", F.explode(F.lit(inputs)))
         .selectExpr("feature_name", "unshuffled", TARGET, *swaps)
     )
     base_mae = model.predict(rows).agg(mean_absolute_error(F.col("prediction"))).first()[0]
@@ -147,12 +148,22 @@ def permutation_importance(model: DemandModel, rows: DataFrame, seed: int) -> Da
     )
 
 
-def _holdout_errors(model: DemandModel, train: DataFrame, test: DataFrame) -> DataFrame:
+def _holdout_errors(
+    train: DataFrame,
+    test: DataFrame,
+    medians: dict[str, float],
+    span: int,
+    forest: ForestSettings,
+    seed: int,
+) -> DataFrame:
     train_rows, mean_sales = fill_target(train).agg(F.count("*"), F.avg(TARGET)).first()
-    return model.predict(fill_target(test)).agg(
+    predicted = test.withColumn("prediction", F.lit(None).cast("double"))
+    if train_rows:
+        predicted = DemandModel.fit(train, medians, Recipe(span=span), forest, seed).predict(test)
+    return fill_target(predicted).agg(
         F.lit(train_rows).cast("long").alias("train_rows"),
         F.count("*").alias("test_rows"),
         mean_absolute_error(F.col("prediction")).alias("mae"),
-        mean_absolute_error(mean_sales).alias("constant_mae"),
-        mean_absolute_error(recent_average(model.span)).alias("naive_mae"),
+        mean_absolute_error(F.lit(mean_sales).cast("double")).alias("constant_mae"),
+        mean_absolute_error(recent_average(span)).alias("naive_mae"),
     )

@@ -9,18 +9,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.operators.skew import spread
+from tillcast.operators.skew import Lanes, spread
 from tillcast.snapshots import Snapshots
 
 SPAN = ("first_date", "last_date")
 
 
-def daily_grid(keys: DataFrame, parts: Sequence[DataFrame], snapshots: Snapshots) -> DataFrame:
+def daily_grid(
+    keys: DataFrame, parts: Sequence[DataFrame], snapshots: Snapshots, lanes: Lanes | None = None
+) -> DataFrame:
     """Every key on every `snapshot_date`, with the columns of all parts, null where one has no row.
 
     `keys` has one column, and a part has at most one row per key and date. Only the sparse parts
     are shuffled, all in one exchange; the empty days are generated afterwards. The result is
-    partitioned by key, so joins and windows on the key need no further shuffle.
+    partitioned by key, so joins and windows on the key need no further shuffle. With `lanes`, a
+    key's rows are copied to each of its lanes, and the result is partitioned by key and lane.
     """
     (key,) = keys.columns
     # Having no date of its own, a key's row is repeated for all dates below.
@@ -29,21 +32,24 @@ def daily_grid(keys: DataFrame, parts: Sequence[DataFrame], snapshots: Snapshots
         rows = rows.unionByName(part, allowMissingColumns=True)
     day = F.col("snapshot_date")
     figures = [name for name in rows.columns if name not in (key, "snapshot_date")]
+    rows, partitioning = (lanes.copy(rows), [key, "_lane"]) if lanes else (rows, [key])
     return (
-        snapshots.on_dates_between(spread(rows, key), day, day)
-        .groupBy(key, "snapshot_date")
+        snapshots.on_dates_between(spread(rows, *partitioning), day, day)
+        .groupBy(*partitioning, "snapshot_date")
         .agg(*(F.expr(f"max({name}) AS {name}") for name in figures))
         .where("_wanted")
         .drop("_wanted")
     )
 
 
-def join_spans(grid: DataFrame, spans: DataFrame, key: str) -> DataFrame:
-    """Left-join to each row of a grid the rows of `spans` that cover its key and date."""
+def join_spans(grid: DataFrame, spans: DataFrame, *keys: str) -> DataFrame:
+    """Left-join to each row of a grid the rows of `spans` that cover its keys and date."""
     if "first_date" not in spans.columns:
-        return grid.join(spans, key, "left")
-    covers = (F.col(key) == F.col("_key")) & F.col("snapshot_date").between(*map(F.col, SPAN))
-    return grid.join(spans.withColumnRenamed(key, "_key"), covers, "left").drop("_key", *SPAN)
+        return grid.join(spans, list(keys), "left")
+    theirs = {key: f"_span_{key}" for key in keys}
+    covers = [F.col(key) == F.col(theirs[key]) for key in keys]
+    covers.append(F.col("snapshot_date").between(*map(F.col, SPAN)))
+    return grid.join(spans.withColumnsRenamed(theirs), covers, "left").drop(*theirs.values(), *SPAN)
 
 
 def span_days(spans: DataFrame, snapshots: Snapshots) -> DataFrame:

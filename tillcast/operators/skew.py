@@ -62,9 +62,16 @@ class Lanes:
     def copy(self, rows: DataFrame) -> DataFrame:
         return self._with_lane(rows, F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
 
+    def share_out(self, copies: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Turn copied rows into dealt ones, by keeping each in one of its lanes."""
+        is_home = F.col("_lane") == F.pmod(F.xxhash64(*by), F.col("_lanes"))
+        return self._counted(copies).where(is_home).select(copies.columns)
+
     def _with_lane(self, rows: DataFrame, lane: Column) -> DataFrame:
-        counted = rows.join(self._hot, self._is_hot, "left").fillna({"_lanes": 1})
-        return counted.select(*rows.columns, lane.alias("_lane"))
+        return self._counted(rows).select(*rows.columns, lane.alias("_lane"))
+
+    def _counted(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._hot, self._is_hot, "left").fillna({"_lanes": 1})
 
 
 def salted_join(

@@ -2,8 +2,9 @@
 
 import hashlib
 import logging
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date, timedelta
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,63 +12,137 @@ from pyspark.sql import functions as F
 
 from tillcast.datasets.balance import DEFAULT_SEED
 from tillcast.datasets.splits import Splits, build_splits, csv_path
-from tillcast.features.registry import TARGET
+from tillcast.features.registry import FEATURE_NAMES, TARGET, Recipe
+from tillcast.functions.literals import local_frame
 from tillcast.models.demand import DEFAULT_FOREST, DemandModel, ForestSettings, model_path
 from tillcast.models.errors import segment_errors
-from tillcast.models.training import Trial, publish_sku_errors
-from tillcast.pricing.optimal import best_prices, model_sweep, publish_elasticity
-from tillcast.snapshots import DEFAULT_RUN_DAY, TRAINING_OFFSETS, Snapshots
+from tillcast.models.training import Trial, error_table
+from tillcast.pricing.audit import curve_shapes, flat_share
+from tillcast.pricing.optimal import best_prices, elasticity_table, model_sweep
+from tillcast.session import map_concurrently
+from tillcast.snapshots import DEFAULT_RUN_DAY, HISTORY_DAYS, TRAINING_OFFSETS, YESTERDAY
 from tillcast.sources.tables import Source, Sources, open_sources
 from tillcast.storage import files
-from tillcast.storage.outputs import version_of
-from tillcast.storage.results import ResultTables
+from tillcast.storage.outputs import finish_swaps, version_of
+from tillcast.storage.results import FIXED_TABLES, Destination, Release
+from tillcast.storage.warehouse import CATALOG_PREFIX, DestinationChoice, open_destination
 from tillcast.storage.workspace import cached, output_folder
 
 log = logging.getLogger(__name__)
 
 SEGMENT_ERROR_TABLE = "segment_error"
+WORRYING_FLAT_SHARE = 0.5
+
+# A column of each published table whose sum does not depend on the model.
+CONTROL_COLUMNS = {"elasticity": "web_price", "optimal": "candidate_count", "error": TARGET}
+
+
+class FlatCurves(RuntimeError):
+    """Too many demand curves ignore the price for the prices to be published."""
 
 
 def nightly_repricing_run(
     spark: SparkSession,
     source: Source,
     *,
-    run_day: date = DEFAULT_RUN_DAY,
+    run_day: date | None = None,
     offsets: Sequence[int] = TRAINING_OFFSETS,
     span: int = 1,
+    features: Sequence[str] = FEATURE_NAMES,
+    calendar_days: bool = False,
+    own_weekday: bool = False,
     seed: int = DEFAULT_SEED,
     forest: ForestSettings = DEFAULT_FOREST,
+    max_flat_share: float = 1.0,
     output: str | None = None,
+    destination: DestinationChoice = None,
     rebuild: bool = False,
 ) -> DataFrame:
     """Run everything from raw sources to published prices, and report what was written.
 
-    Writes the train and test CSV files and the model under the run day's date, and replaces the
-    error, elasticity and optimal price tables. A failure is raised and leaves every output whole.
-    A restart with the same arguments reuses the finished stages, unless told to `rebuild`.
+    Writes the train and test CSV files and the model to `output`, under the run day's date. The
+    error, elasticity and optimal price tables go live together, there or in the `destination`,
+    which must come with a run day. They are withheld if over `max_flat_share` of the demand curves
+    are flat. A failure is raised and leaves the earlier run in use. A restart with the same
+    arguments reuses the finished stages, unless told to `rebuild`.
     """
-    sources = open_sources(spark, source)
+    if destination and run_day is None:
+        raise ValueError("a run day must be given to publish to a destination")
+    sources, folder = open_sources(spark, source), output_folder(spark, output)
     sources.check_schemas()
-    training = Snapshots(run_day, offsets, span)
-    run = NightlyRun(sources, training, seed, forest, output_folder(spark, output))
+    recipe = Recipe(features, span, calendar_days, own_weekday)
+    settings = RunSettings(run_day or DEFAULT_RUN_DAY, sorted(set(offsets)), recipe, seed, forest)
+    run = NightlyRun(
+        sources, settings, folder, open_destination(spark, destination, folder), max_flat_share
+    )
     run.execute(rebuild)
     return run.report()
 
 
+def warehouse_result_publish(
+    spark: SparkSession,
+    source: Source,
+    *,
+    run_day: date = DEFAULT_RUN_DAY,
+    nights: int = 2,
+    days: int = HISTORY_DAYS,
+    forest: ForestSettings = DEFAULT_FOREST,
+    output: str | None = None,
+    destination: DestinationChoice = f"{CATALOG_PREFIX}default",
+) -> DataFrame:
+    """Publish the last few nights' runs in turn to named tables, and check each by reading it back.
+
+    All runs learn from the same first date, `days` before the last run day. Returns each table's
+    counts and control total as its readers saw them after each run.
+    """
+    sources, folder, checks = open_sources(spark, source), output_folder(spark, output), []
+    tables = open_destination(spark, destination, folder)
+    for nights_ago in reversed(range(nights)):
+        night, offsets = (
+            run_day - timedelta(nights_ago), range(YESTERDAY + 1, days - nights_ago + 1)
+        )
+        options = {"forest": forest, "output": folder, "destination": destination}
+        nightly_repricing_run(spark, sources, run_day=night, offsets=offsets, **options)
+        for mode, column in CONTROL_COLUMNS.items():
+            figures = (
+                F.count("*"), F.count_distinct("sku"), F.zeroifnull(F.sum(column)).cast("double")
+            )
+            checks.append((night, mode, *tables.read(mode).agg(*figures).first()))
+    schema = (
+        "run_day date, save_mode string, row_count bigint, sku_count bigint, control_total double"
+    )
+    return local_frame(spark, checks, schema)
+
+
+@dataclass(frozen=True)
+class RunSettings:
+    """All that decides a run's outputs, besides its sources."""
+
+    run_day: date
+    offsets: Sequence[int]
+    recipe: Recipe
+    seed: int
+    forest: ForestSettings
+
+
 class NightlyRun:
     """The stages of one run. Each can start from what the earlier ones have written."""
 
     def __init__(
-        self, sources: Sources, training: Snapshots, seed: int, forest: ForestSettings, folder: str
+        self,
+        sources: Sources,
+        settings: RunSettings,
+        folder: str,
+        tables: Destination,
+        max_flat_share: float,
     ) -> None:
         self.spark = sources.spark
         self.sources = sources
-        self.training = training
-        self.run_day = training.run_day
-        self.seed = seed
-        self.forest = forest
+        self.settings = settings
+        self.run_day = settings.run_day
         self.folder = folder
-        self.tables = ResultTables(self.spark, folder)
+        self.tables = tables
+        self.max_flat_share = max_flat_share
 
     def execute(self, rebuild: bool = False) -> None:
         """Run the stages that are not finished.
@@ -75,49 +150,50 @@ class NightlyRun:
         A stage's receipt is named after the run's arguments and the versions of all outputs up to
         its own. It is thus found only while those outputs are still the ones this run wrote.
         """
-        csv_paths = [csv_path(self.folder, self.run_day, name) for name in ("train", "test")]
-        error_paths = [self.tables.path("error"), self.tables.path("other", SEGMENT_ERROR_TABLE)]
-        stages: list[tuple[Callable[[], None], list[str]]] = [
-            (self.write_splits, csv_paths),
-            (self.train, [model_path(self.folder, self.run_day)]),
-            (self.evaluate, error_paths),
-            (self.sweep, [self.tables.path("elasticity")]),
-            (self.choose_prices, [self.tables.path("optimal")]),
-        ]
-        outputs: list[str] = []
-        for stage, paths in stages:
-            outputs += paths
-            if not rebuild and files.exists(self.spark, self._receipt(outputs)):
+        finish_swaps(self.spark, self.folder)
+        for number, stage in enumerate((self.write_splits, self.train, self.publish), start=1):
+            if not rebuild and files.exists(self.spark, self._receipt(number)):
                 log.info("stage %s is already finished", stage.__name__)
                 continue
             log.info("running stage %s", stage.__name__)
             stage()
-            files.write_note(self.spark, self._receipt(outputs), stage.__name__)
+            files.write_note(self.spark, self._receipt(number), stage.__name__)
 
     def write_splits(self) -> None:
-        self._splits = build_splits(self.spark, self.sources, self.training, self.seed)
+        offsets, recipe, seed = self.settings.offsets, self.settings.recipe, self.settings.seed
+        self._splits = build_splits(self.spark, self.sources, self.run_day, offsets, recipe, seed)
         self._splits.write_csv(self.folder, self.run_day)
 
     def train(self) -> None:
-        self._model = self._trial.fit(self.training.span, self.forest, self.seed)
+        self._model = self._trial.fit(self.settings.forest, self.settings.seed)
         self._model.save(self.spark, self.folder, self.run_day)
 
-    def evaluate(self) -> None:
-        with cached(self._trial.predict_test(self._model)) as predicted:
-            publish_sku_errors(predicted, self.tables)
-            segments = self.tables.save(segment_errors(predicted), "other", SEGMENT_ERROR_TABLE)
+    def publish(self) -> None:
+        model, parts = self._model, (self.evaluate, self.choose_prices)
+        with self.tables.publishing() as release:
+            map_concurrently(self.spark, lambda add_part: add_part(model, release), parts)
+
+    def evaluate(self, model: DemandModel, release: Release) -> None:
+        with cached(self._trial.predict_test(model)) as predicted:
+            release.save(error_table(predicted), "error")
+            segments = release.save(segment_errors(predicted), "other", SEGMENT_ERROR_TABLE)
         for row in segments.collect():
             log.info("mean absolute error on '%s' sales: %.4f", row.segment, row.mae)
 
-    def sweep(self) -> None:
-        publish_elasticity(model_sweep(self.sources, self._model, self.run_day), self.tables)
-
-    def choose_prices(self) -> None:
-        self.tables.save(best_prices(self.tables.read("elasticity")), "optimal")
+    def choose_prices(self, model: DemandModel, release: Release) -> None:
+        curves = release.save(
+            elasticity_table(model_sweep(self.sources, model, self.run_day)), "elasticity"
+        )
+        share = flat_share(curve_shapes(curves)) or 0.0
+        finding = f"{share:.0%} of the demand curves ignore the price"
+        if share > self.max_flat_share:
+            raise FlatCurves(finding)
+        log.log(logging.WARNING if share > WORRYING_FLAT_SHARE else logging.INFO, finding)
+        release.save(best_prices(curves), "optimal")
 
     def report(self) -> DataFrame:
         """The rows and distinct SKUs of each output; for 'train', only the SKUs that sold."""
-        splits = Splits.read_csv(self.spark, self.folder, self.run_day)
+        splits = Splits.read_csv(self.spark, self.folder, self.run_day, self.settings.recipe)
         outputs = {
             "train": splits.train.withColumn("sku", F.when(F.col(TARGET) > 0, F.col("sku"))),
             "test": splits.test,
@@ -135,7 +211,7 @@ class NightlyRun:
 
     @cached_property
     def _splits(self) -> Splits:
-        return Splits.read_csv(self.spark, self.folder, self.run_day)
+        return Splits.read_csv(self.spark, self.folder, self.run_day, self.settings.recipe)
 
     @cached_property
     def _trial(self) -> Trial:
@@ -145,8 +221,13 @@ class NightlyRun:
     def _model(self) -> DemandModel:
         return DemandModel.load(self.spark, self.folder, self.run_day)
 
-    def _receipt(self, outputs: Sequence[str]) -> str:
-        versions = [version_of(self.spark, path) for path in outputs]
-        identity = repr((self.sources.location, self.training, self.seed, self.forest, versions))
+    def _receipt(self, stages: int) -> str:
+        csv_paths = (csv_path(self.folder, self.run_day, name) for name in ("train", "test"))
+        versions = (
+            (version_of(self.spark, path) for path in csv_paths),
+            [version_of(self.spark, model_path(self.folder, self.run_day))],
+            map(self.tables.version, FIXED_TABLES),
+        )
+        identity = repr((self.sources.location, self.settings, *map(list, versions[:stages])))
         digest = hashlib.sha256(identity.encode()).hexdigest()
         return f"{self.folder}/_stages/{self.run_day}/{digest}.json"

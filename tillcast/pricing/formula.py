@@ -9,9 +9,8 @@ from tillcast.features.competitors import quoted_price_counts, usual_prices
 from tillcast.features.prices import prices_on
 from tillcast.features.sales import item_units
 from tillcast.functions.dates import within_days
-from tillcast.functions.prices import MONEY_TOLERANCE
 from tillcast.operators.skew import spread
-from tillcast.pricing.sweep import OUTCOME_COLUMNS, sweep_prices
+from tillcast.pricing.sweep import OUTCOME_COLUMNS, lowest_best_step, sweep_prices
 from tillcast.snapshots import DEFAULT_RUN_DAY, YESTERDAY, Snapshots
 from tillcast.sources.tables import Source, Sources, open_sources
 
@@ -68,7 +67,7 @@ def formula_optimal_price(
     """Pick each listed item's most profitable price under the formula; the lowest one on a tie."""
     current = _item_max(F.when(F.col("step") == 0, F.col("profit")))
     sweep = formula_price_sweep(spark, source, run_day=run_day)
-    best = _lowest_best_step(sweep.withColumn("current_profit", current))
+    best = lowest_best_step(sweep.withColumn("current_profit", current), "item_id")
     return best.select("item_id", "sku", "step", "base_price", *OUTCOME_COLUMNS, "current_profit")
 
 
@@ -87,9 +86,8 @@ def competitor_capped_price(
     cap = F.col("price_cap")
     allowed = (F.col("step") == 0) | cap.isNull() | (F.col("web_price") <= cap + CAP_TOLERANCE)
     forgone = _item_max(F.col("profit")) - F.col("profit")
-    return _lowest_best_step(sweep.withColumn("forgone_profit", forgone).where(allowed)).select(
-        "item_id", "price_cap", "step", *OUTCOME_COLUMNS, "forgone_profit"
-    )
+    best = lowest_best_step(sweep.withColumn("forgone_profit", forgone).where(allowed), "item_id")
+    return best.select("item_id", "price_cap", "step", *OUTCOME_COLUMNS, "forgone_profit")
 
 
 def _is_recent(time: str, run_day: date) -> Column:
@@ -99,10 +97,3 @@ def _is_recent(time: str, run_day: date) -> Column:
 
 def _item_max(value: Column) -> Column:
     return F.max(value).over(Window.partitionBy("item_id"))
-
-
-def _lowest_best_step(sweep: DataFrame) -> DataFrame:
-    is_best = _item_max(F.col("profit")) - F.col("profit") <= MONEY_TOLERANCE
-    place = F.row_number().over(Window.partitionBy("item_id").orderBy("step"))
-    best = sweep.withColumn("is_best", is_best).where("is_best")
-    return best.withColumn("place", place).where(F.col("place") == 1)

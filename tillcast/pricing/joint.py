@@ -5,22 +5,24 @@ instead. They split evenly over the SKU's categories, and within one go to its p
 to their demand today. There they are put off by a raised price just as the peer's own shoppers
 are. The shop keeps the margin of those who buy, so a rise can pay for the category where it would
 not for the SKU alone. What it pays depends on the peers' prices, so all SKUs answer each other's
-last choice, pass after pass, for as long as the total profit grows.
+last choice, pass after pass, until none of them could add to the total profit. Moving together they
+can overshoot; such a pass is taken back, and tried again with only half of them moving.
 
 Every sum over a SKU's peers is the category's total less its own part, so SKUs are never paired.
 """
 
 import logging
 from datetime import date
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.features.categories import category_listings
 from tillcast.functions.prices import MONEY_TOLERANCE
-from tillcast.models.training import ModelChoice, resolve_model
+from tillcast.models.training import ModelChoice
 from tillcast.operators.skew import salted_join, spread
-from tillcast.pricing.curves import elastic_curves
+from tillcast.pricing.elastic import elastic_curves
 from tillcast.snapshots import DEFAULT_RUN_DAY
 from tillcast.sources.tables import Source, open_sources
 from tillcast.storage.workspace import as_table
@@ -30,8 +32,12 @@ log = logging.getLogger(__name__)
 # Peers that are expected to sell no more than this attract nobody.
 _NO_DEMAND = 1e-6
 
-# A pass has to raise the total profit by more than this share to be kept.
-_WORTHWHILE_GAIN = 1e-4
+# Prices are settled once all single moves together would add less than this share of the profit.
+_NEGLIGIBLE_GAIN = 1e-5
+
+
+class UnsettledPrices(RuntimeError):
+    """The prices were still moving at the safety limit on passes."""
 
 
 def joint_category_pricing(
@@ -41,7 +47,7 @@ def joint_category_pricing(
     model: ModelChoice = None,
     run_day: date = DEFAULT_RUN_DAY,
     diversion: float = 0.3,
-    max_passes: int = 10,
+    max_passes: int = 100,
 ) -> DataFrame:
     """Reprice listed SKUs that share menu categories together, allowing for diverted demand.
 
@@ -49,9 +55,12 @@ def joint_category_pricing(
     `diversion` is the share of a SKU's lost units that go to its peers. Each SKU with both prices
     gets its `step`, the units it is expected to sell on its own and to gain from peers, and its
     `profit` on both. `solo_step` and `solo_profit` show what pricing each SKU alone would give.
+    It is an error if the prices have not settled after `max_passes`.
     """
     sources = open_sources(spark, source)
-    curves = elastic_curves(sources, resolve_model(sources, model, run_day), run_day)
+    curves = elastic_curves(sources, model, run_day).selectExpr(
+        "sku", "step", "base_price", "web_price", "predicted_sales AS expected_sales"
+    )
     return price_jointly(curves, category_listings(sources), diversion, max_passes)
 
 
@@ -73,19 +82,35 @@ def price_jointly(
     members = as_table(_memberships(curves, listings))
 
     no_peers = {"uplift": F.lit(0.0), "peer_margin": F.lit(0.0)}
-    solo = best = _respond(curves.withColumns(no_peers), members)
-    best_total = _total_profit(best)
-    for number in range(1, max_passes + 1):
-        answer = _respond(curves.join(best.select("sku", *no_peers), "sku"), members)
-        total = _total_profit(answer)
-        log.info("pass %d takes the total profit from %.2f to %.2f", number, best_total, total)
-        if total <= best_total + _WORTHWHILE_GAIN * abs(best_total):
+    solo = current = _outcomes(_best_offers(curves.withColumns(no_peers)), members)
+    total, moving_share = _total_profit(current), 1.0
+    for number in count(1):
+        situation = current.select("sku", F.col("step").alias("held_step"), *no_peers)
+        answers = as_table(_answers(curves.join(situation, "sku")))
+        gain, keenest = answers.agg(F.zeroifnull(F.sum("gain")), F.max_by("sku", "gain")).first()
+        if gain <= _NEGLIGIBLE_GAIN * abs(total):
             break
-        best, best_total = answer, total
+        if number > max_passes:
+            raise UnsettledPrices(f"after {max_passes} passes, moves worth {gain:.2f} remain")
+        # One SKU moving alone always raises the total, so halving the movers ends in a gain.
+        lot = F.xxhash64("sku", F.lit(number)) / 2.0**64 + 0.5
+        moves = (lot <= moving_share) | (F.col("sku") == keenest)
+        steps = answers.select(
+            "sku", F.when(moves, F.col("step")).otherwise(F.col("held_step")).alias("step")
+        )
+        tried = _outcomes(curves.join(steps, ["sku", "step"]), members)
+        tried_total = _total_profit(tried)
+        log.info(
+            "pass %d would take the total profit from %.2f to %.2f", number, total, tried_total
+        )
+        if tried_total > total:
+            current, total = tried, tried_total
+        else:
+            moving_share /= 2
 
     alone = solo.selectExpr("sku", "step AS solo_step", "profit AS solo_profit")
     figures = ("base_price", "web_price", "expected_sales", "gained_sales", "profit")
-    return best.select("sku", "step", *figures).join(alone, "sku")
+    return current.select("sku", "step", *figures).join(alone, "sku")
 
 
 def _memberships(curves: DataFrame, listings: DataFrame) -> DataFrame:
@@ -105,18 +130,42 @@ def _memberships(curves: DataFrame, listings: DataFrame) -> DataFrame:
     return counted.select("sku", "nav_category_id", flow.alias("flow"))
 
 
-def _respond(offers: DataFrame, members: DataFrame) -> DataFrame:
-    """Pick each SKU's step that adds most to the total profit, and see what all picks bring.
+def _gained_sales() -> Column:
+    return F.col("expected_sales") * F.col("uplift")
+
+
+def _profit() -> Column:
+    return (F.col("expected_sales") + _gained_sales()) * F.col("margin")
+
 
-    The peers' picks reach a SKU as `uplift`, the units it gains per unit it sells anyway, and as
+def _worth() -> Column:
+    """What a SKU's step adds to the total profit while its peers keep theirs.
+
+    Their steps reach it as `uplift`, the units it gains per unit it sells anyway, and as
     `peer_margin`, what they earn per shopper it sends them.
     """
-    gained = F.col("expected_sales") * F.col("uplift")
-    profit = (F.col("expected_sales") + gained) * F.col("margin")
-    worth = F.rint((profit + F.col("diverted") * F.col("peer_margin")) / MONEY_TOLERANCE)
-    place = F.row_number().over(Window.partitionBy("sku").orderBy(worth.desc(), "step"))
-    ranked = offers.withColumn("place", place).drop("uplift", "peer_margin")
-    picks = as_table(ranked.where(F.col("place") == 1).drop("place"))
+    worth = _profit() + F.col("diverted") * F.col("peer_margin")
+    return F.rint(worth / MONEY_TOLERANCE) * MONEY_TOLERANCE
+
+
+def _best_offers(offers: DataFrame) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("sku").orderBy(_worth().desc(), "step"))
+    return offers.withColumn("place", place).where(F.col("place") == 1).drop("place")
+
+
+def _answers(offers: DataFrame) -> DataFrame:
+    """Each SKU's best `step`, and its `gain` over the `held_step`."""
+    held = F.max(
+        F.when(F.col("step") == F.col("held_step"), _worth())
+    ).over(Window.partitionBy("sku"))
+    return _best_offers(offers.withColumn("gain", _worth() - held)).select(
+        "sku", "step", "held_step", "gain"
+    )
+
+
+def _outcomes(picks: DataFrame, members: DataFrame) -> DataFrame:
+    """What one step per SKU brings each of them, with its peers' effects."""
+    picks = as_table(picks.drop("uplift", "peer_margin"))
     peers = _with_peer_sums(
         members.join(picks, "sku"),
         inflow=F.col("diverted") * F.col("flow"),
@@ -127,7 +176,7 @@ def _respond(offers: DataFrame, members: DataFrame) -> DataFrame:
         F.sum(F.col("flow") * F.col("earnings")).alias("peer_margin"),
     )
     outcomes = picks.join(effects, "sku", "left").fillna(0.0, ["uplift", "peer_margin"])
-    return as_table(outcomes.withColumns({"gained_sales": gained, "profit": profit}))
+    return as_table(outcomes.withColumns({"gained_sales": _gained_sales(), "profit": _profit()}))
 
 
 def _with_peer_sums(members: DataFrame, **values: Column) -> DataFrame:

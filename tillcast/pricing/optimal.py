@@ -5,10 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.features.matrix import scoring_feature_matrix
-from tillcast.features.registry import INPUT_COLUMNS, VARIANT_COLUMNS
+from tillcast.features.registry import VARIANT_COLUMNS, inputs_of
 from tillcast.models.demand import ForestSettings
-from tillcast.models.training import ModelChoice, resolve_model, train_model
+from tillcast.models.training import ModelChoice, resolve_model, scoring_rows, train_model
 from tillcast.operators.skew import spread
 from tillcast.pricing.sweep import OUTCOME_COLUMNS, sweep_prices
 from tillcast.snapshots import DEFAULT_RUN_DAY
@@ -19,13 +18,13 @@ from tillcast.storage.results import ResultTables
 def model_sweep(sources: Sources, model: ModelChoice, run_day: date) -> DataFrame:
     """Sweep yesterday's feature rows of the listed SKUs."""
     model = resolve_model(sources, model, run_day)
-    rows = scoring_feature_matrix(sources.spark, sources, run_day=run_day, span=model.span)
-    return sweep_prices(spread(rows, "sku", *VARIANT_COLUMNS), model)
+    rows = scoring_rows(sources, model, run_day)
+    variants = (name for name in VARIANT_COLUMNS if name in rows.columns)
+    return sweep_prices(spread(rows, "sku", *variants), model)
 
 
-def publish_elasticity(sweep: DataFrame, tables: ResultTables) -> DataFrame:
-    curves = sweep.select("sku", "step", *INPUT_COLUMNS, "predicted_sales", "profit")
-    return tables.save(curves, "elasticity")
+def elasticity_table(sweep: DataFrame) -> DataFrame:
+    return sweep.select("sku", "step", *inputs_of(sweep), "predicted_sales", "profit")
 
 
 def best_prices(sweep: DataFrame) -> DataFrame:
@@ -58,7 +57,7 @@ def price_sweep(
     Gaps take the model's training medians for predicting, and stay gaps in the table.
     """
     sweep = model_sweep(open_sources(spark, source), model, run_day)
-    return publish_elasticity(sweep, ResultTables(spark, output))
+    return ResultTables(spark, output).save(elasticity_table(sweep), "elasticity")
 
 
 def optimal_price_table(

@@ -2,9 +2,11 @@
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.prices import MONEY_TOLERANCE
+
 # A step is one percent of the current price.
 LAST_STEP = 100
 
@@ -18,15 +20,24 @@ class Demand(Protocol):
         """Add a `prediction` column to the rows."""
 
 
-def sweep_prices(rows: DataFrame, demand: Demand) -> DataFrame:
+def sweep_prices(rows: DataFrame, demand: Demand, whole_units: bool = True) -> DataFrame:
     """Repeat each row for every `step`, with the raised `web_price` and what it would bring.
 
-    Adds the raw `prediction`, `predicted_sales` in whole units, and `profit` over `base_price`.
-    The repeats are generated inside each task, so they are never joined or shuffled.
+    Adds the raw `prediction`, `predicted_sales`, by default rounded down, and `profit` over
+    `base_price`. The repeats are generated inside each task, so they are never joined or shuffled.
     """
     steps = rows.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(LAST_STEP))))
     raised = steps.withColumn("web_price", F.col("web_price") * (1 + F.col("step") / 100))
-    units = F.floor("prediction")
+    units = F.floor("prediction") if whole_units else F.col("prediction")
     # Adding 0 turns the -0.0 of no units at a loss into 0.0.
     profit = units * (F.col("web_price") - F.col("base_price")) + 0.0
     return demand.predict(raised).withColumns({"predicted_sales": units, "profit": profit})
+
+
+def lowest_best_step(sweep: DataFrame, key: str) -> DataFrame:
+    """Each key's row at the lowest step whose profit is the highest, up to rounding noise."""
+    curve = Window.partitionBy(key)
+    is_best = F.max("profit").over(curve) - F.col("profit") <= MONEY_TOLERANCE
+    best = sweep.withColumn("is_best", is_best).where("is_best")
+    ranked = best.withColumn("place", F.row_number().over(curve.orderBy("step")))
+    return ranked.where(F.col("place") == 1).select(sweep.columns)

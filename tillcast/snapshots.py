@@ -76,6 +76,11 @@ class Snapshots:
         """Each trailing window's nearest and farthest day, counted back from a snapshot date."""
         return {name: (2, 1 + spans * self.span) for name, spans in TRAILING_WINDOWS.items()}
 
+    @property
+    def reach(self) -> int:
+        """How many days before a snapshot date its longest window begins."""
+        return max(farthest for _, farthest in self.trailing_lags.values())
+
     def contains(self, day: Column) -> Column:
         """Whether a date is a snapshot date, in a form that a scan can prune by."""
         in_range = day.between(self.first, self.last)

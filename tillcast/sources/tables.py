@@ -48,6 +48,10 @@ class Sources:
             self._opened[name] = self._open_table(name).select(columns)
         return self._opened[name]
 
+    def fetch(self, name: str, condition: str) -> DataFrame:
+        """The rows that meet a plain SQL condition, in which columns are written as `{column}`."""
+        return self[name].where(condition.format_map({each: each for each in SCHEMAS[name].names}))
+
     def check_schemas(self) -> None:
         """Open all nine tables now, so that a broken one stops a job before it writes."""
         map_concurrently(self.spark, self.__getitem__, SCHEMAS)

@@ -1,5 +1,6 @@
-"""Replacing a whole output so that nobody ever reads half of it."""
+"""Replacing whole outputs, one or several together, so that nobody ever reads half of one."""
 
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,24 +11,72 @@ from tillcast.storage import files
 
 _VERSION_NOTE = "_version.json"
 
+# Threads that share a folder must not take each other's swaps for abandoned ones.
+_SWAPPING = threading.RLock()
+
 
 @contextmanager
-def replacing(spark: SparkSession, path: str) -> Iterator[str]:
-    """Give a draft path to write a folder to, and swap it in for `path` if the block succeeds.
+def replacing_together(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give a draft folder, and if the block succeeds, swap all outputs written there into `folder`.
 
-    A failure leaves the earlier output in use. Nothing is deleted: the earlier output moves to
-    `_previous` next to it, from where it can be restored or expired.
+    A failure, also during the swap, leaves all earlier outputs in use. If the process dies during
+    the swap, `finish_swaps` completes it. Nothing is deleted: earlier outputs move to `_previous`,
+    from where they can be restored or expired.
     """
-    parent, _, name = path.rpartition("/")
     version = uuid.uuid4().hex
-    draft = f"{parent}/_drafts/{version}/{name}"
-    yield draft
-    files.write_note(spark, f"{draft}/{_VERSION_NOTE}", version)
-    if files.exists(spark, path):
-        files.rename(spark, path, f"{parent}/_previous/{version}/{name}")
-    files.rename(spark, draft, path)
+    drafts = f"{folder}/_drafts/{version}"
+    yield drafts
+    for name in files.list_names(spark, drafts):
+        files.write_note(spark, f"{drafts}/{name}/{_VERSION_NOTE}", version)
+    with _SWAPPING:
+        finish_swaps(spark, folder)
+        _swap(spark, folder, version)
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """`replacing_together` for one output: gives the draft path to write its folder to."""
+    folder, _, name = path.rpartition("/")
+    with replacing_together(spark, folder) as drafts:
+        yield f"{drafts}/{name}"
+
+
+def finish_swaps(spark: SparkSession, folder: str) -> None:
+    """Complete what a dead writer has left half swapped. Only the next writer may call this."""
+    with _SWAPPING:
+        for note in files.list_names(spark, f"{folder}/_swaps", ".json"):
+            version = note.removesuffix(".json")
+            for path, new_path in _remaining_moves(spark, folder, version):
+                files.rename(spark, path, new_path)
+            _close_swap(spark, folder, version)
 
 
 def version_of(spark: SparkSession, path: str) -> str | None:
     """A token that changes whenever the output is replaced; None if it was never written."""
     return files.read_note(spark, f"{path}/{_VERSION_NOTE}")
+
+
+def _swap(spark: SparkSession, folder: str, version: str) -> None:
+    files.write_note(spark, f"{folder}/_swaps/{version}.json", "under way")
+    undo = []
+    try:
+        for path, new_path in _remaining_moves(spark, folder, version):
+            files.rename(spark, path, new_path)
+            undo.append((new_path, path))
+    except Exception:
+        for path, old_path in reversed(undo):
+            files.rename(spark, path, old_path)
+        _close_swap(spark, folder, version)
+        raise
+    _close_swap(spark, folder, version)
+
+
+def _remaining_moves(spark: SparkSession, folder: str, version: str) -> Iterator[tuple[str, str]]:
+    for name in files.list_names(spark, f"{folder}/_drafts/{version}"):
+        if files.exists(spark, f"{folder}/{name}"):
+            yield f"{folder}/{name}", f"{folder}/_previous/{version}/{name}"
+        yield f"{folder}/_drafts/{version}/{name}", f"{folder}/{name}"
+
+
+def _close_swap(spark: SparkSession, folder: str, version: str) -> None:
+    files.rename(spark, f"{folder}/_swaps/{version}.json", f"{folder}/_previous/{version}.json")

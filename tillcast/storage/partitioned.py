@@ -4,8 +4,9 @@ A load reads and writes only the partitions it touches. Each table expects one w
 and any Parquet reader can read it.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +17,9 @@ from tillcast.storage.workspace import cached
 
 Partition = date | int
 
-ROWS_PER_BUCKET = 5_000_000
-MIN_BUCKETS, MAX_BUCKETS = 8, 4_096
-
 
 class PartitionedTable:
-    """A Parquet folder, split by one column that has few values: a date or a key bucket."""
+    """A Parquet folder, split by one column that has few values, such as a date."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, partition_by: str
@@ -39,13 +37,18 @@ class PartitionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(self.schema.names)
 
-    def replace(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Make the rows the whole content of these partitions, emptying those without rows."""
         before = {each: files.list_names(self.spark, each) for each in self._folders(partitions)}
         self._overwrite(rows)
-        for folder, names in before.items():
-            if files.list_names(self.spark, folder) == names:
-                self._no_rows().drop(self.partition_by).write.parquet(folder, mode="overwrite")
+        emptied = [
+            each for each, names in before.items() if files.list_names(self.spark, each) == names
+        ]
+        if partitions and not self._folders(None):
+            # Other Parquet readers need one file to learn the columns from.
+            emptied.append(f"{self.path}/{self.partition_by}={min(partitions)}")
+        for folder in emptied:
+            self._no_rows().drop(self.partition_by).write.parquet(folder, mode="overwrite")
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
@@ -85,21 +88,26 @@ class MergedTable(PartitionedTable):
         names = files.list_names(self.spark, f"{self.path}/_loads/merged", ".json")
         return sorted(int(name.removesuffix(".json")) for name in names)
 
+    def details_of(self, load_id: int) -> Any:
+        return files.read_note(self.spark, self._receipt(load_id))
+
     def merge(
         self,
         load_id: int,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
+        details: Any = None,
     ) -> None:
         """Replace the partitions that `changes` touches by `combine(their rows, changes)`.
 
-        A load whose id has been merged before is skipped.
+        A load whose id has been merged before is skipped. Its `details` are kept as JSON.
         """
         if self.has_merged(load_id):
             return
         with cached(changes):
             merged = combine(self.read(self.partitions_of(changes)), changes)
             merged.select(self.schema.names).write.parquet(self._pending, mode="overwrite")
+        files.write_note(self.spark, f"{self._pending}/_details.json", details)
         files.write_note(self.spark, f"{self._pending}/_load.json", load_id)
         self._finish_pending()
 
@@ -122,7 +130,8 @@ class MergedTable(PartitionedTable):
         load_id = files.read_note(self.spark, f"{self._pending}/_load.json")
         if load_id is not None and not files.exists(self.spark, self._receipt(load_id)):
             self._overwrite(self.spark.read.schema(self.schema).parquet(self._pending))
-            files.write_note(self.spark, self._receipt(load_id), load_id)
+            details = files.read_note(self.spark, f"{self._pending}/_details.json")
+            files.write_note(self.spark, self._receipt(load_id), details)
 
 
 class AppendOnlyTable(PartitionedTable):
@@ -144,17 +153,3 @@ class AppendOnlyTable(PartitionedTable):
             seen = self.read(partitions).where(F.col("load_id") < load_id)
             self.append(load_id, arrived.join(seen, list(keys), "left_anti"))
         return self.read(partitions).where(F.col("load_id") == load_id).drop("load_id")
-
-
-def key_bucket(table_path: str, key: str, expected: DataFrame) -> Column:
-    """The partition of a row in a table that is split by a hash of its key.
-
-    The number of buckets is sized from the `expected` rows when the table is first used, and is
-    kept with the table, because a key must never move to another bucket.
-    """
-
-    def bucket_count() -> int:
-        return min(max(expected.count() // ROWS_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
-
-    buckets = files.keep_note(expected.sparkSession, f"{table_path}/_buckets.json", bucket_count)
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")

@@ -13,36 +13,34 @@ from tillcast.functions.tracker import adds_to_cart
 from tillcast.operators.skew import Lanes, salted_join
 from tillcast.session import map_concurrently
 from tillcast.sources.tables import Source, Sources, open_sources
-from tillcast.storage.partitioned import AppendOnlyTable, MergedTable
-from tillcast.storage.workspace import materialize, output_folder
+from tillcast.storage.layered import LayeredTable
+from tillcast.storage.partitioned import AppendOnlyTable
+from tillcast.storage.workspace import as_table, materialize, output_folder
 from tillcast.streaming.feeds import REPLAY_BATCHES, LiveTable, replay
 
-_SALE = ["event_id", "sku", "sale_time", "sale_date"]
+_SALE = ["event_id", "sku", "sale_time"]
+_SKU_HOUR = ["sku", "hour"]
 
 
 class LiveCartMatches(LiveTable):
     """Each sale with its SKU's cart additions in the hour up to it, whichever arrives first.
 
-    Cart additions are filed under every date whose sales they can precede, so new rows on either
-    side call for matching only their own dates again.
+    Both sides are kept by date and clock hour. A batch matches its own sales, and again those in
+    the hours of a SKU that its cart additions reach. Matches only ever grow, so the largest one
+    holds.
     """
 
     def __init__(self, sources: Sources, output: str) -> None:
         super().__init__(f"{output}/live_cart_matches")
-        self.skus = item_skus(sources)
-        self.carts = AppendOnlyTable(
-            sources.spark,
-            f"{self.folder}/carts",
-            "sku bigint, cart_time timestamp_ntz, additions bigint, sale_date date",
-            "sale_date",
-        )
-        self.matches = MergedTable(
-            sources.spark,
-            f"{self.folder}/matches",
-            "event_id bigint, sku bigint, sale_time timestamp_ntz, cart_count bigint, "
-            "last_cart_time timestamp_ntz, sale_date date",
-            "sale_date",
+        spark, sale = sources.spark, "event_id bigint, sku bigint, sale_time timestamp_ntz"
+        cart, filed = (
+            "sku bigint, cart_time timestamp_ntz, additions bigint", "hour bigint, sale_date date"
         )
+        self.skus = item_skus(sources)
+        self.sales = AppendOnlyTable(spark, f"{self.folder}/sales", f"{sale}, {filed}", "sale_date")
+        self.carts = AppendOnlyTable(spark, f"{self.folder}/carts", f"{cart}, {filed}", "sale_date")
+        schema = f"{sale}, cart_count bigint, last_cart_time timestamp_ntz"
+        self.matches = LayeredTable(spark, f"{self.folder}/matches", schema, _largest_matches)
 
     @staticmethod
     def feed_of(orders: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -55,61 +53,68 @@ class LiveCartMatches(LiveTable):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         time = F.col("cart_time")
-        hour_later = time + F.expr("INTERVAL 1 HOUR")
-        dates_reached = F.sequence(time.cast("date"), hour_later.cast("date"))
-        carts = materialize(
-            batch.where(time.isNotNull())
-            .groupBy("sku", "cart_time")
-            .agg(F.count("*").alias("additions"))
-            .withColumn("sale_date", F.explode(dates_reached))
+        reached = F.explode(F.array(time, time + F.expr("INTERVAL 1 HOUR")))
+        carts = (
+            batch.where(time.isNotNull()).groupBy("sku", time).agg(F.count("*").alias("additions"))
         )
-        events = materialize(batch.select("event_id", "item_id", "sale_time").dropna().distinct())
-        sales = salted_join(events, self.skus, ["item_id"]).withColumn(
-            "sale_date", F.col("sale_time").cast("date")
+        carts = as_table(
+            _filed_under(carts.withColumn("reached", reached), "reached").drop("reached")
         )
+        events = materialize(batch.select("event_id", "item_id", "sale_time").dropna().distinct())
+        sales = salted_join(events, self.skus, ["item_id"]).select(_SALE)
+        sales = as_table(_filed_under(sales, "sale_time"))
         self.carts.append(batch_id, carts)
-        cart_dates = carts.select("sale_date").distinct()
-        changes = sales.select(_SALE).unionByName(cart_dates, allowMissingColumns=True)
-        self.matches.merge(batch_id, changes, self._match_again)
+        self.sales.append(batch_id, sales)
+
+        filing = ["sku", "hour", "sale_date"]
+        touched = as_table(sales.select(filing).union(carts.select(filing)).distinct())
+        dates, hours = touched.agg(F.collect_set("sale_date"), F.collect_set("hour")).first()
+        sales, carts = (
+            materialize(
+                table.read(dates).where(F.col("hour").isin(hours)).join(touched, _SKU_HOUR, "semi")
+            )
+            for table in (self.sales, self.carts)
+        )
+        self.matches.merge(batch_id, match_carts(sales.select(*_SALE, "hour").distinct(), carts))
 
     def read(self) -> DataFrame:
-        return self.matches.read().drop("sale_date")
-
-    def _match_again(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        sales = materialize(stored.select(_SALE).unionByName(changes.dropna()).distinct())
-        return match_carts(sales, self.carts.read(self.carts.partitions_of(changes)))
+        return self.matches.read()
 
 
 def match_carts(sales: DataFrame, carts: DataFrame) -> DataFrame:
     """Add `cart_count` and `last_cart_time` to the sales, without pairing them with carts.
 
-    A cart addition raises its SKU's running count when it is made, is carried into the next clock
-    hour, and lowers the count there once it is over an hour old. Each hour is thus summed alone.
+    A cart addition is filed under its own clock `hour` and the next. In both it raises its SKU's
+    running count when it is made, and lowers it once it is over an hour old, so each hour is summed
+    alone.
     """
     made, additions = epoch_micros(F.col("cart_time")), F.col("additions")
-    hour = floor_to(made, HOUR_MICROS)
-    next_hour = hour + HOUR_MICROS
     moves = [
-        F.struct(in_hour.alias("hour"), at.alias("at"), change.alias("change"))
-        for in_hour, at, change in (
-            (hour, made, additions),
-            (next_hour, next_hour, additions),
-            (next_hour, made + HOUR_MICROS + 1, -additions),
-        )
+        F.struct(at.alias("at"), change.alias("change"))
+        for at, change in ((made, additions), (made + HOUR_MICROS + 1, -additions))
     ]
-    sold = epoch_micros(F.col("sale_time"))
-    readings = sales.withColumns({"hour": floor_to(sold, HOUR_MICROS), "at": sold})
-    changes = carts.select("sku", "sale_date", "cart_time", F.inline(F.array(*moves)))
-    sku_hour = ["sku", "sale_date", "hour"]
-    lanes = Lanes.between(readings, changes, sku_hour)
+    readings = sales.withColumn("at", epoch_micros(F.col("sale_time")))
+    changes = carts.select(*_SKU_HOUR, "cart_time", F.inline(F.array(*moves)))
+    lanes = Lanes.between(readings, changes, _SKU_HOUR)
     timeline = lanes.deal(readings).unionByName(lanes.copy(changes), allowMissingColumns=True)
-    so_far = Window.partitionBy(*sku_hour, "_lane").orderBy("at")
+    so_far = Window.partitionBy(*_SKU_HOUR, "_lane").orderBy("at")
     count = F.zeroifnull(F.sum("change").over(so_far))
     latest = F.when(count > 0, F.max("cart_time").over(so_far))
     matched = timeline.select(*_SALE, count.alias("cart_count"), latest.alias("last_cart_time"))
     return matched.where(F.col("event_id").isNotNull())
 
 
+def _filed_under(rows: DataFrame, time: str) -> DataFrame:
+    hour = floor_to(epoch_micros(F.col(time)), HOUR_MICROS)
+    return rows.withColumns({"hour": hour, "sale_date": F.col(time).cast("date")})
+
+
+def _largest_matches(matches: DataFrame) -> DataFrame:
+    return matches.groupBy(_SALE).agg(
+        *(F.max(name).alias(name) for name in ("cart_count", "last_cart_time"))
+    )
+
+
 def stream_cart_to_sale(
     spark: SparkSession, source: Source, *, batches: int = REPLAY_BATCHES, output: str | None = None
 ) -> DataFrame:

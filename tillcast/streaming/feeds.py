@@ -1,8 +1,8 @@
 """Reading source tables as streams, and running a stream into its stored table.
 
 Rows can arrive days late and must still count, so no watermark could ever release state. The
-streams therefore keep none: each batch is reduced on its own and merged into the partitions of a
-stored table that it touches. A batch that is delivered again after a stop is merged only once.
+streams therefore keep none: each batch is reduced on its own and merged into a stored table, either
+into the dates it touches or as a new layer. A batch that comes again after a stop is merged once.
 """
 
 import math
@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillcast.operators.changes import added_rows
 from tillcast.session import task_count
 from tillcast.sources.schemas import SCHEMAS
 from tillcast.sources.tables import Sources
 from tillcast.storage import files
 from tillcast.storage.outputs import replacing
+from tillcast.storage.workspace import as_table
 
 REPLAY_BATCHES = 3
 
@@ -30,6 +32,8 @@ ARRIVAL_COLUMNS = {
 }
 
 _MIN_ROWS_PER_FILE = 25_000
+_DELIVERY = ".delivery"
+_ID_PART_BITS = 16
 
 
 class LiveTable(ABC):
@@ -78,14 +82,22 @@ def read_feed(
 def replay(sources: Sources, table: str, folder: str, batches: int) -> DataFrame:
     """Stream a stored table in several batches, as if its rows were only now arriving.
 
-    The rows are laid out as deliveries once, so that a restart finds the same files.
+    Each call lays out the rows that no earlier call has delivered, however they came into the
+    table. Deliveries are never changed, so a restart finds the files that its checkpoint names.
     """
     spark, path = sources.spark, f"{folder}/deliveries/{table}"
-    if not files.exists(spark, path):
-        rows = sources[table]
-        per_batch = min(task_count(spark), 1 + rows.count() // (batches * _MIN_ROWS_PER_FILE))
-        order = ARRIVAL_COLUMNS[table], F.xxhash64(*rows.columns)
-        with replacing(spark, path) as draft:
-            rows.repartitionByRange(batches * per_batch, *order).write.parquet(draft)
-    file_count = len(files.list_names(spark, path, ".parquet"))
-    return read_feed(spark, path, table, math.ceil(file_count / batches))
+    rows, arrival = sources[table], F.col(ARRIVAL_COLUMNS[table])
+    deliveries = files.list_names(spark, path, _DELIVERY)
+    if deliveries:
+        is_id = rows.select(arrival).dtypes[0][1] == "bigint"
+        part = F.shiftright(arrival, _ID_PART_BITS) if is_id else arrival.cast("date")
+        delivered = spark.read.schema(SCHEMAS[table]).parquet(f"{path}/*{_DELIVERY}")
+        rows = as_table(added_rows(rows, delivered, part))
+    if (row_count := rows.count()) or not deliveries:
+        deliveries.append(f"{len(deliveries):06d}{_DELIVERY}")
+        per_batch = min(task_count(spark), 1 + row_count // (batches * _MIN_ROWS_PER_FILE))
+        ranged = rows.repartitionByRange(batches * per_batch, arrival, F.xxhash64(*rows.columns))
+        with replacing(spark, f"{path}/{deliveries[-1]}") as draft:
+            ranged.write.parquet(draft)
+    file_count = len(files.list_names(spark, f"{path}/{deliveries[-1]}", ".parquet"))
+    return read_feed(spark, f"{path}/*{_DELIVERY}", table, math.ceil(file_count / batches))

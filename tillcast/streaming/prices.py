@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from tillcast.features.catalog import sellable_items
 from tillcast.features.competitors import combined_totals, competitor_features, quote_totals
-from tillcast.features.prices import SETTING_ORDER, price_settings, with_price_in_force
+from tillcast.features.prices import SETTING_ORDER, price_settings
 from tillcast.functions.dates import instant
 from tillcast.functions.prices import is_cheaper
-from tillcast.operators.asof import latest_per_key
-from tillcast.operators.skew import salted_join
+from tillcast.operators.asof import asof_join, latest_per_key
 from tillcast.snapshots import DEFAULT_RUN_DAY
 from tillcast.sources.tables import Source, Sources, open_sources
-from tillcast.storage.partitioned import AppendOnlyTable, MergedTable, key_bucket
+from tillcast.storage.layered import LayeredTable
+from tillcast.storage.partitioned import AppendOnlyTable, MergedTable
 from tillcast.storage.workspace import as_table, materialize, output_folder
 from tillcast.streaming.feeds import REPLAY_BATCHES, LiveTable, replay
 
@@ -25,27 +25,27 @@ class LiveCurrentPrices(LiveTable):
     def __init__(self, sources: Sources, output: str, run_day: date) -> None:
         super().__init__(f"{output}/{run_day}live_prices")
         self.run_day = run_day
-        self.prices = MergedTable(
+        self.prices = LayeredTable(
             sources.spark,
             f"{self.folder}/prices",
             "item_id bigint, history_id bigint, moment timestamp_ntz, "
-            "base_price double, web_price double, start_price double, bucket int",
-            "bucket",
+            "base_price double, web_price double, start_price double",
+            self._latest,
         )
-        self.bucket = key_bucket(self.prices.path, "item_id", sources["item_history"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         in_force = F.col("item_id").isNotNull() & (F.col("moment") <= instant(self.run_day))
-        return price_settings(feed.where(in_force)).withColumn("bucket", self.bucket)
+        return price_settings(feed.where(in_force))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        def latest(settings: DataFrame) -> DataFrame:
-            return latest_per_key(settings, ["bucket", "item_id"], SETTING_ORDER)
-
-        self.prices.merge(batch_id, latest(batch), lambda old, new: latest(old.unionByName(new)))
+        self.prices.merge(batch_id, self._latest(batch))
 
     def read(self) -> DataFrame:
-        return self.prices.read().drop("bucket")
+        return self.prices.read()
+
+    @staticmethod
+    def _latest(settings: DataFrame) -> DataFrame:
+        return latest_per_key(settings, ["item_id"], SETTING_ORDER)
 
 
 class LiveCompetitorStats(LiveTable):
@@ -78,7 +78,7 @@ class UndercutAlerts(LiveTable):
 
     def __init__(self, sources: Sources, output: str) -> None:
         super().__init__(f"{output}/undercut_alerts")
-        self.history = sources["item_history"]
+        self.settings = as_table(price_settings(sources["item_history"], ["web_price"]))
         self.alerts = AppendOnlyTable(
             sources.spark,
             f"{self.folder}/alerts",
@@ -93,9 +93,10 @@ class UndercutAlerts(LiveTable):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         theirs, ours = F.col("price"), F.col("web_price")
         quotes = materialize(batch.distinct())
-        quoted = quotes.select("item_id").distinct()
-        history = materialize(salted_join(self.history, quoted, ["item_id"], "left_semi"))
-        priced = with_price_in_force(quotes, "price_time", history, ["web_price"])
+        # Between two stored tables, Spark itself broadcasts a small side or splits a hot item.
+        quoted = as_table(quotes.select("item_id").distinct())
+        settings = materialize(self.settings.join(quoted, "item_id", "left_semi"))
+        priced = asof_join(quotes, settings, "item_id", "price_time", SETTING_ORDER)
         alerts = priced.where(is_cheaper(theirs, ours)).select(
             *quotes.columns,
             ours,

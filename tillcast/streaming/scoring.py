@@ -5,51 +5,56 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.features.matrix import scoring_feature_matrix
 from tillcast.models.demand import DemandModel, model_path
-from tillcast.models.training import train_model
+from tillcast.models.training import scoring_rows, train_model
 from tillcast.snapshots import DEFAULT_RUN_DAY
 from tillcast.sources.tables import Source, open_sources
 from tillcast.storage import files
-from tillcast.storage.partitioned import MergedTable, key_bucket
+from tillcast.storage.layered import LayeredTable
 from tillcast.storage.workspace import as_table, output_folder
 from tillcast.streaming.feeds import REPLAY_BATCHES, LiveTable, replay
 
 
 class LivePredictions(LiveTable):
-    """Each requested SKU's number of requests and its predicted demand at the current price."""
+    """Each requested SKU's number of requests and its predicted demand at the current price.
+
+    A SKU without feature rows is predicted from the training medians, as one row.
+    """
 
     def __init__(self, features: DataFrame, model: DemandModel, output: str, run_day: date) -> None:
         super().__init__(f"{output}/{run_day}live_predictions")
         self.features = as_table(features)
         self.model = model
-        self.predictions = MergedTable(
+        self.predictions = LayeredTable(
             features.sparkSession,
             f"{self.folder}/predictions",
             "sku bigint, request_count bigint, row_count bigint, "
-            "predicted_sales double, bucket int",
-            "bucket",
+            "predicted_sales double, batch_id bigint",
+            self._combine,
         )
-        self.bucket = key_bucket(self.predictions.path, "sku", self.features)
+
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return feed.dropna(subset=["sku"])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         requests = batch.groupBy("sku").agg(F.count("*").alias("request_count"))
         scored = (
-            self.model.predict(self.features.join(requests, "sku"))
-            .groupBy(self.bucket.alias("bucket"), "sku", "request_count")
+            self.model.predict(requests.join(self.features, "sku", "left"))
+            .groupBy("sku", "request_count")
             .agg(F.count("*").alias("row_count"), F.avg("prediction").alias("predicted_sales"))
         )
-        self.predictions.accumulate(
-            batch_id,
-            scored,
-            ["bucket", "sku"],
-            F.sum("request_count").alias("request_count"),
-            F.max("row_count").alias("row_count"),
-            F.max("predicted_sales").alias("predicted_sales"),
-        )
+        self.predictions.merge(batch_id, scored.withColumn("batch_id", F.lit(batch_id)))
 
     def read(self) -> DataFrame:
-        return self.predictions.read().drop("bucket")
+        return self.predictions.read().drop("batch_id")
+
+    @staticmethod
+    def _combine(rows: DataFrame) -> DataFrame:
+        newest = ("row_count", "predicted_sales", "batch_id")
+        return rows.groupBy("sku").agg(
+            F.sum("request_count").alias("request_count"),
+            *(F.max_by(name, "batch_id").alias(name) for name in newest),
+        )
 
 
 def stream_demand_scoring(
@@ -70,6 +75,5 @@ def stream_demand_scoring(
     if model_folder is None and not files.exists(spark, model_path(folder, run_day)):
         train_model(spark, sources, run_day=run_day).save(spark, folder, run_day)
     model = DemandModel.load(spark, model_folder or folder, run_day)
-    features = scoring_feature_matrix(spark, sources, run_day=run_day, span=model.span)
-    table = LivePredictions(features, model, folder, run_day)
+    table = LivePredictions(scoring_rows(sources, model, run_day), model, folder, run_day)
     return table.catch_up(replay(sources, "scoring_sku", table.folder, batches))
