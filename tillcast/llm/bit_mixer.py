@@ -13,12 +13,13 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tillcast.llm.arrays import scramble
+from tillcast.llm.arrays import numbers_at, scramble
 from tillcast.llm.logistic import sigmoid
 from tillcast.llm.texts import Texts
 
 CONTEXTS = ("two bytes", "four bytes", "word so far", "previous word and word so far")
 END = 0xFF  # Marks the end of a text; UTF-8 never uses it.
+MIN_SLOT_BITS = 5
 GATES = 8
 LANES = 32
 STEP_BYTES = 128
@@ -37,6 +38,8 @@ MAP_LEVELS = 2 * MAP_REACH + 1
 MAP_PRIOR_BITS = 200
 
 _HASHES = scramble(np.arange(1, 16 * 256 + 1, dtype=np.uint64)).astype(np.uint32) | 1
+_HALVES = np.array([(byte >> 4, 16 + byte) for byte in range(256)], np.uint32).view(np.uint64)[:, 0]
+_FIRST_CELL_TWICE = np.uint64(16 << 32 | 16)
 # Adds up the inputs, which are ordered by context and then by bit, for each of the eight bits.
 _SUM_CONTEXTS = np.tile(np.eye(8, dtype=np.float32), (len(CONTEXTS), 1))
 _COPY_TO_CONTEXTS = _SUM_CONTEXTS.T.copy()
@@ -48,7 +51,7 @@ class Window(NamedTuple):
     lanes: np.ndarray
     live: np.ndarray
     gates: np.ndarray
-    cells: list[tuple[int, np.ndarray]]
+    cells: list[np.ndarray]
 
 
 def windows(texts: Texts, slot_bits: Sequence[int]) -> Iterator[Window]:
@@ -68,34 +71,33 @@ def windows(texts: Texts, slot_bits: Sequence[int]) -> Iterator[Window]:
 
 
 def _locate(symbols: np.ndarray, slot_bits: Sequence[int]) -> tuple[np.ndarray, list]:
-    """Each byte's gate, its place in its word, and per context the cells of its two halves."""
+    """Each byte's gate, which is its place in its word, and per context the cells of its halves."""
 
     def current(values: np.ndarray, back: int = 0) -> np.ndarray:
         return values.reshape(symbols.shape)[:, HISTORY_BYTES - back : symbols.shape[1] - back]
 
     flat = symbols.reshape(-1)
-    starts = np.concatenate([[0], np.flatnonzero((flat[:-1] <= 32) | (flat[:-1] == END)) + 1])
+    # Adding 1 wraps END round to 0, so that one comparison finds it together with white space.
+    starts = np.concatenate([[0], np.flatnonzero(flat[:-1] + 1 <= ord(" ") + 1) + 1])
     lengths = np.diff(starts, append=len(flat))
-    places = np.arange(len(flat)) - np.repeat(starts, lengths)
-    terms = _HASHES.take((places & 15) << 8 | flat)
+    places = np.arange(len(flat), dtype=np.uint16) - np.repeat(starts.astype(np.uint16), lengths)
+    terms = _HASHES.take((places & 15) << 8 | flat, mode="wrap")
     sums = np.cumsum(terms, dtype=np.uint32) - terms
     before = sums[starts]
     previous_word = np.diff(before, prepend=np.uint32(0)) * _HASHES[0]
-    wide = flat.astype(np.uint32)
-    two = current(wide, 2) << 8 | current(wide, 1)
-    four = current(wide, 4) << 24 | current(wide, 3) << 16 | two
+    four_bytes = current(numbers_at(flat.tobytes(), "<u4")[:-1], back=4).copy()
     hashes = (
-        two * _HASHES[1],
-        four * _HASHES[2],
+        (four_bytes >> 16) * _HASHES[1],
+        four_bytes * _HASHES[2],
         current(sums) - current(np.repeat(before, lengths)),
         current(sums) - current(np.repeat(before - previous_word, lengths)),
     )
-    high, low = current(wide) >> 4, current(wide) & 15
-    after_high = (high + 1) * _HASHES[3]
+    # Both cells are worked out as the halves of one number. The slot of the low half lies near that
+    # of the high half, which spares a miss in the processor's caches.
+    halves = _HALVES.take(current(flat), mode="wrap")
     cells = [
-        (context, key >> 32 - slot_bits[context] << 4 | half)
-        for context, value in enumerate(hashes)
-        for key, half in ((value, high), (value + after_high, low))
+        ((value >> 32 - bits) * _FIRST_CELL_TWICE ^ halves).view(np.uint32)
+        for value, bits in zip(hashes, slot_bits)
     ]
     return np.minimum(current(places), GATES - 1), cells
 
@@ -152,9 +154,10 @@ class Mixer:
         """The lanes still reading, their next inputs, and their gates one-hot; padding has none."""
         one_hot = np.eye(GATES + 1, GATES, dtype=np.float32)
         for window in windows(texts, self._slot_bits):
-            packed = np.stack(
-                [self._tables[context].take(cells) for context, cells in window.cells], 2
+            found = (
+                table.take(cells, mode="wrap") for table, cells in zip(self._tables, window.cells)
             )
+            packed = np.stack([logits.view(np.uint64) for logits in found], axis=2)
             gates = np.where(window.live, window.gates, GATES)
             for start in range(0, packed.shape[1], STEP_BYTES):
                 step = np.s_[: np.count_nonzero(window.live[:, start]), start : start + STEP_BYTES]

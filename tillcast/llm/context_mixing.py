@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import bounds_of
-from tillcast.llm.bit_mixer import CONTEXTS, Mixer, slot_logits, windows
+from tillcast.llm.bit_mixer import CONTEXTS, MIN_SLOT_BITS, Mixer, slot_logits, windows
 from tillcast.llm.blocks import CELLS, pack, unpack
 from tillcast.llm.corpus import whole_text
 from tillcast.llm.texts import Texts, block_slices, block_udf
@@ -39,7 +39,8 @@ class ContextMixingModel:
 
         The end of a text counts as one more byte, so a null or empty text has a finite score too.
         The mixer adapts within a text but starts afresh on the next, so a score does not depend on
-        other rows, and repeated rows score alike.
+        other rows, and repeated rows score alike. A column named like a result is replaced, and an
+        empty table stays empty.
         """
 
         def code_lengths(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -67,8 +68,9 @@ def train_context_mixer(
             16 bytes to broadcast and 64 in a task; more slots mean fewer collisions in a larger
             corpus.
     """
-    if len(slot_bits) != len(CONTEXTS) or not 0 < min(slot_bits) <= max(slot_bits) <= MAX_SLOT_BITS:
-        raise ValueError(f"give 1 to {MAX_SLOT_BITS} slot bits for each of {CONTEXTS}")
+    allowed = range(MIN_SLOT_BITS, MAX_SLOT_BITS + 1)
+    if len(slot_bits) != len(CONTEXTS) or any(bits not in allowed for bits in slot_bits):
+        raise ValueError(f"each of {CONTEXTS} needs a number of slot bits in {allowed}")
     texts = docs.select(whole_text().alias("text"))
     return ContextMixingModel(
         docs.sparkSession.sparkContext.broadcast(_context_logits(texts, slot_bits))
@@ -96,9 +98,9 @@ def _context_logits(texts: DataFrame, slot_bits: Sequence[int]) -> list[np.ndarr
         tables = np.split(counts, bounds[1:-1])
         for block in _blocks(batches):
             for window in windows(block, slot_bits):
-                ones = window.live.astype(np.uint32).reshape(-1)
-                for context, cells in window.cells:
-                    np.add.at(tables[context], cells.reshape(-1), ones)
+                ones = (window.live * np.uint64(1 << 32 | 1)).view(np.uint32).reshape(-1)
+                for table, cells in zip(tables, window.cells):
+                    np.add.at(table, cells.reshape(-1).astype(np.intp), ones)
             if (counted := counted + len(block.data) + len(block)) > BYTES_PER_TABLE:
                 yield from hand_in(counts)
                 counted = 0
