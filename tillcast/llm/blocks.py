@@ -26,9 +26,9 @@ BUCKET_RECORDS = 500_000
 _LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(2**23)}
 
 
-def pack(rows: pa.RecordBatch) -> bytes:
+def pack(rows: pa.RecordBatch, level: int = 1) -> bytes:
     sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", level), use_threads=False)
     with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
         writer.write(rows)
     return sink.getvalue().to_pybytes()
@@ -43,11 +43,12 @@ def unpack_all(cells: Iterable[pa.Scalar]) -> pa.RecordBatch:
     return pa.concat_batches(map(unpack, cells))
 
 
-def to_cells(rows: pa.RecordBatch, targets: np.ndarray) -> pa.Table:
+def to_cells(rows: pa.RecordBatch, targets: np.ndarray, level: int = 1) -> pa.Table:
     """One row of `CELLS` per target, which holds its rows in their order."""
     order = np.argsort(targets, kind="stable")
     firsts = np.flatnonzero(run_starts(targets[order]))
-    cells = [pack(rows.take(order[start:end])) for start, end in pairwise([*firsts, len(order)])]
+    parts = (order[start:end] for start, end in pairwise([*firsts, len(order)]))
+    cells = [pack(rows.take(part), level) for part in parts]
     return pa.table(
         {"target": targets[order[firsts]].astype(np.int64), "cell": pa.array(cells, "binary")}
     )

@@ -39,6 +39,8 @@ from tillcast.operators.running import with_position
 MATCH_BYTES = 50
 BLOCK_BYTES = 2**22
 SEGMENTS_AT_ONCE = 2**18
+# Text is most of what is stored and shuffled here, and worth a slower level of Zstandard.
+TEXT_COMPRESSION = 6
 ANCHORS_PER_SAMPLE = 1_024
 # The splitters are broadcast. A corpus that would need more than this gets larger buckets instead.
 MAX_SPLITTER_BYTES = 2**28
@@ -63,7 +65,9 @@ class _Strings(NamedTuple):
 
     def send(self, targets: np.ndarray) -> pa.Table:
         content = pa.FixedSizeListArray.from_arrays(self.content.reshape(-1), self.content.shape[1])
-        return to_cells(pa.record_batch([content, *self[1:]], self._fields), targets)
+        return to_cells(
+            pa.record_batch([content, *self[1:]], self._fields), targets, TEXT_COMPRESSION
+        )
 
     def remove(self, skipped: np.ndarray | int, length: np.ndarray | int) -> np.ndarray:
         """A column of block, start and end per string."""
@@ -84,7 +88,8 @@ def remove_repeated_passages(docs: DataFrame, match_bytes: int = MATCH_BYTES) ->
     Returns a row per input row: `doc_id`, `n_bytes`, the maximal `removed` runs as byte positions
     `start` and `end`, and the `kept` bytes, which may begin or end inside a character. Strings are
     judged on the input and never cross documents. Rows with the same id, repeated ones included, do
-    not remove from each other. A null text has no bytes.
+    not remove from each other. A null text has no bytes. A null id ranks last. Other columns are
+    ignored, and an empty table gives no rows.
     """
     if not 0 < match_bytes <= 2**15:
         raise ValueError("a match must be 1 to 32,768 bytes long")
@@ -92,11 +97,11 @@ def remove_repeated_passages(docs: DataFrame, match_bytes: int = MATCH_BYTES) ->
 
     def describe(rows: pa.RecordBatch) -> dict:
         texts, ranks, anchors = _open(rows, suffixes)
-        sample = _segments(
-            texts, ranks, anchors.take(slice(0, None, ANCHORS_PER_SAMPLE)), 0, suffixes
-        )
+        sample = _segments(texts, ranks, anchors.take(np.s_[::ANCHORS_PER_SAMPLE]), 0, suffixes)
         keys = pa.scalar(_range_keys(sample, suffixes).tolist(), pa.list_(pa.binary()))
-        return {"content": pack(rows), "anchors": len(anchors.places), "sample": keys}
+        return {
+            "content": pack(rows, TEXT_COMPRESSION), "anchors": len(anchors.places), "sample": keys
+        }
 
     def tally(content: pa.Scalar) -> tuple[np.ndarray, pa.Array, np.ndarray]:
         texts, ranks, anchors = _open(unpack(content), suffixes)
@@ -110,14 +115,12 @@ def remove_repeated_passages(docs: DataFrame, match_bytes: int = MATCH_BYTES) ->
     def partition(block: pa.Table, answers: pa.Table) -> pa.Table:
         texts, ranks, anchors = _open(unpack(block["content"][0]), suffixes)
         _, which = np.unique(suffixes.lead_hashes(texts, anchors), return_inverse=True)
-        shared, cells = np.flatnonzero(read_totals(answers)[which] > 1), []
+        shared = np.flatnonzero(read_totals(answers)[which] > 1)
+        number, cells = block["block"][0].as_py(), []
         for part in np.array_split(shared, len(shared) // SEGMENTS_AT_ONCE + 1):
-            segments = _segments(
-                texts, ranks, anchors.take(part), block["block"][0].as_py(), suffixes
-            )
-            cells.append(
-                segments.send(np.searchsorted(splitters.value, _range_keys(segments, suffixes)))
-            )
+            segments = _segments(texts, ranks, anchors.take(part), number, suffixes)
+            targets = np.searchsorted(splitters.value, _range_keys(segments, suffixes))
+            cells.append(segments.send(targets))
         return pa.concat_tables(cells)
 
     def sort_bucket(cells: pa.Table) -> pa.Table:
@@ -125,7 +128,7 @@ def remove_repeated_passages(docs: DataFrame, match_bytes: int = MATCH_BYTES) ->
 
     def compare_across_boundaries(cells: pa.Table) -> pa.Table:
         if cells["target"][0].as_py() >= 0:
-            return cells
+            return pa.table({"target": cells["to"], "cell": cells["cell"]})
         return _removals(_Strings.read(cells).sift()[1].remove(0, match_bytes))
 
     text = F.col("text").cast("string").cast("binary")
@@ -141,7 +144,12 @@ def remove_repeated_passages(docs: DataFrame, match_bytes: int = MATCH_BYTES) ->
 
     blocks = stored.select("block", "content")
     cells = by_block(blocks, corpus_totals(blocks, tally, buckets), partition, CELLS)
-    removals = by_target(by_target(cells, sort_bucket, CELLS), compare_across_boundaries, CELLS)
+    # Finished removals ride along through the boundary shuffle, spread evenly, to their blocks.
+    route = F.when(F.col("target") < 0, F.col("target")).otherwise(F.crc32("cell") % buckets)
+    found = by_target(cells, sort_bucket, CELLS).withColumns(
+        {"to": F.col("target"), "target": route}
+    )
+    removals = by_target(found, compare_across_boundaries, CELLS)
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     return by_block(blocks, removals, _cut_out, schema)
 
