@@ -56,6 +56,21 @@ def test_copies_around_the_threshold_are_grouped_exactly(spark, monkeypatch, til
     assert bag(near_duplicates(frame(spark, rows)), COLUMNS) == all_pairs_groups(rows, 5, 80)
 
 
+def test_texts_that_only_share_a_template_are_not_compared_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(tiling, "TILE_SIDE_BYTES", 10_000)
+    tiled, tile_links = [], tiling._tile_links
+
+    def count_tiled_rows(tiles, scheme):
+        tiled.append(tiles.count())
+        return tile_links(tiles, scheme)
+
+    monkeypatch.setattr(tiling, "_tile_links", count_tiled_rows)
+    texts = [f"{prose(13, 150)} {prose(100 + n, 50)}" for n in range(400)]
+    rows = numbered([*texts, edited(texts[0], 1, 3), edited(texts[0], 2, 4)])
+    assert bag(near_duplicates(frame(spark, rows)), COLUMNS) == all_pairs_groups(rows, 5, 80)
+    assert tiled[0] < len(rows)
+
+
 def test_the_report_links_three_word_shingles_from_85_percent(spark, medium_shop):
     report = near_dedup(spark, medium_shop)
     assert bag(report, COLUMNS) == all_pairs_groups(stored_rows(medium_shop), 3, 85)

@@ -6,9 +6,11 @@ See Li and König, "b-Bit Minwise Hashing" (2010).
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from tillcast.llm.arrays import (
     GOLDEN,
@@ -25,6 +27,8 @@ from tillcast.llm.texts import Texts
 SKETCH = "n_shingles long, digest binary, signature array<long>, bands array<long>"
 SHINGLES_AT_ONCE = 2**16
 
+Numbers = TypeVar("Numbers", float, np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class MinHashScheme:
@@ -74,7 +78,7 @@ class MinHashScheme:
         """A 64-bit mask of the lowest bit of every packed minimum."""
         return (2**64 - 1) // (2**self.bits - 1) if self.bits > 1 else -1
 
-    def estimate(self, differing):
+    def estimate(self, differing: Numbers) -> Numbers:
         """The similarity, given how many minima differ. Unequal ones agree in b bits by chance."""
         return 1 - differing / (self.permutations * (1 - 2**-self.bits))
 
@@ -84,14 +88,27 @@ class MinHashScheme:
             differs |= differs >> (1 << shift)
         return np.bitwise_count((differs & self.lowest_bits).view(np.uint64)).sum(axis=1)
 
-    def links(self, common: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    def links(self, common: Numbers, sizes: Numbers) -> Numbers:
         """Whether sets with `common` shingles, and `sizes` between them, reach the threshold."""
         threshold = Fraction(self.threshold).limit_denominator(10**6)
         return common * threshold.denominator >= (sizes - common) * threshold.numerator
 
+    def shingle_hashes(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The 64-bit hashes of each text's distinct shingles, end to end, and how many it has."""
+        words = texts.lower().words()
+        columns, counts = _shingle_columns(words.hashes(), words.counts, self.shingle_words)
+        hashes, bounds = np.zeros(counts.sum(), np.uint64), bounds_of(counts)
+        for column in columns:
+            hashes = scramble(hashes + column)
+        for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            hashes[start:end].sort()
+        is_new = run_starts(hashes)
+        is_new[bounds[:-1][counts > 0]] = True
+        return hashes[is_new], np.diff(bounds_of(is_new)[bounds])
+
     def sketch(self, texts: Texts) -> pa.StructArray:
         """Per text the `SKETCH`: its set's size and 128-bit digest, signature and band keys."""
-        shingles, counts = _distinct_shingle_hashes(texts, self.shingle_words)
+        shingles, counts = self.shingle_hashes(texts)
         bounds, minima = bounds_of(counts), self._minima(shingles, counts)
         sums = [
             np.diff(bounds_of(part.view("i8"))[bounds]) for part in (shingles, scramble(~shingles))
@@ -137,7 +154,7 @@ class ShingleSets:
         self._members, self._bounds = members & 0xFFFFFFFF, bounds_of(self.sizes)
         self._marked = np.zeros(numbers.max(initial=0) + 1, bool)
 
-    def common(self, text: int, others: np.ndarray) -> np.ndarray:
+    def common(self, text: int, others: np.ndarray | list[int]) -> np.ndarray:
         """The size of one set's intersection with each of some other sets, which are not empty."""
         own = self._members[self._bounds[text] : self._bounds[text + 1]]
         self._marked[own] = True
@@ -161,19 +178,6 @@ def _shingle_columns(
     return [padded[step:][firsts] for step in range(width)], counts
 
 
-def _distinct_shingle_hashes(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
-    words = texts.lower().words()
-    columns, counts = _shingle_columns(words.hashes(), words.counts, width)
-    hashes, bounds = np.zeros(counts.sum(), np.uint64), bounds_of(counts)
-    for column in columns:
-        hashes = scramble(hashes + column)
-    for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-        hashes[start:end].sort()
-    is_new = run_starts(hashes)
-    is_new[bounds[:-1][counts > 0]] = True
-    return hashes[is_new], np.diff(bounds_of(is_new)[bounds])
-
-
 def _lists(matrix: np.ndarray) -> pa.ListArray:
     offsets = np.arange(len(matrix) + 1) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.reshape(-1).view(np.int64))

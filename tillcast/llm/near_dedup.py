@@ -3,10 +3,12 @@
 1. Texts with equal sets become one node. Nodes that share a band of minima form a bucket.
 2. Each node is compared with one of the first members of its buckets, the one whose signature is
    closest. That joins even a huge group of near copies in linear time.
-3. A bucket that still spans several groups is cut into tiles of bounded size. A tile compares the
+3. A bucket may be crowded with texts that only share boilerplate. Those with too many shingles of
+   their own to reach the threshold with anyone leave it, which loses no link.
+4. A bucket that still spans several groups is cut into tiles of bounded size. A tile compares the
    nodes of different groups, by signature first, and emits only the links that join two groups.
 
-No bucket is capped, and no list of candidate pairs is ever written or shuffled.
+No bucket is capped, and the pairs within a bucket are never written or shuffled.
 """
 
 from collections.abc import Iterator
@@ -16,15 +18,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.llm.arrays import owners_of
 from tillcast.llm.corpus import keep_rows, row_key, whole_text
 from tillcast.llm.minhash import SKETCH, MinHashScheme, ShingleSets
-from tillcast.llm.texts import Texts, block_slices, block_udf
+from tillcast.llm.texts import Texts, block_udf, text_blocks
 from tillcast.operators.graphs import connected_components
 from tillcast.operators.skew import salted_join, spread
 from tillcast.storage.workspace import Store, as_table, scratch_tables
 
-# One side of a tile holds about this many bytes of text, each node counting NODE_BYTES extra.
+# The limits on the bytes of text on one side of a tile, each node counting NODE_BYTES extra.
 TILE_SIDE_BYTES = 2**20
+NARROWEST_SIDE_BYTES = 2**17
 NODE_BYTES = 2**10
 
 
@@ -35,7 +39,7 @@ def near_duplicates(docs: DataFrame, scheme: MinHashScheme = MinHashScheme()) ->
     space; a text with too few words is one shingle. Returns a row per input row: `doc_id`, its
     `row_key` as `key`, `n_shingles`, `component_id`, the smallest id of the group, and `kept` for
     the row with that id. Repeats of that row are all `kept`. A null or blank text is linked with
-    nothing.
+    nothing. A null id ranks last. Other columns are ignored, and an empty table gives no rows.
     """
     own = F.struct(row_key().alias("key"), "doc_id").alias("own")
     with scratch_tables(docs.sparkSession) as store:
@@ -115,21 +119,58 @@ def _linked_groups(
         .dropDuplicates(["key"])
         .withColumn("bytes", F.octet_length("text").cast("long") + NODE_BYTES)
     )
-    groups = candidates.select("node", "bytes", F.col("node").alias("group"))
-    groups = store(_merged(groups, _pivot_links(members, candidates, scheme, store)))
-    tiles = _tiles(store(members.select("bucket", "node").join(groups, "node")), store)
-    return _merged(
-        groups, _tile_links(tiles.join(candidates, "node"), scheme)
-    ).select("node", "group")
-
-
-def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """Give the groups that `links` connect one name."""
+    groups = _trees(
+        candidates.select("node", "bytes"), _pivot_links(members, candidates, scheme, store), store
+    )
+    members = store(members.select("bucket", "node").join(groups, "node"))
+    buckets = store(_open_buckets(members))
+    if not (crowded := buckets.where("stray_blocks > 1")).isEmpty():
+        suspects = store(salted_join(members, crowded, ["bucket"], "left_semi", size="nodes"))
+        loners = _loners(candidates.join(suspects, "node", "semi"), scheme)
+        members = store(members.join(suspects.join(loners, "node"), ["node", "bucket"], "anti"))
+        buckets = store(_open_buckets(members))
+    links = _tile_links(_tiles(members, buckets).join(candidates, "node"), scheme)
     roots = connected_components(links).withColumnRenamed("node", "group")
+    merged = salted_join(groups, roots, ["group"], "left")
+    return merged.select("node", F.coalesce("root", "group").alias("group"))
+
+
+def _trees(nodes: DataFrame, links: DataFrame, store: Store) -> DataFrame:
+    """Add the `group` that a node's chain of links ends in. Each pass doubles its reach."""
+    linked = nodes.join(links, "node", "left")
+    groups = store(linked.select(*nodes.columns, F.coalesce("neighbour", "node").alias("group")))
+    while True:
+        # Between two stored tables, Spark itself splits the join of a very large group.
+        onward = groups.where("node != group").selectExpr("node AS group", "group AS beyond")
+        jumped = store(groups.join(onward, "group", "left"))
+        groups = jumped.select(*nodes.columns, F.coalesce("beyond", "group").alias("group"))
+        if jumped.where(F.col("beyond").isNotNull()).isEmpty():
+            return groups
+
+
+def _loners(nodes: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """The nodes that would miss the threshold even if all others were one text."""
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            shingles, sizes = scheme.shingle_hashes(Texts.of(block["text"]))
+            owners = owners_of(sizes)
+            columns = [shingles.view(np.int64), block["node"].take(owners), sizes[owners]]
+            yield pa.record_batch(columns, ["shingle", "node", "size"])
+
+    shared = F.col("size") - F.col("count")
     return (
-        groups.join(roots, "group", "left")
-        .withColumn("group", F.coalesce("root", "group"))
-        .drop("root")
+        nodes.select("node", "text")
+        .mapInArrow(list_shingles, "shingle long, node long, size long")
+        .groupBy("shingle")
+        .agg(
+            F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size")
+        )
+        .where("holders = 1")
+        .groupBy("node", "size")
+        .count()
+        .where(~scheme.links(shared, F.col("size") + shared))
+        .select("node")
     )
 
 
@@ -139,17 +180,10 @@ def _pivot_links(
     """At most one confirmed link per node, to the most promising first member of its buckets."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pairs in (
-            batch[rows]
-            for batch in batches
-            for rows in block_slices(batch["text"], TILE_SIDE_BYTES)
-        ):
-            count = len(pairs)
-            both = pa.concat_arrays([pairs["text"], pairs["pivot_text"]])
+        for pairs in text_blocks(batches, TILE_SIDE_BYTES):
+            both, count = pa.concat_arrays([pairs["text"], pairs["pivot_text"]]), len(pairs)
             sets = ShingleSets(Texts.of(both), scheme.shingle_words)
-            common = np.concatenate(
-                [sets.common(row, np.array([count + row])) for row in range(count)]
-            )
+            common = np.concatenate([sets.common(row, [count + row]) for row in range(count)])
             linked = scheme.links(common, sets.sizes[:count] + sets.sizes[count:])
             yield pairs.select(["node", "neighbour"]).filter(linked)
 
@@ -170,35 +204,40 @@ def _pivot_links(
     return texts.select("node", "neighbour", "text", "pivot_text").mapInArrow(confirm, best.schema)
 
 
-def _tiles(members: DataFrame, store: Store) -> DataFrame:
-    """Copy nodes into tiles, so that any two of a bucket's nodes in different groups share one.
+def _open_buckets(members: DataFrame) -> DataFrame:
+    """The buckets with strays, nodes outside their largest group, and how many blocks each needs.
 
-    A bucket's strays, the nodes outside its largest group, are dealt into the first blocks and that
-    group into the rest. Tile (`low`, `high`) joins two blocks, of which `low` always holds strays.
-    A bucket that fits into one block is one tile.
+    The largest group gets blocks about as big as the strays', or joins those if it is smaller.
     """
     groups = members.groupBy("bucket", "group").agg(
         F.sum("bytes").alias("bytes"), F.count("*").alias("nodes")
     )
-    total, largest = F.sum("bytes"), F.max("bytes")
+    largest = F.max("bytes")
+    strays = F.sum("bytes") - largest
+    side = F.least(F.greatest(strays, F.lit(NARROWEST_SIDE_BYTES)), F.lit(TILE_SIDE_BYTES))
     buckets = groups.groupBy("bucket").agg(
         F.max_by("group", "bytes").alias("largest_group"),
         F.sum("nodes").alias("nodes"),
-        F.ceil((total - largest) / TILE_SIDE_BYTES).alias("stray_blocks"),
-        F.when(total > TILE_SIDE_BYTES, F.ceil(largest / TILE_SIDE_BYTES))
-        .otherwise(0)
-        .alias("other_blocks"),
+        F.ceil(strays / TILE_SIDE_BYTES).alias("stray_blocks"),
+        F.when(largest > side, F.ceil(largest / side)).otherwise(0).alias("other_blocks"),
     )
+    return buckets.where("stray_blocks > 0")
+
+
+def _tiles(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Copy nodes into tiles, so that any two of a bucket's nodes in different groups share one.
+
+    Strays are dealt into the first blocks. Tile (`low`, `high`) joins two blocks, of which `low`
+    always holds strays, so the largest group is never compared with itself.
+    """
     strays, others = F.col("stray_blocks"), F.col("other_blocks")
     is_stray = (F.col("group") != F.col("largest_group")) | (others == 0)
     lot = F.xxhash64("node")
     block = F.when(is_stray, F.pmod(lot, strays)).otherwise(strays + F.pmod(lot, others))
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + others).otherwise(strays) - 1)
     return (
-        salted_join(members, store(buckets.where(strays > 0)), ["bucket"], size="nodes")
-        .select(
-            "bucket", "node", "group", block.alias("block"), F.explode(partners).alias("partner")
-        )
+        salted_join(members, buckets, ["bucket"], size="nodes")
+        .withColumns({"block": block, "partner": F.explode(partners)})
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
 
@@ -214,7 +253,8 @@ def _tile_links(tiles: DataFrame, scheme: MinHashScheme) -> DataFrame:
         # Two nodes that also share an earlier band are compared in that band's bucket.
         earlier = bands[:, : np.argmax(bands[0] == tile["bucket"][0].as_py())]
         groups, blocks = tile["group"].to_numpy().copy(), tile["block"].to_numpy()
-        waiting, sets, links = blocks == tile["high"][0].as_py(), None, []
+        waiting, links = blocks == tile["high"][0].as_py(), []
+        texts, sets = tile["text"].combine_chunks(), None
         for row in np.flatnonzero(blocks == tile["low"][0].as_py()):
             waiting[row] = False
             others = np.flatnonzero(waiting & (groups != groups[row]))
@@ -222,12 +262,9 @@ def _tile_links(tiles: DataFrame, scheme: MinHashScheme) -> DataFrame:
             others = others[estimates >= scheme.least_estimate]
             others = others[(earlier[others] != earlier[row]).all(axis=1)]
             if len(others):
-                sets = sets or ShingleSets(
-                    Texts.of(tile["text"].combine_chunks()), scheme.shingle_words
-                )
-                linked = scheme.links(
-                    sets.common(row, others), sets.sizes[row] + sets.sizes[others]
-                )
+                sets = sets or ShingleSets(Texts.of(texts), scheme.shingle_words)
+                common = sets.common(row, others)
+                linked = scheme.links(common, sets.sizes[row] + sets.sizes[others])
                 for group in set(groups[others[linked]]):
                     links.append((groups[row], group))
                     groups[groups == group] = groups[row]

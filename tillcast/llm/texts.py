@@ -146,6 +146,13 @@ def block_slices(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> list[slice
     return [slice(*cut) for cut in pairwise([*firsts.tolist(), len(column)])]
 
 
+def text_blocks(
+    batches: Iterator[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """A task's rows in the `block_slices` of their column `text`."""
+    return (batch[rows] for batch in batches for rows in block_slices(batch["text"], block_bytes))
+
+
 def block_udf(
     compute: Callable[[Iterator[pa.Array]], Iterator[pa.Array]],
     return_type: str,
