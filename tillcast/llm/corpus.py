@@ -43,17 +43,16 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return keyed.dropDuplicates(["key"]).join(keys, "key", "semi").select("row.*")
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
-    """The rows of at most `size` ids, drawn by hash, with their 0/1 `label`.
+def highest_labels(labels: DataFrame, column: str) -> DataFrame:
+    """One 0/1 `label` per `doc_id`. Nulls are skipped, and of several labels the highest holds."""
+    known = labels.select("doc_id", F.col(column).cast("int").alias("label")).dropna()
+    return known.groupBy("doc_id").agg((F.max("label") > 0).cast("int").alias("label"))
 
-    Null labels are skipped, and an id with several labels takes the highest.
+
+def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most `size` rows, those with the lowest hashes of `doc_id`.
+
+    Rows are thinned out first, so that hardly more than the sample reaches the task that cuts it.
     """
-    drawn = (
-        labels.select(F.col("doc_id").cast("long"), F.col(label).cast("int").alias("label"))
-        .dropna()
-        .groupBy("doc_id")
-        .agg((F.max("label") > 0).cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(size)
-    )
-    return docs.join(F.broadcast(drawn), "doc_id")
+    lot, share = F.xxhash64("doc_id"), (1.1 * size + 100) / max(rows.count(), 1)
+    return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot, *rows.columns).limit(size)

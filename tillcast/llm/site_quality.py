@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import distinct, owners_of, scramble
-from tillcast.llm.corpus import whole_text
+from tillcast.llm.corpus import bounded_sample, highest_labels, whole_text
 from tillcast.llm.logistic import fit_logistic
 from tillcast.llm.texts import Texts, block_udf
 from tillcast.operators.skew import salted_join
@@ -47,25 +47,21 @@ def score_quality(
 
     Every document informs its sites, by its label if it has one and else by its `text_score`, but
     not its own `site_rate`. A null host or path is a site like any other, a null text is scored as
-    empty, and repeated rows all count. Without labels every score is 0.5.
+    empty, and repeated rows all count. Without labels every score is 0.5. Other columns are
+    ignored, and an empty table gives no rows.
 
     Args:
         labels: `doc_id` and a 0/1 `quality`. Nulls are skipped, and an id takes its highest label.
         levels: The site of a document from wide to narrow, such as `url_levels(F.col("url"))`.
-        max_examples: The bound on the labelled rows, drawn by hash, that the text model is fitted
-            on.
+        max_examples: The bound on the labelled rows, drawn by hash, that the text model learns
+            from.
     """
     sites = [f"site_{depth}" for depth in range(len(levels))]
-    known = labels.groupBy("doc_id").agg((F.max("quality") > 0).cast("double").alias("label"))
-    described = docs.select(
-        "doc_id",
-        *(
-            F.xxhash64(F.to_json(F.array(level.cast("string")))).alias(site)
-            for level, site in zip(levels, sites)
-        ),
-        text_signals(whole_text()).alias("signals"),
-    )
-    rows = as_table(described.join(known, "doc_id", "left"))
+    # As JSON a null is a value of its own, which the hash would otherwise skip.
+    keys = (F.xxhash64(F.to_json(F.array(level.cast("string")))) for level in levels)
+    described = docs.select("doc_id", *keys, text_signals(whole_text()))
+    described = described.toDF("doc_id", *sites, "signals")
+    rows = as_table(described.join(highest_labels(labels, "quality"), "doc_id", "left"))
     logit, sample_rate = _fit_text_model(rows, max_examples)
     rows = rows.select(
         "doc_id", *sites, logit.alias("logit"), F.coalesce("label", _sigmoid(logit)).alias("good")
@@ -98,10 +94,10 @@ def _descend(rows: DataFrame, site: list[str]) -> DataFrame:
     )
     weight = _prior_documents(sites)
     documents, good = F.col("documents"), F.col("sum_good")
+    good_others = good - F.col("good")
     rates = {
         "parent_rate": (weight * F.col("parent_rate") + good) / (weight + documents),
-        "site_rate": (weight * F.col("site_rate") + good - F.col("good"))
-        / (weight + documents - 1),
+        "site_rate": (weight * F.col("site_rate") + good_others) / (weight + documents - 1),
     }
     joined = salted_join(rows, sites, site, size="documents", deal_by=["doc_id"])
     return joined.withColumns(rates).select(*rows.columns)
@@ -123,8 +119,8 @@ def _prior_documents(sites: DataFrame) -> float:
 
 def _fit_text_model(rows: DataFrame, max_examples: int) -> tuple[Column, float]:
     """The logit of being good given the signals, and the rate of good examples that it includes."""
-    sample = rows.where(F.col("label").isNotNull()).orderBy(F.xxhash64("doc_id"), "signals")
-    table = sample.limit(max_examples).select("label", "signals.*").toArrow()
+    labelled = rows.where(F.col("label").isNotNull()).select("doc_id", "label", "signals.*")
+    table = bounded_sample(labelled, max_examples).toArrow()
     labels = table["label"].to_numpy()
     weights, bias = fit_logistic(np.column_stack([table[name] for name in SIGNALS]), labels)
     terms = (weight * F.col("signals")[name] for name, weight in zip(SIGNALS, weights.tolist()))

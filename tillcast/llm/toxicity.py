@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import binary_array
-from tillcast.llm.corpus import labelled_sample, whole_text
+from tillcast.llm.corpus import bounded_sample, highest_labels, whole_text
 from tillcast.llm.logistic import fit_paired_logistic, sigmoid
-from tillcast.llm.texts import Texts, block_slices, block_udf, stems, term_presence
+from tillcast.llm.texts import Texts, block_udf, stems, term_presence, text_blocks
 from tillcast.storage.workspace import scratch_tables
 
 THRESHOLD = 0.7
@@ -62,7 +62,11 @@ class ToxicityModel:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below the threshold, unchanged. Repeated rows stay or go together."""
+    """The rows that score below the threshold, unchanged. Repeated rows stay or go together.
+
+    Only `text` is looked at, whole however long it is. A null one counts as empty, and an empty
+    table stays empty.
+    """
     return docs.where(model.score(whole_text()) < threshold)
 
 
@@ -116,7 +120,8 @@ def train_toxicity_model(
         max_features: How many words and stems, the most telling ones, may get a weight.
     """
     texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
-    sample = labelled_sample(texts, labels, "toxic", max_examples)
+    drawn = bounded_sample(highest_labels(labels, "toxic"), max_examples)
+    sample = texts.join(F.broadcast(drawn), "doc_id")
     with scratch_tables(docs.sparkSession) as store:
         examples = store(sample.groupBy("text").agg(F.max("label").alias("label")))
         features = _telling_features(examples, max_features)
@@ -141,7 +146,7 @@ def _telling_features(examples: DataFrame, count: int) -> list[str]:
     """The features whose texts are most clearly more toxic than average, by likelihood ratio."""
 
     def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch[rows] for batch in batches for rows in block_slices(batch["text"])):
+        for block in text_blocks(batches):
             features, rows, found = term_presence(Texts.of(block["text"]), _forms)
             toxic = np.bincount(found, block["label"].to_numpy()[rows], len(features))
             texts = np.bincount(found, minlength=len(features))
@@ -178,7 +183,7 @@ def _feature_bits(examples: DataFrame, features: list[str], swapper: IdentitySwa
         ).cast("binary")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch[rows] for batch in batches for rows in block_slices(batch["text"])):
+        for block in text_blocks(batches):
             texts, counts, swaps = block["text"], np.zeros(len(block) + 1, np.int32), []
             for row in swapper.mentions(Texts.of(texts)):
                 swaps += [swapper.swap(texts[row].as_py(), turn) for turn in range(SWAPS_PER_TEXT)]
