@@ -67,7 +67,8 @@ def test_identifiers_are_masked_and_all_other_rows_pass_unchanged(spark):
     }
     rows = [(doc_id, text) for text in masked for doc_id in (1, 1, None)] + odd_rows()
     expected = Counter((doc_id, masked.get(text, text), "own") for doc_id, text in rows)
-    assert bag(sanitize(frame(spark, rows)), ["doc_id", "text", "number"]) == expected
+    sanitised = sanitize(frame(spark, rows), PrivacyPolicy(min_contexts=2))
+    assert bag(sanitised, ["doc_id", "text", "number"]) == expected
 
 
 def test_a_term_that_gives_an_entity_away_is_generalised_or_removed(spark):
@@ -82,8 +83,10 @@ def test_a_term_that_gives_an_entity_away_is_generalised_or_removed(spark):
     assert found[-1] == "quorvax alone"
 
 
-def test_copies_of_one_meeting_are_no_evidence(spark):
-    assert set(texts_after(spark, ["quorvax q@mail.example"] * 9)) == {"quorvax [EMAIL]"}
+def test_a_policy_can_ask_for_more_evidence_than_copies_of_one_meeting(spark):
+    copies = ["the quorvax q@mail.example"] * 9
+    assert set(texts_after(spark, copies)) == {"the [REMOVED] [EMAIL]"}
+    assert set(texts_after(spark, copies, PrivacyPolicy(min_contexts=2))) == {"the quorvax [EMAIL]"}
 
 
 def test_the_first_broader_term_below_the_threshold_is_chosen(spark):

@@ -19,7 +19,7 @@ def write_corpus(spark, folder, rows: Rows) -> str:
 def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, interrupt, tokenizer):
     rows = numbered(prose(100 + n, 200) + " nitwit" * (n >= 60) for n in range(90))
     rows += [
-        (100, rows[0][1] + "\n"), (101, edited(rows[1][1], 1, 2)), (102, "mail me@host.example")
+        (100, rows[0][1] + "\n"), (101, edited(rows[1][1], 1, 2)), (102, "bade me@host.example")
     ]
     source, output = (
         write_corpus(spark, tmp_path / "source", rows + odd_rows()), f"{tmp_path}/output"
@@ -42,7 +42,7 @@ def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, int
     assert bag(packed.where("piece = 0"), ["doc_id"]) == ids[-1]
     assert packed.where("doc_id = 102").select(
         tokenizer.decode(F.col("ids"))
-    ).first()[0] == "mail [EMAIL]!"
+    ).first()[0] == "bade [EMAIL]!"
 
     with pytest.raises(ValueError, match="other documents"):
         corpus_pipeline.run(spark, write_corpus(spark, tmp_path / "other", rows), output)

@@ -15,30 +15,35 @@ import zlib
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillcast.llm.corpus import whole_row, whole_text
 from tillcast.llm.identifiers import IDENTIFIERS, Identifier, Span, find_spans
-from tillcast.llm.texts import Texts, block_slices, block_udf, stems, term_presence
+from tillcast.llm.texts import Texts, block_udf, stems, term_presence, text_blocks
 from tillcast.operators.skew import salted_join
 from tillcast.storage.workspace import Store, as_table, scratch_tables
 
 TERM = "term"
 STEM_LENGTH = 3
 COUNTING_BLOCK_BYTES = 2**22
+MENTIONS_AT_ONCE = 2_000
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
-_MENTIONS = "array<struct<entity: string, context: long, chains: array<array<string>>>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
-_ARROW_MENTIONS = pa.list_(
-    pa.struct(
-        {"entity": pa.string(), "context": pa.int64(), "chains": pa.list_(pa.list_(pa.string()))}
-    )
+_MENTIONS = pa.schema(
+    {
+        "number": pa.int64(),
+        "entity": pa.string(),
+        "context": pa.int64(),
+        "chains": pa.list_(pa.list_(pa.string())),
+    }
 )
 
 
@@ -49,10 +54,9 @@ class PrivacyPolicy:
     Attributes:
         max_disclosure: The share of an entity's information from which a term is sanitised.
         window: A term co-occurs with an entity if it is among this many before or after it.
-        min_contexts: In how many differently worded windows a term must meet an entity. One
-            meeting, or many copies of it, is chance: any rare word would seem to give its neighbour
-            away.
-        taxonomy: Broader terms, in lower case, such as "lyon" to "france". It travels with each
+        min_contexts: In how many differently worded windows a term must meet an entity. Above 1,
+            rare words that stand beside one by chance are spared, and so is a name given only once.
+        taxonomy: Broader terms in lower case, such as "lyon" to "france"; sent along with each
             task. A term that it lacks is generalised to its first three characters, as 90210 to
             902*.
     """
@@ -60,16 +64,15 @@ class PrivacyPolicy:
     identifiers: Sequence[Identifier] = IDENTIFIERS
     max_disclosure: float = 0.9
     window: int = 10
-    min_contexts: int = 3
+    min_contexts: int = 1
     taxonomy: Mapping[str, str] = field(default_factory=dict)
 
     def generalisations(self, terms: pa.Array) -> list[pa.Array]:
         """The terms, then their ever broader forms, with null past the end of a chain."""
         narrow = pa.array(self.taxonomy.keys(), pa.string())
         broad = pa.array(self.taxonomy.values(), pa.string())
-        levels = [
-            terms, pc.coalesce(broad.take(pc.index_in(terms, narrow)), stems(terms, STEM_LENGTH))
-        ]
+        parents = broad.take(pc.index_in(terms, narrow))
+        levels = [terms, pc.coalesce(parents, stems(terms, STEM_LENGTH))]
         while (broader := broad.take(pc.index_in(levels[-1], narrow))).null_count < len(terms):
             if len(levels) > len(narrow) + 1:
                 raise ValueError("the taxonomy has a cycle")
@@ -84,25 +87,21 @@ def sanitize(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFr
     throughout the documents where it stands near that entity; a document without entities is never
     changed, and a null text stays null. Spans are ordered by start and then by kind, and
     overlapping ones are all listed but masked once. Repeated rows count as documents, and get the
-    same result.
+    same result. A column named like a result is replaced, and an empty table stays empty.
     """
     text = F.make_valid_utf8(whole_text())
     rows = docs.select(whole_row(docs), _entity_spans(text, policy).alias("spans"))
-    exposed = as_table(
-        rows.where(F.size("spans") > 0).withColumn("number", F.monotonically_increasing_id())
-    )
+    number = F.monotonically_increasing_id()
+    exposed = as_table(rows.where(F.size("spans") > 0).withColumn("number", number))
     with scratch_tables(docs.sparkSession) as store:
-        replacements = as_table(
-            _replacements(docs.select(text.alias("text")), exposed, policy, store)
-        )
-    rewritten = exposed.join(replacements, "number", "left").select(
-        "row", _rewrite(_exposed_text(), F.col("spans"), F.col("replacements")).alias("new")
-    )
-    changed = (
-        F.col("row").withField("text", F.col("new.text")).withField("spans", F.col("new.spans"))
-    )
+        mentions = store(_mentions(exposed, policy))
+        pairs = store(_judged_pairs(docs.select(text.alias("text")), mentions, policy, store))
+        replacements = as_table(_replacements(mentions, pairs))
+    new = _rewrite(_exposed_text(), F.col("spans"), F.col("replacements"))
+    changed = F.col("row").withField("text", new["text"]).withField("spans", new["spans"])
+    rewritten = exposed.join(replacements, "number", "left").select(changed.alias("row"))
     clean = rows.where(F.size("spans") == 0).select(F.col("row").withField("spans", F.col("spans")))
-    return rewritten.select(changed.alias("row")).union(clean).select("row.*")
+    return rewritten.union(clean).select("row.*")
 
 
 def _exposed_text() -> Column:
@@ -119,46 +118,39 @@ def _entity_spans(text: Column, policy: PrivacyPolicy) -> Column:
     return block_udf(entity_spans, _SPANS).asNondeterministic()(text)
 
 
-def _replacements(
-    texts: DataFrame, exposed: DataFrame, policy: PrivacyPolicy, store: Store
+def _meetings(mentions: DataFrame) -> DataFrame:
+    """A row for each `concept`, a `term` or a broader form of it, in the window of each mention."""
+    chains = mentions.select("number", "entity", "context", F.explode("chains").alias("chain"))
+    levels = F.posexplode("chain").alias("level", "concept")
+    return chains.select("*", F.col("chain")[0].alias("term"), levels).drop("chain")
+
+
+def _judged_pairs(
+    texts: DataFrame, mentions: DataFrame, policy: PrivacyPolicy, store: Store
 ) -> DataFrame:
-    """Per exposed row that needs any, its revealing terms and the safe `broader` term of each."""
-    found = _mentions(_exposed_text(), F.col("spans"), policy).alias("mentions")
-    mentions = store(exposed.select("number", found)).select("number", F.inline("mentions"))
-    meetings = mentions.withColumn("chain", F.explode("chains")).select(
-        "number",
-        "entity",
-        "context",
-        F.col("chain")[0].alias("term"),
-        F.posexplode("chain").alias("level", "concept"),
-    )
-    together = store(
-        meetings.groupBy("entity", "concept")
-        .agg(
-            F.count_distinct("number").alias("with_both"),
-            F.count_distinct("context").alias("contexts"),
-        )
-        .where(F.col("contexts") >= policy.min_contexts)
+    """Whether a `concept` `reveals` an `entity` that it meets in `with_both` documents."""
+    together = _meetings(mentions).groupBy("entity", "concept").agg(
+        F.count_distinct("number").alias("with_both"), F.count_distinct("context").alias("contexts")
     )
     entities = mentions.groupBy("entity").agg(F.count_distinct("number").alias("with_entity"))
-    counts = salted_join(together, entities, ["entity"], size="with_entity")
-    counts = salted_join(
-        counts, store(_document_counts(texts, policy)), ["concept"], size="with_concept"
-    )
+    concepts = store(_document_counts(texts, policy))
+    pairs = salted_join(together, entities, ["entity"], size="with_entity")
+    pairs = salted_join(pairs, concepts, ["concept"], size="with_concept")
     information = F.log(texts.count() / F.col("with_entity"))
     mutual_information = F.log(F.col("with_both") / F.col("with_concept")) + information
-    revealing = store(
-        counts.where(
-            (information > 0) & (mutual_information >= policy.max_disclosure * information)
-        )
-    )
-    judged = salted_join(meetings, revealing, ["entity", "concept"], "left", size="with_both")
-    levels = judged.groupBy("number", "term", "level", "concept").agg(
-        (F.count("with_both") > 0).alias("reveals")
-    )
+    discloses = (information > 0) & (mutual_information >= policy.max_disclosure * information)
+    reveals = discloses & (F.col("contexts") >= policy.min_contexts)
+    return pairs.select("entity", "concept", "with_both", reveals.alias("reveals"))
+
+
+def _replacements(mentions: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per exposed row that needs any, its revealing terms and the safe `broader` term of each."""
+    judged = salted_join(_meetings(mentions), pairs, ["entity", "concept"], size="with_both")
     first_safe = F.min_by("concept", F.when(~F.col("reveals"), F.col("level")))
     return (
-        levels.groupBy("number", "term")
+        judged.groupBy("number", "term", "level", "concept")
+        .agg(F.max("reveals").alias("reveals"))
+        .groupBy("number", "term")
         .agg(F.min_by("reveals", "level").alias("reveals"), first_safe.alias("broader"))
         .where("reveals")
         .groupBy("number")
@@ -170,10 +162,9 @@ def _document_counts(texts: DataFrame, policy: PrivacyPolicy) -> DataFrame:
     """How many of all documents hold each `concept`, itself or through a narrower term."""
 
     def count_concepts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for column in (batch["text"] for batch in batches):
-            for rows in block_slices(column, COUNTING_BLOCK_BYTES):
-                concepts, _, found = term_presence(Texts.of(column[rows]), policy.generalisations)
-                yield pa.record_batch({"concept": concepts, "count": np.bincount(found)})
+        for block in text_blocks(batches, COUNTING_BLOCK_BYTES):
+            concepts, _, found = term_presence(Texts.of(block["text"]), policy.generalisations)
+            yield pa.record_batch({"concept": concepts, "count": np.bincount(found)})
 
     counts = texts.mapInArrow(count_concepts, "concept string, count long")
     return counts.groupBy("concept").agg(F.sum("count").alias("with_concept"))
@@ -189,11 +180,11 @@ def _free_terms(text: str, spans: list[Span]) -> tuple[list[Span], pa.Array]:
     return [Span(TERM, *term.span()) for term in terms], spellings
 
 
-def _mentions(text: Column, spans: Column, policy: PrivacyPolicy) -> Column:
+def _mentions(exposed: DataFrame, policy: PrivacyPolicy) -> DataFrame:
     """Per entity: a checksum of its window, and each term there with its broader forms."""
     canonical = {identifier.kind: identifier.canonical for identifier in policy.identifiers}
 
-    def of_text(text: str, spans: list[Span]) -> Iterator[tuple]:
+    def of_row(number: int, text: str, spans: list[Span]) -> Iterator[tuple]:
         places, terms = _free_terms(text, spans)
         for span in spans:
             middle = bisect_left(places, span.start, key=lambda place: place.start)
@@ -201,13 +192,20 @@ def _mentions(text: Column, spans: Column, policy: PrivacyPolicy) -> Column:
             levels = [level.to_pylist() for level in policy.generalisations(near)]
             entity = f"{span.kind}:{canonical[span.kind](text[span.start : span.end])}"
             chains = [list(filter(None, chain)) for chain in zip(*levels)]
-            yield entity, zlib.crc32(" ".join(levels[0]).encode()), chains
-
-    def mentions(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = (list(of_text(text.as_py(), _as_spans(found))) for text, found in zip(texts, spans))
-        return pa.array(rows, _ARROW_MENTIONS)
+            yield number, entity, zlib.crc32(" ".join(levels[0]).encode()), chains
+
+    def mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (
+            mention
+            for batch in batches
+            for number, text, spans in zip(*batch.columns)
+            for mention in of_row(number.as_py(), text.as_py(), _as_spans(spans))
+        )
+        while some := list(islice(found, MENTIONS_AT_ONCE)):
+            yield pa.record_batch(list(zip(*some)), _MENTIONS)
 
-    return F.arrow_udf(mentions, _MENTIONS)(text, spans)
+    rows = exposed.select("number", _exposed_text().alias("text"), "spans")
+    return rows.mapInArrow(mentions, from_arrow_schema(_MENTIONS))
 
 
 def _rewrite(text: Column, spans: Column, replacements: Column) -> Column:
