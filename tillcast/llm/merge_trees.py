@@ -64,37 +64,36 @@ def merge_pieces(
     symbols, lengths = symbols.astype(np.int64), np.diff(bounds)
     # Every tree has a spare leaf, which serves as the neighbour of both ends of its piece.
     widths = 2 ** np.frexp(lengths)[1].astype(np.int64)
-    for width in distinct(widths[(lengths > 1) & (widths <= WIDEST_SHARED_TREE)]).tolist():
-        alike = np.flatnonzero(widths == width)
-        for pieces in np.array_split(alike, -(-len(alike) * width // LEAVES_AT_ONCE)):
+    for width in distinct(widths[lengths > 1]).tolist():
+        merge = _merge_side_by_side if width <= WIDEST_SHARED_TREE else _merge_one_by_one
+        alike, at_once = np.flatnonzero(widths == width), max(LEAVES_AT_ONCE // width, 1)
+        for pieces in np.split(alike, range(at_once, len(alike), at_once)):
             places = ranges(bounds[pieces], lengths[pieces])
             leaves = ranges(np.arange(len(pieces)) * width, lengths[pieces])
             padded = np.full(len(pieces) * width, NO_SYMBOL)
             padded[leaves] = symbols[places]
-            _merge_side_by_side(padded, width, table)
+            merge(padded, width, table)
             symbols[places] = padded[leaves]
-    long = np.flatnonzero(widths > WIDEST_SHARED_TREE)
-    rank_of = {pair: rank for rank, pair in enumerate(table.pairs.tolist())} if len(long) else {}
-    for piece in long:
-        places = slice(bounds[piece], bounds[piece + 1])
-        padded = symbols[places].tolist() + [NO_SYMBOL] * (widths[piece] - lengths[piece])
-        _merge_alone(padded, rank_of, table)
-        symbols[places] = padded[: lengths[piece]]
     remains = symbols != NO_SYMBOL
     return symbols[remains], bounds_of(remains)[bounds]
 
 
-def _merge_side_by_side(symbols: np.ndarray, width: int, table: MergeTable) -> None:
-    """Make one merge per step in every unfinished piece. A piece is `width` symbols long."""
-    count, height = len(symbols) // width, width.bit_length() - 1
-    place = np.arange(width)
-    following, preceding = np.tile(np.roll(place, -1), count), np.tile(np.roll(place, 1), count)
-    trees = np.empty((count, 2 * width), np.int32)
-    trees[:, width:] = table.ranks(symbols, np.roll(symbols, -1)).reshape(-1, width) * width + place
-    for level in reversed(range(height)):
+def _plant(symbols: np.ndarray, width: int, table: MergeTable) -> tuple[np.ndarray, ...]:
+    """The trees, and the symbols' following and preceding neighbours, with a row per piece."""
+    count, place = len(symbols) // width, np.arange(width)
+    trees = np.empty((count, 2 * width), np.int32 if len(table.pairs) * width < 2**31 else np.int64)
+    trees[:, width:] = table.ranks(symbols, np.roll(symbols, -1)).reshape(-1, width)
+    trees[:, width:] = trees[:, width:] * width + place
+    for level in reversed(range(width.bit_length() - 1)):
         children = trees[:, 2 << level : 4 << level]
         trees[:, 1 << level : 2 << level] = np.minimum(children[:, ::2], children[:, 1::2])
-    nodes, first = trees.reshape(-1), np.arange(count) * width
+    return trees, np.tile(np.roll(place, -1), (count, 1)), np.tile(np.roll(place, 1), (count, 1))
+
+
+def _merge_side_by_side(symbols: np.ndarray, width: int, table: MergeTable) -> None:
+    """Make one merge per step in every unfinished piece. A piece is `width` symbols long."""
+    nodes, following, preceding = (rows.reshape(-1) for rows in _plant(symbols, width, table))
+    first, height = np.arange(0, len(symbols), width), width.bit_length() - 1
     while len(first := first[nodes[2 * first + 1] >> height != table.no_rank]):
         root = nodes[2 * first + 1]
         merged, left = table.results[root >> height], root & (width - 1)
@@ -107,7 +106,8 @@ def _merge_side_by_side(symbols: np.ndarray, width: int, table: MergeTable) -> N
             (left, table.ranks(merged, symbols[first + after])),
             (right, table.no_rank),
         ):
-            tree, node, lowest = 2 * first, width + leaf, (rank * width + leaf).astype(np.int32)
+            tree, node = 2 * first, width + leaf
+            lowest = (np.int64(width) * rank + leaf).astype(nodes.dtype)
             for _ in range(height):
                 at = tree + node
                 nodes[at] = lowest
@@ -115,25 +115,18 @@ def _merge_side_by_side(symbols: np.ndarray, width: int, table: MergeTable) -> N
             nodes[tree + 1] = lowest
 
 
-def _merge_alone(symbols: list[int], rank_of: dict[int, int], table: MergeTable) -> None:
-    width, no_rank = len(symbols), table.no_rank
-    following, preceding = [*range(1, width), 0], [width - 1, *range(width - 1)]
-
-    def leaf_value(place: int) -> int:
-        return (
-            rank_of.get(symbols[place] << 32 | symbols[following[place]], no_rank) * width + place
-        )
-
-    nodes = [0] * width + [leaf_value(place) for place in range(width)]
-    for node in reversed(range(1, width)):
-        nodes[node] = min(nodes[2 * node], nodes[2 * node + 1])
-    while nodes[1] < no_rank * width:
-        rank, left = divmod(nodes[1], width)
-        right = following[left]
-        symbols[left], symbols[right] = int(table.results[rank]), NO_SYMBOL
-        following[left], preceding[following[right]] = following[right], left
-        for leaf in (preceding[left], right, left):
-            node, lowest = width + leaf, leaf_value(leaf)
-            while node and nodes[node] != lowest:
-                nodes[node] = lowest
-                lowest, node = min(lowest, nodes[node ^ 1]), node >> 1
+def _merge_one_by_one(all_symbols: np.ndarray, width: int, table: MergeTable) -> None:
+    no_rank, rank_of = table.no_rank, {pair: rank for rank, pair in enumerate(table.pairs.tolist())}
+    for piece in zip(all_symbols.reshape(-1, width), *_plant(all_symbols, width, table)):
+        symbols, nodes, following, preceding = map(memoryview, piece)
+        while nodes[1] < no_rank * width:
+            rank, left = divmod(nodes[1], width)
+            right = following[left]
+            symbols[left], symbols[right] = table.results[rank], NO_SYMBOL
+            following[left], preceding[following[right]] = following[right], left
+            for leaf in (preceding[left], right, left):
+                rank = rank_of.get(symbols[leaf] << 32 | symbols[following[leaf]], no_rank)
+                node, lowest = width + leaf, rank * width + leaf
+                while node and nodes[node] != lowest:
+                    nodes[node] = lowest
+                    lowest, node = min(lowest, nodes[node ^ 1]), node >> 1
