@@ -68,7 +68,8 @@ SELECT doc_id, len(words) AS n_words,
        len(regexp_extract_all(pages.text, '[#*$%&|<>]')) AS n_symbols,
        coalesce(duplicates, 0) AS n_dup_lines, coalesce(repeats, 0) AS n_repeat_words,
        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
-       NOT base_failed AND n_words - coalesce(lost, 0) >= greatest(20, 0.5 * n_words) AS kept
+       NOT base_failed AND n_words - coalesce(lost, 0) >= greatest(20, 0.5 * n_words) AS kept,
+       coalesce(lost, 0)::BIGINT AS n_removed_words
 FROM documents
 JOIN pages ON pages.source IS NOT DISTINCT FROM documents.source
           AND pages.text = coalesce(documents.text, '')
@@ -171,11 +172,15 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's counts, and whether it is long, varied and free enough of boilerplate."""
     docs = read_table(spark, sf_dir, "documents")
     counted = docs.select("doc_id", "text", "source", text_counts(F.col("text")).alias("counts"))
-    rows = remove_frequent_lines(counted, host="source").select("doc_id", "counts.*", "kept")
-    repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    failed = (F.col("n_words") < MIN_WORDS) | repetitive
-    verdicts = failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept")
-    return rows.select(*rows.drop("kept").columns, *verdicts)
+    words, repeats = F.col("counts.n_words"), F.col("counts.n_repeat_words")
+    failed = (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words)
+    return remove_frequent_lines(counted, host="source").select(
+        "doc_id",
+        "counts.*",
+        failed.alias("base_failed"),
+        (~failed & F.col("kept")).alias("kept"),
+        "n_removed_words",
+    )
 
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
