@@ -1,9 +1,13 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
-source tables. All but the last return the columns that they were given.
+source tables. All but the last return the columns that they were given, whatever those are named
+and whichever of them are null. Texts are processed whole, and an empty table passes through every
+stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from tillcast.llm.packing import cut_pieces, pack_best_fit
 from tillcast.llm.pii import sanitize
 from tillcast.llm.queries import training_labels
 from tillcast.llm.toxicity import drop_toxic, train_toxicity_model
+from tillcast.session import build_session
 from tillcast.storage import files
 from tillcast.storage.outputs import replacing
 from tillcast.storage.workspace import output_folder
@@ -83,10 +88,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     pipeline goes on after its last finished stage; other documents need an `output` of their own.
     """
     output, docs = output_folder(spark, output), read_table(spark, sf_dir, "documents")
-    source = docs.agg(
-        F.count("*"), F.bit_xor(F.xxhash64("doc_id", "_metadata.file_modification_time"))
-    )
-    source = list(source.first())
+    version = F.xxhash64("doc_id", "_metadata.file_path", "_metadata.file_modification_time")
+    source = list(docs.agg(F.count("*"), F.bit_xor(version)).first())
     if files.keep_note(spark, f"{output}/_source.json", lambda: source) != source:
         raise ValueError(f"{output} holds a run on other documents")
     for name, stage in STAGES:
@@ -95,3 +98,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
                 stage(spark, docs, sf_dir).write.parquet(draft)
         docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the table of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.source, options.output)
+
+
+if __name__ == "__main__":
+    main()

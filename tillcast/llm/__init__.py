@@ -1,6 +1,6 @@
 """Preparing a text corpus for training language models: filtering, deduplication and packing.
 
-Operators take a DataFrame with the columns `doc_id` and `text`. They all keep these rules:
+Operators take a DataFrame with an integer `doc_id` and a `text`. They all keep these rules:
 
 - A null text is an empty text, and a text of any length is processed whole.
 - A null `doc_id` is kept, and ranks after every other id.

@@ -43,7 +43,8 @@ def exact_duplicates(
     Returns a row per input row: `doc_id`, its `row_key` as `key`, the `normalized` UTF-8 bytes,
     `group_size`, `kept`, and `keep_id`, the id of the kept row. That row has the longest original
     text, then the smallest id; of repeated rows exactly one is kept, and all of them are counted.
-    Null, empty and blank texts form one group.
+    Null, empty and blank texts form one group. A null id ranks last. Other columns are ignored, and
+    an empty table gives no rows.
     """
     # The lowest rank of a group is kept. Its row number is fixed by the write.
     rank = F.struct(

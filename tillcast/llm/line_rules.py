@@ -36,7 +36,7 @@ def remove_frequent_lines(
     `n_removed_words` and `kept`. Lines are compared without regard to case, white space or the
     values of numbers; blank lines always stay. Copies of a text and repeated rows count as one
     document and get the same result. Null hosts form one host. A null text comes back empty, and
-    depleted.
+    depleted. A column named like a result is replaced, and an empty table stays empty.
     """
     host = F.col(host) if isinstance(host, str) else host
     pages = docs.select(

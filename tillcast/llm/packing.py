@@ -30,7 +30,7 @@ def cut_pieces(
 
     Returns `doc_id`, `piece`, `start`, `length` and the packed `ids`. All pieces of a document but
     the first fill a sequence. A null or empty text is one piece of length 1, and repeated rows
-    repeat their pieces.
+    repeat their pieces. Other columns are ignored, and an empty table gives no rows.
     """
     end = F.lit(end_id.to_bytes(ID_BYTES, "little"))
     encoded = docs.select("doc_id", F.concat(tokenizer.encode(whole_text()), end).alias("ids"))
@@ -38,18 +38,13 @@ def cut_pieces(
 
     def piece_up_to(stop: Column, number: Column) -> Column:
         start = F.greatest(stop - capacity, F.lit(0))
-        ids = F.substring(
-            "ids", start.cast("int") * ID_BYTES + 1, (stop - start).cast("int") * ID_BYTES
-        )
-        return F.struct(
-            number.alias("piece"),
-            start.alias("start"),
-            (stop - start).alias("length"),
-            ids.alias("ids"),
-        )
+        length = stop - start
+        ids = F.substring("ids", start.cast("int") * ID_BYTES + 1, length.cast("int") * ID_BYTES)
+        return F.struct(number, start, length, ids)
 
     stops = F.sequence((total - 1) % capacity + 1, total, F.lit(capacity).cast("long"))
-    return encoded.select("doc_id", F.inline(F.transform(stops, piece_up_to)))
+    pieces = encoded.select("doc_id", F.inline(F.transform(stops, piece_up_to)))
+    return pieces.toDF("doc_id", "piece", "start", "length", "ids")
 
 
 def pack_best_fit(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -57,24 +52,23 @@ def pack_best_fit(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Sequences are filled from offset 0 without holes. Repeated rows are packed one by one, and equal
     lengths are served in the order of the input. A row whose length is null or below 1 takes no
-    room and gets nulls; a length above the capacity is refused.
+    room and gets nulls; a length above the capacity is refused. A column named like a result is
+    replaced, and an empty table stays empty.
     """
-    number = F.monotonically_increasing_id().alias("number")
-    rows = as_table(
-        pieces.select(number, F.col("length").cast("long"), whole_row(pieces)), compression="zstd"
+    numbered = pieces.select(
+        F.monotonically_increasing_id().alias("number"),
+        F.col("length").cast("long").alias("size"),
+        whole_row(pieces),
     )
+    rows = as_table(numbered, compression="zstd")
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "number")
     offset = F.sum("size").over(in_sequence) - F.col("size")
     with scratch_tables(pieces.sparkSession) as store:
-        placed = _place(
-            rows.where("length > 0").selectExpr("number", "length AS size"), capacity, store
-        )
+        placed = _place(rows.where("size > 0").drop("row"), capacity, store)
         places = as_table(placed.select("number", "sequence_id", offset.alias("offset")))
-    row = (
-        F.col("row")
-        .withField("sequence_id", F.col("sequence_id"))
-        .withField("offset", F.col("offset"))
-    )
+    row = F.col("row")
+    for name in ("sequence_id", "offset"):
+        row = row.withField(name, F.col(name))
     return rows.join(places, "number", "left").select(row.alias("row")).select("row.*")
 
 
