@@ -15,8 +15,9 @@ def category_listings(sources: Sources) -> DataFrame:
 
 def peer_features(listings: DataFrame, items: DataFrame) -> DataFrame:
     """The distinct sizes of each SKU's categories, where every listing counts for every item."""
+    # Unlike `dropna`, these are the tests that the joins infer, so all branches share one scan.
     members = (
-        listings.dropna()
+        listings.where(F.col("sku").isNotNull() & F.col("nav_category_id").isNotNull())
         .groupBy("sku", "nav_category_id")
         .agg(F.count("*").alias("listings"))
         .join(items.groupBy("sku").agg(F.count("*").alias("items")), "sku")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tillcast.features.clicks import with_sku
 from tillcast.functions.tracker import rejection_reason
-from tillcast.session import map_concurrently
 from tillcast.sources.tables import Source, open_sources
-from tillcast.storage.partitioned import PartitionedTable
+from tillcast.storage import files
+from tillcast.storage.outputs import replacing_together
 from tillcast.storage.workspace import output_folder
 
 
@@ -23,31 +23,21 @@ def click_key_cleaning(
 ) -> DataFrame:
     """Split the tracker log into rows about a SKU and a quarantine of all others.
 
-    Both tables are partitioned by date, and loading a date again replaces it. `dates` defaults to
-    all dates of the log. Returns each stored spelling with its verdict and its number of rows.
+    The log is read and parsed once, into `keyed_clicks/event_date=DATE/verdict=clean` and
+    `verdict=quarantine`. Loading a date again replaces both. `dates` defaults to all dates of the
+    log. Returns each stored spelling with its status and its number of rows.
     """
-    clicks = open_sources(spark, source)["click_event"]
-    if dates is None:
-        dates = [row.event_date for row in clicks.select("event_date").distinct().collect()]
-    keyed = with_sku(clicks.where(F.col("event_date").isin(list(dates))))
-    rejected = keyed.where(F.col("sku").isNull()).drop("sku")
-    outputs = {
-        "clean_clicks": keyed.where(F.col("sku").isNotNull()),
-        "quarantined_clicks": rejected.withColumn(
-            "key_status", rejection_reason(F.col("action_object"))
-        ),
-    }
-    folder = output_folder(spark, output)
-
-    def load(name: str) -> DataFrame:
-        table = PartitionedTable(spark, f"{folder}/{name}", outputs[name].schema, "event_date")
-        table.replace(outputs[name], dates)
-        return table.read()
-
-    clean, quarantined = map_concurrently(spark, load, outputs)
-    return (
-        clean.withColumn("key_status", F.lit("ok"))
-        .unionByName(quarantined, allowMissingColumns=True)
-        .groupBy("action_object", "key_status", "sku")
-        .agg(F.count("*").alias("row_count"))
-    )
+    clicks, is_clean = open_sources(spark, source)["click_event"], F.col("sku").isNotNull()
+    if dates is not None:
+        clicks = clicks.where(F.col("event_date").isin(list(dates)))
+    status = F.when(is_clean, "ok").otherwise(rejection_reason(F.col("action_object")))
+    verdict = F.when(is_clean, "clean").otherwise("quarantine")
+    keyed = with_sku(clicks).withColumns({"key_status": status, "verdict": verdict})
+    folder = f"{output_folder(spark, output)}/keyed_clicks"
+    with replacing_together(spark, folder) as drafts:
+        writer = keyed.hint("rebalance", "event_date").write
+        writer.parquet(drafts, partitionBy=["event_date", "verdict"])
+        for day in dates or ():
+            files.make_folder(spark, f"{drafts}/event_date={day}")
+    stored = spark.read.schema(keyed.schema).parquet(folder)
+    return stored.groupBy("action_object", "key_status", "sku").agg(F.count("*").alias("row_count"))

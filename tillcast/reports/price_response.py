@@ -117,7 +117,7 @@ def _with_units_around(changes: DataFrame, sales: DataFrame, reach: int) -> Data
         F.max(F.when(F.col("side") == side, F.col("units_before"))) for side in sides
     )
     return (
-        running_totals(timeline, ["item_id"], ["at", "is_sale"], ["units"], block=hour)
+        running_totals(as_table(timeline), ["item_id"], ["at", "is_sale"], ["units"], block=hour)
         .where(~F.col("is_sale"))
         .groupBy(changes.columns)
         .agg((middle - start).alias("units_before"), (end - middle).alias("units_after"))

@@ -38,6 +38,11 @@ def size_of(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Move a file or folder to a path that is still free."""
     file_system, location = _resolve(spark, path)
@@ -53,6 +58,12 @@ def remove(spark: SparkSession, folder: str) -> None:
     file_system.delete(location, True)
 
 
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Like `remove`, but once the application's process ends."""
+    file_system, location = _resolve(spark, folder)
+    file_system.deleteOnExit(location)
+
+
 def write_note(spark: SparkSession, path: str, content: Any) -> None:
     """Create a small JSON file that appears whole or not at all."""
     file_system, draft = _resolve(spark, f"{path}.draft")

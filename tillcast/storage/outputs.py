@@ -26,7 +26,7 @@ def replacing_together(spark: SparkSession, folder: str) -> Iterator[str]:
     version = uuid.uuid4().hex
     drafts = f"{folder}/_drafts/{version}"
     yield drafts
-    for name in files.list_names(spark, drafts):
+    for name in _drafted(spark, folder, version):
         files.write_note(spark, f"{drafts}/{name}/{_VERSION_NOTE}", version)
     with _SWAPPING:
         finish_swaps(spark, folder)
@@ -71,8 +71,13 @@ def _swap(spark: SparkSession, folder: str, version: str) -> None:
     _close_swap(spark, folder, version)
 
 
+def _drafted(spark: SparkSession, folder: str, version: str) -> list[str]:
+    names = files.list_names(spark, f"{folder}/_drafts/{version}")
+    return [name for name in names if not name.startswith("_")]
+
+
 def _remaining_moves(spark: SparkSession, folder: str, version: str) -> Iterator[tuple[str, str]]:
-    for name in files.list_names(spark, f"{folder}/_drafts/{version}"):
+    for name in _drafted(spark, folder, version):
         if files.exists(spark, f"{folder}/{name}"):
             yield f"{folder}/{name}", f"{folder}/_previous/{version}/{name}"
         yield f"{folder}/_drafts/{version}/{name}", f"{folder}/{name}"

@@ -47,21 +47,28 @@ def materialize(rows: DataFrame) -> DataFrame:
 def as_table(rows: DataFrame, **options: str) -> DataFrame:
     """Like `materialize`, but as Parquet: later steps prune columns and know the true size.
 
-    The table lies under `scratch` in the shared folder, and is of no use once the application ends.
+    The table lies under `scratch` in the shared folder, and is removed when the application exits.
     """
-    return _write_table(f"{shared_folder(rows.sparkSession)}/scratch", rows, **options)
+    folder = _new_scratch_folder(rows.sparkSession)
+    table = _write_table(folder, rows, **options)
+    files.remove_at_exit(rows.sparkSession, folder)
+    return table
 
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Give an `as_table` whose tables are removed again when the block ends."""
-    folder = f"{shared_folder(spark)}/scratch/{uuid.uuid4().hex}"
+    folder = _new_scratch_folder(spark)
     try:
         yield partial(_write_table, folder)
     finally:
         files.remove(spark, folder)
 
 
+def _new_scratch_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/scratch/{uuid.uuid4().hex}"
+
+
 def _write_table(folder: str, rows: DataFrame, **options: str) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.options(**options).parquet(path)

@@ -15,7 +15,7 @@ from tillcast.session import map_concurrently
 from tillcast.sources.tables import Source, Sources, open_sources
 from tillcast.storage.layered import LayeredTable
 from tillcast.storage.partitioned import AppendOnlyTable
-from tillcast.storage.workspace import as_table, materialize, output_folder
+from tillcast.storage.workspace import Store, output_folder, scratch_tables
 from tillcast.streaming.feeds import REPLAY_BATCHES, LiveTable, replay
 
 _SALE = ["event_id", "sku", "sale_time"]
@@ -52,34 +52,29 @@ class LiveCartMatches(LiveTable):
         return sales.unionByName(carts, allowMissingColumns=True)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        time = F.col("cart_time")
-        reached = F.explode(F.array(time, time + F.expr("INTERVAL 1 HOUR")))
-        carts = (
-            batch.where(time.isNotNull()).groupBy("sku", time).agg(F.count("*").alias("additions"))
-        )
-        carts = as_table(
-            _filed_under(carts.withColumn("reached", reached), "reached").drop("reached")
-        )
-        events = materialize(batch.select("event_id", "item_id", "sale_time").dropna().distinct())
-        sales = salted_join(events, self.skus, ["item_id"]).select(_SALE)
-        sales = as_table(_filed_under(sales, "sale_time"))
-        self.carts.append(batch_id, carts)
-        self.sales.append(batch_id, sales)
-
-        filing = ["sku", "hour", "sale_date"]
-        touched = as_table(sales.select(filing).union(carts.select(filing)).distinct())
-        dates, hours = touched.agg(F.collect_set("sale_date"), F.collect_set("hour")).first()
-        sales, carts = (
-            materialize(
-                table.read(dates).where(F.col("hour").isin(hours)).join(touched, _SKU_HOUR, "semi")
-            )
-            for table in (self.sales, self.carts)
-        )
-        self.matches.merge(batch_id, match_carts(sales.select(*_SALE, "hour").distinct(), carts))
+        with scratch_tables(batch.sparkSession) as store:
+            events = store(batch.select("event_id", "item_id", "sale_time").dropna().distinct())
+            sales = salted_join(events, self.skus, ["item_id"]).select(_SALE)
+            sales, carts = store(_filed_under(sales, "sale_time")), store(_filed_carts(batch))
+            self.sales.append(batch_id, sales)
+            self.carts.append(batch_id, carts)
+            filing = [*_SKU_HOUR, "sale_date"]
+            touched = store(sales.select(filing).union(carts.select(filing)).distinct())
+            self.matches.merge(batch_id, self._match_again(touched, store))
 
     def read(self) -> DataFrame:
         return self.matches.read()
 
+    def _match_again(self, touched: DataFrame, store: Store) -> DataFrame:
+        dates, hours = touched.agg(F.collect_set("sale_date"), F.collect_set("hour")).first()
+
+        def rows_of(table: AppendOnlyTable) -> DataFrame:
+            in_hours = table.read(dates).where(F.col("hour").isin(hours))
+            return store(in_hours.join(touched, _SKU_HOUR, "semi"))
+
+        sales = rows_of(self.sales).select(*_SALE, "hour").distinct()
+        return match_carts(sales, rows_of(self.carts))
+
 
 def match_carts(sales: DataFrame, carts: DataFrame) -> DataFrame:
     """Add `cart_count` and `last_cart_time` to the sales, without pairing them with carts.
@@ -104,6 +99,13 @@ def match_carts(sales: DataFrame, carts: DataFrame) -> DataFrame:
     return matched.where(F.col("event_id").isNotNull())
 
 
+def _filed_carts(batch: DataFrame) -> DataFrame:
+    time = F.col("cart_time")
+    carts = batch.where(time.isNotNull()).groupBy("sku", time).agg(F.count("*").alias("additions"))
+    reached = F.explode(F.array(time, time + F.expr("INTERVAL 1 HOUR")))
+    return _filed_under(carts.withColumn("reached", reached), "reached").drop("reached")
+
+
 def _filed_under(rows: DataFrame, time: str) -> DataFrame:
     hour = floor_to(epoch_micros(F.col(time)), HOUR_MICROS)
     return rows.withColumns({"hour": hour, "sale_date": F.col(time).cast("date")})

@@ -15,7 +15,7 @@ from tillcast.snapshots import DEFAULT_RUN_DAY
 from tillcast.sources.tables import Source, Sources, open_sources
 from tillcast.storage.layered import LayeredTable
 from tillcast.storage.partitioned import AppendOnlyTable, MergedTable
-from tillcast.storage.workspace import as_table, materialize, output_folder
+from tillcast.storage.workspace import as_table, output_folder, scratch_tables
 from tillcast.streaming.feeds import REPLAY_BATCHES, LiveTable, replay
 
 
@@ -92,18 +92,19 @@ class UndercutAlerts(LiveTable):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         theirs, ours = F.col("price"), F.col("web_price")
-        quotes = materialize(batch.distinct())
-        # Between two stored tables, Spark itself broadcasts a small side or splits a hot item.
-        quoted = as_table(quotes.select("item_id").distinct())
-        settings = materialize(self.settings.join(quoted, "item_id", "left_semi"))
-        priced = asof_join(quotes, settings, "item_id", "price_time", SETTING_ORDER)
-        alerts = priced.where(is_cheaper(theirs, ours)).select(
-            *quotes.columns,
-            ours,
-            ((ours - theirs) / ours).alias("price_gap"),
-            F.col("price_time").cast("date").alias("price_date"),
-        )
-        self.alerts.append_unseen(batch_id, alerts, quotes.columns)
+        with scratch_tables(batch.sparkSession) as store:
+            quotes = store(batch.distinct())
+            # Between two stored tables, Spark itself broadcasts a small side or splits a hot item.
+            quoted = store(quotes.select("item_id").distinct())
+            settings = store(self.settings.join(quoted, "item_id", "left_semi"))
+            priced = asof_join(quotes, settings, "item_id", "price_time", SETTING_ORDER)
+            alerts = priced.where(is_cheaper(theirs, ours)).select(
+                *quotes.columns,
+                ours,
+                ((ours - theirs) / ours).alias("price_gap"),
+                F.col("price_time").cast("date").alias("price_date"),
+            )
+            self.alerts.append_unseen(batch_id, alerts, quotes.columns)
 
     def read(self) -> DataFrame:
         return self.alerts.read().drop("price_date", "load_id")
