@@ -1,32 +1,37 @@
 """Shuffles for operators that have a record per word or suffix, which is too many for a row each.
 
 The corpus is stored once as numbered blocks of a few megabytes. A block sends its records to their
-buckets in compressed cells, one row per bucket, and the buckets send their answers back the same
-way. The number of buckets grows with the corpus, so the size of a bucket does not.
+buckets in cells, one row per bucket, and the buckets answer in the same way. The number of buckets
+grows with the corpus, so the size of a bucket does not. Cells get thinner in turn, but have no
+header and need no Python call of their own, so at worst they cost as much as a row per record.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillcast.llm.arrays import bounds_of, run_starts
-from tillcast.llm.texts import block_slices
+from tillcast.llm.arrays import binary_array, run_starts
+from tillcast.llm.texts import Texts, text_blocks
 from tillcast.operators.skew import spread
 from tillcast.session import task_count
 from tillcast.storage.workspace import as_table
 
-CELLS = "target long, cell binary"
+CELLS = "target long, size long, cell binary"
 BUCKET_RECORDS = 500_000
 
+_COMPRESSED_FROM_BYTES = 512
+_TOTAL = np.dtype([("total", "i8")])
 # Blocks are large rows, which Parquet's defaults would buffer by the hundred.
 _LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(2**23)}
 
 
 def pack(rows: pa.RecordBatch, level: int = 1) -> bytes:
+    """Some rows as one compressed value."""
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", level), use_threads=False)
     with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
@@ -34,24 +39,39 @@ def pack(rows: pa.RecordBatch, level: int = 1) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def unpack(cell: pa.Scalar) -> pa.RecordBatch:
+def unpack(packed: pa.Scalar) -> pa.RecordBatch:
     options = pa.ipc.IpcReadOptions(use_threads=False)
-    return pa.ipc.open_stream(cell.as_py(), options=options).read_next_batch()
+    return pa.ipc.open_stream(packed.as_py(), options=options).read_next_batch()
 
 
-def unpack_all(cells: Iterable[pa.Scalar]) -> pa.RecordBatch:
-    return pa.concat_batches(map(unpack, cells))
-
-
-def to_cells(rows: pa.RecordBatch, targets: np.ndarray, level: int = 1) -> pa.Table:
-    """One row of `CELLS` per target, which holds its rows in their order."""
-    order = np.argsort(targets, kind="stable")
+def to_cells(
+    columns: Sequence[np.ndarray], record: np.dtype, targets: np.ndarray, level: int = 1
+) -> pa.Table:
+    """One row of `CELLS` per target, with its records in their order, and their `size` in bytes."""
+    order, records = np.argsort(targets, kind="stable"), np.empty(len(targets), record)
+    for name, column in zip(record.names, columns, strict=True):
+        records[name] = column[order]
     firsts = np.flatnonzero(run_starts(targets[order]))
-    parts = (order[start:end] for start, end in pairwise([*firsts, len(order)]))
-    cells = [pack(rows.take(part), level) for part in parts]
+    bounds = np.append(firsts, len(order)) * record.itemsize
+    cells, sizes = binary_array(records.view(np.uint8), bounds).cast(pa.binary()), np.diff(bounds)
+    is_large, codec = pa.array(sizes >= _COMPRESSED_FROM_BYTES), pa.Codec("zstd", level)
+    compressed = [codec.compress(cell, asbytes=True) for cell in cells.filter(is_large).to_pylist()]
+    cells = pc.replace_with_mask(cells, is_large, pa.array(compressed, pa.binary()))
     return pa.table(
-        {"target": targets[order[firsts]].astype(np.int64), "cell": pa.array(cells, "binary")}
+        {"target": targets[order[firsts]].astype(np.int64), "size": sizes, "cell": cells}
+    )
+
+
+def from_cells(cells: pa.Table, record: np.dtype) -> list[np.ndarray]:
+    """The columns of the records in some rows of `CELLS`."""
+    is_large = pc.greater_equal(cells["size"].combine_chunks(), _COMPRESSED_FROM_BYTES)
+    large = cells.select(["cell", "size"]).filter(is_large).to_pydict().values()
+    plain = [pa.decompress(cell, size, "zstd", asbytes=True) for cell, size in zip(*large)]
+    joined = pc.replace_with_mask(
+        cells["cell"].combine_chunks(), is_large, pa.array(plain, "binary")
     )
+    records = np.frombuffer(Texts.of(joined).data, record)
+    return [records[name] for name in record.names]
 
 
 def write_blocks(
@@ -60,9 +80,8 @@ def write_blocks(
     """Store what `describe` makes of about every `block_bytes` of `text`, as a numbered `block`."""
 
     def describe_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in block_slices(batch["text"], block_bytes):
-                yield pa.RecordBatch.from_pylist([describe(batch[part])])
+        for block in text_blocks(batches, block_bytes):
+            yield pa.RecordBatch.from_pylist([describe(block)])
 
     blocks = rows.mapInArrow(describe_blocks, schema)
     return as_table(blocks.withColumn("block", F.monotonically_increasing_id()), **_LARGE_ROWS)
@@ -74,43 +93,38 @@ def bucket_count(blocks: DataFrame, records: int) -> int:
 
 def corpus_totals(
     blocks: DataFrame,
-    tally: Callable[[pa.Scalar], tuple[np.ndarray, pa.Array, np.ndarray]],
+    tally: Callable[[pa.Scalar], Sequence[np.ndarray]],
+    record: np.dtype,
     buckets: int,
 ) -> DataFrame:
     """Tell each block what its counts add up to over all blocks, for `read_totals`.
 
-    A block sends each key once, so even the most frequent key is a small part of its bucket. The
-    sum of the extra column `counted_keys` is the number of distinct keys with a total above 0.
+    A block sends each key once, so the most frequent key has no more records than there are blocks.
+    The sum of the extra column `counted_keys` is the number of distinct keys with a total above 0.
 
     Args:
         blocks: The columns `block` and `content`.
-        tally: Gives a block's 64-bit hashes in ascending order, their distinct keys, and their
-            counts.
+        tally: Gives the distinct 64-bit hashes of a block's keys, ascending, and their counts.
+        record: The unsigned types in which a hash and a count are sent. The high bits of a hash
+            pick its bucket, so they need not all be.
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, content in zip(batch["block"], batch["content"]):
-                hashes, keys, counts = tally(content)
-                cells = to_cells(
-                    pa.record_batch({"key": keys, "count": counts}), (hashes >> 32) * buckets >> 32
-                )
+                hashes, counts = tally(content)
+                cells = to_cells([hashes, counts], record, (hashes >> 32) * buckets >> 32)
                 yield from cells.append_column("block", pa.repeat(block, len(cells))).to_batches()
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        asked = list(map(unpack, bucket["cell"]))
-        rows = pa.concat_batches(asked)
-        keys = rows["key"].dictionary_encode().indices.to_numpy()
-        totals = np.bincount(keys, rows["count"]).astype(np.int64)
-        answers = np.split(totals[keys], bounds_of(list(map(len, asked)))[1:-1])
-        return pa.table(
-            {
-                "target": bucket["block"],
-                "cell": [pack(pa.record_batch({"total": answer})) for answer in answers],
-                "bucket": bucket["target"],
-                "counted_keys": np.count_nonzero(totals) * (np.arange(len(bucket)) == 0),
-            }
-        )
+        hashes, counts = from_cells(bucket, record)
+        keys = pa.array(hashes.copy()).dictionary_encode().indices.to_numpy()
+        totals = np.bincount(keys, counts).astype(np.int64)
+        askers = np.repeat(bucket["block"].to_numpy(), bucket["size"].to_numpy() // record.itemsize)
+        cells = to_cells([totals[keys]], _TOTAL, askers)
+        counted_keys = np.count_nonzero(totals) * (np.arange(len(cells)) == 0)
+        cells = cells.append_column("bucket", bucket["target"])
+        return cells.append_column("counted_keys", pa.array(counted_keys))
 
     questions = blocks.mapInArrow(ask, f"{CELLS}, block long")
     return by_target(questions, add_up, f"{CELLS}, bucket long, counted_keys long")
@@ -118,8 +132,7 @@ def corpus_totals(
 
 def read_totals(answers: pa.Table) -> np.ndarray:
     """A block's totals, in the order of its keys."""
-    cells = answers.sort_by("bucket")["cell"]
-    return unpack_all(cells)["total"].to_numpy() if len(cells) else np.zeros(0, np.int64)
+    return from_cells(answers.sort_by("bucket"), _TOTAL)[0]
 
 
 def by_target(cells: DataFrame, process: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -131,7 +144,7 @@ def by_block(
     blocks: DataFrame,
     cells: DataFrame,
     process: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
+    schema: StructType | str,
 ) -> DataFrame:
     """Process each block, a table of one row, together with the cells that target it."""
     together = (

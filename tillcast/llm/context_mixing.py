@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import bounds_of
 from tillcast.llm.bit_mixer import CONTEXTS, MIN_SLOT_BITS, Mixer, slot_logits, windows
-from tillcast.llm.blocks import CELLS, pack, unpack
+from tillcast.llm.blocks import pack, unpack
 from tillcast.llm.corpus import whole_text
-from tillcast.llm.texts import Texts, block_slices, block_udf
+from tillcast.llm.texts import Texts, block_udf, text_blocks
 from tillcast.operators.skew import spread
 
 SLOT_BITS = (15, 17, 19, 19)
@@ -29,6 +29,8 @@ BLOCK_BYTES = 2**23
 # A task hands in its 32-bit counts before they can overflow.
 BYTES_PER_TABLE = 2**31
 
+_SHARDS = "start long, shard binary"
+
 
 @dataclass(frozen=True)
 class ContextMixingModel:
@@ -77,11 +79,6 @@ def train_context_mixer(
     )
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Texts]:
-    for column in (batch["text"] for batch in batches):
-        yield from (Texts.of(column[rows]) for rows in block_slices(column, BLOCK_BYTES))
-
-
 def _context_logits(texts: DataFrame, slot_bits: Sequence[int]) -> list[np.ndarray]:
     bounds = bounds_of([16 << bits for bits in slot_bits])
 
@@ -90,18 +87,18 @@ def _context_logits(texts: DataFrame, slot_bits: Sequence[int]) -> list[np.ndarr
             if (shard := counts[start : start + SHARD_CELLS]).any():
                 cells = np.flatnonzero(shard)
                 sparse = {"gap": np.diff(cells, prepend=0).astype(np.uint32), "count": shard[cells]}
-                yield pa.record_batch({"target": [start], "cell": [pack(pa.record_batch(sparse))]})
+                yield pa.record_batch({"start": [start], "shard": [pack(pa.record_batch(sparse))]})
                 shard[cells] = 0
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, counted = np.zeros(bounds[-1], np.uint32), 0
         tables = np.split(counts, bounds[1:-1])
-        for block in _blocks(batches):
-            for window in windows(block, slot_bits):
+        for block in text_blocks(batches, BLOCK_BYTES):
+            for window in windows(Texts.of(block["text"]), slot_bits):
                 ones = (window.live * np.uint64(1 << 32 | 1)).view(np.uint32).reshape(-1)
                 for table, cells in zip(tables, window.cells):
                     np.add.at(table, cells.reshape(-1).astype(np.intp), ones)
-            if (counted := counted + len(block.data) + len(block)) > BYTES_PER_TABLE:
+            if (counted := counted + block.nbytes) > BYTES_PER_TABLE:
                 yield from hand_in(counts)
                 counted = 0
         if counted:
@@ -112,12 +109,12 @@ def _context_logits(texts: DataFrame, slot_bits: Sequence[int]) -> list[np.ndarr
     ) -> Iterator[pa.RecordBatch]:
         start = key[0].as_py()
         totals = np.zeros(min(SHARD_CELLS, bounds[-1] - start), np.int64)
-        for sparse in (unpack(cell) for batch in batches for cell in batch["cell"]):
+        for sparse in (unpack(shard) for batch in batches for shard in batch["shard"]):
             totals[np.cumsum(sparse["gap"].to_numpy())] += sparse["count"].to_numpy()
-        yield pa.record_batch({"target": [start], "cell": [slot_logits(totals).tobytes()]})
+        yield pa.record_batch({"start": [start], "shard": [slot_logits(totals).tobytes()]})
 
-    shards = spread(texts.mapInArrow(count, CELLS), "target").groupBy("target")
+    shards = spread(texts.mapInArrow(count, _SHARDS), "start").groupBy("start")
     logits = np.zeros(bounds[-1], np.int8)
-    for start, shard in shards.applyInArrow(add_up, CELLS).collect():
+    for start, shard in shards.applyInArrow(add_up, _SHARDS).collect():
         logits[start : start + len(shard)] = np.frombuffer(shard, np.int8)
     return [table.reshape(-1, 16) for table in np.split(logits, bounds[1:-1])]

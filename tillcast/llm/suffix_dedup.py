@@ -24,11 +24,11 @@ from tillcast.llm.blocks import (
     by_block,
     by_target,
     corpus_totals,
+    from_cells,
     pack,
     read_totals,
     to_cells,
     unpack,
-    unpack_all,
     write_blocks,
 )
 from tillcast.llm.corpus import id_rank
@@ -45,6 +45,10 @@ ANCHORS_PER_SAMPLE = 1_024
 # The splitters are broadcast. A corpus that would need more than this gets larger buckets instead.
 MAX_SPLITTER_BYTES = 2**28
 
+# Two leads that agree in a short hash only cost some sorting in vain.
+_LEAD = np.dtype([("hash", "u4"), ("documents", "u1")])
+_REMOVAL = np.dtype([("start", "i4"), ("length", "u2")])
+
 
 class _Strings(NamedTuple):
     """Equally long byte strings, each with its document's rank and its position in its block."""
@@ -54,20 +58,19 @@ class _Strings(NamedTuple):
     block: np.ndarray
     start: np.ndarray
 
+    @staticmethod
+    def record(width: int) -> np.dtype:
+        return np.dtype(f"({width},)u1, i8, i8, i4")
+
     @classmethod
-    def read(cls, cells: pa.Table) -> "_Strings":
-        content, *others = unpack_all(cells["cell"]).columns
-        matrix = content.flatten().to_numpy().reshape(len(content), -1)
-        return cls(matrix, *(column.to_numpy() for column in others))
+    def read(cls, cells: pa.Table, width: int) -> "_Strings":
+        return cls(*from_cells(cells, cls.record(width)))
 
     def take(self, chosen: np.ndarray) -> "_Strings":
         return _Strings(*(column[chosen] for column in self))
 
     def send(self, targets: np.ndarray) -> pa.Table:
-        content = pa.FixedSizeListArray.from_arrays(self.content.reshape(-1), self.content.shape[1])
-        return to_cells(
-            pa.record_batch([content, *self[1:]], self._fields), targets, TEXT_COMPRESSION
-        )
+        return to_cells(self, self.record(self.content.shape[1]), targets, TEXT_COMPRESSION)
 
     def remove(self, skipped: np.ndarray | int, length: np.ndarray | int) -> np.ndarray:
         """A column of block, start and end per string."""
@@ -103,14 +106,14 @@ def remove_repeated_passages(docs: DataFrame, match_bytes: int = MATCH_BYTES) ->
             "content": pack(rows, TEXT_COMPRESSION), "anchors": len(anchors.places), "sample": keys
         }
 
-    def tally(content: pa.Scalar) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    def tally(content: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
         texts, ranks, anchors = _open(unpack(content), suffixes)
         leads, which = np.unique(suffixes.lead_hashes(texts, anchors), return_inverse=True)
         ranks, one_rank = ranks[anchors.owners], np.zeros(len(leads), np.int64)
         one_rank[which] = ranks
         documents = np.ones(len(leads), np.uint8)
         documents[which[ranks != one_rank[which]]] = 2
-        return leads, pa.array(leads.astype(np.uint32)), documents
+        return leads, documents
 
     def partition(block: pa.Table, answers: pa.Table) -> pa.Table:
         texts, ranks, anchors = _open(unpack(block["content"][0]), suffixes)
@@ -128,8 +131,8 @@ def remove_repeated_passages(docs: DataFrame, match_bytes: int = MATCH_BYTES) ->
 
     def compare_across_boundaries(cells: pa.Table) -> pa.Table:
         if cells["target"][0].as_py() >= 0:
-            return pa.table({"target": cells["to"], "cell": cells["cell"]})
-        return _removals(_Strings.read(cells).sift()[1].remove(0, match_bytes))
+            return cells.select(["to", "size", "cell"]).rename_columns({"to": "target"})
+        return _removals(_Strings.read(cells, match_bytes).sift()[1].remove(0, match_bytes))
 
     text = F.col("text").cast("string").cast("binary")
     rows = docs.select(F.col("doc_id").cast("long"), id_rank().alias("rank"), text)
@@ -143,7 +146,7 @@ def remove_repeated_passages(docs: DataFrame, match_bytes: int = MATCH_BYTES) ->
     )
 
     blocks = stored.select("block", "content")
-    cells = by_block(blocks, corpus_totals(blocks, tally, buckets), partition, CELLS)
+    cells = by_block(blocks, corpus_totals(blocks, tally, _LEAD, buckets), partition, CELLS)
     # Finished removals ride along through the boundary shuffle, spread evenly, to their blocks.
     route = F.when(F.col("target") < 0, F.col("target")).otherwise(F.crc32("cell") % buckets)
     found = by_target(cells, sort_bucket, CELLS).withColumns(
@@ -193,7 +196,7 @@ def _splitters(
 
 def _sort_bucket(cells: pa.Table, splitters: np.ndarray, suffixes: SparseSuffixes) -> pa.Table:
     """Send removals to their blocks, and windows at a boundary to negative targets, by hash."""
-    segments, repeats = _Strings.read(cells).sift()
+    segments, repeats = _Strings.read(cells, suffixes.segment_bytes).sift()
     first, last = suffixes.shifts(repeats.content)
     removed, at_boundary = [repeats.remove(first, last - first + suffixes.length)], []
 
@@ -206,10 +209,8 @@ def _sort_bucket(cells: pa.Table, splitters: np.ndarray, suffixes: SparseSuffixe
 
     leads = leads_of(segments.content)
     new_lead = run_starts(leads)
-    contested = over_runs(np.minimum, segments.rank, new_lead) < over_runs(
-        np.maximum, segments.rank, new_lead
-    )
-    contested |= np.isin(leads, boundary_leads)
+    earliest, latest = (over_runs(end, segments.rank, new_lead) for end in (np.minimum, np.maximum))
+    contested = (earliest < latest) | np.isin(leads, boundary_leads)
     segments, groups = segments.take(contested), np.cumsum(new_lead)[contested]
     first, last = suffixes.shifts(segments.content)
     for shift in range(suffixes.reach + 1):
@@ -231,17 +232,16 @@ def _sort_bucket(cells: pa.Table, splitters: np.ndarray, suffixes: SparseSuffixe
 
 
 def _removals(spans: np.ndarray) -> pa.Table:
-    starts, lengths = spans[1].astype(np.int32), (spans[2] - spans[1]).astype(np.uint16)
-    return to_cells(pa.record_batch({"start": starts, "length": lengths}), spans[0])
+    blocks, starts, ends = spans
+    return to_cells([starts, ends - starts], _REMOVAL, blocks)
 
 
 def _cut_out(block: pa.Table, cells: pa.Table) -> pa.Table:
     rows = unpack(block["content"][0])
     texts = Texts.of(rows["text"])
+    starts, lengths = from_cells(cells, _REMOVAL)
     reached = np.zeros(len(texts.data), np.int32)
-    if len(cells):
-        starts, lengths = (column.to_numpy() for column in unpack_all(cells["cell"]).columns)
-        np.maximum.at(reached, starts, starts + lengths)
+    np.maximum.at(reached, starts, starts + lengths)
     is_removed = np.maximum.accumulate(reached) > np.arange(len(reached), dtype=np.int32)
     runs = Words(texts, is_removed)
     offsets = bounds_of(runs.counts)

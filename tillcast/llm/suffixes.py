@@ -44,6 +44,10 @@ class SparseSuffixes:
     def lead(self) -> int:
         return self.length - self.reach
 
+    @property
+    def segment_bytes(self) -> int:
+        return self.length + self.reach + 4
+
     def anchors(self, texts: Texts) -> Anchors:
         numbers, count = numbers_at(texts.data, "<u8"), max(len(texts.data) - self.length + 1, 0)
         chosen = np.zeros(len(texts.data) + 1, np.uint32)

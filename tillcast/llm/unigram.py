@@ -1,13 +1,16 @@
-"""An add-one unigram model over the exact vocabulary of a corpus: the baseline for other models.
+"""An add-one unigram model over the whole vocabulary of a corpus: the baseline for other models.
 
 The vocabulary is never gathered or broadcast. Each block of documents asks for the corpus counts of
-its own distinct words, and scores its documents with the answers.
+its own distinct words, by their 64-bit hashes, and scores its documents with the answers.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillcast.llm.arrays import bounds_of, owners_of, scramble
 from tillcast.llm.blocks import (
@@ -25,6 +28,17 @@ from tillcast.storage.workspace import as_table
 
 BLOCK_BYTES = 2**22
 
+_WORD = np.dtype([("hash", "u8"), ("count", "u4")])
+_SUMS = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "key": pa.struct({"id": pa.int64(), "text_hash": pa.int64()}),
+        "words": pa.int64(),
+        "known": pa.int64(),
+        "log_counts": pa.float64(),
+    }
+)
+
 
 def unigram_scores(docs: DataFrame, is_training: Column) -> DataFrame:
     """Score every row by the token counts of the rows for which `is_training` is true.
@@ -35,6 +49,7 @@ def unigram_scores(docs: DataFrame, is_training: Column) -> DataFrame:
     Returns a row per input row: `doc_id`, its `row_key` as `key`, `n_tokens`, `n_known` for those
     with c above 0, N as `train_tokens`, and the `log10_probability` of the text. A null text is
     only an end, and repeated rows are all counted. Without training rows every probability is 1.
+    Other columns are ignored, and an empty table gives no rows.
     """
     rows = docs.select(
         F.col("doc_id").cast("long"),
@@ -45,73 +60,54 @@ def unigram_scores(docs: DataFrame, is_training: Column) -> DataFrame:
     schema = "postings binary, content binary, entries long, words long, ends long"
     blocks = write_blocks(rows, _index_words, schema, BLOCK_BYTES)
     entries, words, ends = blocks.groupBy().sum("entries", "words", "ends").fillna(0).first()
-    answers = as_table(
-        corpus_totals(blocks.select("block", "content"), _tally, bucket_count(blocks, entries))
-    )
+    buckets = bucket_count(blocks, entries)
+    answers = as_table(corpus_totals(blocks.select("block", "content"), _tally, _WORD, buckets))
     vocabulary = (answers.agg(F.sum("counted_keys")).first()[0] or 0) + (ends > 0)
 
-    key_type = rows.schema["key"].dataType.simpleString()
-    schema = f"doc_id long, key {key_type}, words long, known long, log_counts double"
-    sums = by_block(blocks.select("block", "postings"), answers, _sum_counts, schema)
+    sums = by_block(
+        blocks.select("block", "postings"), answers, _sum_counts, from_arrow_schema(_SUMS)
+    )
     tokens = F.col("words") + 1
-    log_counts = F.col("log_counts") + F.log10(F.lit(ends + 1))
+    log_counts = F.col("log_counts") + math.log10(ends + 1)
+    log_total = math.log10(words + ends + vocabulary + 1)
     return sums.select(
         "doc_id",
         "key",
         tokens.alias("n_tokens"),
         (F.col("known") + int(ends > 0)).alias("n_known"),
         F.lit(words + ends).cast("long").alias("train_tokens"),
-        (
-            log_counts - tokens * F.log10(F.lit(words + ends + vocabulary + 1))
-        ).alias("log10_probability"),
+        (log_counts - tokens * log_total).alias("log10_probability"),
     )
 
 
-def _hashes(distinct_words: pa.Array) -> np.ndarray:
-    return scramble(Texts.of(distinct_words).words().hashes())
-
-
 def _index_words(rows: pa.RecordBatch) -> dict:
     """A block's distinct words with their training counts, and each text as places among them."""
     words = Texts.of(rows["text"]).lower().words()
-    spellings, places = words.encoded()
-    order = np.argsort(_hashes(spellings))
-    places = np.argsort(order).astype(np.int32)[places]
+    encoded = pa.array(words.hashes()).dictionary_encode()
+    hashes = scramble(encoded.dictionary.to_numpy())
+    order, ranks = np.argsort(hashes), np.empty(len(hashes), np.int32)
+    ranks[order] = np.arange(len(order))
+    places = ranks[encoded.indices.to_numpy()]
     is_training = rows["is_training"].to_numpy(zero_copy_only=False)
     counts = np.bincount(places[np.repeat(is_training, words.counts)], minlength=len(order))
     postings = pa.ListArray.from_arrays(bounds_of(words.counts), places)
     return {
         "postings": pack(rows.select(["doc_id", "key"]).append_column("places", postings)),
-        "content": pack(
-            pa.record_batch(
-                {"word": spellings.take(order).cast("binary"), "count": counts.astype("i4")}
-            )
-        ),
+        "content": pack(pa.record_batch({"hash": hashes[order], "count": counts.astype("u4")})),
         "entries": len(order),
         "words": int(counts.sum()),
         "ends": int(is_training.sum()),
     }
 
 
-def _tally(content: pa.Scalar) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    entries = unpack(content)
-    return _hashes(entries["word"]), entries["word"], entries["count"].to_numpy()
+def _tally(content: pa.Scalar) -> list[np.ndarray]:
+    return [column.to_numpy() for column in unpack(content).columns]
 
 
 def _sum_counts(block: pa.Table, answers: pa.Table) -> pa.Table:
     rows, totals = unpack(block["postings"][0]), read_totals(answers)
     places, words = rows["places"].flatten().to_numpy(), rows["places"].value_lengths().to_numpy()
     owners = owners_of(words)
-    return pa.table(
-        {
-            "doc_id": rows["doc_id"],
-            "key": rows["key"].cast(
-                pa.struct([(field.name, field.type) for field in rows["key"].type])
-            ),
-            "words": words.astype(np.int64),
-            "known": np.bincount(owners[(totals > 0)[places]], minlength=len(rows)),
-            "log_counts": np.bincount(
-                owners, np.log10(totals + 1)[places], len(rows)
-            ).astype(float),
-        }
-    )
+    known = np.bincount(owners[(totals > 0)[places]], minlength=len(rows))
+    log_counts = np.bincount(owners, np.log10(totals + 1)[places], len(rows))
+    return pa.table([rows["doc_id"], rows["key"], words, known, log_counts], schema=_SUMS)
