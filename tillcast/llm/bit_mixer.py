@@ -40,9 +40,7 @@ MAP_PRIOR_BITS = 200
 _HASHES = scramble(np.arange(1, 16 * 256 + 1, dtype=np.uint64)).astype(np.uint32) | 1
 _HALVES = np.array([(byte >> 4, 16 + byte) for byte in range(256)], np.uint32).view(np.uint64)[:, 0]
 _FIRST_CELL_TWICE = np.uint64(16 << 32 | 16)
-# Adds up the inputs, which are ordered by context and then by bit, for each of the eight bits.
-_SUM_CONTEXTS = np.tile(np.eye(8, dtype=np.float32), (len(CONTEXTS), 1))
-_COPY_TO_CONTEXTS = _SUM_CONTEXTS.T.copy()
+_ONE_HOT = np.eye(GATES, dtype=np.float32)
 
 
 class Window(NamedTuple):
@@ -133,14 +131,14 @@ class Mixer:
 
     def code_lengths(self, texts: Texts) -> np.ndarray:
         """The bits that each text and its end cost."""
-        first_weights = np.full((1, GATES, len(_SUM_CONTEXTS)), FIRST_WEIGHT, np.float32)
+        first_weights = np.full((len(CONTEXTS), LANES, GATES, 8), FIRST_WEIGHT, np.float32)
         first_map = MAP_PRIOR_BITS * sigmoid(np.arange(-MAP_REACH, MAP_REACH + 1) * MAP_UNIT)[None]
         # Counted as savings on one bit per bit, the padding, whose logits are 0, drops out.
         saved, leader = np.zeros(len(texts)), None
         for lanes, inputs, gates in self._steps(texts):
             if lanes[0] != leader:
                 leader, weights, seen, steps = lanes[0], first_weights, first_map, 0
-            weights, seen, steps = weights[: len(lanes)], seen[: len(lanes)], steps + 1
+            weights, seen, steps = weights[:, : len(lanes)], seen[: len(lanes)], steps + 1
             outcomes, slopes = _mix(inputs, gates, weights)
             # A true bit at the opposite level was a wrong guess at this one.
             refined = seen / (seen + seen[:, ::-1])
@@ -151,31 +149,31 @@ class Mixer:
         return 8 * (np.diff(texts.bounds) + 1) - saved
 
     def _steps(self, texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The lanes still reading, their next inputs, and their gates one-hot; padding has none."""
-        one_hot = np.eye(GATES + 1, GATES, dtype=np.float32)
+        """The lanes still reading, the logits by context, lane, byte and bit, and the gates."""
         for window in windows(texts, self._slot_bits):
-            found = (
-                table.take(cells, mode="wrap") for table, cells in zip(self._tables, window.cells)
-            )
-            packed = np.stack([logits.view(np.uint64) for logits in found], axis=2)
-            gates = np.where(window.live, window.gates, GATES)
-            for start in range(0, packed.shape[1], STEP_BYTES):
-                step = np.s_[: np.count_nonzero(window.live[:, start]), start : start + STEP_BYTES]
-                inputs = packed[step].view(np.int8).astype(np.float32)
-                yield window.lanes[step[0]], inputs, one_hot.take(gates[step], axis=0)
+            packed = np.empty((len(CONTEXTS), *window.cells[0].shape), np.uint32)
+            for table, cells, found in zip(self._tables, window.cells, packed):
+                table.take(cells, mode="wrap", out=found)
+            logits = packed.view(np.int8).reshape(len(CONTEXTS), *window.live.shape, 8)
+            for lane in np.flatnonzero(~window.live[:, -1]):
+                logits[:, lane, window.live[lane].argmin() :] = 0
+            for start in range(0, window.live.shape[1], STEP_BYTES):
+                lanes, step = np.s_[: window.live[:, start].sum(), start : start + STEP_BYTES]
+                inputs = logits[:, lanes, step].astype(np.float32)
+                yield window.lanes[lanes], inputs, window.gates[lanes, step].astype(np.intp)
 
 
 def _mix(
     inputs: np.ndarray, gates: np.ndarray, weights: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per lane: how many true bits got each level of logit, and the likelihood's slope."""
-    products = gates @ (weights * (LOGIT_UNIT / MAP_UNIT))
-    products *= inputs
-    levels = (products @ _SUM_CONTEXTS).clip(-MAP_REACH, MAP_REACH)
-    errors = LOGIT_UNIT / (1 + np.exp(levels * MAP_UNIT))
-    np.matmul(errors, _COPY_TO_CONTEXTS, out=products)
-    products *= inputs
-    middles = np.arange(len(inputs), dtype=np.float32) * MAP_LEVELS + MAP_REACH
-    bins = (np.rint(levels) + middles[:, None, None]).astype(np.int32).reshape(-1)
-    outcomes = np.bincount(bins, minlength=len(inputs) * MAP_LEVELS)
-    return outcomes.reshape(-1, MAP_LEVELS), gates.transpose(0, 2, 1) @ products
+    lanes = np.arange(len(gates))[:, None]
+    weight_sets = (weights * (LOGIT_UNIT / MAP_UNIT)).reshape(len(CONTEXTS), -1, 8)
+    chosen = weight_sets.take(lanes * GATES + gates, axis=1, mode="wrap")
+    levels = np.einsum("c...,c...->...", chosen, inputs).clip(-MAP_REACH, MAP_REACH)
+    inputs *= LOGIT_UNIT / (1 + np.exp(levels * MAP_UNIT))
+    slopes = _ONE_HOT.take(gates, axis=0, mode="wrap").transpose(0, 2, 1) @ inputs
+    bins = np.rint(levels, out=levels).reshape(len(gates), -1)
+    bins += (lanes * MAP_LEVELS + MAP_REACH).astype(np.float32)
+    outcomes = np.bincount(bins.astype(np.int32).reshape(-1), minlength=len(gates) * MAP_LEVELS)
+    return outcomes.reshape(-1, MAP_LEVELS), slopes
