@@ -339,3 +339,38 @@ def test_demand_patterns_of_a_sku_that_sells_on_two_mondays(run):
     ]
     weekdays = tuples(run("weekday_demand_index", **tables))
     assert weekdays[:2] == [(1, 1, 18, 0, 0), (1, 2, 16, 4, approx(61 / 8))]
+
+
+def test_substitutes_are_ranked_by_the_share_of_page_views_they_have_in_common(run):
+    pages = {1: (10, 20, 30, 99), 2: (10, 30, 30), 3: (30,), None: (10, 20)}
+    rows = run(
+        "co_viewed_substitutes",
+        catalog_item=[item(sku, sku, free_qty=0) for sku in (10, 20, 30)],
+        nav_category=listed((10, 7), (20, 7), (30, None), (10, None)),
+        click_event=[
+            click(str(sku), "2024-06-01") | {"page_view_id": page}
+            for page in pages
+            for sku in pages[page]
+        ],
+    )
+    assert tuples(rows.where("sku = 10")) == [
+        (10, 1, 30, 2, 2 / 3, False), (10, 2, 20, 1, 0.5, True)
+    ]
+
+
+def test_a_sku_that_sells_once_its_substitute_doubles_in_price_has_a_cross_elasticity_of_one(run):
+    rows = run(
+        "substitute_cross_elasticity",
+        catalog_item=[item(1, 10), item(2, 20)],
+        click_event=[click("10", "2024-06-01"), click("20", "2024-06-01")],
+        item_history=[*priced({1: 5.0, 2: 5.0}), setting(3, 2, "2024-06-01", 10.0)],
+        order_event=[sale(day, 1, f"2024-06-{day:02}") for day in range(1, 31)],
+    )
+    assert tuples(rows) == [(10, 61, approx(0), approx(1, abs=0.002)), (20, 61, 0, 0)]
+
+
+def test_one_bulk_order_empties_the_stock_in_seven_of_55_weeks(run):
+    rows = run(
+        "stockout_risk", catalog_item=[item(1, 10)], order_event=[sale(1, 1, "2024-06-10", qty=11)]
+    )
+    assert tuples(rows) == [(10, 5, 1.4, 7 / 55, 11, 6)]

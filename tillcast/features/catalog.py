@@ -24,6 +24,12 @@ def item_skus(sources: Sources) -> DataFrame:
     return sources["catalog_item"].select("item_id", "sku").where(F.col("sku").isNotNull())
 
 
+def free_stock(sources: Sources) -> DataFrame:
+    """Each SKU's `free_stock` over all its items. Unknown and negative stock count as none."""
+    units = F.sum(F.greatest("free_qty", F.lit(0)))
+    return sources["catalog_item"].groupBy("sku").agg(units.alias("free_stock"))
+
+
 def sellable_items(sources: Sources) -> DataFrame:
     """The training base: sellable items that have a SKU, with their type and sizes."""
     return _sellable(sources).where(F.col("sku").isNotNull()).select(*ITEM_COLUMNS)

@@ -39,6 +39,7 @@ from tillcast.incremental.price_intervals import price_interval_merge
 from tillcast.models.baselines import naive_segment_mae, naive_sku_mae, smoothed_demand_forecast
 from tillcast.models.calibration import demand_calibration
 from tillcast.models.cold_start import cold_start_neighbours
+from tillcast.models.cross_elasticity import substitute_cross_elasticity
 from tillcast.models.daily import (
     median_demand_regression,
     per_type_demand_models,
@@ -89,6 +90,7 @@ from tillcast.reports.interest import (
 )
 from tillcast.reports.margins import margin_rollup, sales_at_price
 from tillcast.reports.price_response import discount_band_demand, price_change_response
+from tillcast.reports.stock import stockout_risk
 from tillcast.reports.substitutes import co_viewed_substitutes
 from tillcast.sources.dated import dated_source_extract
 from tillcast.sources.validation import source_validation
@@ -152,6 +154,7 @@ _ALL = (
     feature_importance,
     selected_feature_training,
     demand_calibration,
+    substitute_cross_elasticity,
     formula_price_sweep,
     formula_optimal_price,
     competitor_capped_price,
@@ -186,6 +189,7 @@ _ALL = (
     price_change_response,
     discount_band_demand,
     co_viewed_substitutes,
+    stockout_risk,
     click_key_cleaning,
     feature_history,
     late_sales_merge,

@@ -98,16 +98,14 @@ def warehouse_result_publish(
     sources, folder, checks = open_sources(spark, source), output_folder(spark, output), []
     tables = open_destination(spark, destination, folder)
     for nights_ago in reversed(range(nights)):
-        night, offsets = (
-            run_day - timedelta(nights_ago), range(YESTERDAY + 1, days - nights_ago + 1)
-        )
+        night = run_day - timedelta(nights_ago)
+        offsets = range(YESTERDAY + 1, days - nights_ago + 1)
         options = {"forest": forest, "output": folder, "destination": destination}
         nightly_repricing_run(spark, sources, run_day=night, offsets=offsets, **options)
         for mode, column in CONTROL_COLUMNS.items():
-            figures = (
-                F.count("*"), F.count_distinct("sku"), F.zeroifnull(F.sum(column)).cast("double")
-            )
-            checks.append((night, mode, *tables.read(mode).agg(*figures).first()))
+            total = F.zeroifnull(F.sum(column)).cast("double")
+            figures = tables.read(mode).agg(F.count("*"), F.count_distinct("sku"), total).first()
+            checks.append((night, mode, *figures))
     schema = (
         "run_day date, save_mode string, row_count bigint, sku_count bigint, control_total double"
     )

@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.features.catalog import listed_items
+from tillcast.features.catalog import free_stock, listed_items
 from tillcast.features.prices import prices_on
 from tillcast.models.elasticity import type_price_elasticity
 from tillcast.models.training import ModelChoice, resolve_model, scoring_rows
@@ -84,9 +84,9 @@ def stock_limited_prices(
     and unsold stock costs nothing. A SKU without stock keeps its price.
     """
     sources = open_sources(spark, source)
-    free_stock = F.sum(F.greatest("free_qty", F.lit(0))).alias("free_stock")
-    stock = sources["catalog_item"].groupBy("sku").agg(free_stock)
-    skus = spread(_curve_parameters(sources, model, run_day).join(stock, "sku"), "sku")
+    skus = spread(
+        _curve_parameters(sources, model, run_day).join(free_stock(sources), "sku"), "sku"
+    )
     best = lowest_best_step(sweep_prices(skus, StockLimitedDemand(selling_days)), "sku")
     outcome = ("web_price", "period_demand", "predicted_sales", "profit")
     return best.select(*_CURVE_COLUMNS, "free_stock", "step", *outcome)
