@@ -1,5 +1,6 @@
 """Outputs stay whole, and loads count once, wherever a job stops."""
 
+from tempfile import TemporaryDirectory
 from types import SimpleNamespace
 
 import pytest
@@ -91,6 +92,15 @@ def test_catalog_tables_switch_together_also_to_other_columns(spark, tmp_path, i
     assert all("optimal_price" in path for path in tables.read("optimal").inputFiles())
 
 
+def test_a_release_replaces_one_whose_files_are_gone(spark, tmp_path):
+    spark.sql("CREATE DATABASE expired")
+    with TemporaryDirectory(dir=tmp_path) as short_lived:
+        publish(spark, open_destination(spark, "catalog:expired", short_lived), 1)
+    tables = open_destination(spark, "catalog:expired", str(tmp_path))
+    publish(spark, tables, 2)
+    assert runs_in_use(tables) == {(2,)}
+
+
 def test_small_layers_are_compacted_without_the_large_one(spark, tmp_path, interrupt):
     def combine(rows):
         return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
