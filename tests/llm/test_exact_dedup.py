@@ -16,9 +16,11 @@ def test_the_report_matches_its_sql(spark, small_shop):
 
 @pytest.mark.parametrize("bucket_bytes", [1, 3_000, 2**23])
 def test_groups_are_the_same_whether_spark_or_a_task_splits_them(
-    spark, tmp_path, monkeypatch, bucket_bytes
+    spark, tmp_path, monkeypatch, session_settings, bucket_bytes
 ):
     monkeypatch.setattr(radix, "LARGEST_BUCKET_BYTES", bucket_bytes)
+    monkeypatch.setattr(radix, "MAX_BROADCAST_BYTES", bucket_bytes)
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     header = prose(9, 200)
     at_digit_edges = ["x" * length for length in (31, 32, 32, 33, 543, 544, 544, 545)]
     texts = [header] * 30 + [f"{header} {n % 20}" for n in range(30)] + at_digit_edges

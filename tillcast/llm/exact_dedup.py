@@ -26,6 +26,7 @@ WIDEST_DIGIT_BYTES = 2**20
 DIGIT_GROWTH = 16
 SMALLEST_BUCKET_BYTES = 2**17
 LARGEST_BUCKET_BYTES = 2**23
+MAX_BROADCAST_BYTES = 2**26
 
 
 def without_white_space(text: Column) -> Column:
@@ -101,7 +102,10 @@ def _split_groups(rows: DataFrame, store: Store) -> DataFrame:
                 {"number": F.monotonically_increasing_id(), "is_final": is_final}
             )
         )
-        states = large.agg(F.collect_set("is_final")).first()[0]
+        size = F.zeroifnull(F.sum(F.octet_length("digit") + 2 * ROW_BYTES))
+        states, large_bytes = large.agg(F.collect_set("is_final"), size).first()
+        # Beyond this size the joins are shuffled, and Spark splits the hot groups of stored tables.
+        large = F.broadcast(large) if large_bytes <= MAX_BROADCAST_BYTES else large
         small.append(rows.join(large, group, "anti").select(bucket, "rank", "content"))
         if True in states:
             ended = rows.join(large.where("is_final"), group)

@@ -48,7 +48,10 @@ def remove_frequent_lines(
     )
     with scratch_tables(docs.sparkSession) as store:
         lines = F.transform(_lines(F.col("text")), _line_summary).alias("lines")
-        outlines = store(pages.select("host", "page", lines).dropDuplicates(["host", "page"]))
+        distinct_pages = pages.select("host", "page", lines).groupBy("host", "page")
+        outlines = store(
+            distinct_pages.agg(F.first("lines").alias("lines"), F.count("*").alias("copies"))
+        )
         verdicts = as_table(_verdicts(outlines, limits, store))
 
     def remaining(lines: Column) -> Column:
@@ -62,7 +65,8 @@ def remove_frequent_lines(
         .withField("n_removed_words", F.col("n_removed_words"))
         .withField("kept", F.col("kept"))
     )
-    return pages.join(verdicts, ["host", "page"]).select(row.alias("row")).select("row.*")
+    judged = salted_join(pages, verdicts, ["host", "page"], size="copies", deal_by=["host"])
+    return judged.select(row.alias("row")).select("row.*")
 
 
 def _verdicts(outlines: DataFrame, limits: LineLimits, store: Store) -> DataFrame:
@@ -88,11 +92,12 @@ def _verdicts(outlines: DataFrame, limits: LineLimits, store: Store) -> DataFram
     )
     words = F.aggregate("lines.words", F.lit(0), lambda total, count: total + count)
     lost = F.coalesce("n_removed_words", F.lit(0))
-    pages = outlines.select("host", "page", words.alias("words"))
+    pages = outlines.select("host", "page", "copies", words.alias("words"))
     enough = F.greatest(F.lit(limits.min_words), limits.min_share * F.col("words"))
     return pages.join(removals, ["host", "page"], "left").select(
         "host",
         "page",
+        "copies",
         F.coalesce("removed", F.array().cast("array<int>")).alias("removed"),
         lost.alias("n_removed_words"),
         (F.col("words") - lost >= enough).alias("kept"),

@@ -193,14 +193,14 @@ def _pivot_links(
     pairs = members.where("node != pivot").selectExpr("node", "pivot AS neighbour").distinct()
     estimate = estimated_similarity(F.col("signature"), F.col("pivot_signature"), scheme)
     best = store(
-        pairs.join(pivots, "neighbour")
+        salted_join(pairs, pivots, ["neighbour"])
         .join(candidates, "node")
         .groupBy("node")
         .agg(F.max(F.struct(estimate.alias("estimate"), "neighbour")).alias("best"))
         .where(F.col("best.estimate") >= scheme.least_estimate)
         .select("node", "best.neighbour")
     )
-    texts = best.join(candidates, "node").join(pivots, "neighbour")
+    texts = salted_join(best.join(candidates, "node"), pivots, ["neighbour"], deal_by=["node"])
     return texts.select("node", "neighbour", "text", "pivot_text").mapInArrow(confirm, best.schema)
 
 

@@ -83,9 +83,8 @@ class IdentitySwapper:
 
     def mentions(self, texts: Texts) -> list[int]:
         """The places of the texts that name a group."""
-        _, rows, _ = term_presence(
-            texts, lambda terms: [terms], pa.array(self._others, pa.string())
-        )
+        names = pa.array(self._others, pa.string())
+        _, rows, _ = term_presence(texts, lambda terms: [terms], names)
         return np.unique(rows).tolist()
 
     def swap(self, text: str, turn: int) -> str:
@@ -178,9 +177,8 @@ def _feature_bits(examples: DataFrame, features: list[str], swapper: IdentitySwa
         _, rows, found = term_presence(Texts.of(texts), _forms, pa.array(features, pa.string()))
         bits = np.zeros((len(texts), -(-len(features) // 8)), np.uint8)
         np.bitwise_or.at(bits, (rows, found // 8), (1 << found % 8).astype(np.uint8))
-        return binary_array(
-            bits.tobytes(), np.arange(len(texts) + 1) * bits.shape[1]
-        ).cast("binary")
+        bounds = np.arange(len(texts) + 1) * bits.shape[1]
+        return binary_array(bits.tobytes(), bounds).cast(pa.binary())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
