@@ -66,9 +66,8 @@ def train_model(
     forest: ForestSettings = DEFAULT_FOREST,
 ) -> DemandModel:
     """The model that `demand_model_train` would save, without writing any of its outputs."""
-    return Trial.prepare(
-        build_splits(spark, source, run_day, offsets, recipe, seed)
-    ).fit(forest, seed)
+    splits = build_splits(spark, source, run_day, offsets, recipe, seed)
+    return Trial.prepare(splits).fit(forest, seed)
 
 
 def resolve_model(sources: Sources, model: ModelChoice, run_day: date) -> DemandModel:
@@ -79,12 +78,10 @@ def resolve_model(sources: Sources, model: ModelChoice, run_day: date) -> Demand
 
 def scoring_rows(sources: Sources, model: DemandModel, run_day: date) -> DataFrame:
     """Yesterday's rows of the listed SKUs, made as the model's own were, and always with prices."""
-    snapshots, features = (
-        model.recipe.snapshots(run_day, [YESTERDAY]), [*model.recipe.features, "prices"]
-    )
-    return feature_matrix(
-        sources.spark, sources, snapshots, features, "scoring"
-    ).drop("snapshot_date")
+    snapshots = model.recipe.snapshots(run_day, [YESTERDAY])
+    features = [*model.recipe.features, "prices"]
+    rows = feature_matrix(sources.spark, sources, snapshots, features, base="scoring")
+    return rows.drop("snapshot_date")
 
 
 def train_on_past(

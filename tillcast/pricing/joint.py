@@ -155,12 +155,9 @@ def _best_offers(offers: DataFrame) -> DataFrame:
 
 def _answers(offers: DataFrame) -> DataFrame:
     """Each SKU's best `step`, and its `gain` over the `held_step`."""
-    held = F.max(
-        F.when(F.col("step") == F.col("held_step"), _worth())
-    ).over(Window.partitionBy("sku"))
-    return _best_offers(offers.withColumn("gain", _worth() - held)).select(
-        "sku", "step", "held_step", "gain"
-    )
+    held = F.when(F.col("step") == F.col("held_step"), _worth())
+    gain = _worth() - F.max(held).over(Window.partitionBy("sku"))
+    return _best_offers(offers.withColumn("gain", gain)).select("sku", "step", "held_step", "gain")
 
 
 def _outcomes(picks: DataFrame, members: DataFrame) -> DataFrame:
