@@ -39,8 +39,10 @@ def whole_row(rows: DataFrame) -> Column:
 
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of `docs` for each `row_key` in the column `key`."""
-    keyed = docs.select(row_key().alias("key"), whole_row(docs))
-    return keyed.dropDuplicates(["key"]).join(keys, "key", "semi").select("row.*")
+    # With the key in plain columns, the join and the removal of repeats share one shuffle.
+    parts = ["id", "text_hash"]
+    keyed = docs.select(*(row_key()[part].alias(part) for part in parts), whole_row(docs))
+    return keyed.join(keys.select("key.*"), parts, "semi").dropDuplicates(parts).select("row.*")
 
 
 def highest_labels(labels: DataFrame, column: str) -> DataFrame:
