@@ -21,17 +21,24 @@ CONTEXTS = ("two bytes", "four bytes", "word so far", "previous word and word so
 END = 0xFF  # Marks the end of a text; UTF-8 never uses it.
 MIN_SLOT_BITS = 5
 GATES = 8
+
+# Contexts are hashed a window at a time, and look back no further than its history.
 LANES = 32
 STEP_BYTES = 128
 WINDOW_BYTES = 16 * STEP_BYTES
 HISTORY_BYTES = 48
 
+# Logits are stored as whole units in one byte.
 LOGIT_UNIT = 1 / 12
 PSEUDO_COUNT = 0.2
+
+# The mixer learns fast at the start of a text, and settles down as it goes on.
 FIRST_WEIGHT = 0.3
 LEARNING_RATE = 0.03
 SETTLING_STEPS = 4
 LARGEST_UPDATE = 0.1
+
+# The map keeps a record per level of mixed logit, and starts as if each had been right on average.
 MAP_UNIT = 1 / 4
 MAP_REACH = 48
 MAP_LEVELS = 2 * MAP_REACH + 1
@@ -64,6 +71,7 @@ def windows(texts: Texts, slot_bits: Sequence[int]) -> Iterator[Window]:
             symbols = sliding_window_view(padded, HISTORY_BYTES + width)[texts.bounds[lanes] + done]
             places = np.arange(width, dtype=np.int16)
             symbols[:, HISTORY_BYTES:][places >= left] = END
+            # Ends before each lane keep the lane above it out of its contexts.
             symbols[:, : 2 if done else HISTORY_BYTES] = END
             yield Window(lanes, places <= left, *_locate(symbols, slot_bits))
 
