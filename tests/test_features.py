@@ -92,11 +92,11 @@ def test_click_keys_keep_every_digit_and_an_empty_date_is_no_error(spark, shop):
     assert click_feature_matrix(spark, source, dates=[date(2024, 6, 1)]).isEmpty()
 
 
-@pytest.mark.parametrize("rows_per_lane", [1, matrix.ROWS_PER_LANE])
+@pytest.mark.parametrize("items_per_lane", [1, matrix.ITEMS_PER_LANE])
 def test_scattered_dates_get_their_rows_of_the_full_history(
-    spark, awkward_shop, monkeypatch, rows_per_lane
+    spark, awkward_shop, monkeypatch, items_per_lane
 ):
-    monkeypatch.setattr(matrix, "ROWS_PER_LANE", rows_per_lane)
+    monkeypatch.setattr(matrix, "ITEMS_PER_LANE", items_per_lane)
     snapshots = Snapshots(offsets=[40, 2, 5, 5, 6])
     history = twin(awkward_shop, "feature_history")
     rows = feature_matrix(spark, awkward_shop, snapshots)
@@ -105,7 +105,9 @@ def test_scattered_dates_get_their_rows_of_the_full_history(
 
 
 def test_a_crowded_sku_is_shared_out_without_shuffling_any_grid(spark, shop, session_settings):
-    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    session_settings(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}
+    )
     source = shop(
         catalog_item=[item(n, 10 if n else 20, width_cm=float(n % 50)) for n in range(1001)],
         item_history=[setting(n, n, "2024-01-01", 1.0 + n) for n in range(41)],

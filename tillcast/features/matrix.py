@@ -20,15 +20,14 @@ from tillcast.features.registry import (
     with_weekday,
 )
 from tillcast.operators.daily_grid import daily_grid, join_spans
-from tillcast.operators.skew import Lanes
+from tillcast.operators.skew import KnownLanes
 from tillcast.session import map_concurrently
 from tillcast.snapshots import DEFAULT_RUN_DAY, HISTORY_OFFSETS, YESTERDAY, Snapshots
 from tillcast.sources.tables import Source, Sources, open_sources
 from tillcast.storage.workspace import as_table
 
-# A SKU's rows on one date can number its prices times its sizes. It gets a lane for so many of
-# them.
-ROWS_PER_LANE = 10_000
+# A SKU's rows on one date number its prices times its sizes, so many items can swamp a task.
+ITEMS_PER_LANE = 100
 
 
 def feature_scope(sources: Sources, snapshots: Snapshots, base: str = "training") -> Scope:
@@ -40,8 +39,8 @@ class Assembly:
     """Joins features for many dates in one plan that scans each event table once.
 
     A feature without a row for a SKU is null. Each family is free of repeats, so the result is too.
-    Rows are generated where they are needed and never shuffled. A SKU with so many items that its
-    rows would swamp a task is shared out over several lanes; every other SKU has just one.
+    Rows are generated where they are needed and never shuffled. A SKU with many items is shared out
+    over several lanes, by date and size; every other SKU has just one.
 
     Args:
         reused: Store the multi-valued features, for when `rows` is called more than once.
@@ -55,13 +54,12 @@ class Assembly:
             for each in self.features
             if each.name in MULTI_VALUED
         }
-        parts["item_counts"] = scope.items.groupBy("sku").count()
         if reused:
-            parts = dict(
-                zip(parts, map_concurrently(scope.sources.spark, as_table, parts.values()))
-            )
-        self._item_counts = parts.pop("item_counts")
+            stored = map_concurrently(scope.sources.spark, as_table, parts.values())
+            parts = dict(zip(parts, stored, strict=True))
         self._variants = parts
+        item_counts = scope.items.groupBy("sku").count()
+        self._lanes = KnownLanes(item_counts, "sku", F.col("count") / ITEMS_PER_LANE)
 
     def rows(
         self, snapshots: Snapshots | None = None, only: Sequence[str] = FEATURE_NAMES
@@ -71,14 +69,12 @@ class Assembly:
         chosen = [each for each in self.features if each.name in only]
         variants = {name: spans for name, spans in self._variants.items() if name in only}
         daily = [each for each in chosen if each is not WEEKDAY and each.name not in variants]
-        lanes = Lanes(self._item_counts, ["sku"], F.col("count") ** 2 / ROWS_PER_LANE)
-        families = list(build_families(scope, daily).values())
-        rows = daily_grid(self._item_counts.select("sku"), families, scope.snapshots, lanes)
+        families, lanes = list(build_families(scope, daily).values()), self._lanes
+        rows = daily_grid(scope.skus, families, scope.snapshots, lanes)
         if "sizes" in variants:
             rows = join_spans(rows, lanes.copy(variants.pop("sizes")), "sku", "_lane")
-        rows = lanes.share_out(
-            rows, [n for n in ("snapshot_date", *SIZE_COLUMNS) if n in rows.columns]
-        )
+        sizes = (name for name in SIZE_COLUMNS if name in rows.columns)
+        rows = lanes.share_out(rows, by=["snapshot_date", *sizes])
         for spans in variants.values():
             rows = join_spans(rows, lanes.copy(spans), "sku", "_lane")
         return with_weekday(rows, scope.snapshots).select(

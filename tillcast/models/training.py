@@ -16,7 +16,7 @@ from tillcast.features.registry import FEATURE_NAMES, TARGET, WAREHOUSE_FEATURES
 from tillcast.functions.literals import local_frame
 from tillcast.models.demand import DEFAULT_FOREST, DemandModel, ForestSettings
 from tillcast.models.errors import SEGMENT_ERROR_SCHEMA, segment_errors, sku_errors
-from tillcast.session import map_concurrently
+from tillcast.session import map_concurrently, side_by_side
 from tillcast.snapshots import DEFAULT_RUN_DAY, HISTORY_DAYS, TRAINING_OFFSETS, YESTERDAY
 from tillcast.sources.tables import Source, Sources, open_sources
 from tillcast.storage.results import ResultTables
@@ -163,10 +163,12 @@ def selected_feature_training(
 def _train_and_save(
     splits: Splits, run_day: date, forest: ForestSettings, seed: int, folder: str
 ) -> tuple[DemandModel, DataFrame]:
-    splits.write_csv(folder, run_day)
-    trial = Trial.prepare(splits)
+    spark = splits.train.sparkSession
+    trial, _ = side_by_side(
+        spark, lambda: Trial.prepare(splits), lambda: splits.write_csv(folder, run_day)
+    )
     model = trial.fit(forest, seed)
-    model.save(splits.train.sparkSession, folder, run_day)
+    model.save(spark, folder, run_day)
     return model, segment_errors(trial.predict_test(model))
 
 

@@ -26,20 +26,26 @@ def daily_grid(
     key's rows are copied to each of its lanes, and the result is partitioned by key and lane.
     """
     (key,) = keys.columns
-    # Having no date of its own, a key's row is repeated for all dates below.
-    rows = keys.withColumns({"snapshot_date": F.lit(None).cast("date"), "_wanted": F.lit(True)})
+    # A key's own row lies on the eve of the first date, where it opens the run of days.
+    eve = F.date_sub(F.lit(snapshots.first), 1)
+    rows = keys.withColumns({"snapshot_date": eve, "_wanted": F.lit(True)})
     for part in parts:
         rows = rows.unionByName(part, allowMissingColumns=True)
-    day = F.col("snapshot_date")
-    figures = [name for name in rows.columns if name not in (key, "snapshot_date")]
+    figures = [name for name in rows.columns if name not in (key, "snapshot_date", "_wanted")]
     rows, partitioning = (lanes.copy(rows), [key, "_lane"]) if lanes else (rows, [key])
-    return (
-        snapshots.on_dates_between(spread(rows, *partitioning), day, day)
-        .groupBy(*partitioning, "snapshot_date")
-        .agg(*(F.expr(f"max({name}) AS {name}") for name in figures))
+    in_order = Window.partitionBy(*partitioning).orderBy("_day")
+    filled_days = (
+        spread(rows, *partitioning)
+        .groupBy(*partitioning, F.col("snapshot_date").alias("_day"))
+        .agg(*(F.expr(f"max({name}) AS {name}") for name in ("_wanted", *figures)))
+        .withColumns(
+            {"_wanted": F.max("_wanted").over(in_order), "_next": F.lead("_day").over(in_order)}
+        )
         .where("_wanted")
-        .drop("_wanted")
     )
+    all_days = snapshots.on_dates_between(filled_days, F.col("_day"), F.date_sub("_next", 1))
+    on_own_day = (f"if(snapshot_date = _day, {name}, NULL) AS {name}" for name in figures)
+    return all_days.selectExpr(*partitioning, "snapshot_date", *on_own_day)
 
 
 def join_spans(grid: DataFrame, spans: DataFrame, *keys: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Spreading rows evenly over tasks."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -74,6 +75,24 @@ class Lanes:
         return rows.join(self._hot, self._is_hot, "left").fillna({"_lanes": 1})
 
 
+class KnownLanes(Lanes):
+    """Lanes for one key column, whose hot values are looked up at once and written into the plan.
+
+    That spares a join wherever they are used. Lanes come in powers of two, a set lookup for each.
+    """
+
+    def __init__(self, sizes: DataFrame, key: str, lanes_needed: Column) -> None:
+        super().__init__(sizes, [key], lanes_needed)
+        values = defaultdict(list)
+        for value, lanes in self._hot.collect():
+            values[1 << (lanes - 1).bit_length()].append(value)
+        tests = (F.when(F.col(key).isin(hot), lanes) for lanes, hot in values.items())
+        self._count = F.coalesce(*tests, F.lit(1))
+
+    def _counted(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_lanes", self._count)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

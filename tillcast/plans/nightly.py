@@ -19,7 +19,7 @@ from tillcast.models.errors import segment_errors
 from tillcast.models.training import Trial, error_table
 from tillcast.pricing.audit import curve_shapes, flat_share
 from tillcast.pricing.optimal import best_prices, elasticity_table, model_sweep
-from tillcast.session import map_concurrently
+from tillcast.session import map_concurrently, side_by_side
 from tillcast.snapshots import DEFAULT_RUN_DAY, HISTORY_DAYS, TRAINING_OFFSETS, YESTERDAY
 from tillcast.sources.tables import Source, Sources, open_sources
 from tillcast.storage import files
@@ -182,12 +182,15 @@ class NightlyRun:
         curves = release.save(
             elasticity_table(model_sweep(self.sources, model, self.run_day)), "elasticity"
         )
-        share = flat_share(curve_shapes(curves)) or 0.0
+        share, _ = side_by_side(
+            self.spark,
+            lambda: flat_share(curve_shapes(curves)) or 0.0,
+            lambda: release.save(best_prices(curves), "optimal"),
+        )
         finding = f"{share:.0%} of the demand curves ignore the price"
         if share > self.max_flat_share:
             raise FlatCurves(finding)
         log.log(logging.WARNING if share > WORRYING_FLAT_SHARE else logging.INFO, finding)
-        release.save(best_prices(curves), "optimal")
 
     def report(self) -> DataFrame:
         """The rows and distinct SKUs of each output; for 'train', only the SKUs that sold."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -52,3 +52,8 @@ def map_concurrently(spark: SparkSession, action: Callable[[T], R], items: Itera
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """`map_concurrently` for different actions."""
+    return map_concurrently(spark, lambda action: action(), actions)
