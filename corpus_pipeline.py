@@ -51,7 +51,10 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rewrite the texts that hold personal data, and their `n_chars`. Every row stays."""
+    """Rewrite the texts that hold personal data, and their `n_chars`.
+
+    Every row stays. A null text stays null, and repeated rows are rewritten alike.
+    """
     masked = sanitize(docs.select("text", F.struct(docs["*"]).alias("original")))
     original = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
