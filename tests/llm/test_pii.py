@@ -1,5 +1,6 @@
 """Identifiers and the terms that reveal them. Every name, address and number here is made up."""
 
+import math
 import re
 from collections import Counter
 from hashlib import sha256
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 
 from tests.comparison import tuples
 from tests.llm.corpora import bag, frame, numbered, odd_rows, prose, stored_rows
+from tillcast.llm import pii
 from tillcast.llm.identifiers import IDENTIFIERS, find_spans, listed_names
 from tillcast.llm.pii import PrivacyPolicy, sanitize
 from tillcast.llm.queries import personal_data
@@ -83,6 +85,42 @@ def test_a_term_that_gives_an_entity_away_is_generalised_or_removed(spark):
     assert found[-1] == "quorvax alone"
 
 
+def test_a_term_is_judged_however_far_it_stands_from_the_entity(spark):
+    letters = [f"Quorvax {prose(n, 3 + 50 * n)} q@mail.example" for n in range(4)]
+    expected = [f"[REMOVED] {prose(n, 3 + 50 * n)} [EMAIL]" for n in range(4)]
+    assert texts_after(spark, letters) == expected
+
+
+@pytest.mark.parametrize("common_concepts", [3, pii.COMMON_CONCEPTS])
+def test_the_terms_found_equal_those_of_counting_every_pair(
+    spark, medium_shop, monkeypatch, common_concepts
+):
+    monkeypatch.setattr(pii, "COMMON_CONCEPTS", common_concepts)
+    canonical = {identifier.kind: identifier.canonical for identifier in IDENTIFIERS}
+    texts = [text for _, text in stored_rows(medium_shop)]
+    terms = [{term.lower() for term in re.findall(r"[^\W_]+", text)} for text in texts]
+    entities = [{canonical[k](text[a:b]) for k, a, b in plain_spans(text)} for text in texts]
+    with_term = Counter(term for some in terms for term in some)
+    with_entity = Counter(entity for some in entities for entity in some)
+    with_both = Counter((e, t) for es, ts in zip(entities, terms) for e in es for t in ts)
+
+    def reveals(entity: str, term: str) -> bool:
+        information = math.log(len(texts) / with_entity[entity])
+        mutual = math.log(with_both[entity, term] / with_term[term]) + information
+        return mutual >= 0.9 * information
+
+    expected = {
+        (n, *term.span())
+        for n, (text, spans) in enumerate(zip(texts, map(plain_spans, texts)))
+        for term in re.finditer(r"[^\W_]+", text)
+        if any(reveals(entity, term[0].lower()) for entity in entities[n])
+        and not any(start < term.end() and term.start() < end for _, start, end in spans)
+    }
+    rows = sanitize(frame(spark, list(enumerate(texts)))).collect()
+    found = {(row.doc_id, s.start, s.end) for row in rows for s in row.spans if s.kind == "term"}
+    assert found == expected != set()
+
+
 def test_a_policy_can_ask_for_more_evidence_than_copies_of_one_meeting(spark):
     copies = ["the quorvax q@mail.example"] * 9
     assert set(texts_after(spark, copies)) == {"the [REMOVED] [EMAIL]"}

@@ -6,23 +6,20 @@ discloses the share PMI(c; t) / IC(c) of the information in a protected entity c
 
     PMI(c; t) = log(p(c, t) / (p(c) p(t)))        IC(c) = -log p(c)
 
-The probabilities are shares of all documents. A term that discloses too much is replaced by its
-first broader term that does not, or removed if there is none.
+The probabilities are shares of all documents, so a term meets an entity wherever in a document the
+two stand. A term that discloses too much is replaced by its first broader term that does not, or
+removed if there is none.
 """
 
 import re
-import zlib
-from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillcast.llm.corpus import whole_row, whole_text
 from tillcast.llm.identifiers import IDENTIFIERS, Identifier, Span, find_spans
@@ -33,18 +30,11 @@ from tillcast.storage.workspace import Store, as_table, scratch_tables
 TERM = "term"
 STEM_LENGTH = 3
 COUNTING_BLOCK_BYTES = 2**22
-MENTIONS_AT_ONCE = 2_000
+# Tasks know the counts of so many concepts, to spare a shuffle. Those of all others are joined.
+COMMON_CONCEPTS = 100_000
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
-_MENTIONS = pa.schema(
-    {
-        "number": pa.int64(),
-        "entity": pa.string(),
-        "context": pa.int64(),
-        "chains": pa.list_(pa.list_(pa.string())),
-    }
-)
 
 
 @dataclass(frozen=True)
@@ -53,9 +43,8 @@ class PrivacyPolicy:
 
     Attributes:
         max_disclosure: The share of an entity's information from which a term is sanitised.
-        window: A term co-occurs with an entity if it is among this many before or after it.
-        min_contexts: In how many differently worded windows a term must meet an entity. Above 1,
-            rare words that stand beside one by chance are spared, and so is a name given only once.
+        min_contexts: In how many different texts a term must meet an entity. Above 1, rare words
+            that share a text with one by chance are spared, and so is a name given only once.
         taxonomy: Broader terms in lower case, such as "lyon" to "france"; sent along with each
             task. A term that it lacks is generalised to its first three characters, as 90210 to
             902*.
@@ -63,7 +52,6 @@ class PrivacyPolicy:
 
     identifiers: Sequence[Identifier] = IDENTIFIERS
     max_disclosure: float = 0.9
-    window: int = 10
     min_contexts: int = 1
     taxonomy: Mapping[str, str] = field(default_factory=dict)
 
@@ -84,7 +72,7 @@ def sanitize(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFr
     """Every row with its columns, a sanitised `text`, and the `spans` changed in the original text.
 
     An entity becomes its kind, as `[EMAIL]`. A revealing term, of kind "term", is replaced
-    throughout the documents where it stands near that entity; a document without entities is never
+    throughout the documents that it shares with that entity; a document without entities is never
     changed, and a null text stays null. Spans are ordered by start and then by kind, and
     overlapping ones are all listed but masked once. Repeated rows count as documents, and get the
     same result. A column named like a result is replaced, and an empty table stays empty.
@@ -94,12 +82,11 @@ def sanitize(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFr
     number = F.monotonically_increasing_id()
     exposed = as_table(rows.where(F.size("spans") > 0).withColumn("number", number))
     with scratch_tables(docs.sparkSession) as store:
-        mentions = store(_mentions(exposed, policy))
-        pairs = store(_judged_pairs(docs.select(text.alias("text")), mentions, policy, store))
-        replacements = as_table(_replacements(mentions, pairs))
-    new = _rewrite(_exposed_text(), F.col("spans"), F.col("replacements"))
+        texts = docs.select(text.alias("text"))
+        revealing = as_table(_revealing_concepts(texts, exposed, policy, store))
+    new = _rewrite(_exposed_text(), F.col("spans"), F.col("revealing"), policy)
     changed = F.col("row").withField("text", new["text"]).withField("spans", new["spans"])
-    rewritten = exposed.join(replacements, "number", "left").select(changed.alias("row"))
+    rewritten = exposed.join(revealing, "number", "left").select(changed.alias("row"))
     clean = rows.where(F.size("spans") == 0).select(F.col("row").withField("spans", F.col("spans")))
     return rewritten.union(clean).select("row.*")
 
@@ -118,44 +105,66 @@ def _entity_spans(text: Column, policy: PrivacyPolicy) -> Column:
     return block_udf(entity_spans, _SPANS).asNondeterministic()(text)
 
 
-def _meetings(mentions: DataFrame) -> DataFrame:
-    """A row for each `concept`, a `term` or a broader form of it, in the window of each mention."""
-    chains = mentions.select("number", "entity", "context", F.explode("chains").alias("chain"))
-    levels = F.posexplode("chain").alias("level", "concept")
-    return chains.select("*", F.col("chain")[0].alias("term"), levels).drop("chain")
-
-
-def _judged_pairs(
-    texts: DataFrame, mentions: DataFrame, policy: PrivacyPolicy, store: Store
+def _revealing_concepts(
+    texts: DataFrame, exposed: DataFrame, policy: PrivacyPolicy, store: Store
 ) -> DataFrame:
-    """Whether a `concept` `reveals` an `entity` that it meets in `with_both` documents."""
-    together = _meetings(mentions).groupBy("entity", "concept").agg(
-        F.count_distinct("number").alias("with_both"), F.count_distinct("context").alias("contexts")
-    )
-    entities = mentions.groupBy("entity").agg(F.count_distinct("number").alias("with_entity"))
-    concepts = store(_document_counts(texts, policy))
-    pairs = salted_join(together, entities, ["entity"], size="with_entity")
-    pairs = salted_join(pairs, concepts, ["concept"], size="with_concept")
+    """Per exposed row that has any, the terms and broader forms `revealing` one of its entities."""
     information = F.log(texts.count() / F.col("with_entity"))
+    # A concept in more documents than this is safe even if it is in all of the entity's. The one
+    # extra document keeps rounding from ruling out a concept right at the threshold.
+    reach = F.col("with_entity") * F.exp((1 - policy.max_disclosure) * information) + 1
+    entities = store(_entities(store(_mentions(exposed, policy)), store))
+    concepts = store(_document_counts(texts, policy))
+    rows = exposed.select("number", _exposed_text().alias("text")).join(
+        entities.groupBy("number").agg(F.max(reach).alias("reach")), "number"
+    )
+    meetings = _rare_concepts(rows, concepts, policy).join(entities, "number")
+    meetings = store(meetings.where(F.col("with_concept") <= reach))
+    pairs = meetings.groupBy("entity", "concept", "with_entity", "with_concept").agg(
+        F.count("*").alias("with_both"), F.count_distinct("context").alias("contexts")
+    )
     mutual_information = F.log(F.col("with_both") / F.col("with_concept")) + information
     discloses = (information > 0) & (mutual_information >= policy.max_disclosure * information)
     reveals = discloses & (F.col("contexts") >= policy.min_contexts)
-    return pairs.select("entity", "concept", "with_both", reveals.alias("reveals"))
-
-
-def _replacements(mentions: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per exposed row that needs any, its revealing terms and the safe `broader` term of each."""
-    judged = salted_join(_meetings(mentions), pairs, ["entity", "concept"], size="with_both")
-    first_safe = F.min_by("concept", F.when(~F.col("reveals"), F.col("level")))
-    return (
-        judged.groupBy("number", "term", "level", "concept")
-        .agg(F.max("reveals").alias("reveals"))
-        .groupBy("number", "term")
-        .agg(F.min_by("reveals", "level").alias("reveals"), first_safe.alias("broader"))
-        .where("reveals")
-        .groupBy("number")
-        .agg(F.collect_list(F.struct("term", "broader")).alias("replacements"))
+    keys = ["entity", "concept"]
+    pairs = store(pairs.where(reveals).select(*keys, "with_both"))
+    revealing = salted_join(meetings.select("number", *keys), pairs, keys, size="with_both")
+    return revealing.groupBy("number").agg(F.collect_set("concept").alias("revealing"))
+
+
+def _entities(mentions: DataFrame, store: Store) -> DataFrame:
+    """Per exposed row, each `entity` and the number of documents `with_entity`.
+
+    Entities in the same documents are revealed by the same terms. They are merged under a checksum
+    of those documents, so that a directory does not pair each of its addresses with each name.
+    """
+    checksum = F.concat_ws(":", F.count("*"), F.min("number"), F.bit_xor(F.xxhash64("number")))
+    counts = mentions.groupBy("name").agg(
+        checksum.alias("entity"), F.count("*").alias("with_entity")
+    )
+    named = salted_join(mentions, store(counts), ["name"], size="with_entity")
+    return named.drop("name").distinct()
+
+
+def _rare_concepts(rows: DataFrame, concepts: DataFrame, policy: PrivacyPolicy) -> DataFrame:
+    """Each `concept` of a row's whole text that is in no more documents than the row's `reach`."""
+    commonest = concepts.orderBy(F.desc("with_concept")).limit(COMMON_CONCEPTS)
+    common = rows.sparkSession.sparkContext.broadcast(commonest.toArrow())
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, COUNTING_BLOCK_BYTES):
+            names, owners, found = term_presence(Texts.of(block["text"]), policy.generalisations)
+            places = pc.index_in(names, common.value["concept"].combine_chunks())
+            at_least = common.value["with_concept"].take(places).fill_null(1).to_numpy()
+            rare = at_least[found] <= block["reach"].to_numpy()[owners]
+            holders = block.drop_columns("text").take(owners[rare])
+            yield holders.append_column("concept", names.take(found[rare]))
+
+    found = rows.select("number", "reach", F.xxhash64("text").alias("context"), "text").mapInArrow(
+        candidates, "number long, reach double, context long, concept string"
     )
+    counted = salted_join(found, concepts, ["concept"], size="with_concept")
+    return counted.where(F.col("with_concept") <= F.col("reach")).drop("reach")
 
 
 def _document_counts(texts: DataFrame, policy: PrivacyPolicy) -> DataFrame:
@@ -181,38 +190,32 @@ def _free_terms(text: str, spans: list[Span]) -> tuple[list[Span], pa.Array]:
 
 
 def _mentions(exposed: DataFrame, policy: PrivacyPolicy) -> DataFrame:
-    """Per entity: a checksum of its window, and each term there with its broader forms."""
+    """Per exposed row, the canonical `name` of each of its distinct entities."""
     canonical = {identifier.kind: identifier.canonical for identifier in policy.identifiers}
 
-    def of_row(number: int, text: str, spans: list[Span]) -> Iterator[tuple]:
-        places, terms = _free_terms(text, spans)
-        for span in spans:
-            middle = bisect_left(places, span.start, key=lambda place: place.start)
-            near = terms[max(middle - policy.window, 0) : middle + policy.window].unique()
-            levels = [level.to_pylist() for level in policy.generalisations(near)]
-            entity = f"{span.kind}:{canonical[span.kind](text[span.start : span.end])}"
-            chains = [list(filter(None, chain)) for chain in zip(*levels)]
-            yield number, entity, zlib.crc32(" ".join(levels[0]).encode()), chains
-
-    def mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (
-            mention
-            for batch in batches
-            for number, text, spans in zip(*batch.columns)
-            for mention in of_row(number.as_py(), text.as_py(), _as_spans(spans))
-        )
-        while some := list(islice(found, MENTIONS_AT_ONCE)):
-            yield pa.record_batch(list(zip(*some)), _MENTIONS)
+    def of_text(text: str, spans: list[Span]) -> list[str]:
+        return sorted({f"{kind}:{canonical[kind](text[start:end])}" for kind, start, end in spans})
+
+    def entity_names(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = (of_text(text.as_py(), _as_spans(found)) for text, found in zip(texts, spans))
+        return pa.array(rows, pa.list_(pa.string()))
+
+    names = F.arrow_udf(entity_names, "array<string>")(_exposed_text(), F.col("spans"))
+    return exposed.select("number", F.explode(names).alias("name"))
 
-    rows = exposed.select("number", _exposed_text().alias("text"), "spans")
-    return rows.mapInArrow(mentions, from_arrow_schema(_MENTIONS))
 
+def _rewrite(text: Column, spans: Column, revealing: Column, policy: PrivacyPolicy) -> Column:
+    def replacements(revealing: list[str]) -> dict[str, str]:
+        levels, unsafe = policy.generalisations(pa.array(revealing)), set(revealing)
+        return {
+            term: next((form for form in forms if form and form not in unsafe), "[REMOVED]")
+            for term, *forms in zip(*(level.to_pylist() for level in levels))
+        }
 
-def _rewrite(text: Column, spans: Column, replacements: Column) -> Column:
-    def of_text(text: str, spans: list[Span], replacements: list[dict] | None) -> tuple:
+    def of_text(text: str, spans: list[Span], revealing: list[str] | None) -> tuple:
         masks = {span: f"[{span.kind.upper()}]" for span in spans}
-        if replacements:
-            broader = {each["term"]: each["broader"] or "[REMOVED]" for each in replacements}
+        if revealing:
+            broader = replacements(revealing)
             places, terms = _free_terms(text, spans)
             masks |= {
                 at: broader[term] for at, term in zip(places, terms.to_pylist()) if term in broader
@@ -224,14 +227,14 @@ def _rewrite(text: Column, spans: Column, replacements: Column) -> Column:
             done = max(done, span.end)
         return "".join([*parts, text[done:]]), spans
 
-    def rewrite(texts: pa.Array, spans: pa.Array, replacements: pa.Array) -> pa.Array:
+    def rewrite(texts: pa.Array, spans: pa.Array, revealing: pa.Array) -> pa.Array:
         rows = (
             of_text(text.as_py(), _as_spans(found), terms.as_py())
-            for text, found, terms in zip(texts, spans, replacements)
+            for text, found, terms in zip(texts, spans, revealing)
         )
         return pa.array(rows, pa.struct({"text": pa.string(), "spans": _ARROW_SPANS}))
 
-    return F.arrow_udf(rewrite, f"text string, spans {_SPANS}")(text, spans, replacements)
+    return F.arrow_udf(rewrite, f"text string, spans {_SPANS}")(text, spans, revealing)
 
 
 def _as_spans(spans: pa.ListScalar) -> list[Span]:
