@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import tuples
 from tests.llm.corpora import Rows, frame, numbered, odd_rows, prose, rank, stored_rows, words_of
-from tillcast.llm import unigram
+from tillcast.llm import context_mixing, context_shards, unigram
 from tillcast.llm.bit_mixer import Mixer
 from tillcast.llm.context_mixing import train_context_mixer
 from tillcast.llm.queries import language_model_scores
@@ -90,6 +90,38 @@ def test_the_mixer_adapts_within_a_text_and_not_across_texts(model):
     assert once == again == mixer.code_lengths(Texts.of(pa.array([strange])))[0]
 
 
+def test_the_tables_grow_with_the_corpus_until_they_stay_on_the_cluster(spark, monkeypatch):
+    few, many = (frame(spark, numbered(map(prose, range(count)))) for count in (3, 300))
+    small, large = (train_context_mixer(docs).logits.value[-1] for docs in (few, many))
+    assert len(large) >= 16 * len(small)
+    monkeypatch.setattr(context_mixing, "BROADCAST_SLOT_BITS", len(small).bit_length())
+    model = train_context_mixer(many)
+    assert model.logits.value[0] is not None and model.logits.value[-1] is None
+    assert all(0 < row.bits_per_byte < 3 for row in model.score(few).collect())
+
+
+def test_sharded_counts_score_like_tables_without_collisions(spark, monkeypatch):
+    monkeypatch.setattr(context_shards, "BLOCK_BYTES", 2_000)
+    training = frame(spark, numbered(["ab cd ab", "ab ce", "é b"] * 5 + ["once"]))
+    docs = frame(spark, numbered(["ab cd " * 900, "ab ce", "ab ce", "once", "é", "", None]))
+    sharded, tabled = (
+        tuples(train_context_mixer(training, [bits] * 4).score(docs), "doc_id", "bits")
+        for bits in (None, 18)
+    )
+    np.testing.assert_allclose(sharded, tabled, rtol=1e-9)
+
+
+def test_empty_shards_charge_odd_rows_eight_bits_a_byte(spark):
+    model = train_context_mixer(frame(spark, [(1, "")]), [None] * 4)
+    scores = model.score(frame(spark, odd_rows()))
+    assert tuples(scores, "bits_per_byte") == [(8.0,)] * len(odd_rows())
+
+
+def test_shards_that_no_text_asks_give_no_rows(spark):
+    model = train_context_mixer(frame(spark, numbered(["ab"] * 3)), [None] * 4)
+    assert model.score(frame(spark, [])).collect() == []
+
+
 def test_odd_rows_get_finite_scores(spark, model):
     scores = model.score(frame(spark, odd_rows())).collect()
     assert len(scores) == len(odd_rows())

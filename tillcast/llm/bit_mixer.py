@@ -5,6 +5,9 @@ The design follows Mahoney, "Adaptive Weighing of Context Models for Lossless Da
 the half bytes seen there, which gives a logit for each of their four bits. A mixer weighs the
 contexts' logits with the weight set that a gate picks, and an adaptive probability map refines the
 result. Texts are read side by side in lanes, and both stages learn after every `STEP_BYTES`.
+
+A context whose slot bits are None has no table in the task. Each byte then has a key instead of
+cells, 56 bits of the context's hash followed by the byte, and the caller looks up its logits.
 """
 
 from collections.abc import Iterator, Sequence
@@ -44,22 +47,28 @@ MAP_REACH = 48
 MAP_LEVELS = 2 * MAP_REACH + 1
 MAP_PRIOR_BITS = 200
 
-_HASHES = scramble(np.arange(1, 16 * 256 + 1, dtype=np.uint64)).astype(np.uint32) | 1
+_HASHES = scramble(np.arange(1, 16 * 256 + 1, dtype=np.uint64)) | 1
 _HALVES = np.array([(byte >> 4, 16 + byte) for byte in range(256)], np.uint32).view(np.uint64)[:, 0]
 _FIRST_CELL_TWICE = np.uint64(16 << 32 | 16)
 _ONE_HOT = np.eye(GATES, dtype=np.float32)
 
+SlotBits = Sequence[int | None]
+
 
 class Window(NamedTuple):
-    """The next bytes of the texts `lanes`, a row for each; `live` marks real ones."""
+    """The next bytes of the texts `lanes`, a row for each; `live` marks real ones.
+
+    Each context, by its number, has either `cells` or `keys`.
+    """
 
     lanes: np.ndarray
     live: np.ndarray
     gates: np.ndarray
-    cells: list[np.ndarray]
+    cells: dict[int, np.ndarray]
+    keys: dict[int, np.ndarray]
 
 
-def windows(texts: Texts, slot_bits: Sequence[int]) -> Iterator[Window]:
+def windows(texts: Texts, slot_bits: SlotBits) -> Iterator[Window]:
     """Go through every byte and the end of every text, with texts of like length side by side."""
     padded = np.frombuffer(bytes(HISTORY_BYTES) + texts.data + bytes(WINDOW_BYTES), np.uint8)
     sizes = np.diff(texts.bounds)
@@ -76,8 +85,15 @@ def windows(texts: Texts, slot_bits: Sequence[int]) -> Iterator[Window]:
             yield Window(lanes, places <= left, *_locate(symbols, slot_bits))
 
 
-def _locate(symbols: np.ndarray, slot_bits: Sequence[int]) -> tuple[np.ndarray, list]:
-    """Each byte's gate, which is its place in its word, and per context the cells of its halves."""
+def context_keys(texts: Texts, slot_bits: SlotBits) -> np.ndarray:
+    """The keys of every byte under the contexts without a table, in the order of reading."""
+    return np.concatenate(
+        [keys[window.live] for window in windows(texts, slot_bits) for keys in window.keys.values()]
+    )
+
+
+def _locate(symbols: np.ndarray, slot_bits: SlotBits) -> tuple[np.ndarray, dict, dict]:
+    """Each byte's gate, which is its place in its word, and per context its two cells or key."""
 
     def current(values: np.ndarray, back: int = 0) -> np.ndarray:
         return values.reshape(symbols.shape)[:, HISTORY_BYTES - back : symbols.shape[1] - back]
@@ -88,9 +104,9 @@ def _locate(symbols: np.ndarray, slot_bits: Sequence[int]) -> tuple[np.ndarray,
     lengths = np.diff(starts, append=len(flat))
     places = np.arange(len(flat), dtype=np.uint16) - np.repeat(starts.astype(np.uint16), lengths)
     terms = _HASHES.take((places & 15) << 8 | flat, mode="wrap")
-    sums = np.cumsum(terms, dtype=np.uint32) - terms
+    sums = np.cumsum(terms) - terms
     before = sums[starts]
-    previous_word = np.diff(before, prepend=np.uint32(0)) * _HASHES[0]
+    previous_word = np.diff(before, prepend=np.uint64(0)) * _HASHES[0]
     four_bytes = current(numbers_at(flat.tobytes(), "<u4")[:-1], back=4).copy()
     hashes = (
         (four_bytes >> 16) * _HASHES[1],
@@ -101,11 +117,14 @@ def _locate(symbols: np.ndarray, slot_bits: Sequence[int]) -> tuple[np.ndarray,
     # Both cells are worked out as the halves of one number. The slot of the low half lies near that
     # of the high half, which spares a miss in the processor's caches.
     halves = _HALVES.take(current(flat), mode="wrap")
-    cells = [
-        ((value >> 32 - bits) * _FIRST_CELL_TWICE ^ halves).view(np.uint32)
-        for value, bits in zip(hashes, slot_bits)
-    ]
-    return np.minimum(current(places), GATES - 1), cells
+    cells, keys = {}, {}
+    for context, (value, bits) in enumerate(zip(hashes, slot_bits)):
+        if bits is None:
+            # The salt keeps the keys of different contexts apart.
+            keys[context] = (value ^ _HASHES[context]) >> 8 << 8 | current(flat)
+        else:
+            cells[context] = ((value >> 64 - bits) * _FIRST_CELL_TWICE ^ halves).view(np.uint32)
+    return np.minimum(current(places), GATES - 1), cells, keys
 
 
 def slot_logits(counts: np.ndarray) -> np.ndarray:
@@ -133,17 +152,23 @@ def path_logits(logits: np.ndarray) -> np.ndarray:
 class Mixer:
     """Codes texts with the `slot_logits` of each context. Every text starts from the same state."""
 
-    def __init__(self, logits: Sequence[np.ndarray]) -> None:
-        self._tables = [path_logits(table) for table in logits]
-        self._slot_bits = [len(table).bit_length() - 1 for table in logits]
+    def __init__(self, logits: Sequence[np.ndarray | None]) -> None:
+        self._tables = [None if table is None else path_logits(table) for table in logits]
+        self._slot_bits = [
+            None if table is None else len(table).bit_length() - 1 for table in logits
+        ]
+
+    def code_lengths(self, texts: Texts, looked_up: np.ndarray | None = None) -> np.ndarray:
+        """The bits that each text and its end cost.
 
-    def code_lengths(self, texts: Texts) -> np.ndarray:
-        """The bits that each text and its end cost."""
+        Args:
+            looked_up: For each of the texts' `context_keys`, its eight logits in one number.
+        """
         first_weights = np.full((len(CONTEXTS), LANES, GATES, 8), FIRST_WEIGHT, np.float32)
         first_map = MAP_PRIOR_BITS * sigmoid(np.arange(-MAP_REACH, MAP_REACH + 1) * MAP_UNIT)[None]
         # Counted as savings on one bit per bit, the padding, whose logits are 0, drops out.
         saved, leader = np.zeros(len(texts)), None
-        for lanes, inputs, gates in self._steps(texts):
+        for lanes, inputs, gates in self._steps(texts, looked_up):
             if lanes[0] != leader:
                 leader, weights, seen, steps = lanes[0], first_weights, first_map, 0
             weights, seen, steps = weights[:, : len(lanes)], seen[: len(lanes)], steps + 1
@@ -156,12 +181,16 @@ class Mixer:
             seen = seen + outcomes
         return 8 * (np.diff(texts.bounds) + 1) - saved
 
-    def _steps(self, texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def _steps(
+        self, texts: Texts, looked_up: np.ndarray | None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The lanes still reading, the logits by context, lane, byte and bit, and the gates."""
         for window in windows(texts, self._slot_bits):
-            packed = np.empty((len(CONTEXTS), *window.cells[0].shape), np.uint32)
-            for table, cells, found in zip(self._tables, window.cells, packed):
-                table.take(cells, mode="wrap", out=found)
+            packed = np.empty((len(CONTEXTS), *window.live.shape), np.uint64)
+            for context, cells in window.cells.items():
+                self._tables[context].take(cells, mode="wrap", out=packed[context].view(np.uint32))
+            for context in window.keys:
+                packed[context][window.live], looked_up = np.split(looked_up, [window.live.sum()])
             logits = packed.view(np.int8).reshape(len(CONTEXTS), *window.live.shape, 8)
             for lane in np.flatnonzero(~window.live[:, -1]):
                 logits[:, lane, window.live[lane].argmin() :] = 0

@@ -1,12 +1,13 @@
 """A byte-level language model by online logistic context mixing, learnt from a whole corpus.
 
 Training counts every byte under every context (see `bit_mixer`), and adds up the tasks' tables in
-shards. How far to trust each context is learnt online, as a text is read. Scoring needs no shuffle,
-because the tables have a fixed size and are broadcast, and no score depends on the partitioning.
+shards. Each table is sized from the distinct contexts of the corpus. Small tables are broadcast,
+and larger ones stay on the cluster (see `context_shards`). How far to trust each context is learnt
+online, as a text is read, and no score depends on the partitioning.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,14 +16,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import bounds_of
-from tillcast.llm.bit_mixer import CONTEXTS, MIN_SLOT_BITS, Mixer, slot_logits, windows
+from tillcast.llm.arrays import bounds_of, scramble
+from tillcast.llm.bit_mixer import CONTEXTS, MIN_SLOT_BITS, Mixer, SlotBits, slot_logits, windows
 from tillcast.llm.blocks import pack, unpack
+from tillcast.llm.context_shards import ContextShards
 from tillcast.llm.corpus import whole_text
 from tillcast.llm.texts import Texts, block_udf, text_blocks
 from tillcast.operators.skew import spread
 
-SLOT_BITS = (15, 17, 19, 19)
+# A key takes up at most two slots, so at least half of a table stays free.
+SLOTS_PER_KEY = 4
+BROADCAST_SLOT_BITS = 21
+SKETCH_BITS = 10
 MAX_SLOT_BITS = 24
 SHARD_CELLS = 2**17
 BLOCK_BYTES = 2**23
@@ -35,6 +40,7 @@ _SHARDS = "start long, shard binary"
 @dataclass(frozen=True)
 class ContextMixingModel:
     logits: Broadcast
+    shards: ContextShards | None = None
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add each text's `bits`, `bits_per_byte` and `log10_probability`.
@@ -51,8 +57,12 @@ class ContextMixingModel:
                 mixer = mixer or Mixer(self.logits.value)
                 yield pa.array(mixer.code_lengths(Texts.of(block)))
 
-        bits = block_udf(code_lengths, "double", BLOCK_BYTES)(whole_text())
-        return docs.withColumn("bits", bits).withColumns(
+        if self.shards:
+            coded = self.shards.with_bits(docs, self.logits)
+        else:
+            bits = block_udf(code_lengths, "double", BLOCK_BYTES)(whole_text())
+            coded = docs.withColumn("bits", bits)
+        return coded.withColumns(
             {
                 "bits_per_byte": F.col("bits") / (F.octet_length(whole_text()) + 1),
                 "log10_probability": -math.log10(2) * F.col("bits"),
@@ -60,27 +70,58 @@ class ContextMixingModel:
         )
 
 
-def train_context_mixer(
-    docs: DataFrame, slot_bits: Sequence[int] = SLOT_BITS
-) -> ContextMixingModel:
+def train_context_mixer(docs: DataFrame, slot_bits: SlotBits | None = None) -> ContextMixingModel:
     """Learn from every byte of every row. With no rows, the model charges 8 bits for any byte.
 
     Args:
-        slot_bits: For each of the `CONTEXTS`, the binary logarithm of its table's slots. A slot is
-            16 bytes to broadcast and 64 in a task; more slots mean fewer collisions in a larger
-            corpus.
+        slot_bits: For each of the `CONTEXTS`, the binary logarithm of its table's slots, or None to
+            keep its counts on the cluster. A slot is 16 bytes to broadcast and 64 in a task. By
+            default, all follow from the number of distinct contexts in the rows.
     """
-    allowed = range(MIN_SLOT_BITS, MAX_SLOT_BITS + 1)
-    if len(slot_bits) != len(CONTEXTS) or any(bits not in allowed for bits in slot_bits):
-        raise ValueError(f"each of {CONTEXTS} needs a number of slot bits in {allowed}")
     texts = docs.select(whole_text().alias("text"))
+    keys = _distinct_keys(texts)
+    if slot_bits is None:
+        slot_bits = [_slot_bits(count) for count in keys]
+    allowed = range(MIN_SLOT_BITS, MAX_SLOT_BITS + 1)
+    if len(slot_bits) != len(CONTEXTS) or any(bits not in (*allowed, None) for bits in slot_bits):
+        raise ValueError(f"each of {CONTEXTS} needs a number of slot bits in {allowed}, or None")
+    sharded = [count for count, bits in zip(keys, slot_bits) if bits is None]
     return ContextMixingModel(
-        docs.sparkSession.sparkContext.broadcast(_context_logits(texts, slot_bits))
+        docs.sparkSession.sparkContext.broadcast(_context_logits(texts, slot_bits)),
+        ContextShards.of(texts, slot_bits, sum(sharded)) if sharded else None,
     )
 
 
-def _context_logits(texts: DataFrame, slot_bits: Sequence[int]) -> list[np.ndarray]:
-    bounds = bounds_of([16 << bits for bits in slot_bits])
+def _slot_bits(keys: int) -> int | None:
+    bits = max((SLOTS_PER_KEY * keys).bit_length(), MIN_SLOT_BITS)
+    return bits if bits <= BROADCAST_SLOT_BITS else None
+
+
+def _distinct_keys(texts: DataFrame) -> list[int]:
+    """For each of the `CONTEXTS`, its distinct keys in all texts, to within a few percent.
+
+    The keys' hashes are dealt into ranges. The more keys, the lower the least hash in each range.
+    """
+    shape, empty = (len(CONTEXTS), 1 << SKETCH_BITS), np.iinfo(np.uint64).max
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least = np.full(shape, empty, np.uint64)
+        for block in text_blocks(batches, BLOCK_BYTES):
+            for window in windows(Texts.of(block["text"]), [None] * len(CONTEXTS)):
+                for context, keys in window.keys.items():
+                    hashes = scramble(keys[window.live])
+                    places = (hashes >> 64 - SKETCH_BITS).view(np.int64)
+                    np.minimum.at(least[context], places, hashes << SKETCH_BITS)
+        yield pa.record_batch({"place": np.arange(least.size), "least": least.reshape(-1) / empty})
+
+    sketches, shares = texts.mapInArrow(sketch, "place long, least double"), np.ones(shape)
+    for place, share in sketches.groupBy("place").min("least").collect():
+        shares.flat[place] = share
+    return [round(len(row) * (row < 1).sum() / row.sum()) for row in shares]
+
+
+def _context_logits(texts: DataFrame, slot_bits: SlotBits) -> list[np.ndarray | None]:
+    bounds = bounds_of([0 if bits is None else 16 << bits for bits in slot_bits])
 
     def hand_in(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         for start in range(0, len(counts), SHARD_CELLS):
@@ -96,8 +137,8 @@ def _context_logits(texts: DataFrame, slot_bits: Sequence[int]) -> list[np.ndarr
         for block in text_blocks(batches, BLOCK_BYTES):
             for window in windows(Texts.of(block["text"]), slot_bits):
                 ones = (window.live * np.uint64(1 << 32 | 1)).view(np.uint32).reshape(-1)
-                for table, cells in zip(tables, window.cells):
-                    np.add.at(table, cells.reshape(-1).astype(np.intp), ones)
+                for context, cells in window.cells.items():
+                    np.add.at(tables[context], cells.reshape(-1).astype(np.intp), ones)
             if (counted := counted + block.nbytes) > BYTES_PER_TABLE:
                 yield from hand_in(counts)
                 counted = 0
@@ -117,4 +158,5 @@ def _context_logits(texts: DataFrame, slot_bits: Sequence[int]) -> list[np.ndarr
     logits = np.zeros(bounds[-1], np.int8)
     for start, shard in shards.applyInArrow(add_up, _SHARDS).collect():
         logits[start : start + len(shard)] = np.frombuffer(shard, np.int8)
-    return [table.reshape(-1, 16) for table in np.split(logits, bounds[1:-1])]
+    tables = np.split(logits, bounds[1:-1])
+    return [table.reshape(-1, 16) if len(table) else None for table in tables]
