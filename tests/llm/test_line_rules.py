@@ -49,6 +49,17 @@ def test_a_line_goes_only_on_the_host_where_it_is_frequent(spark):
     assert lenient.where("n_removed_lines > 0").isEmpty()
 
 
+def test_a_footer_goes_however_small_its_share_of_a_large_host(spark):
+    footers = ["\nAll rights reserved."] * 11 + ["\nImprint"] * 19 + ["\nthe end."] * 10
+    rows = [(n, prose(n, 30) + line, "big") for n, line in enumerate(footers + [""] * 2_000)]
+    rows += [(9_000, prose(9_000, 30) + footers[0] * 11, "big")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = tuples(remove_frequent_lines(docs), "doc_id", "text", "n_removed_words", "kept")
+    assert found[:30] == [(n, prose(n, 30), 3 if n < 11 else 1, True) for n in range(30)]
+    assert found[30:-1] == [(doc_id, text, 0, True) for doc_id, text, _ in rows[30:-1]]
+    assert found[-1] == (9_000, prose(9_000, 30), 33, False)
+
+
 def test_copies_do_not_turn_their_own_lines_into_boilerplate(spark):
     rows = numbered([prose(7)] * 40) + odd_rows()
     expected = Counter(

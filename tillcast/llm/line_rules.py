@@ -17,14 +17,15 @@ WINDOW_WORDS = 3
 @dataclass(frozen=True)
 class LineLimits:
     """A line is boilerplate on a host where it is above both `max_documents` and `max_share` of the
-    documents. A document is depleted if under `min_words`, or under `min_share` of its words,
-    remain.
+    documents, or above `max_documents_at_any_share` however large the host is. A document is
+    depleted if under `min_words`, or under `min_share` of its words, remain.
     """
 
     max_documents: int = 5
     max_share: float = 0.01
     min_words: int = 20
     min_share: float = 0.5
+    max_documents_at_any_share: int = 10
 
 
 def remove_frequent_lines(
@@ -77,12 +78,13 @@ def _verdicts(outlines: DataFrame, limits: LineLimits, store: Store) -> DataFram
         outlines.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash"))
         .groupBy("host", "hash")
         .agg(F.count("*").alias("documents"))
-        .where(F.col("documents") > limits.max_documents)
+        .where(F.col("documents") > min(limits.max_documents, limits.max_documents_at_any_share))
     )
     hosts = outlines.groupBy("host").agg(F.count("*").alias("host_documents"))
     frequent = store(
         salted_join(spread_of_lines, hosts, ["host"], size="host_documents").where(
-            F.col("documents") > limits.max_share * F.col("host_documents")
+            (F.col("documents") > limits.max_share * F.col("host_documents"))
+            | (F.col("documents") > limits.max_documents_at_any_share)
         )
     )
     removals = (

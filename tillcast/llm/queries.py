@@ -51,7 +51,7 @@ lines AS (
     WHERE len(plain) > 0),
 line_counts AS (
     SELECT page, count(*) - count(DISTINCT line) AS duplicates,
-           sum(len(plain)) FILTER (sharing > 5 AND sharing > 0.01 * host_pages) AS lost
+           sum(len(plain)) FILTER (sharing > 5 AND sharing > least(10, 0.01 * host_pages)) AS lost
     FROM (SELECT *, count(DISTINCT page) OVER (PARTITION BY source, plain) AS sharing FROM lines)
     GROUP BY page),
 repeated_windows AS (
