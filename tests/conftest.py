@@ -28,6 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.checkpoint.dir": str(home / "checkpoints"),
+        "spark.local.dir": str(home / "local"),
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",

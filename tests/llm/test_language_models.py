@@ -2,12 +2,15 @@
 
 import math
 import random
+import time
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
 from tests.comparison import tuples
@@ -18,6 +21,7 @@ from tillcast.llm.context_mixing import train_context_mixer
 from tillcast.llm.queries import language_model_scores
 from tillcast.llm.texts import Texts
 from tillcast.llm.unigram import unigram_scores
+from tillcast.storage.workspace import in_waves
 
 SMALL_TABLES = (10, 12, 14, 14)
 
@@ -111,6 +115,26 @@ def test_sharded_counts_score_like_tables_without_collisions(spark, monkeypatch)
     np.testing.assert_allclose(sharded, tabled, rtol=1e-9)
 
 
+def test_shards_travel_in_waves_that_leave_no_shuffle_files(spark, monkeypatch):
+    def shuffle_files() -> set[Path]:
+        return set(Path(SparkFiles.getRootDirectory()).parents[1].glob("blockmgr-*/*/shuffle_*"))
+
+    def watched(parts):
+        earlier, stored, deadline = shuffle_files(), in_waves(parts), time.monotonic() + 10
+        while (left := shuffle_files() - earlier) and time.monotonic() < deadline:
+            time.sleep(0.1)
+        steps.append((len(parts) > 1, left))
+        return stored
+
+    docs, steps = frame(spark, numbered(map(prose, range(20)))), []
+    at_once = tuples(train_context_mixer(docs, [None] * 4).score(docs), "doc_id", "bits")
+    monkeypatch.setattr(context_shards, "BLOCK_BYTES", 50)
+    monkeypatch.setattr(context_shards, "in_waves", watched)
+    in_turn = tuples(train_context_mixer(docs, [None] * 4).score(docs), "doc_id", "bits")
+    np.testing.assert_allclose(in_turn, at_once, rtol=1e-9)
+    assert steps == [(True, set())] * 2
+
+
 def test_empty_shards_charge_odd_rows_eight_bits_a_byte(spark):
     model = train_context_mixer(frame(spark, [(1, "")]), [None] * 4)
     scores = model.score(frame(spark, odd_rows()))

@@ -10,7 +10,7 @@ A context whose slot bits are None has no table in the task. Each byte then has
 cells, 56 bits of the context's hash followed by the byte, and the caller looks up its logits.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -85,11 +85,17 @@ def windows(texts: Texts, slot_bits: SlotBits) -> Iterator[Window]:
             yield Window(lanes, places <= left, *_locate(symbols, slot_bits))
 
 
-def context_keys(texts: Texts, slot_bits: SlotBits) -> np.ndarray:
-    """The keys of every byte under the contexts without a table, in the order of reading."""
-    return np.concatenate(
-        [keys[window.live] for window in windows(texts, slot_bits) for keys in window.keys.values()]
+def context_keys(
+    texts: Texts, slot_bits: SlotBits, test: Callable[[np.ndarray], np.ndarray] | None = None
+) -> np.ndarray:
+    """The keys of every byte under the contexts without a table, in the order of reading.
+
+    With a `test`, only those that pass it.
+    """
+    parts = (
+        keys[window.live] for window in windows(texts, slot_bits) for keys in window.keys.values()
     )
+    return np.concatenate([keys.compress(test(keys)) if test else keys for keys in parts])
 
 
 def _locate(symbols: np.ndarray, slot_bits: SlotBits) -> tuple[np.ndarray, dict, dict]:
@@ -127,15 +133,22 @@ def _locate(symbols: np.ndarray, slot_bits: SlotBits) -> tuple[np.ndarray, dict,
     return np.minimum(current(places), GATES - 1), cells, keys
 
 
-def slot_logits(counts: np.ndarray) -> np.ndarray:
-    """From 16 counts per slot, the logit of a 1 at each node, 1 to 15, of the tree over four bits.
+def bit_logits(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """The logit of a 1, from how often either bit was seen.
 
     One sighting on either side is discounted, so a training text does not predict itself.
     """
+    zeros, ones = (
+        np.maximum(counts.astype(np.float32) - 1, 0) + PSEUDO_COUNT for counts in (zeros, ones)
+    )
+    return np.rint(np.log(ones / zeros) / LOGIT_UNIT).clip(-127, 127).astype(np.int8)
+
+
+def slot_logits(counts: np.ndarray) -> np.ndarray:
+    """From 16 counts per slot, the `bit_logits` at each node, 1 to 15, of the tree over 4 bits."""
     logits, counts = np.zeros((len(counts) // 16, 16), np.int8), counts.astype(np.float32)
     for nodes in (8, 4, 2, 1):
-        zeros, ones = (np.maximum(counts[bit::2] - 1, 0) + PSEUDO_COUNT for bit in (0, 1))
-        units = np.rint(np.log(ones / zeros) / LOGIT_UNIT).clip(-127, 127)
+        units = bit_logits(counts[::2], counts[1::2])
         logits[:, nodes : 2 * nodes], counts = units.reshape(-1, nodes), counts[::2] + counts[1::2]
     return logits
 

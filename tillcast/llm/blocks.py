@@ -19,7 +19,7 @@ from tillcast.llm.arrays import binary_array, run_starts
 from tillcast.llm.texts import Texts, text_blocks
 from tillcast.operators.skew import spread
 from tillcast.session import task_count
-from tillcast.storage.workspace import as_table
+from tillcast.storage.workspace import Store, as_table
 
 CELLS = "target long, size long, cell binary"
 BUCKET_RECORDS = 500_000
@@ -75,7 +75,11 @@ def from_cells(cells: pa.Table, record: np.dtype) -> list[np.ndarray]:
 
 
 def write_blocks(
-    rows: DataFrame, describe: Callable[[pa.RecordBatch], dict], schema: str, block_bytes: int
+    rows: DataFrame,
+    describe: Callable[[pa.RecordBatch], dict],
+    schema: str,
+    block_bytes: int,
+    store: Store = as_table,
 ) -> DataFrame:
     """Store what `describe` makes of about every `block_bytes` of `text`, as a numbered `block`."""
 
@@ -84,7 +88,7 @@ def write_blocks(
             yield pa.RecordBatch.from_pylist([describe(block)])
 
     blocks = rows.mapInArrow(describe_blocks, schema)
-    return as_table(blocks.withColumn("block", F.monotonically_increasing_id()), **_LARGE_ROWS)
+    return store(blocks.withColumn("block", F.monotonically_increasing_id()), **_LARGE_ROWS)
 
 
 def bucket_count(blocks: DataFrame, records: int) -> int:

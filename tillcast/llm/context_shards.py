@@ -2,10 +2,15 @@
 
 Counts are held under their keys (see `bit_mixer`), so unrelated contexts share no slot, and the
 number of buckets grows with the keys. A block of texts asks for the logits of its distinct keys.
+
+The keys of a text take several times its own room. They therefore travel in waves, each of which
+frees its shuffle files: training takes a range of keys at a time, and scoring a range of blocks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +18,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import distinct, over_runs, run_starts
-from tillcast.llm.bit_mixer import Mixer, SlotBits, context_keys, path_logits, slot_logits
+from tillcast.llm.arrays import bounds_of, distinct, ranges, run_starts
+from tillcast.llm.bit_mixer import Mixer, SlotBits, bit_logits, context_keys
 from tillcast.llm.blocks import (
     CELLS,
     bucket_count,
@@ -29,12 +34,17 @@ from tillcast.llm.blocks import (
 from tillcast.llm.corpus import whole_row, whole_text
 from tillcast.llm.texts import Texts, text_blocks
 from tillcast.operators.skew import salted_join, spread
-from tillcast.storage.workspace import as_table
+from tillcast.storage.workspace import as_table, in_waves, scratch_tables
 
-BLOCK_BYTES = 2**22
+BLOCK_BYTES = 2**21
+TRAINING_WAVES = 3
+SCORING_WAVES = 16
+# A small corpus takes fewer waves, so that each keeps all cores busy.
+WAVE_BLOCKS_PER_CORE = 2
 
-_COUNT = np.dtype([("key", "u8"), ("count", "i8")])
 _KEY = np.dtype([("key", "u8")])
+_BLOCK_COUNT = np.dtype([("key", "u8"), ("count", "u4")])
+_COUNT = np.dtype([("key", "u8"), ("count", "i8")])
 _LOGITS = np.dtype([("logits", "u8")])
 
 
@@ -48,34 +58,58 @@ class ContextShards:
 
     @classmethod
     def of(cls, texts: DataFrame, slot_bits: SlotBits, expected_keys: int) -> "ContextShards":
-        buckets = bucket_count(texts, expected_keys)
+        # A wave holds whole buckets.
+        buckets = bucket_count(texts, expected_keys // TRAINING_WAVES) * TRAINING_WAVES
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in text_blocks(batches, BLOCK_BYTES):
-                keys = context_keys(Texts.of(block["text"]), slot_bits)
-                keys, counts = np.unique(keys, return_counts=True)
-                yield from to_cells([keys, counts], _COUNT, _bucket(keys, buckets)).to_batches()
+        def count(wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            def is_due(keys: np.ndarray) -> np.ndarray:
+                return _bucket(keys, TRAINING_WAVES) == wave
+
+            for block in text_blocks(batches, TRAINING_WAVES * BLOCK_BYTES):
+                keys = context_keys(Texts.of(block["text"]), slot_bits, is_due)
+                keys.sort()
+                firsts = np.flatnonzero(run_starts(keys))
+                counted = [keys[firsts], np.diff(firsts, append=len(keys))]
+                yield from _to_buckets(counted, _BLOCK_COUNT, buckets).to_batches()
 
         def add_up(bucket: pa.Table) -> pa.Table:
-            keys, counts = from_cells(bucket, _COUNT)
+            keys, counts = _from_buckets(bucket, _BLOCK_COUNT)
             keys, places = _ranked(keys)
             totals = np.bincount(places, counts).astype(np.int64)
             # One sighting is discounted, so a context seen once has the logits of one never seen.
-            again = over_runs(np.add, totals, run_starts(keys >> 8)) > 1
-            return to_cells([keys[again], totals[again]], _COUNT, _bucket(keys[again], buckets))
+            again = _run_totals(bounds_of(totals), keys >> 8) > 1
+            return _to_buckets([keys[again], totals[again]], _COUNT, buckets)
 
-        counts = by_target(texts.mapInArrow(count, CELLS), add_up, CELLS)
-        return cls(as_table(counts), buckets, slot_bits)
+        waves = (texts.mapInArrow(partial(count, wave), CELLS) for wave in range(TRAINING_WAVES))
+        counts = in_waves([by_target(cells, add_up, CELLS) for cells in waves])
+        return cls(counts, buckets, slot_bits)
 
     def with_bits(self, docs: DataFrame, logits: Broadcast) -> DataFrame:
         """Add the `bits` of each text, given the `logits` of the other contexts."""
+        digest = F.unhex(F.sha2(whole_text(), 256)).alias("digest")
+        texts = docs.select(digest, whole_text().alias("text"))
+        with scratch_tables(docs.sparkSession) as store:
+            blocks = write_blocks(
+                texts, lambda rows: {"content": pack(rows)}, "content binary", BLOCK_BYTES, store
+            )
+            coded = in_waves([self._coded(wave, logits) for wave in _scoring_waves(blocks)])
+        coded = as_table(
+            coded.groupBy("digest").agg(F.min("bits").alias("bits"), F.count("*").alias("copies"))
+        )
+        rows = docs.select(whole_row(docs), digest)
+        rows = salted_join(rows, coded, ["digest"], size="copies", deal_by=["digest"])
+        scored = F.col("row").withField("bits", F.col("bits"))
+        return rows.select(scored.alias("row")).select("row.*")
+
+    def _coded(self, blocks: DataFrame, logits: Broadcast) -> DataFrame:
+        """The `digest` and the `bits` of each text in some blocks."""
         buckets, slot_bits = self.buckets, self.slot_bits
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block, content in zip(batch["block"], batch["content"]):
                     keys = distinct(context_keys(Texts.of(unpack(content)["text"]), slot_bits))
-                    cells = to_cells([keys], _KEY, _bucket(keys, buckets))
+                    cells = _to_buckets([keys], _KEY, buckets)
                     cells = cells.append_column("block", pa.repeat(block, len(cells)))
                     yield from cells.to_batches()
 
@@ -86,53 +120,120 @@ class ContextShards:
             bits = Mixer(logits.value).code_lengths(texts, found)
             return pa.table({"digest": rows["digest"], "bits": bits})
 
-        digest = F.unhex(F.sha2(whole_text(), 256)).alias("digest")
-        texts = docs.select(digest, whole_text().alias("text"))
-        blocks = write_blocks(
-            texts, lambda rows: {"content": pack(rows)}, "content binary", BLOCK_BYTES
-        )
         questions = spread(blocks.mapInArrow(ask, f"{CELLS}, block long"), "target")
         answers = (
             questions.groupBy("target")
             .cogroup(spread(self.counts, "target").groupBy("target"))
             .applyInArrow(_answer, f"{CELLS}, bucket long")
         )
-        coded = by_block(blocks, answers, code, "digest binary, bits double").groupBy("digest")
-        coded = as_table(coded.agg(F.min("bits").alias("bits"), F.count("*").alias("copies")))
-        rows = docs.select(whole_row(docs), digest)
-        rows = salted_join(rows, coded, ["digest"], size="copies", deal_by=["digest"])
-        scored = F.col("row").withField("bits", F.col("bits"))
-        return rows.select(scored.alias("row")).select("row.*")
+        return by_block(blocks, answers, code, "digest binary, bits double")
+
+
+def _scoring_waves(blocks: DataFrame) -> list[DataFrame]:
+    numbers = sorted(row.block for row in blocks.select("block").collect())
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    waves = min(SCORING_WAVES, len(numbers) // (WAVE_BLOCKS_PER_CORE * cores))
+    if waves < 2:
+        return [blocks]
+    ends = (share[[0, -1]].tolist() for share in np.array_split(numbers, waves))
+    return [blocks.where(F.col("block").between(first, last)) for first, last in ends]
 
 
 def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (keys >> 32) * buckets >> 32
 
 
+def _to_buckets(columns: Sequence[np.ndarray], record: np.dtype, buckets: int) -> pa.Table:
+    """One row of `CELLS` per bucket, from records whose first column is their ascending keys.
+
+    A context is written as its distance from the one before, and a cell holds the first byte of all
+    its records, then the second, and so on. All but the random part of the hashes then compresses.
+    """
+    keys, *others = columns
+    targets, records = _bucket(keys, buckets), np.empty(len(keys), record)
+    firsts = np.flatnonzero(run_starts(targets))
+    steps = keys.copy()
+    steps[1:] -= keys[:-1] >> 8 << 8
+    steps[firsts] = keys[firsts]
+    for name, column in zip(record.names, [steps, *others], strict=True):
+        records[name] = column
+    planes = records.view(np.uint8).reshape(-1, record.itemsize).T
+    bounds, codec = np.append(firsts, len(keys)), pa.Codec("zstd", 1)
+    cells = [codec.compress(planes[:, a:b].tobytes(), asbytes=True) for a, b in pairwise(bounds)]
+    return pa.table(
+        {
+            "target": targets[firsts].astype(np.int64),
+            "size": np.diff(bounds) * record.itemsize,
+            "cell": pa.array(cells, pa.binary()),
+        }
+    )
+
+
+def _from_buckets(cells: pa.Table, record: np.dtype) -> list[np.ndarray]:
+    """The columns of the records in some rows from `_to_buckets`."""
+    lengths = cells["size"].to_numpy() // record.itemsize
+    bounds = bounds_of(lengths)
+    records = np.empty(bounds[-1], record)
+    planes = records.view(np.uint8).reshape(-1, record.itemsize).T
+    for cell, (a, b) in zip(cells["cell"].to_pylist(), pairwise(bounds.tolist())):
+        plain = pa.decompress(cell, (b - a) * record.itemsize, "zstd")
+        planes[:, a:b] = np.frombuffer(plain, np.uint8).reshape(record.itemsize, -1)
+    steps, *others = (records[name] for name in record.names)
+    distances = steps >> 8 << 8
+    before = np.cumsum(distances) - distances
+    return [steps + before - np.repeat(before[bounds[:-1]], lengths), *others]
+
+
 def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct keys, and each key's place among them."""
-    encoded = pa.array(np.ascontiguousarray(keys)).dictionary_encode()
-    ordered, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    return ordered, ranks[encoded.indices.to_numpy()]
+    # Sorting numbers is far quicker than an argsort, so each carries its position in place of the
+    # end of its hash. That leaves a few out of order, which a merge sort mends in about one pass.
+    bits = len(keys).bit_length()
+    order = keys >> bits + 8 << 8
+    order |= keys.astype(np.uint8)
+    order <<= bits
+    order |= np.arange(len(keys), dtype=np.uint64)
+    order.sort()
+    order &= (1 << bits) - 1
+    keys = keys.take(order.view(np.int64))
+    mended = np.argsort(keys, kind="stable")
+    moved = np.flatnonzero(mended != np.arange(len(keys)))
+    keys[moved], order[moved] = keys[mended[moved]], order[mended[moved]]
+    firsts, places = np.flatnonzero(run_starts(keys)), np.empty(len(keys), np.int32)
+    ranks = np.arange(len(firsts), dtype=np.int32)
+    places[order.view(np.int64)] = np.repeat(ranks, np.diff(firsts, append=len(keys)))
+    return keys[firsts], places
+
+
+def _run_totals(before: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each value, the summed counts of its run, given the `bounds_of` the counts."""
+    bounds = np.append(np.flatnonzero(run_starts(values)), len(values))
+    return np.repeat(np.diff(before[bounds]), np.diff(bounds))
 
 
 def _answer(questions: pa.Table, counted: pa.Table) -> pa.Table:
     """For each block that asks a bucket, the logits of its keys in their order."""
-    wanted, places = _ranked(from_cells(questions, _KEY)[0])
-    found = _key_logits(wanted, *from_cells(counted, _COUNT))
+    wanted, places = _ranked(_from_buckets(questions, _KEY)[0])
+    found = _key_logits(wanted, *_from_buckets(counted, _COUNT))
     askers = np.repeat(questions["block"].to_numpy(), questions["size"].to_numpy() // _KEY.itemsize)
     return to_cells([found[places]], _LOGITS, askers).append_column("bucket", questions["target"])
 
 
 def _key_logits(wanted: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The `path_logits` of both halves of each wanted key, from the counts of sorted `keys`."""
-    found = np.zeros((len(wanted), 2), np.uint32)
-    for half, shift in enumerate((4, 0) if len(keys) else ()):
-        cells, asked = keys >> shift, wanted >> shift
-        starts = run_starts(cells >> 4)
-        slots, within = cells[starts] >> 4, (cells & 15).astype(np.intp)
-        table = np.bincount((np.cumsum(starts) - 1) * 16 + within, counts, 16 * len(slots))
-        places = np.searchsorted(slots, asked >> 4).clip(max=len(slots) - 1)
-        logits = path_logits(slot_logits(table))[places * 16 + (asked & 15).astype(np.intp)]
-        found[:, half] = np.where(slots[places] == asked >> 4, logits, 0)
-    return found.view(np.uint64)[:, 0]
+    """The logits in favour of each wanted key's eight bits, packed. Both lists are sorted."""
+    starts = np.flatnonzero(run_starts(wanted >> 8))
+    firsts = np.searchsorted(keys, wanted[starts] >> 8 << 8)
+    sizes = np.searchsorted(keys, wanted[starts] | 255, "right") - firsts
+    seen, related = sizes > 0, ranges(firsts, sizes)
+    answered = ranges(starts[seen], np.diff(starts, append=len(wanted))[seen])
+    keys, places = _ranked(np.concatenate([keys[related], wanted[answered]]))
+    own, logits = np.zeros(len(keys), np.int64), np.empty((len(keys), 8), np.int8)
+    own[places[: len(related)]] = counts[related]
+    before = bounds_of(own)
+    for bit in range(8):
+        both, is_one = _run_totals(before, keys >> bit + 1), keys.astype(np.int8) >> bit & 1
+        ones = np.where(is_one, own, both - own)
+        logits[:, 7 - bit], own = bit_logits(both - ones, ones) * (2 * is_one - 1), both
+    found = np.zeros(len(wanted), np.uint64)
+    found[answered] = logits.view(np.uint64)[places[len(related) :], 0]
+    return found

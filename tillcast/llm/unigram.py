@@ -24,7 +24,7 @@ from tillcast.llm.blocks import (
 )
 from tillcast.llm.corpus import row_key, whole_text
 from tillcast.llm.texts import Texts
-from tillcast.storage.workspace import as_table
+from tillcast.storage.workspace import in_waves
 
 BLOCK_BYTES = 2**22
 
@@ -61,7 +61,7 @@ def unigram_scores(docs: DataFrame, is_training: Column) -> DataFrame:
     blocks = write_blocks(rows, _index_words, schema, BLOCK_BYTES)
     entries, words, ends = blocks.groupBy().sum("entries", "words", "ends").fillna(0).first()
     buckets = bucket_count(blocks, entries)
-    answers = as_table(corpus_totals(blocks.select("block", "content"), _tally, _WORD, buckets))
+    answers = in_waves([corpus_totals(blocks.select("block", "content"), _tally, _WORD, buckets)])
     vocabulary = (answers.agg(F.sum("counted_keys")).first()[0] or 0) + (ends > 0)
 
     sums = by_block(

@@ -1,7 +1,8 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -47,6 +48,20 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get(setting))
 
 
+@contextmanager
+def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    original = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if original is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, original)
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Submit independent Spark actions side by side, so that small ones share the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

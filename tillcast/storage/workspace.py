@@ -2,16 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.session import is_local, task_count
+from tillcast.session import is_local, task_count, with_setting
 from tillcast.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Store = Callable[..., DataFrame]
 
@@ -55,6 +56,12 @@ def as_table(rows: DataFrame, **options: str) -> DataFrame:
     return table
 
 
+def in_waves(parts: Sequence[DataFrame]) -> DataFrame:
+    """The union of the parts, stored one by one, so that only one's shuffle files are on disk."""
+    with with_setting(parts[0].sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
+        return reduce(DataFrame.unionByName, map(as_table, parts))
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Give an `as_table` whose tables are removed again when the block ends."""
