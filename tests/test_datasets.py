@@ -8,12 +8,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, tuples, twin
-from tillcast.datasets.balance import TooFewNonSellers, balance, balanced_training_set
+from tests.shops import item, sale
+from tillcast.datasets.balance import (
+    TooFewNonSellers,
+    balance,
+    balanced_training_set,
+    drawn_features,
+)
 from tillcast.datasets.imputation import fill_inputs, fill_with_modes, medians_by
 from tillcast.datasets.quality import feature_drift
 from tillcast.datasets.splits import train_test_export
 from tillcast.features.registry import FEATURE_SCHEMA
 from tillcast.functions.literals import local_frame
+from tillcast.snapshots import Snapshots
+from tillcast.sources.tables import open_sources
 
 
 def feature_rows(spark, sales_by_day):
@@ -87,3 +95,13 @@ def test_a_tied_mode_is_the_smallest_name(spark):
 def test_drift_has_a_row_for_every_feature_of_an_empty_table(spark, shop):
     drift = feature_drift(spark, shop()).drop("feature_name")
     assert tuples(drift) == [(0, 0, None, None, None)] * 21
+
+
+def test_a_training_date_can_also_be_kept_whole(spark, shop):
+    source = shop(
+        catalog_item=[item(n, n) for n in range(20)], order_event=[sale(1, 1, "2024-06-29 12:00")]
+    )
+    sources, training = open_sources(spark, source), Snapshots(offsets=[2, 3])
+    drawn, whole = drawn_features(sources, ["sales"], training, seed=1, whole_offsets=[2])
+    assert drawn.count() == 2
+    assert tuples(whole, "snapshot_date", "sku") == [(date(2024, 6, 29), n) for n in range(20)]

@@ -92,8 +92,9 @@ def drawn_features(
     assembly = Assembly(feature_scope(sources, all_dates), features, reused=True)
     draw = Draw(assembly.rows(training, only=[TARGET, *MULTI_VALUED]), seed, strict)
     is_training = training.contains(F.col("snapshot_date"))
-    kept = as_table(assembly.rows().where(~is_training | draw.is_shortlisted()))
-    return draw.take(kept.where(is_training)), kept.where(~is_training)
+    is_whole = F.col("snapshot_date").isin([training.date_at(each) for each in whole_offsets])
+    kept = as_table(assembly.rows().where(is_whole | draw.is_shortlisted()))
+    return draw.take(kept.where(is_training)), kept.where(is_whole)
 
 
 def balanced_training_set(

@@ -8,11 +8,11 @@ from itertools import product
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.datasets.balance import DEFAULT_SEED, balance, random_number
+from tillcast.datasets.balance import DEFAULT_SEED, balance, drawn_features, random_number
 from tillcast.datasets.imputation import fill_target, input_medians, medians_by
 from tillcast.datasets.splits import build_splits
 from tillcast.features.matrix import feature_matrix
-from tillcast.features.registry import TARGET, Recipe, inputs_of
+from tillcast.features.registry import FEATURE_NAMES, TARGET, Recipe, inputs_of
 from tillcast.functions.literals import local_frame
 from tillcast.models.baselines import recent_average
 from tillcast.models.demand import DEFAULT_FOREST, DemandModel, ForestSettings
@@ -22,7 +22,7 @@ from tillcast.operators.running import with_position
 from tillcast.operators.skew import spread
 from tillcast.session import map_concurrently
 from tillcast.snapshots import DEFAULT_RUN_DAY, TRAINING_OFFSETS, Snapshots
-from tillcast.sources.tables import Source
+from tillcast.sources.tables import Source, open_sources
 from tillcast.storage.workspace import as_table, materialize
 
 
@@ -45,16 +45,16 @@ def demand_model_backtest(
     """
     training = Snapshots(run_day, offsets, span)
     folds = training.with_offsets(test_offsets)
-    all_dates = training.with_offsets([*offsets, *test_offsets])
-    history = as_table(feature_matrix(spark, source, all_dates))
-    day = F.col("snapshot_date")
-    balanced = as_table(balance(history.where(training.contains(day)), seed))
+    drawn, test_days = drawn_features(
+        open_sources(spark, source), FEATURE_NAMES, training, seed, whole_offsets=folds.offsets
+    )
+    day, balanced = F.col("snapshot_date"), as_table(drawn)
     in_folds = balanced.withColumn("test_date", F.explode(F.lit(folds.dates)))
     medians = medians_by(in_folds.where(day < F.col("test_date")), "test_date")
 
     def run_fold(test_date: date) -> DataFrame:
         train = balanced.where(day < test_date)
-        test = history.where(day == test_date)
+        test = test_days.where(day == test_date)
         errors = _holdout_errors(train, test, medians[test_date], span, forest, seed)
         return errors.select(F.lit(test_date).alias("test_date"), "*")
 
