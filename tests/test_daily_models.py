@@ -8,6 +8,7 @@ import pytest
 
 from tests.comparison import run_sql, tuples, twin
 from tests.shops import awkward_rows, click, item, sale
+from tillcast.models import daily
 from tillcast.models.baselines import smoothed_demand_forecast
 from tillcast.models.cold_start import cold_start_neighbours
 from tillcast.models.daily import (
@@ -165,3 +166,18 @@ def test_cold_items_get_the_nearest_donors_of_their_type(spark, medium_shop):
         for rank, (distance, *donor) in enumerate(donors[:5], start=1):
             expected.append((cold["item_id"], rank, *donor, pytest.approx(distance, abs=1e-9)))
     assert tuples(cold_start_neighbours(spark, medium_shop)) == expected
+
+
+def test_the_classifier_gets_more_tasks_for_more_cases(spark, shop, monkeypatch):
+    fit, shares = daily.LogisticRegression.fit, []
+
+    def watched(estimator, cases):
+        tasks = cases.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        shares.extend(row["count"] for row in tasks.collect())
+        return fit(estimator, cases)
+
+    monkeypatch.setattr(daily.LogisticRegression, "fit", watched)
+    monkeypatch.setattr(daily, "CASES_PER_TASK", 100)
+    sale_probability_model(spark, shop(catalog_item=[item(n, n) for n in range(30)]))
+    assert sum(shares) == 30 * 54
+    assert max(shares) <= 200

@@ -16,6 +16,7 @@ from tillcast.operators.regression import (
     linear_prediction,
 )
 from tillcast.operators.skew import salted_join
+from tillcast.session import with_setting
 from tillcast.snapshots import DEFAULT_RUN_DAY, HISTORY_DAYS
 from tillcast.sources.tables import Source
 from tillcast.storage.workspace import as_table
@@ -25,6 +26,8 @@ WEEK, MONTH = 7, 28
 # Keeps the model of a type with few or constant rows solvable; negligible for any other.
 RIDGE = 1.0
 
+CASES_PER_TASK = 1_000_000
+
 
 def median_demand_regression(
     spark: SparkSession,
@@ -80,7 +83,8 @@ def sale_probability_model(
     """
     panel = Panel(spark, source, run_day, days)
     inputs = _morning_inputs(panel)
-    cases = as_table(_daily_rows(panel).withColumns(inputs).select(*PANEL_KEY, "sold", *inputs))
+    rows = _daily_rows(panel).withColumns(inputs).select(*PANEL_KEY, "sold", *inputs)
+    cases = as_table(rows, maxRecordsPerFile=str(CASES_PER_TASK))
     is_test = F.col("snapshot_date") > panel.snapshots.last - timedelta(test_days)
     log_odds = linear_prediction(_logistic_weights(cases.where(~is_test), list(inputs)), inputs)
     return cases.where(is_test).select(
@@ -130,10 +134,14 @@ def per_type_demand_models(
 
 def _logistic_weights(cases: DataFrame, inputs: list[str]) -> list[float]:
     """The intercept and input weights for the log odds of `sold`; even odds without any case."""
-    if cases.isEmpty():
+    spark, case_count = cases.sparkSession, cases.count()
+    if case_count == 0:
         return [0.0] * (1 + len(inputs))
     vectors = cases.withColumn("features", array_to_vector(F.array(*inputs)))
-    fitted = LogisticRegression(labelCol="sold", regParam=1e-4, tol=1e-4).fit(vectors)
+    # Cases take many times their stored size in memory, so the scan is split by their number.
+    tasks = max(case_count // CASES_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+    with with_setting(spark, "spark.sql.files.minPartitionNum", str(tasks)):
+        fitted = LogisticRegression(labelCol="sold", regParam=1e-4, tol=1e-4).fit(vectors)
     return [fitted.intercept, *fitted.coefficients.toArray().tolist()]
 
 
