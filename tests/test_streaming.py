@@ -157,3 +157,13 @@ def test_a_small_batch_writes_only_its_own_rows_into_a_large_table(one_item, del
     assert tuples(matches.catch_up(feed).groupBy("cart_count").count()) == [(0, 1_999), (1, 1)]
     assert tuples(current.groupBy("web_price").count()) == [(5.0, 1_999), (6.0, 1)]
     assert sum(rows for path, rows in stored_rows(output).items() if path not in before) == 4
+
+
+def test_a_late_cart_rewrites_only_the_sales_that_it_reaches(one_item, deliver, tmp_path):
+    table = LiveCartMatches(one_item, str(tmp_path))
+    early, late = sale(1, 1, "2024-06-01 09:10"), sale(2, 1, "2024-06-01 09:50")
+    feed = table.feed_of(deliver("order_event", early, late, late), deliver("click_event"))
+    assert tuples(table.catch_up(feed), "event_id", "cart_count") == [(1, 0), (2, 0)]
+    deliver("click_event", click("10", "2024-06-01 09:30", "to_cart"))
+    assert tuples(table.catch_up(feed), "event_id", "cart_count") == [(1, 0), (2, 1)]
+    assert sum(stored_rows(Path(table.matches.path)).values()) == 3

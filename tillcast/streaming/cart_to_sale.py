@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.features.catalog import item_skus
@@ -10,12 +10,12 @@ from tillcast.features.clicks import sku_clicks
 from tillcast.features.sales import sale_events
 from tillcast.functions.dates import HOUR_MICROS, epoch_micros, floor_to
 from tillcast.functions.tracker import adds_to_cart
-from tillcast.operators.skew import Lanes, salted_join
+from tillcast.operators.skew import Lanes, salted_join, spread
 from tillcast.session import map_concurrently
 from tillcast.sources.tables import Source, Sources, open_sources
 from tillcast.storage.layered import LayeredTable
 from tillcast.storage.partitioned import AppendOnlyTable
-from tillcast.storage.workspace import Store, output_folder, scratch_tables
+from tillcast.storage.workspace import cached, output_folder
 from tillcast.streaming.feeds import REPLAY_BATCHES, LiveTable, replay
 
 _SALE = ["event_id", "sku", "sale_time"]
@@ -25,9 +25,9 @@ _SKU_HOUR = ["sku", "hour"]
 class LiveCartMatches(LiveTable):
     """Each sale with its SKU's cart additions in the hour up to it, whichever arrives first.
 
-    Both sides are kept by date and clock hour. A batch matches its own sales, and again those in
-    the hours of a SKU that its cart additions reach. Matches only ever grow, so the largest one
-    holds.
+    Both sides are kept by date and clock hour. A batch reads the hours that it touches, and stores
+    the matches of its own sales and of those that its cart additions reach. Matches only ever grow,
+    so the largest one holds.
     """
 
     def __init__(self, sources: Sources, output: str) -> None:
@@ -52,56 +52,65 @@ class LiveCartMatches(LiveTable):
         return sales.unionByName(carts, allowMissingColumns=True)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch_tables(batch.sparkSession) as store:
-            events = store(batch.select("event_id", "item_id", "sale_time").dropna().distinct())
+        with cached(batch) as arrived:
+            events = arrived.select("event_id", "item_id", "sale_time").dropna()
             sales = salted_join(events, self.skus, ["item_id"]).select(_SALE)
-            sales, carts = store(_filed_under(sales, "sale_time")), store(_filed_carts(batch))
-            self.sales.append(batch_id, sales)
-            self.carts.append(batch_id, carts)
-            filing = [*_SKU_HOUR, "sale_date"]
-            touched = store(sales.select(filing).union(carts.select(filing)).distinct())
-            self.matches.merge(batch_id, self._match_again(touched, store))
+            additions = arrived.where(F.col("cart_time").isNotNull())
+            carts = additions.groupBy("sku", "cart_time").agg(F.count("*").alias("additions"))
+            self.sales.append(batch_id, _filed_under(sales, "sale_time"))
+            self.carts.append(batch_id, _filed_carts(carts))
+            touched = _filed_under(events, "sale_time").unionByName(
+                _filed_carts(additions), allowMissingColumns=True
+            )
+            dates, hours = touched.agg(F.collect_set("sale_date"), F.collect_set("hour")).first()
+        sales, carts = (
+            table.read(dates).where(F.col("hour").isin(hours)) for table in (self.sales, self.carts)
+        )
+        self.matches.merge(batch_id, match_carts(sales, carts, F.col("load_id") == batch_id))
 
     def read(self) -> DataFrame:
         return self.matches.read()
 
-    def _match_again(self, touched: DataFrame, store: Store) -> DataFrame:
-        dates, hours = touched.agg(F.collect_set("sale_date"), F.collect_set("hour")).first()
-
-        def rows_of(table: AppendOnlyTable) -> DataFrame:
-            in_hours = table.read(dates).where(F.col("hour").isin(hours))
-            return store(in_hours.join(touched, _SKU_HOUR, "semi"))
-
-        sales = rows_of(self.sales).select(*_SALE, "hour").distinct()
-        return match_carts(sales, rows_of(self.carts))
-
 
-def match_carts(sales: DataFrame, carts: DataFrame) -> DataFrame:
-    """Add `cart_count` and `last_cart_time` to the sales, without pairing them with carts.
+def match_carts(sales: DataFrame, carts: DataFrame, is_new: Column | bool = True) -> DataFrame:
+    """Each distinct sale with its `cart_count` and `last_cart_time`, without pairing it with carts.
 
     A cart addition is filed under its own clock `hour` and the next. In both it raises its SKU's
     running count when it is made, and lowers it once it is over an hour old, so each hour is summed
     alone.
+
+    Args:
+        is_new: Marks rows of both sides. A sale is left out unless it or one of its carts is new.
     """
-    made, additions = epoch_micros(F.col("cart_time")), F.col("additions")
-    moves = [
-        F.struct(at.alias("at"), change.alias("change"))
-        for at, change in ((made, additions), (made + HOUR_MICROS + 1, -additions))
-    ]
-    readings = sales.withColumn("at", epoch_micros(F.col("sale_time")))
-    changes = carts.select(*_SKU_HOUR, "cart_time", F.inline(F.array(*moves)))
+    new = F.lit(is_new).alias("is_new")
+    readings = sales.select(*_SKU_HOUR, F.col("sale_time").alias("time"), "event_id", new)
+    changes = carts.select(*_SKU_HOUR, F.col("cart_time").alias("time"), "additions", new)
     lanes = Lanes.between(readings, changes, _SKU_HOUR)
-    timeline = lanes.deal(readings).unionByName(lanes.copy(changes), allowMissingColumns=True)
+    rows = lanes.deal(readings).unionByName(lanes.copy(changes), allowMissingColumns=True)
+    is_cart, sign = F.col("event_id").isNull(), F.col("sign")
+    # A cart addition is shuffled as one row, and only then parted into its rise and its fall.
+    timeline = spread(rows, *_SKU_HOUR, "_lane").withColumn(
+        "sign", F.explode(F.when(is_cart, F.lit([1, -1])).otherwise(F.lit([0])))
+    )
+    at = epoch_micros(F.col("time")) + F.when(sign < 0, HOUR_MICROS + 1).otherwise(0)
     so_far = Window.partitionBy(*_SKU_HOUR, "_lane").orderBy("at")
-    count = F.zeroifnull(F.sum("change").over(so_far))
-    latest = F.when(count > 0, F.max("cart_time").over(so_far))
-    matched = timeline.select(*_SALE, count.alias("cart_count"), latest.alias("last_cart_time"))
-    return matched.where(F.col("event_id").isNotNull())
+    change = sign * F.col("additions")
+    count = F.zeroifnull(F.sum(change).over(so_far))
+    new_count = F.sum(F.when(F.col("is_new"), change)).over(so_far)
+    latest = F.when(count > 0, F.max(F.when(is_cart, F.col("time"))).over(so_far))
+    matched = timeline.withColumn("at", at).select(
+        "event_id",
+        "sku",
+        F.col("time").alias("sale_time"),
+        count.alias("cart_count"),
+        latest.alias("last_cart_time"),
+        (F.col("is_new") | (new_count > 0)).alias("has_changed"),
+    )
+    return matched.where(~is_cart & F.col("has_changed")).drop("has_changed").distinct()
 
 
-def _filed_carts(batch: DataFrame) -> DataFrame:
+def _filed_carts(carts: DataFrame) -> DataFrame:
     time = F.col("cart_time")
-    carts = batch.where(time.isNotNull()).groupBy("sku", time).agg(F.count("*").alias("additions"))
     reached = F.explode(F.array(time, time + F.expr("INTERVAL 1 HOUR")))
     return _filed_under(carts.withColumn("reached", reached), "reached").drop("reached")
 
@@ -127,6 +136,6 @@ def stream_cart_to_sale(
     """
     sources = open_sources(spark, source)
     table = LiveCartMatches(sources, output_folder(spark, output))
-    replayed = partial(replay, sources, folder=table.folder, batches=batches)
+    replayed = partial(replay, sources, folder=table.folder, batches=batches, by_arrival=False)
     orders, clicks = map_concurrently(spark, replayed, ["order_event", "click_event"])
     return table.catch_up(table.feed_of(orders, clicks))

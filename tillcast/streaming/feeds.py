@@ -79,11 +79,17 @@ def read_feed(
     return reader.parquet(path)
 
 
-def replay(sources: Sources, table: str, folder: str, batches: int) -> DataFrame:
+def replay(
+    sources: Sources, table: str, folder: str, batches: int, by_arrival: bool = True
+) -> DataFrame:
     """Stream a stored table in several batches, as if its rows were only now arriving.
 
     Each call lays out the rows that no earlier call has delivered, however they came into the
     table. Deliveries are never changed, so a restart finds the files that its checkpoint names.
+
+    Args:
+        by_arrival: Cut the batches along the time of arrival. Otherwise rows come as they are
+            stored, which spares a shuffle of the whole table.
     """
     spark, path = sources.spark, f"{folder}/deliveries/{table}"
     rows, arrival = sources[table], F.col(ARRIVAL_COLUMNS[table])
@@ -96,8 +102,12 @@ def replay(sources: Sources, table: str, folder: str, batches: int) -> DataFrame
     if (row_count := rows.count()) or not deliveries:
         deliveries.append(f"{len(deliveries):06d}{_DELIVERY}")
         per_batch = min(task_count(spark), 1 + row_count // (batches * _MIN_ROWS_PER_FILE))
-        ranged = rows.repartitionByRange(batches * per_batch, arrival, F.xxhash64(*rows.columns))
+        parts = batches * per_batch
+        if by_arrival:
+            writer = rows.repartitionByRange(parts, arrival, F.xxhash64(*rows.columns)).write
+        else:
+            writer = rows.write.option("maxRecordsPerFile", math.ceil(row_count / parts))
         with replacing(spark, f"{path}/{deliveries[-1]}") as draft:
-            ranged.write.parquet(draft)
+            writer.parquet(draft)
     file_count = len(files.list_names(spark, f"{path}/{deliveries[-1]}", ".parquet"))
     return read_feed(spark, f"{path}/*{_DELIVERY}", table, math.ceil(file_count / batches))
