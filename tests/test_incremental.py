@@ -11,6 +11,7 @@ from tillcast.incremental.click_load import click_key_cleaning
 from tillcast.incremental.history import BackfillError, feature_history
 from tillcast.incremental.late_sales import late_sales_merge
 from tillcast.incremental.price_intervals import price_interval_merge
+from tillcast.session import task_count
 from tillcast.storage.partitioned import PartitionedTable
 
 
@@ -103,3 +104,11 @@ def test_loading_a_repaired_click_date_replaces_both_of_its_tables(spark, shop,
     repaired = shop(click_event=[click("7", "2024-06-02")] * 2)
     stored = click_key_cleaning(spark, repaired, dates=[date(2024, 6, 2)], output=str(tmp_path))
     assert tuples(stored) == [("7", "ok", 7, 3)]
+
+
+def test_the_history_is_written_by_the_tasks_that_build_it(spark, shop, tmp_path):
+    source = shop(catalog_item=[item(n, n) for n in range(50)])
+    options = {"offsets": [1], "features": ["sales"], "output": str(tmp_path)}
+    assert tuples(feature_history(spark, source, **options), "sku") == [(n,) for n in range(50)]
+    parts = list(tmp_path.glob("feature_history/snapshot_date=2024-06-30/part-*"))
+    assert len(parts) == task_count(spark)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.features.matrix import Assembly, feature_scope
 from tillcast.features.registry import FEATURE_NAMES, Recipe
+from tillcast.session import with_setting
 from tillcast.snapshots import DEFAULT_RUN_DAY, HISTORY_OFFSETS
 from tillcast.sources.tables import Source, open_sources
 from tillcast.storage import files
@@ -46,7 +47,7 @@ def feature_history(
     path = f"{output_folder(spark, output)}/feature_history"
     if (kept := files.keep_note(spark, f"{path}/_recipe.json", recipe.__repr__)) != repr(recipe):
         raise ValueError(f"{path} holds other features or another span: {kept}")
-    table = PartitionedTable(spark, path, recipe.schema, "snapshot_date")
+    table = PartitionedTable(spark, path, recipe.schema, "snapshot_date", rebalance=False)
     progress = _Progress(spark, f"{path}/_progress")
     built = f"built for run day {run_day}"
 
@@ -61,7 +62,8 @@ def feature_history(
         rows = assembly.rows(step)
         progress.record(step.dates, "started")
         try:
-            table.replace(rows, step.dates)
+            with with_setting(spark, "spark.sql.parquet.compression.codec", "zstd"):
+                table.replace(rows, step.dates)
         except Exception as error:
             raise BackfillError(f"could not build {step.first} to {step.last} of {path}") from error
         progress.record(step.dates, built)

@@ -19,15 +19,26 @@ Partition = date | int
 
 
 class PartitionedTable:
-    """A Parquet folder, split by one column that has few values, such as a date."""
+    """A Parquet folder, split by one column that has few values, such as a date.
+
+    Args:
+        rebalance: Shuffle a load by partition, for few and large files. Without that, each task
+            writes its own rows, which suits loads that are large and evenly spread already.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, partition_by: str
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: str,
+        rebalance: bool = True,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
+        self.rebalance = rebalance
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows of some partitions or of all; none if nothing has been written yet."""
@@ -54,7 +65,7 @@ class PartitionedTable:
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
     def _overwrite(self, rows: DataFrame, *subfolders: str) -> None:
-        writer = rows.hint("rebalance", self.partition_by).write
+        writer = (rows.hint("rebalance", self.partition_by) if self.rebalance else rows).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(
             self.path, mode="overwrite", partitionBy=[self.partition_by, *subfolders]
         )
