@@ -243,3 +243,14 @@ def test_calibration_is_the_best_monotone_fit_and_is_saved(spark, small_shop, tm
     assert fitted.calibrated_sales.sum() == pytest.approx(fitted.sales.sum())
     saved = DemandModel.load(spark, str(tmp_path), DEFAULT_RUN_DAY).calibration
     assert result.where(saved(F.col("raw_sales")) != F.col("calibrated_sales")).isEmpty()
+
+
+def test_a_median_forest_does_not_depend_on_how_its_rows_are_blocked(spark, monkeypatch):
+    cases = spark.range(2_000).selectExpr(
+        "id AS case_id", "array(id % 7 / 3, id % 101 / 9) AS inputs", "id % 7 + id % 101 AS label"
+    )
+    whole = MedianForest.fit(cases.coalesce(1), tree_count=2, max_depth=3, seed=1)
+    monkeypatch.setattr(median_forest, "BLOCK_ROWS", 100)
+    parted = MedianForest.fit(cases.repartition(7), tree_count=2, max_depth=3, seed=1)
+    assert len(whole.median) == 30
+    np.testing.assert_equal(vars(parted), vars(whole))

@@ -3,30 +3,34 @@
 All trees grow together, one level per pass over the rows. Sales are whole numbers with few
 distinct values, so a node is fully described by counts per sales value, input and bin. Tasks count,
 their counts are summed by node and sales value, and each node picks its split from one histogram
-per value, however many tasks there are. Rows never move.
+per value, however many tasks there are. Rows never move: they are binned once, a byte per input,
+and cached in blocks.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillcast.operators.batches import in_chunks
 from tillcast.operators.medians import quantile_values
 from tillcast.operators.skew import spread
 from tillcast.storage import files
 from tillcast.storage.workspace import cached, materialize
 
 QUANTILES = 32
+BLOCK_ROWS = 50_000
 
 _LEAF = -1
-_HISTOGRAMS = "node long, label long, counts array<long>"
+_BLOCKS = "bins binary, labels binary, weights binary"
+_HISTOGRAMS = "node long, label long, counts binary"
 _HISTOGRAMS_IN_MEMORY = 10_000
 _POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(9)))
 _SPLIT_SCHEMA = pa.schema(
@@ -59,12 +63,11 @@ class MedianForest:
         """Fit on rows of `inputs` (an array), a whole-number `label` and a unique `case_id`."""
         if max_depth < 1:
             raise ValueError(f"the depth must be at least 1, got {max_depth}")
-        weights = _resample_weights(tree_count, seed).alias("weights")
-        with cached(cases.select("inputs", "label", weights)) as resampled:
-            # A tree whose resample comes out empty stays a single leaf with this value.
-            lowest = resampled.agg(F.min("label")).first()[0]
-            forest, first_open = cls(np.arange(tree_count), *_leaves([lowest] * tree_count)), 0
-            cuts = _candidate_thresholds(resampled)
+        # A tree whose resample comes out empty stays a single leaf with this value.
+        lowest = cases.agg(F.min("label")).first()[0]
+        forest, first_open = cls(np.arange(tree_count), *_leaves([lowest] * tree_count)), 0
+        cuts = _candidate_thresholds(cases)
+        with cached(_resampled_blocks(cases, cuts, tree_count, seed)) as resampled:
             for _ in range(max_depth):
                 splits, first_open = (
                     _split_level(resampled, forest, cuts, first_open), len(forest.median)
@@ -95,14 +98,21 @@ class MedianForest:
         return cls(**{name: np.array(values) for name, values in arrays.items()})
 
     def leaves_reached(self, root: int, inputs: np.ndarray) -> np.ndarray:
-        nodes, rows = np.full(len(inputs), root), np.arange(len(inputs))
-        while len(rows := rows[self.split_input[nodes[rows]] != _LEAF]):
-            at = nodes[rows]
-            nodes[rows] = (
-                self.first_child[at] + (inputs[rows, self.split_input[at]] > self.threshold[at])
-            )
+        # A leaf leads back to itself, so that all rows can take every step together.
+        is_leaf = self.split_input == _LEAF
+        child = np.where(is_leaf, np.arange(len(is_leaf)), self.first_child)
+        threshold = np.where(is_leaf, np.inf, self.threshold)
+        nodes, starts = np.full(len(inputs), root), np.arange(len(inputs)) * inputs.shape[1]
+        while not is_leaf.take(nodes).all():
+            values = inputs.take(starts + self.split_input.take(nodes))
+            nodes = child.take(nodes) + (values > threshold.take(nodes))
         return nodes
 
+    def on_bins(self, cuts: list[np.ndarray]) -> "MedianForest":
+        """The same trees, for inputs that are given as their bins between the `cuts`."""
+        bins = [cuts[at].searchsorted(value) for at, value in zip(self.split_input, self.threshold)]
+        return replace(self, threshold=np.array(bins))
+
     def _grown(self, splits: list[Row], cuts: list[np.ndarray]) -> "MedianForest":
         old, sides = (self.median, self.split_input, self.threshold, self.first_child), []
         for split in sorted(splits, key=lambda split: split.node):
@@ -120,15 +130,27 @@ def _leaves(medians: list[float]) -> tuple[np.ndarray, ...]:
     return np.array(medians, float), np.full(count, _LEAF), np.zeros(count), np.zeros(count, int)
 
 
-def _resample_weights(tree_count: int, seed: int) -> Column:
-    """How often each tree draws a row: Poisson with mean 1, and the same if a task is retried."""
+def _resampled_blocks(
+    cases: DataFrame, cuts: list[np.ndarray], tree_count: int, seed: int
+) -> DataFrame:
+    """Blocks of rows with their `bins`, their `labels` and, as `weights`, each tree's draws.
+
+    How often a tree draws a row is Poisson with mean 1, and the same if a task is retried.
+    """
 
-    def weight(tree: Column) -> Column:
-        uniform = F.xxhash64("case_id", F.lit(seed), tree) / 2.0**64 + 0.5
-        draws = (F.when(uniform < bound, count) for count, bound in enumerate(_POISSON_CDF))
-        return F.coalesce(*draws, F.lit(len(_POISSON_CDF))).cast("byte")
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_chunks(batches, BLOCK_ROWS):
+            inputs, lots = (_matrix(rows[name].combine_chunks()).T for name in ("inputs", "lots"))
+            block = {
+                "bins": np.array(list(map(np.searchsorted, cuts, inputs)), np.uint8).T,
+                "labels": rows["label"].to_numpy().astype(np.int64),
+                "weights": np.searchsorted(_POISSON_CDF, lots, "right").astype(np.uint8),
+            }
+            yield pa.record_batch({name: [array.tobytes()] for name, array in block.items()})
 
-    return F.transform(F.sequence(F.lit(1), F.lit(tree_count)), weight)
+    hashes = (F.xxhash64("case_id", F.lit(seed), F.lit(tree + 1)) for tree in range(tree_count))
+    lots = F.array(*(each / 2.0**64 + 0.5 for each in hashes)).alias("lots")
+    return cases.select("inputs", "label", lots).mapInArrow(pack, _BLOCKS)
 
 
 def _candidate_thresholds(cases: DataFrame) -> list[np.ndarray]:
@@ -149,8 +171,8 @@ def _split_level(
     """The best split of every node of the last level, which begins at `first_open`."""
 
     def choose(node: pa.Table) -> pa.Table:
-        node = node.sort_by("label").combine_chunks()
-        counts = _matrix(node["counts"].chunk(0)).T.reshape(len(cuts), -1, len(node))
+        node = node.sort_by("label")
+        counts = np.array(_counts(node)).T.reshape(len(cuts), -1, len(node))
         best = best_split(node["label"].to_numpy(), counts)
         return pa.Table.from_pylist([{"node": node["node"][0].as_py(), **best}], _SPLIT_SCHEMA)
 
@@ -162,19 +184,19 @@ def label_histograms(
     cases: DataFrame, forest: MedianForest, cuts: list[np.ndarray], first_open: int
 ) -> DataFrame:
     """One row per open `node` and `label`, with the resampled `counts` by input and bin."""
+    binned = forest.on_bins(cuts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (block for batch in batches for block in batch.to_pylist())
         return _summed(
-            each for batch in batches for each in _count_batch(batch, forest, cuts, first_open)
+            each for block in blocks for each in _count_block(block, binned, cuts, first_open)
         )
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _summed(
             each
             for batch in batches
-            for each in zip(
-                batch["node"].to_pylist(), batch["label"].to_pylist(), _matrix(batch["counts"])
-            )
+            for each in zip(batch["node"].to_pylist(), batch["label"].to_pylist(), _counts(batch))
         )
 
     by_task = spread(cases.mapInArrow(count, _HISTOGRAMS), "node", "label")
@@ -186,7 +208,8 @@ def _summed(histograms: Iterator[tuple[int, int, np.ndarray]]) -> Iterator[pa.Re
     totals = defaultdict(int)
 
     def hand_in() -> pa.RecordBatch:
-        keys, counts = np.array(list(totals), dtype=np.int64).T, pa.array(list(totals.values()))
+        keys = np.array(list(totals), dtype=np.int64).T
+        counts = pa.array([each.tobytes() for each in totals.values()])
         totals.clear()
         return pa.record_batch([*keys, counts], names=["node", "label", "counts"])
 
@@ -198,20 +221,20 @@ def _summed(histograms: Iterator[tuple[int, int, np.ndarray]]) -> Iterator[pa.Re
         yield hand_in()
 
 
-def _count_batch(
-    batch: pa.RecordBatch, forest: MedianForest, cuts: list[np.ndarray], first_open: int
+def _count_block(
+    block: dict[str, bytes], forest: MedianForest, cuts: list[np.ndarray], first_open: int
 ) -> Iterator[tuple[int, int, np.ndarray]]:
-    inputs, bin_count = _matrix(batch["inputs"]), max(map(len, cuts)) + 1
-    labels, label_index = np.unique(batch["label"].to_numpy(), return_inverse=True)
-    cells = np.column_stack(
-        [at * bin_count + np.searchsorted(cuts[at], inputs[:, at]) for at in range(len(cuts))]
-    )
+    bins = np.frombuffer(block["bins"], np.uint8).reshape(-1, len(cuts))
+    draws = np.frombuffer(block["weights"], np.uint8).reshape(-1, len(bins))
+    labels, label_index = _numbered(np.frombuffer(block["labels"], np.int64))
+    bin_count = max(map(len, cuts)) + 1
     cell_count = len(cuts) * bin_count
-    for root, weights in zip(forest.roots, _matrix(batch["weights"]).T):
-        node = forest.leaves_reached(root, inputs)
+    cells = bins + np.arange(0, cell_count, bin_count, dtype=np.int32)
+    for root, weights in zip(forest.roots, draws):
+        node = forest.leaves_reached(root, bins)
         drawn = np.repeat(np.arange(len(node)), weights * (node >= first_open))
-        groups, group = np.unique((node * len(labels) + label_index)[drawn], return_inverse=True)
-        slots = (group[:, None] * cell_count + cells[drawn]).ravel()
+        groups, group = _numbered((node * len(labels) + label_index)[drawn])
+        slots = (group[:, None] * cell_count + cells.take(drawn, axis=0)).ravel()
         counts = np.bincount(slots, minlength=len(groups) * cell_count)
         for code, row in zip(groups.tolist(), counts.reshape(-1, cell_count)):
             yield code // len(labels), labels[code % len(labels)], row
@@ -246,5 +269,15 @@ def _median(labels: np.ndarray, counts: np.ndarray) -> float:
     return float(labels[np.searchsorted(below, middle_ranks)].mean())
 
 
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, and each value's place among them."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+
+
+def _counts(histograms: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(each, np.int64) for each in histograms["counts"].to_pylist()]
+
+
 def _matrix(arrays: pa.Array) -> np.ndarray:
     return arrays.flatten().to_numpy().reshape(len(arrays), -1)
