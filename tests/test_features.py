@@ -163,3 +163,20 @@ def test_unknown_features_and_bases_are_refused(spark, small_shop):
 def test_impossible_snapshots_are_refused(options):
     with pytest.raises(ValueError):
         Snapshots(**options)
+
+
+def test_days_are_generated_after_all_joins_and_unpriced_days_keep_their_rows(spark, shop):
+    source = shop(
+        catalog_item=[item(1, 10), item(2, 10), item(3, 20)],
+        item_history=[setting(1, 1, "2024-06-29", 5.0), setting(2, 2, "2024-06-30", 7.0)],
+        order_event=[sale(1, 1, "2024-06-28 12:00", qty=2), sale(2, 2, "2024-06-30 12:00")],
+    )
+    rows = feature_matrix(spark, source, Snapshots(offsets=[1, 2, 3]), ["sales", "prices", "sizes"])
+    assert not re.search("Join|Sort|Exchange", physical_plan(rows).partition("Generate")[0])
+    assert tuples(rows.selectExpr("sku", "day(snapshot_date) AS day", "web_price", "sales")) == [
+        (10, 28, None, 2),
+        (10, 29, 5.0, None),
+        (10, 30, 5.0, 1),
+        (10, 30, 7.0, 1),
+        *((20, day, None, None) for day in (28, 29, 30)),
+    ]

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.features.catalog import SIZE_COLUMNS, base_items
+from tillcast.features.catalog import base_items
 from tillcast.features.registry import (
     FEATURE_NAMES,
     MULTI_VALUED,
@@ -19,8 +19,8 @@ from tillcast.features.registry import (
     select_features,
     with_weekday,
 )
-from tillcast.operators.daily_grid import daily_grid, join_spans
-from tillcast.operators.skew import KnownLanes
+from tillcast.operators.daily_grid import calendar_of, span_days, without_gaps
+from tillcast.operators.skew import KnownLanes, spread
 from tillcast.session import map_concurrently
 from tillcast.snapshots import DEFAULT_RUN_DAY, HISTORY_OFFSETS, YESTERDAY, Snapshots
 from tillcast.sources.tables import Source, Sources, open_sources
@@ -39,8 +39,9 @@ class Assembly:
     """Joins features for many dates in one plan that scans each event table once.
 
     A feature without a row for a SKU is null. Each family is free of repeats, so the result is too.
-    Rows are generated where they are needed and never shuffled. A SKU with many items is shared out
-    over several lanes, by date and size; every other SKU has just one.
+    Everything is joined per SKU and run of equal prices, with the daily figures as maps by date.
+    The days are generated last, so they are never joined, sorted or shuffled. A SKU with many items
+    is shared out over several lanes, by price and size; every other SKU has just one.
 
     Args:
         reused: Store the multi-valued features, for when `rows` is called more than once.
@@ -50,7 +51,7 @@ class Assembly:
         self.scope = scope
         self.features = select_features(features)
         parts = {
-            each.name: each.family(scope, each.columns)
+            each.name: without_gaps(scope.skus, each.family(scope, each.columns), scope.snapshots)
             for each in self.features
             if each.name in MULTI_VALUED
         }
@@ -69,14 +70,21 @@ class Assembly:
         chosen = [each for each in self.features if each.name in only]
         variants = {name: spans for name, spans in self._variants.items() if name in only}
         daily = [each for each in chosen if each is not WEEKDAY and each.name not in variants]
-        families, lanes = list(build_families(scope, daily).values()), self._lanes
-        rows = daily_grid(scope.skus, families, scope.snapshots, lanes)
-        if "sizes" in variants:
-            rows = join_spans(rows, lanes.copy(variants.pop("sizes")), "sku", "_lane")
-        sizes = (name for name in SIZE_COLUMNS if name in rows.columns)
-        rows = lanes.share_out(rows, by=["snapshot_date", *sizes])
-        for spans in variants.values():
-            rows = join_spans(rows, lanes.copy(spans), "sku", "_lane")
+        lanes, keys = self._lanes, self._lanes.partitioning
+        # Either side of the pairing is the bare SKU where its feature is off.
+        across, down = (variants.pop(name, scope.skus) for name in ("prices", "sizes"))
+        calendars, figures = [], {}
+        for number, family in enumerate(build_families(scope, daily).values()):
+            calendar = f"_calendar_{number}"
+            calendars.append(calendar_of(family, "sku", calendar))
+            for name in family.drop("sku", "snapshot_date").columns:
+                figures[name] = F.expr(f"{calendar}[snapshot_date].{name}")
+        runs = spread(lanes.tile(down, across=False), *keys)
+        # The size of a map is underestimated, so Spark must not choose to broadcast one.
+        for part in (*calendars, *variants.values()):
+            runs = runs.join(lanes.copy(part).hint("merge"), keys, "left")
+        runs = runs.join(spread(lanes.tile(across, across=True), *keys).hint("merge"), keys)
+        rows = span_days(runs, scope.snapshots).withColumns(figures)
         return with_weekday(rows, scope.snapshots).select(
             "snapshot_date", "sku", *columns_of(chosen)
         )

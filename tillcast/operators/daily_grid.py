@@ -9,21 +9,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.operators.skew import Lanes, spread
+from tillcast.operators.skew import spread
 from tillcast.snapshots import Snapshots
 
 SPAN = ("first_date", "last_date")
 
 
-def daily_grid(
-    keys: DataFrame, parts: Sequence[DataFrame], snapshots: Snapshots, lanes: Lanes | None = None
-) -> DataFrame:
+def daily_grid(keys: DataFrame, parts: Sequence[DataFrame], snapshots: Snapshots) -> DataFrame:
     """Every key on every `snapshot_date`, with the columns of all parts, null where one has no row.
 
     `keys` has one column, and a part has at most one row per key and date. Only the sparse parts
     are shuffled, all in one exchange; the empty days are generated afterwards. The result is
-    partitioned by key, so joins and windows on the key need no further shuffle. With `lanes`, a
-    key's rows are copied to each of its lanes, and the result is partitioned by key and lane.
+    partitioned by key, so joins and windows on the key need no further shuffle.
     """
     (key,) = keys.columns
     # A key's own row lies on the eve of the first date, where it opens the run of days.
@@ -32,11 +29,10 @@ def daily_grid(
     for part in parts:
         rows = rows.unionByName(part, allowMissingColumns=True)
     figures = [name for name in rows.columns if name not in (key, "snapshot_date", "_wanted")]
-    rows, partitioning = (lanes.copy(rows), [key, "_lane"]) if lanes else (rows, [key])
-    in_order = Window.partitionBy(*partitioning).orderBy("_day")
+    in_order = Window.partitionBy(key).orderBy("_day")
     filled_days = (
-        spread(rows, *partitioning)
-        .groupBy(*partitioning, F.col("snapshot_date").alias("_day"))
+        spread(rows, key)
+        .groupBy(key, F.col("snapshot_date").alias("_day"))
         .agg(*(F.expr(f"max({name}) AS {name}") for name in ("_wanted", *figures)))
         .withColumns(
             {"_wanted": F.max("_wanted").over(in_order), "_next": F.lead("_day").over(in_order)}
@@ -45,7 +41,37 @@ def daily_grid(
     )
     all_days = snapshots.on_dates_between(filled_days, F.col("_day"), F.date_sub("_next", 1))
     on_own_day = (f"if(snapshot_date = _day, {name}, NULL) AS {name}" for name in figures)
-    return all_days.selectExpr(*partitioning, "snapshot_date", *on_own_day)
+    return all_days.selectExpr(key, "snapshot_date", *on_own_day)
+
+
+def calendar_of(part: DataFrame, key: str, name: str) -> DataFrame:
+    """One row per key, whose column `name` maps each `snapshot_date` to that day's figures."""
+    figures = F.struct(*part.drop(key, "snapshot_date").columns)
+    days = spread(part.select(key, F.struct("snapshot_date", figures).alias("day")), key)
+    return days.groupBy(key).agg(F.map_from_entries(F.collect_list("day")).alias(name))
+
+
+def without_gaps(keys: DataFrame, spans: DataFrame, snapshots: Snapshots) -> DataFrame:
+    """Add spans of nulls, so that each of the `keys` has a span on every snapshot date."""
+    if "first_date" not in spans.columns:
+        return keys.join(spans, keys.columns, "left")
+    (key,) = keys.columns
+    # A key's own row lies just past the last date, where it closes the last gap.
+    ends = keys.withColumn("first_date", F.date_add(F.lit(snapshots.last), 1))
+    earlier = Window.partitionBy(key).orderBy(*SPAN).rowsBetween(Window.unboundedPreceding, -1)
+    uncovered = F.coalesce(F.date_add(F.max("last_date").over(earlier), 1), F.lit(snapshots.first))
+    return (
+        spread(spans.unionByName(ends, allowMissingColumns=True), key)
+        .withColumn("_uncovered", uncovered)
+        .withColumn("_is_gap", F.explode(F.lit([True, False])))
+        .selectExpr(
+            key,
+            "if(_is_gap, _uncovered, first_date) AS first_date",
+            "if(_is_gap, date_sub(first_date, 1), last_date) AS last_date",
+            *(f"if(_is_gap, NULL, {name}) AS {name}" for name in spans.drop(key, *SPAN).columns),
+        )
+        .where(F.col("first_date") <= F.col("last_date"))
+    )
 
 
 def join_spans(grid: DataFrame, spans: DataFrame, *keys: str) -> DataFrame:

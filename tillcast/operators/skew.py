@@ -63,11 +63,6 @@ class Lanes:
     def copy(self, rows: DataFrame) -> DataFrame:
         return self._with_lane(rows, F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
 
-    def share_out(self, copies: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Turn copied rows into dealt ones, by keeping each in one of its lanes."""
-        is_home = F.col("_lane") == F.pmod(F.xxhash64(*by), F.col("_lanes"))
-        return self._counted(copies).where(is_home).select(copies.columns)
-
     def _with_lane(self, rows: DataFrame, lane: Column) -> DataFrame:
         return self._counted(rows).select(*rows.columns, lane.alias("_lane"))
 
@@ -79,6 +74,7 @@ class KnownLanes(Lanes):
     """Lanes for one key column, whose hot values are looked up at once and written into the plan.
 
     That spares a join wherever they are used. Lanes come in powers of two, a set lookup for each.
+    Without any hot value there is no `_lane`, and `partitioning` is the key alone.
     """
 
     def __init__(self, sizes: DataFrame, key: str, lanes_needed: Column) -> None:
@@ -88,6 +84,24 @@ class KnownLanes(Lanes):
             values[1 << (lanes - 1).bit_length()].append(value)
         tests = (F.when(F.col(key).isin(hot), lanes) for lanes, hot in values.items())
         self._count = F.coalesce(*tests, F.lit(1))
+        self._any_hot = bool(values)
+        self.partitioning = [key, "_lane"] if values else [key]
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        return super().copy(rows) if self._any_hot else rows
+
+    def tile(self, rows: DataFrame, across: bool) -> DataFrame:
+        """See a key's lanes as a grid, and copy each row to one line `across` it or down it.
+
+        Any row that goes across thus meets any row that goes down in exactly one lane.
+        """
+        if not self._any_hot:
+            return rows
+        width = F.expr("shiftleft(1, int(bit_count(_lanes - 1) / 2))")
+        line = F.floor(F.col("_lane") / width) if across else F.col("_lane") % width
+        lines = F.floor(F.col("_lanes") / width) if across else width
+        is_home = line == F.pmod(F.xxhash64(*rows.columns), lines)
+        return self._counted(self.copy(rows)).where(is_home).drop("_lanes")
 
     def _counted(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_lanes", self._count)
