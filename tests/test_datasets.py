@@ -105,3 +105,13 @@ def test_a_training_date_can_also_be_kept_whole(spark, shop):
     drawn, whole = drawn_features(sources, ["sales"], training, seed=1, whole_offsets=[2])
     assert drawn.count() == 2
     assert tuples(whole, "snapshot_date", "sku") == [(date(2024, 6, 29), n) for n in range(20)]
+
+
+def test_the_test_day_is_stored_apart_from_the_drawn_rows(spark, shop):
+    orders = [sale(n, n, f"2024-06-{28 + n % 3} 12:00") for n in range(9)]
+    source = shop(catalog_item=[item(n, n) for n in range(20)], order_event=orders)
+    sources, training = open_sources(spark, source), Snapshots(offsets=[2, 3])
+    drawn, whole = drawn_features(sources, ["sales"], training, seed=1, whole_offsets=[1])
+    files = [path for (path,) in whole.select(F.input_file_name()).distinct().collect()]
+    assert spark.read.parquet(*files).count() == whole.count() == 20
+    assert drawn.count() == 12

@@ -62,13 +62,20 @@ class Draw:
         """True for all rows that are drawn, and for the rest of each date's last cell."""
         return self._sold | (self._unsold & (self._cell <= self._last_cell))
 
+    def is_certain(self) -> Column:
+        """True for the rows that are drawn without being ranked."""
+        return self._sold | (self._unsold & (self._cell < self._last_cell))
+
     def take(self, rows: DataFrame) -> DataFrame:
         """The drawn rows, out of any that include the shortlist. They are read twice."""
-        certain = rows.where(self._sold | (self._unsold & (self._cell < self._last_cell)))
+        return rows.where(self.is_certain()).union(self.take_ranked(rows))
+
+    def take_ranked(self, rows: DataFrame) -> DataFrame:
+        """The rows drawn from each date's last cell, out of any that include those cells."""
         in_turn = Window.partitionBy("snapshot_date").orderBy(self._number, "sku")
         last_cell = rows.where(self._unsold & (self._cell == self._last_cell))
         ranked = last_cell.withColumn("_turn", F.row_number().over(in_turn))
-        return certain.union(ranked.where(F.col("_turn") <= self._left_to_draw).drop("_turn"))
+        return ranked.where(F.col("_turn") <= self._left_to_draw).drop("_turn")
 
 
 def balance(rows: DataFrame, seed: int = DEFAULT_SEED, strict: bool = False) -> DataFrame:
@@ -86,15 +93,23 @@ def drawn_features(
 ) -> tuple[DataFrame, DataFrame]:
     """The drawn feature rows of the training dates, and all rows of the dates at `whole_offsets`.
 
-    The draw is settled on the few columns that it needs, so the full grid is never stored.
+    The draw is settled on the few columns that it needs, so the full grid is never stored. The rows
+    are stored once, in separate files, so that neither result reads those of the other.
     """
     all_dates = training.with_offsets([*training.offsets, *whole_offsets])
     assembly = Assembly(feature_scope(sources, all_dates), features, reused=True)
     draw = Draw(assembly.rows(training, only=[TARGET, *MULTI_VALUED]), seed, strict)
     is_training = training.contains(F.col("snapshot_date"))
     is_whole = F.col("snapshot_date").isin([training.date_at(each) for each in whole_offsets])
-    kept = as_table(assembly.rows().where(is_whole | draw.is_shortlisted()))
-    return draw.take(kept.where(is_training)), kept.where(is_whole)
+    lot = F.when(~is_training, "none").when(draw.is_certain(), "certain").otherwise("open")
+    marks = {"lot": lot, "whole": is_whole.cast("int")}
+    shortlist = assembly.rows().where(is_whole | draw.is_shortlisted())
+    kept = as_table(shortlist.withColumns(marks), *marks)
+    certain, undecided, whole = (
+        kept.where(part).drop(*marks)
+        for part in ("lot = 'certain'", "lot = 'open'", "whole = 1")
+    )
+    return certain.union(as_table(draw.take_ranked(undecided))), whole
 
 
 def balanced_training_set(

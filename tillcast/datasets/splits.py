@@ -12,7 +12,7 @@ from tillcast.features.registry import FEATURE_NAMES, Recipe
 from tillcast.snapshots import DEFAULT_RUN_DAY, TRAINING_OFFSETS, YESTERDAY
 from tillcast.sources.tables import Source, open_sources
 from tillcast.storage.outputs import replacing_together
-from tillcast.storage.workspace import as_table, output_folder
+from tillcast.storage.workspace import output_folder
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ def build_splits(
     train, test = drawn_features(
         sources, recipe.features, training, seed, whole_offsets=[YESTERDAY]
     )
-    return Splits(as_table(train), test, recipe)
+    return Splits(train, test, recipe)
 
 
 def train_test_export(

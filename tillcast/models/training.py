@@ -20,7 +20,7 @@ from tillcast.session import map_concurrently, side_by_side
 from tillcast.snapshots import DEFAULT_RUN_DAY, HISTORY_DAYS, TRAINING_OFFSETS, YESTERDAY
 from tillcast.sources.tables import Source, Sources, open_sources
 from tillcast.storage.results import ResultTables
-from tillcast.storage.workspace import as_table, output_folder
+from tillcast.storage.workspace import output_folder
 
 # A trained model, a folder that holds the run day's saved model, or None to train one first.
 ModelChoice = DemandModel | str | None
@@ -89,9 +89,7 @@ def train_on_past(
 ) -> DemandModel:
     """A model that no other date has any part in, not even in the choice of its inputs."""
     recipe = Recipe()
-    train = as_table(
-        drawn_features(sources, recipe.features, recipe.snapshots(run_day, offsets), seed)[0]
-    )
+    train, _ = drawn_features(sources, recipe.features, recipe.snapshots(run_day, offsets), seed)
     medians = {row.feature_name: row.median for row in input_medians(train).collect()}
     return DemandModel.fit(train, medians, recipe, forest, seed)
 

@@ -45,13 +45,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def as_table(rows: DataFrame, **options: str) -> DataFrame:
+def as_table(rows: DataFrame, *partition_by: str, **options: str) -> DataFrame:
     """Like `materialize`, but as Parquet: later steps prune columns and know the true size.
 
     The table lies under `scratch` in the shared folder, and is removed when the application exits.
+    Columns to `partition_by` come last, and a filter on them reads only the files that it needs.
     """
     folder = _new_scratch_folder(rows.sparkSession)
-    table = _write_table(folder, rows, **options)
+    table = _write_table(folder, rows, *partition_by, **options)
     files.remove_at_exit(rows.sparkSession, folder)
     return table
 
@@ -76,9 +77,9 @@ def _new_scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/scratch/{uuid.uuid4().hex}"
 
 
-def _write_table(folder: str, rows: DataFrame, **options: str) -> DataFrame:
+def _write_table(folder: str, rows: DataFrame, *partition_by: str, **options: str) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
-    rows.write.options(**options).parquet(path)
+    rows.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
