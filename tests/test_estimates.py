@@ -5,6 +5,7 @@ import numpy as np
 from tests.comparison import run_sql, twin
 from tillcast.datasets.imputation import MEDIAN_ACCURACY, approx_feature_medians
 from tillcast.features.registry import INPUT_COLUMNS
+from tillcast.operators.medians import sketched_counts
 from tillcast.reports.competition import QUANTILE_ACCURACY, QUANTILES, approx_competitor_quantiles
 from tillcast.reports.interest import approx_category_reach
 
@@ -59,3 +60,17 @@ def test_category_reach(spark, medium_shop):
     assert len(estimates) == len(exact)
     for category, week, estimate in estimates:
         assert abs(estimate - exact[category, week]) <= max(1, 0.05 * exact[category, week])
+
+
+def test_a_sketch_is_small_and_keeps_the_total_and_every_rank(spark, monkeypatch):
+    monkeypatch.setattr("tillcast.operators.medians.CHUNK_ROWS", 10_000)
+    rows = spark.range(0, 70_000, numPartitions=3).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 5 > 0 THEN id END AS price", "double(NULL) AS empty"
+    )
+    values = np.sort(rows.toArrow()["price"].drop_null())
+    sketch = sketched_counts(rows, ["price", "empty"], 100).toPandas().sort_values("value")
+    assert set(sketch.feature_name) == {"price"} and sketch.value.isin(values).all()
+    assert len(sketch) < 1_000 and sketch["count"].sum() == len(values)
+    stand_ins = np.repeat(sketch.value.to_numpy(), sketch["count"])
+    errors = values.searchsorted(values, "right") - stand_ins.searchsorted(values, "right")
+    assert np.abs(errors).max() <= len(values) / 100

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from tillcast.features.catalog import scoring_sku_base
 from tillcast.features.matrix import feature_matrix, scoring_feature_matrix
 from tillcast.features.registry import INPUT_COLUMNS, TARGET, inputs_of
-from tillcast.operators.medians import medians_of_counts, value_counts
+from tillcast.functions.literals import local_frame
+from tillcast.operators.medians import (
+    medians_of_counts,
+    quantile_values,
+    sketched_counts,
+    value_counts,
+)
 from tillcast.snapshots import (
     DEFAULT_RUN_DAY,
     HISTORY_OFFSETS,
@@ -115,10 +121,13 @@ def approx_feature_medians(
     span: int = 1,
 ) -> DataFrame:
     """Estimate every input's fill value in one pass that shuffles nothing but small sketches."""
-    summaries = (
-        f"named_struct('feature_name', '{name}', 'filled_count', count({name}), 'approx_median', "
-        f"approx_percentile(double({name}), 0.5, {MEDIAN_ACCURACY}))"
-        for name in INPUT_COLUMNS
-    )
     past = feature_matrix(spark, source, Snapshots(run_day, offsets, span))
-    return past.agg(F.array(*map(F.expr, summaries)).alias("features")).select(F.inline("features"))
+    counts = as_table(sketched_counts(past, INPUT_COLUMNS, MEDIAN_ACCURACY))
+    totals = dict(counts.groupBy("feature_name").sum("count").collect())
+    halves = quantile_values(counts, ["feature_name"], 2)
+    middles = dict(halves.groupBy("feature_name").min("value").collect())
+    return local_frame(
+        spark,
+        [(name, totals.get(name, 0), middles.get(name)) for name in INPUT_COLUMNS],
+        "feature_name string, filled_count bigint, approx_median double",
+    )

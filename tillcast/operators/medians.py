@@ -4,13 +4,18 @@ Spark's own `median` gathers all of a group's values in one task. Here the value
 the counts locate the narrow band that holds the middle, and only that band is sorted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.operators.batches import in_chunks
 from tillcast.operators.running import magnitude_band, running_totals
 
+CHUNK_ROWS = 200_000
+
 
 def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """How often (`count`) each column (`feature_name`) takes each `value`, null included."""
@@ -20,6 +25,27 @@ def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     return counts.select(*by, name.alias("feature_name"), "value", "count")
 
 
+def sketched_counts(rows: DataFrame, columns: Sequence[str], accuracy: int) -> DataFrame:
+    """`value_counts` without nulls, in which a value also counts for a few just below it.
+
+    Tasks sort a chunk of a column at a time and cut it into equal runs, whose last values stand for
+    them. The totals stay exact, and a rank is off by at most one part in `accuracy` of the values.
+    """
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, CHUNK_ROWS):
+            for name in columns:
+                ordered = np.sort(chunk[name].drop_null().to_numpy())
+                values = np.unique(ordered[:: -(len(ordered) // accuracy + 1)])
+                counts = np.diff(ordered.searchsorted(values, "right"), prepend=0)
+                names = pa.repeat(name, len(values))
+                yield pa.record_batch({"feature_name": names, "value": values, "count": counts})
+
+    doubles = rows.select(*(F.col(name).cast("double") for name in columns))
+    sketches = doubles.mapInArrow(sketch, "feature_name string, value double, count long")
+    return sketches.groupBy("feature_name", "value").agg(F.sum("count").alias("count"))
+
+
 def medians_of_counts(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     """Each group's `median` and its `value_count`, from rows of `value` and `count`.
 
