@@ -1,14 +1,17 @@
 """Price sweeps and the rules that choose from them, against exhaustive search."""
 
 import random
+import re
 from datetime import date
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, run_sql, tuples, twin
+from tests.comparison import assert_same_rows, physical_plan, run_sql, tuples, twin
 from tests.shops import item, sale, setting
+from tillcast.features.registry import Recipe
 from tillcast.functions.literals import local_frame
 from tillcast.models.demand import ForestSettings
 from tillcast.models.training import train_model
@@ -247,3 +250,25 @@ def test_a_price_rise_is_judged_by_a_model_that_knows_only_may(spark, shop):
         (10, date(2024, 6, 10), 10.0, 12.05, 21, 4, 0.5, 5.0, 5.0, 5, 4.5),
         (10, date(2024, 6, 30), 30.0, 33.0, 10, 1, 0.0, 5.0, 5.0, 5, 5.0),
     ]
+
+
+def test_rises_are_found_in_one_pass_and_meet_their_feature_rows_by_sku(spark, shop, monkeypatch):
+    demand = SimpleNamespace(
+        recipe=Recipe(), predict=lambda rows: rows.withColumn("prediction", 30 - F.col("web_price"))
+    )
+    monkeypatch.setattr("tillcast.pricing.audit.train_on_past", lambda *_: demand)
+    monkeypatch.setattr("tillcast.pricing.audit.as_table", lambda rows: rows)
+    prices = {"05-01": 10.0, "06-10": 15.0, "06-12": 10.0, "06-27": 20.0}
+    source = shop(
+        catalog_item=[item(1, 10)],
+        item_history=[setting(n, 1, f"2024-{day}", prices[day]) for n, day in enumerate(prices)],
+        order_event=[sale(1, 1, "2024-06-11 12:00", qty=6)],
+    )
+    rises = price_recommendation_backtest(spark, source)
+    plan = physical_plan(rises)
+    assert not re.search(r"(Left|Right) keys .*snapshot_date", plan)
+    assert "currentrow$(), unboundedfollowing$()" not in plan
+    assert tuples(rises, "step", "held_days", "actual_sales", "demand_before", "demand_after") == [
+        (50, 2, 3.0, 20.0, 15.0),
+        (100, 4, 0.0, 20.0, 10.0),
+    ]

@@ -93,9 +93,11 @@ def price_recommendation_backtest(
     model = train_on_past(sources, run_day, range(test_days + 1, days + 1), forest, seed)
     rises = _price_rises(Panel(spark, sources, run_day, test_days))
     eves = model.recipe.snapshots(run_day, range(YESTERDAY + 1, test_days + 1))
+    # Joined on the SKU alone, the feature rows stay in the tasks that generate them.
     rows = (
-        as_table(rises.withColumn("snapshot_date", F.date_sub("change_date", 1)))
-        .join(feature_matrix(spark, sources, eves), ["snapshot_date", "sku"])
+        feature_matrix(spark, sources, eves)
+        .join(as_table(rises).hint("shuffle_hash"), "sku")
+        .where(F.datediff("change_date", "snapshot_date") == 1)
         .where(same_price(F.col("web_price"), F.col("old_price")))
     )
     before = model.predict(rows).withColumnRenamed("prediction", "before")
@@ -115,7 +117,7 @@ def _price_rises(panel: Panel) -> DataFrame:
     """Each rise that a sweep step matches, with how long the new price held and what sold then."""
     old, new = F.col("old_price"), F.col("new_price")
     in_order = Window.partitionBy("sku").orderBy("snapshot_date")
-    from_then_on = in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    all_days = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # A rise of exactly half a step rounds up, whatever the noise in the ratio.
     step = F.floor(100 * (F.try_divide(new, old) - 1) + 0.500001)
 
@@ -135,10 +137,12 @@ def _price_rises(panel: Panel) -> DataFrame:
             F.col("snapshot_date").alias("change_date"),
             F.lag("web_price").over(in_order).alias("old_price"),
             F.col("web_price").alias("new_price"),
-            F.collect_list(F.struct("web_price", "units")).over(from_then_on).alias("later"),
+            F.collect_list(F.struct("web_price", "units")).over(all_days).alias("days"),
+            F.row_number().over(in_order).alias("place"),
         )
         .where((old > 0) & (new > 0) & step.between(1, LAST_STEP))
+        .withColumn("later", F.slice("days", "place", F.size("days")))
         .withColumns({"step": step.cast("int"), "held_days": held_days.cast("int")})
         .withColumn("actual_sales", units / F.col("held_days"))
-        .drop("later")
+        .drop("days", "place", "later")
     )
