@@ -53,8 +53,6 @@ def calendar_of(part: DataFrame, key: str, name: str) -> DataFrame:
 
 def without_gaps(keys: DataFrame, spans: DataFrame, snapshots: Snapshots) -> DataFrame:
     """Add spans of nulls, so that each of the `keys` has a span on every snapshot date."""
-    if "first_date" not in spans.columns:
-        return keys.join(spans, keys.columns, "left")
     (key,) = keys.columns
     # A key's own row lies just past the last date, where it closes the last gap.
     ends = keys.withColumn("first_date", F.date_add(F.lit(snapshots.last), 1))
