@@ -1,6 +1,7 @@
 """The demand model: a random forest, with the inputs and fill values it was trained on."""
 
 import math
+import re
 from collections.abc import Mapping
 from contextlib import nullcontext
 from dataclasses import asdict, dataclass
@@ -47,6 +48,11 @@ class MeanForest:
         vectors = rows.withColumn("features", array_to_vector(F.col("inputs")))
         return self.trees.transform(vectors).drop("features")
 
+    def thresholds(self, position: int) -> list[float]:
+        """Where the trees split an input, from their listing, which gives full precision."""
+        cuts = re.findall(rf"If \(feature {position} <= (\S+)\)", self.trees.toDebugString)
+        return list(map(float, cuts))
+
     def save(self, spark: SparkSession, path: str) -> None:
         self.trees.write().session(spark).save(path)
 
@@ -115,6 +121,12 @@ class DemandModel:
         with_inputs = rows.withColumn("inputs", _input_array(self.medians))
         return self.forest.predict(with_inputs).drop("inputs")
 
+    def thresholds(self, name: str) -> list[float]:
+        """The values, ascending, that an input must rise above for a prediction to change."""
+        if name not in self.medians:
+            return []
+        return sorted(set(self.forest.thresholds(list(self.medians).index(name))))
+
     def save(self, spark: SparkSession, folder: str, run_day: date) -> None:
         """Save under the run day's date, replacing an earlier model of that day."""
         description = {

@@ -88,6 +88,9 @@ class MedianForest:
 
         return rows.withColumn("prediction", mean_of_leaves("inputs"))
 
+    def thresholds(self, position: int) -> list[float]:
+        return self.threshold[self.split_input == position].tolist()
+
     def save(self, spark: SparkSession, path: str) -> None:
         arrays = {name: array.tolist() for name, array in vars(self).items()}
         files.write_note(spark, f"{path}/trees.json", arrays)

@@ -20,7 +20,8 @@ def model_sweep(sources: Sources, model: ModelChoice, run_day: date) -> DataFram
     model = resolve_model(sources, model, run_day)
     rows = scoring_rows(sources, model, run_day)
     variants = (name for name in VARIANT_COLUMNS if name in rows.columns)
-    return sweep_prices(spread(rows, "sku", *variants), model)
+    thresholds = model.thresholds("web_price")
+    return sweep_prices(spread(rows, "sku", *variants), model, thresholds=thresholds)
 
 
 def elasticity_table(sweep: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Demand and profit at every price from the current one to its double."""
 
+from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.prices import MONEY_TOLERANCE
@@ -20,18 +21,30 @@ class Demand(Protocol):
         """Add a `prediction` column to the rows."""
 
 
-def sweep_prices(rows: DataFrame, demand: Demand, whole_units: bool = True) -> DataFrame:
+def sweep_prices(
+    rows: DataFrame,
+    demand: Demand,
+    whole_units: bool = True,
+    thresholds: Sequence[float] | None = None,
+) -> DataFrame:
     """Repeat each row for every `step`, with the raised `web_price` and what it would bring.
 
     Adds the raw `prediction`, `predicted_sales`, by default rounded down, and `profit` over
     `base_price`. The repeats are generated inside each task, so they are never joined or shuffled.
+
+    Args:
+        thresholds: If demand changes only as the price rises above certain values, as a forest's
+            does, those values in ascending order. The steps between two share one prediction.
     """
-    steps = rows.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(LAST_STEP))))
-    raised = steps.withColumn("web_price", F.col("web_price") * (1 + F.col("step") / 100))
+    if thresholds is None:
+        steps = rows.withColumn("step", F.explode(_all_steps()))
+        predicted = demand.predict(steps.withColumn("web_price", _price_at(F.col("step"))))
+    else:
+        predicted = _predicted_by_band(rows, demand, thresholds)
     units = F.floor("prediction") if whole_units else F.col("prediction")
     # Adding 0 turns the -0.0 of no units at a loss into 0.0.
     profit = units * (F.col("web_price") - F.col("base_price")) + 0.0
-    return demand.predict(raised).withColumns({"predicted_sales": units, "profit": profit})
+    return predicted.withColumns({"predicted_sales": units, "profit": profit})
 
 
 def lowest_best_step(sweep: DataFrame, key: str) -> DataFrame:
@@ -41,3 +54,42 @@ def lowest_best_step(sweep: DataFrame, key: str) -> DataFrame:
     best = sweep.withColumn("is_best", is_best).where("is_best")
     ranked = best.withColumn("place", F.row_number().over(curve.orderBy("step")))
     return ranked.where(F.col("place") == 1).select(sweep.columns)
+
+
+def _all_steps() -> Column:
+    return F.sequence(F.lit(0), F.lit(LAST_STEP))
+
+
+def _price_at(step: Column, price: str = "web_price") -> Column:
+    return F.col(price) * (1 + step / 100)
+
+
+def _predicted_by_band(rows: DataFrame, demand: Demand, thresholds: Sequence[float]) -> DataFrame:
+    """Predict the first step of each band of prices, and only then generate the band's others."""
+    bands = F.expr(f"transform(_prices, price -> {_band_sql(thresholds)})")
+    first = F.array_position("_bands", F.col("_band")) - 1
+    last = LAST_STEP + 1 - F.array_position(F.reverse("_bands"), F.col("_band"))
+    openers = (
+        rows.withColumn("_prices", F.transform(_all_steps(), lambda step: _price_at(step)))
+        .withColumns({"_bands": bands, "_current_price": F.col("web_price")})
+        .withColumn("_band", F.explode(F.array_distinct("_bands")))
+        .withColumns({"step": first.cast("int"), "_last_step": last.cast("int")})
+        .withColumn("web_price", _price_at(F.col("step")))
+        .drop("_prices", "_bands", "_band")
+    )
+    return (
+        demand.predict(openers)
+        .withColumn("step", F.explode(F.sequence("step", "_last_step")))
+        .withColumn("web_price", _price_at(F.col("step"), "_current_price"))
+        .drop("_current_price", "_last_step")
+    )
+
+
+def _band_sql(thresholds: Sequence[float], passed: int = 0) -> str:
+    """A binary search for the number of thresholds that `price` is above; 0 if it is null."""
+    if not thresholds:
+        return str(passed)
+    middle = len(thresholds) // 2
+    above = _band_sql(thresholds[middle + 1 :], passed + middle + 1)
+    below = _band_sql(thresholds[:middle], passed)
+    return f"if(price > double('{thresholds[middle]}'), {above}, {below})"
