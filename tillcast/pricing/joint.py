@@ -35,6 +35,8 @@ _NO_DEMAND = 1e-6
 # Prices are settled once all single moves together would add less than this share of the profit.
 _NEGLIGIBLE_GAIN = 1e-5
 
+_OFFER_COLUMNS = ("step", "base_price", "web_price", "expected_sales", "margin", "diverted")
+
 
 class UnsettledPrices(RuntimeError):
     """The prices were still moving at the safety limit on passes."""
@@ -85,8 +87,7 @@ def price_jointly(
     solo = current = _outcomes(_best_offers(curves.withColumns(no_peers)), members)
     total, moving_share = _total_profit(current), 1.0
     for number in count(1):
-        situation = current.select("sku", F.col("step").alias("held_step"), *no_peers)
-        answers = as_table(_answers(curves.join(situation, "sku")))
+        answers = as_table(_answers(curves, current))
         gain, keenest = answers.agg(F.zeroifnull(F.sum("gain")), F.max_by("sku", "gain")).first()
         if gain <= _NEGLIGIBLE_GAIN * abs(total):
             break
@@ -95,10 +96,8 @@ def price_jointly(
         # One SKU moving alone always raises the total, so halving the movers ends in a gain.
         lot = F.xxhash64("sku", F.lit(number)) / 2.0**64 + 0.5
         moves = (lot <= moving_share) | (F.col("sku") == keenest)
-        steps = answers.select(
-            "sku", F.when(moves, F.col("step")).otherwise(F.col("held_step")).alias("step")
-        )
-        tried = _outcomes(curves.join(steps, ["sku", "step"]), members)
+        offer = F.when(moves, F.col("best")).otherwise(F.col("held")).alias("offer")
+        tried = _outcomes(answers.select("sku", offer).select("sku", "offer.*"), members)
         tried_total = _total_profit(tried)
         log.info(
             "pass %d would take the total profit from %.2f to %.2f", number, total, tried_total
@@ -153,11 +152,16 @@ def _best_offers(offers: DataFrame) -> DataFrame:
     return offers.withColumn("place", place).where(F.col("place") == 1).drop("place")
 
 
-def _answers(offers: DataFrame) -> DataFrame:
-    """Each SKU's best `step`, and its `gain` over the `held_step`."""
-    held = F.when(F.col("step") == F.col("held_step"), _worth())
-    gain = _worth() - F.max(held).over(Window.partitionBy("sku"))
-    return _best_offers(offers.withColumn("gain", gain)).select("sku", "step", "held_step", "gain")
+def _answers(curves: DataFrame, current: DataFrame) -> DataFrame:
+    """Each SKU's `best` offer, and its `gain` over the one `held` in the current outcomes.
+
+    Both offers come whole, so a pass reads the curves only once.
+    """
+    offer = F.struct(*_OFFER_COLUMNS)
+    best = _best_offers(curves.join(current.select("sku", "uplift", "peer_margin"), "sku"))
+    held = current.select("sku", offer.alias("held"), _worth().alias("held_worth"))
+    gain = (_worth() - F.col("held_worth")).alias("gain")
+    return best.join(held, "sku").select("sku", offer.alias("best"), "held", gain)
 
 
 def _outcomes(picks: DataFrame, members: DataFrame) -> DataFrame:
