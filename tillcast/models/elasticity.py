@@ -1,7 +1,10 @@
 """Price elasticities, estimated from how daily units moved with the price."""
 
+from collections.abc import Iterator
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -72,7 +75,7 @@ def type_price_elasticity(
     """
     prices = as_table(_sku_prices(Panel(spark, source, run_day, days)))
     types = prices.groupBy("type_id").agg(
-        F.count_distinct("sku").alias("sku_count"), F.sum("days").alias("day_count")
+        F.count("*").alias("sku_count"), F.sum("day_count").alias("day_count")
     )
     brackets = types.select(
         "type_id", F.lit(-ELASTICITY_LIMIT).alias("low"), F.lit(ELASTICITY_LIMIT).alias("high")
@@ -91,12 +94,13 @@ def _priced_days(panel: Panel) -> DataFrame:
 
 
 def _sku_prices(panel: Panel) -> DataFrame:
-    """The days and units at each price of the SKUs that sold and changed price.
+    """A row per SKU that sold and changed price, with the days and units at each of its `prices`.
 
     A price is given as its log ratio to the SKU's lowest, and to its highest.
     """
     sku, price = Window.partitionBy("sku"), F.col("web_price")
     lowest, highest = F.min(price).over(sku), F.max(price).over(sku)
+    at_price = F.struct("days", "units", "over_lowest", "over_highest")
     return (
         _priced_days(panel)
         .groupBy("sku", "web_price")
@@ -110,29 +114,20 @@ def _sku_prices(panel: Panel) -> DataFrame:
             (is_cheaper(lowest, highest) & (F.sum("units").over(sku) > 0)).alias("informative"),
         )
         .where("informative")
+        .groupBy("sku")
+        .agg(F.sum("days").alias("day_count"), F.collect_list(at_price).alias("prices"))
         .join(panel.skus(), "sku")
     )
 
 
 def _narrow(brackets: DataFrame, prices: DataFrame) -> DataFrame:
-    """The neighbouring grid points between which each type's likelihood turns from rise to fall.
-
-    Its slope is the log price summed over the units sold, less what the elasticity would expect.
-    Prices are measured from the one that the elasticity favours most, so that no power overflows
-    and the sign stays right where the slope is nearly 0.
-    """
+    """The neighbouring grid points between which each type's likelihood turns from rise to fall."""
     tried, slope = F.col("tried"), F.col("slope")
-    x = F.when(tried < 0, F.col("over_lowest")).otherwise(F.col("over_highest"))
-    weight = F.col("days") * F.exp(tried * x)
-    sku_slope = F.sum(F.col("units") * x) - F.sum("units") * F.sum(weight * x) / F.sum(weight)
     rising, falling = F.when(slope > 0, tried), F.when(slope <= 0, tried)
-    part_width = (F.col("high") - F.col("low")) / _SEARCH_PARTS
     return (
-        spread(salted_join(prices, brackets, ["type_id"]), "sku")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_SEARCH_PARTS))))
-        .withColumn("tried", F.col("low") + F.col("part") * part_width)
-        .groupBy("type_id", "tried", "sku")
-        .agg(sku_slope.alias("slope"))
+        spread(salted_join(prices, brackets, ["type_id"], deal_by=["sku"]), "sku")
+        .select("type_id", "low", "high", "prices")
+        .mapInArrow(_slopes, "type_id long, tried double, slope double")
         .groupBy("type_id", "tried")
         .agg(F.sum("slope").alias("slope"))
         .groupBy("type_id")
@@ -143,3 +138,28 @@ def _narrow(brackets: DataFrame, prices: DataFrame) -> DataFrame:
             F.min_by(-slope, falling).alias("fall"),
         )
     )
+
+
+def _slopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each batch of SKUs adds to the slope of its types' likelihoods at every grid point.
+
+    The slope is the log price summed over the units sold, less what the elasticity would expect.
+    Prices are measured from the one that the elasticity favours most, so that no power overflows
+    and the sign stays right where the slope is nearly 0.
+    """
+    for skus in batches:
+        days, units, over_lowest, over_highest = (
+            field.to_numpy() for field in skus["prices"].flatten().flatten()
+        )
+        owner = np.repeat(np.arange(len(skus)), skus["prices"].value_lengths().to_numpy())
+        types, firsts, type_of = np.unique(
+            skus["type_id"].to_numpy(), return_index=True, return_inverse=True
+        )
+        low, high, sold = skus["low"].to_numpy(), skus["high"].to_numpy(), np.bincount(owner, units)
+        for part in range(_SEARCH_PARTS + 1):
+            tried = low + part * ((high - low) / _SEARCH_PARTS)
+            x = np.where(tried[owner] < 0, over_lowest, over_highest)
+            weight = days * np.exp(tried[owner] * x)
+            expected = sold * np.bincount(owner, weight * x) / np.bincount(owner, weight)
+            slope = np.bincount(type_of, np.bincount(owner, units * x) - expected)
+            yield pa.record_batch({"type_id": types, "tried": tried[firsts], "slope": slope})
