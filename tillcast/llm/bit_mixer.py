@@ -6,12 +6,12 @@ the half bytes seen there, which gives a logit for each of their four bits. A mi
 contexts' logits with the weight set that a gate picks, and an adaptive probability map refines the
 result. Texts are read side by side in lanes, and both stages learn after every `STEP_BYTES`.
 
-A context whose slot bits are None has no table in the task. Each byte then has a key instead of
-cells, 56 bits of the context's hash followed by the byte, and the caller looks up its logits.
+A context whose slot bits are None has no table in the task, and the caller looks up its logits.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -21,6 +21,8 @@ from tillcast.llm.logistic import sigmoid
 from tillcast.llm.texts import Texts
 
 CONTEXTS = ("two bytes", "four bytes", "word so far", "previous word and word so far")
+BYTE_CONTEXTS = TWO_BYTES, FOUR_BYTES = 0, 1
+WORD_CONTEXTS = WORD, WORD_PAIR = 2, 3
 END = 0xFF  # Marks the end of a text; UTF-8 never uses it.
 MIN_SLOT_BITS = 5
 GATES = 8
@@ -55,20 +57,90 @@ _ONE_HOT = np.eye(GATES, dtype=np.float32)
 SlotBits = Sequence[int | None]
 
 
-class Window(NamedTuple):
+@dataclass
+class Window:
     """The next bytes of the texts `lanes`, a row for each; `live` marks real ones.
 
-    Each context, by its number, has either `cells` or `keys`.
+    In `symbols`, each row begins with its history. A position counts through all those rows.
     """
 
     lanes: np.ndarray
     live: np.ndarray
-    gates: np.ndarray
-    cells: dict[int, np.ndarray]
-    keys: dict[int, np.ndarray]
-
-
-def windows(texts: Texts, slot_bits: SlotBits) -> Iterator[Window]:
+    symbols: np.ndarray
+
+    def gates(self) -> np.ndarray:
+        """Each byte's gate, which is its place in its word."""
+        return np.minimum(self._current(self.places), GATES - 1)
+
+    def cells(self, context: int, bits: int) -> np.ndarray:
+        """Each byte's two cells in a table whose slots have that many bits."""
+        # Both are worked out as the halves of one number. The slot of the low half lies near that
+        # of the high half, which spares a miss in the processor's caches.
+        slots = self._hashes(context) >> 64 - bits
+        return (slots * _FIRST_CELL_TWICE ^ self._halves).view(np.uint32)
+
+    def keys(self, context: int) -> np.ndarray:
+        """For each live byte, 56 bits of its context's hash followed by the byte."""
+        return (_salted(self._hashes(context), context) | self._current(self.symbols))[self.live]
+
+    def word_hashes(self, positions: np.ndarray) -> dict[int, np.ndarray]:
+        """For each of the `WORD_CONTEXTS`, the keys at some positions, without their bytes."""
+        starts = positions - self.places.take(positions)
+        before = self._sums.take(starts)
+        previous_word = before - self._sums.take(starts - 1 - self.places.take(starts - 1))
+        so_far = self._sums.take(positions) - before
+        hashes = {WORD: so_far, WORD_PAIR: so_far + previous_word * _HASHES[0]}
+        return {context: _salted(values, context) for context, values in hashes.items()}
+
+    @cached_property
+    def places(self) -> np.ndarray:
+        """The place in its word of the byte at each position."""
+        starts, lengths = self._words
+        positions = np.arange(self.symbols.size, dtype=np.uint16)
+        return positions - np.repeat(starts.astype(np.uint16), lengths)
+
+    @cached_property
+    def _words(self) -> tuple[np.ndarray, np.ndarray]:
+        flat = self.symbols.reshape(-1)
+        # Adding 1 wraps END round to 0, so that one comparison finds it together with white space.
+        starts = np.concatenate([[0], np.flatnonzero(flat[:-1] + 1 <= ord(" ") + 1) + 1])
+        return starts, np.diff(starts, append=len(flat))
+
+    @cached_property
+    def _sums(self) -> np.ndarray:
+        terms = _HASHES.take((self.places & 15) << 8 | self.symbols.reshape(-1), mode="wrap")
+        return np.cumsum(terms) - terms
+
+    @cached_property
+    def _four_bytes(self) -> np.ndarray:
+        return self._current(numbers_at(self.symbols.tobytes(), "<u4")[:-1], back=4).copy()
+
+    @cached_property
+    def _halves(self) -> np.ndarray:
+        return _HALVES.take(self._current(self.symbols), mode="wrap")
+
+    def _hashes(self, context: int) -> np.ndarray:
+        if context == TWO_BYTES:
+            return (self._four_bytes >> 16) * _HASHES[1]
+        if context == FOUR_BYTES:
+            return self._four_bytes * _HASHES[2]
+        starts, lengths = self._words
+        before = self._sums[starts]
+        if context == WORD_PAIR:
+            before -= np.diff(before, prepend=np.uint64(0)) * _HASHES[0]
+        return self._current(self._sums) - self._current(np.repeat(before, lengths))
+
+    def _current(self, values: np.ndarray, back: int = 0) -> np.ndarray:
+        width = self.symbols.shape[1]
+        return values.reshape(-1, width)[:, HISTORY_BYTES - back : width - back]
+
+
+def _salted(hashes: np.ndarray, context: int) -> np.ndarray:
+    """The salt keeps the keys of different contexts apart."""
+    return (hashes ^ _HASHES[context]) & ~np.uint64(0xFF)
+
+
+def windows(texts: Texts) -> Iterator[Window]:
     """Go through every byte and the end of every text, with texts of like length side by side."""
     padded = np.frombuffer(bytes(HISTORY_BYTES) + texts.data + bytes(WINDOW_BYTES), np.uint8)
     sizes = np.diff(texts.bounds)
@@ -82,55 +154,7 @@ def windows(texts: Texts, slot_bits: SlotBits) -> Iterator[Window]:
             symbols[:, HISTORY_BYTES:][places >= left] = END
             # Ends before each lane keep the lane above it out of its contexts.
             symbols[:, : 2 if done else HISTORY_BYTES] = END
-            yield Window(lanes, places <= left, *_locate(symbols, slot_bits))
-
-
-def context_keys(
-    texts: Texts, slot_bits: SlotBits, test: Callable[[np.ndarray], np.ndarray] | None = None
-) -> np.ndarray:
-    """The keys of every byte under the contexts without a table, in the order of reading.
-
-    With a `test`, only those that pass it.
-    """
-    parts = (
-        keys[window.live] for window in windows(texts, slot_bits) for keys in window.keys.values()
-    )
-    return np.concatenate([keys.compress(test(keys)) if test else keys for keys in parts])
-
-
-def _locate(symbols: np.ndarray, slot_bits: SlotBits) -> tuple[np.ndarray, dict, dict]:
-    """Each byte's gate, which is its place in its word, and per context its two cells or key."""
-
-    def current(values: np.ndarray, back: int = 0) -> np.ndarray:
-        return values.reshape(symbols.shape)[:, HISTORY_BYTES - back : symbols.shape[1] - back]
-
-    flat = symbols.reshape(-1)
-    # Adding 1 wraps END round to 0, so that one comparison finds it together with white space.
-    starts = np.concatenate([[0], np.flatnonzero(flat[:-1] + 1 <= ord(" ") + 1) + 1])
-    lengths = np.diff(starts, append=len(flat))
-    places = np.arange(len(flat), dtype=np.uint16) - np.repeat(starts.astype(np.uint16), lengths)
-    terms = _HASHES.take((places & 15) << 8 | flat, mode="wrap")
-    sums = np.cumsum(terms) - terms
-    before = sums[starts]
-    previous_word = np.diff(before, prepend=np.uint64(0)) * _HASHES[0]
-    four_bytes = current(numbers_at(flat.tobytes(), "<u4")[:-1], back=4).copy()
-    hashes = (
-        (four_bytes >> 16) * _HASHES[1],
-        four_bytes * _HASHES[2],
-        current(sums) - current(np.repeat(before, lengths)),
-        current(sums) - current(np.repeat(before - previous_word, lengths)),
-    )
-    # Both cells are worked out as the halves of one number. The slot of the low half lies near that
-    # of the high half, which spares a miss in the processor's caches.
-    halves = _HALVES.take(current(flat), mode="wrap")
-    cells, keys = {}, {}
-    for context, (value, bits) in enumerate(zip(hashes, slot_bits)):
-        if bits is None:
-            # The salt keeps the keys of different contexts apart.
-            keys[context] = (value ^ _HASHES[context]) >> 8 << 8 | current(flat)
-        else:
-            cells[context] = ((value >> 64 - bits) * _FIRST_CELL_TWICE ^ halves).view(np.uint32)
-    return np.minimum(current(places), GATES - 1), cells, keys
+            yield Window(lanes, places <= left, symbols)
 
 
 def bit_logits(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -166,22 +190,26 @@ class Mixer:
     """Codes texts with the `slot_logits` of each context. Every text starts from the same state."""
 
     def __init__(self, logits: Sequence[np.ndarray | None]) -> None:
-        self._tables = [None if table is None else path_logits(table) for table in logits]
-        self._slot_bits = [
-            None if table is None else len(table).bit_length() - 1 for table in logits
-        ]
-
-    def code_lengths(self, texts: Texts, looked_up: np.ndarray | None = None) -> np.ndarray:
+        self._tables = {
+            context: (path_logits(table), len(table).bit_length() - 1)
+            for context, table in enumerate(logits)
+            if table is not None
+        }
+
+    def code_lengths(
+        self, texts: Texts, looked_up: Mapping[int, np.ndarray] | None = None
+    ) -> np.ndarray:
         """The bits that each text and its end cost.
 
         Args:
-            looked_up: For each of the texts' `context_keys`, its eight logits in one number.
+            looked_up: For each context without a table, the eight logits of every live byte of the
+                texts' `windows`, in one number.
         """
         first_weights = np.full((len(CONTEXTS), LANES, GATES, 8), FIRST_WEIGHT, np.float32)
         first_map = MAP_PRIOR_BITS * sigmoid(np.arange(-MAP_REACH, MAP_REACH + 1) * MAP_UNIT)[None]
         # Counted as savings on one bit per bit, the padding, whose logits are 0, drops out.
         saved, leader = np.zeros(len(texts)), None
-        for lanes, inputs, gates in self._steps(texts, looked_up):
+        for lanes, inputs, gates in self._steps(texts, dict(looked_up or {})):
             if lanes[0] != leader:
                 leader, weights, seen, steps = lanes[0], first_weights, first_map, 0
             weights, seen, steps = weights[:, : len(lanes)], seen[: len(lanes)], steps + 1
@@ -195,22 +223,25 @@ class Mixer:
         return 8 * (np.diff(texts.bounds) + 1) - saved
 
     def _steps(
-        self, texts: Texts, looked_up: np.ndarray | None
+        self, texts: Texts, unread: dict[int, np.ndarray]
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The lanes still reading, the logits by context, lane, byte and bit, and the gates."""
-        for window in windows(texts, self._slot_bits):
-            packed = np.empty((len(CONTEXTS), *window.live.shape), np.uint64)
-            for context, cells in window.cells.items():
-                self._tables[context].take(cells, mode="wrap", out=packed[context].view(np.uint32))
-            for context in window.keys:
-                packed[context][window.live], looked_up = np.split(looked_up, [window.live.sum()])
+        for window in windows(texts):
+            packed, gates = np.empty((len(CONTEXTS), *window.live.shape), np.uint64), window.gates()
+            for context, row in enumerate(packed):
+                if context in self._tables:
+                    table, bits = self._tables[context]
+                    table.take(window.cells(context, bits), mode="wrap", out=row.view(np.uint32))
+                else:
+                    count = np.count_nonzero(window.live)
+                    row[window.live], unread[context] = np.split(unread[context], [count])
             logits = packed.view(np.int8).reshape(len(CONTEXTS), *window.live.shape, 8)
             for lane in np.flatnonzero(~window.live[:, -1]):
                 logits[:, lane, window.live[lane].argmin() :] = 0
             for start in range(0, window.live.shape[1], STEP_BYTES):
                 lanes, step = np.s_[: window.live[:, start].sum(), start : start + STEP_BYTES]
                 inputs = logits[:, lanes, step].astype(np.float32)
-                yield window.lanes[lanes], inputs, window.gates[lanes, step].astype(np.intp)
+                yield window.lanes[lanes], inputs, gates[lanes, step].astype(np.intp)
 
 
 def _mix(

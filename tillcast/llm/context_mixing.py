@@ -79,49 +79,52 @@ def train_context_mixer(docs: DataFrame, slot_bits: SlotBits | None = None) -> C
             default, all follow from the number of distinct contexts in the rows.
     """
     texts = docs.select(whole_text().alias("text"))
-    keys = _distinct_keys(texts)
     if slot_bits is None:
-        slot_bits = [_slot_bits(count) for count in keys]
+        slot_bits = _fitting_slot_bits(texts)
     allowed = range(MIN_SLOT_BITS, MAX_SLOT_BITS + 1)
     if len(slot_bits) != len(CONTEXTS) or any(bits not in (*allowed, None) for bits in slot_bits):
         raise ValueError(f"each of {CONTEXTS} needs a number of slot bits in {allowed}, or None")
-    sharded = [count for count, bits in zip(keys, slot_bits) if bits is None]
+    sharded = [context for context, bits in enumerate(slot_bits) if bits is None]
     return ContextMixingModel(
         docs.sparkSession.sparkContext.broadcast(_context_logits(texts, slot_bits)),
-        ContextShards.of(texts, slot_bits, sum(sharded)) if sharded else None,
+        ContextShards.of(texts, sharded) if sharded else None,
     )
 
 
-def _slot_bits(keys: int) -> int | None:
+def _slot_bits(sketch: np.ndarray) -> int | None:
+    keys = round(len(sketch) * (sketch < 1).sum() / sketch.sum())
     bits = max((SLOTS_PER_KEY * keys).bit_length(), MIN_SLOT_BITS)
     return bits if bits <= BROADCAST_SLOT_BITS else None
 
 
-def _distinct_keys(texts: DataFrame) -> list[int]:
-    """For each of the `CONTEXTS`, its distinct keys in all texts, to within a few percent.
+def _fitting_slot_bits(texts: DataFrame) -> SlotBits:
+    """Size each context's table by its distinct keys in all texts, known to within a few percent.
 
     The keys' hashes are dealt into ranges. The more keys, the lower the least hash in each range.
+    Further keys only raise that estimate, so once it rules a table out, a task need not hash them.
     """
     shape, empty = (len(CONTEXTS), 1 << SKETCH_BITS), np.iinfo(np.uint64).max
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        least = np.full(shape, empty, np.uint64)
+        least, undecided = np.full(shape, empty, np.uint64), range(len(CONTEXTS))
         for block in text_blocks(batches, BLOCK_BYTES):
-            for window in windows(Texts.of(block["text"]), [None] * len(CONTEXTS)):
-                for context, keys in window.keys.items():
-                    hashes = scramble(keys[window.live])
+            for window in windows(Texts.of(block["text"])):
+                for context in undecided:
+                    hashes = scramble(window.keys(context))
                     places = (hashes >> 64 - SKETCH_BITS).view(np.int64)
                     np.minimum.at(least[context], places, hashes << SKETCH_BITS)
+                undecided = [each for each in undecided if _slot_bits(least[each] / empty)]
         yield pa.record_batch({"place": np.arange(least.size), "least": least.reshape(-1) / empty})
 
     sketches, shares = texts.mapInArrow(sketch, "place long, least double"), np.ones(shape)
     for place, share in sketches.groupBy("place").min("least").collect():
         shares.flat[place] = share
-    return [round(len(row) * (row < 1).sum() / row.sum()) for row in shares]
+    return [_slot_bits(row) for row in shares]
 
 
 def _context_logits(texts: DataFrame, slot_bits: SlotBits) -> list[np.ndarray | None]:
     bounds = bounds_of([0 if bits is None else 16 << bits for bits in slot_bits])
+    tabled = {context: bits for context, bits in enumerate(slot_bits) if bits is not None}
 
     def hand_in(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         for start in range(0, len(counts), SHARD_CELLS):
@@ -135,10 +138,11 @@ def _context_logits(texts: DataFrame, slot_bits: SlotBits) -> list[np.ndarray |
         counts, counted = np.zeros(bounds[-1], np.uint32), 0
         tables = np.split(counts, bounds[1:-1])
         for block in text_blocks(batches, BLOCK_BYTES):
-            for window in windows(Texts.of(block["text"]), slot_bits):
+            for window in windows(Texts.of(block["text"])):
                 ones = (window.live * np.uint64(1 << 32 | 1)).view(np.uint32).reshape(-1)
-                for context, cells in window.cells.items():
-                    np.add.at(tables[context], cells.reshape(-1).astype(np.intp), ones)
+                for context, bits in tabled.items():
+                    cells = window.cells(context, bits).reshape(-1)
+                    np.add.at(tables[context], cells.astype(np.intp), ones)
             if (counted := counted + block.nbytes) > BYTES_PER_TABLE:
                 yield from hand_in(counts)
                 counted = 0

@@ -1,10 +1,11 @@
 """Counts of the contexts that are too many to broadcast, kept in buckets on the cluster.
 
-Counts are held under their keys (see `bit_mixer`), so unrelated contexts share no slot, and the
-number of buckets grows with the keys. A block of texts asks for the logits of its distinct keys.
+Counts are held by phrase (see `phrases`), so unrelated contexts share no slot, and the number of
+buckets grows with the corpus. A block of texts asks for the logits of its distinct phrases.
 
-The keys of a text take several times its own room. They therefore travel in waves, each of which
-frees its shuffle files: training takes a range of keys at a time, and scoring a range of blocks.
+Phrases and their logits take several times the room of a text. They therefore travel in waves, each
+of which frees its shuffle files: training takes a kind of context at a time, and scoring a range of
+blocks.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,71 +19,70 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import bounds_of, distinct, ranges, run_starts
-from tillcast.llm.bit_mixer import Mixer, SlotBits, bit_logits, context_keys
+from tillcast.llm.arrays import bounds_of, over_runs, run_starts
+from tillcast.llm.bit_mixer import BYTE_CONTEXTS, WORD_CONTEXTS, Mixer
 from tillcast.llm.blocks import (
+    BUCKET_RECORDS,
     CELLS,
     bucket_count,
     by_block,
     by_target,
-    from_cells,
     pack,
-    to_cells,
     unpack,
     write_blocks,
 )
 from tillcast.llm.corpus import whole_row, whole_text
+from tillcast.llm.phrases import PhraseIndex, Phrases, phrase_logits
 from tillcast.llm.texts import Texts, text_blocks
 from tillcast.operators.skew import salted_join, spread
 from tillcast.storage.workspace import as_table, in_waves, scratch_tables
 
 BLOCK_BYTES = 2**21
-TRAINING_WAVES = 3
-SCORING_WAVES = 16
+SCORING_WAVES = 4
 # A small corpus takes fewer waves, so that each keeps all cores busy.
 WAVE_BLOCKS_PER_CORE = 2
-
-_KEY = np.dtype([("key", "u8")])
-_BLOCK_COUNT = np.dtype([("key", "u8"), ("count", "u4")])
-_COUNT = np.dtype([("key", "u8"), ("count", "i8")])
-_LOGITS = np.dtype([("logits", "u8")])
+# The bytes of training text for each record that a wave brings to the buckets, roughly.
+BYTES_PER_RECORD = 6
+# The share of the texts that shows which contexts are crowded. No score depends on it.
+CROWDING_SAMPLE = 1 / 256
 
 
 @dataclass(frozen=True)
 class ContextShards:
-    """The `counts` of the contexts whose `slot_bits` are None, a row of `CELLS` per bucket."""
+    """The `counts` of the phrases under some `contexts`, in rows of `CELLS` by bucket.
+
+    The phrases of a `crowded` context would swamp a bucket, so they are cut after their first byte.
+    """
 
     counts: DataFrame
     buckets: int
-    slot_bits: SlotBits
+    contexts: Sequence[int]
+    crowded: pa.Array
 
     @classmethod
-    def of(cls, texts: DataFrame, slot_bits: SlotBits, expected_keys: int) -> "ContextShards":
-        # A wave holds whole buckets.
-        buckets = bucket_count(texts, expected_keys // TRAINING_WAVES) * TRAINING_WAVES
+    def of(cls, texts: DataFrame, contexts: Sequence[int]) -> "ContextShards":
+        size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        buckets = bucket_count(texts, size // BYTES_PER_RECORD)
+        crowded = _crowded_contexts(texts, contexts)
 
-        def count(wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            def is_due(keys: np.ndarray) -> np.ndarray:
-                return _bucket(keys, TRAINING_WAVES) == wave
-
-            for block in text_blocks(batches, TRAINING_WAVES * BLOCK_BYTES):
-                keys = context_keys(Texts.of(block["text"]), slot_bits, is_due)
-                keys.sort()
-                firsts = np.flatnonzero(run_starts(keys))
-                counted = [keys[firsts], np.diff(firsts, append=len(keys))]
-                yield from _to_buckets(counted, _BLOCK_COUNT, buckets).to_batches()
+        def count(due: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in text_blocks(batches, 2 * BLOCK_BYTES):
+                index = PhraseIndex(Texts.of(block["text"]), due, crowded)
+                yield from _to_buckets(index.phrases, buckets, index.counts()).to_batches()
 
         def add_up(bucket: pa.Table) -> pa.Table:
-            keys, counts = _from_buckets(bucket, _BLOCK_COUNT)
-            keys, places = _ranked(keys)
-            totals = np.bincount(places, counts).astype(np.int64)
+            *phrases, counts = _from_buckets(bucket, columns=3)
+            phrases, places = Phrases(*phrases).ranked()
+            totals = np.bincount(places, counts.view(np.int64)).astype(np.int64)
             # One sighting is discounted, so a context seen once has the logits of one never seen.
-            again = _run_totals(bounds_of(totals), keys >> 8) > 1
-            return _to_buckets([keys[again], totals[again]], _COUNT, buckets)
+            sightings = over_runs(np.add, abs(totals), run_starts(phrases.contexts))
+            kept = np.flatnonzero((sightings > 1) & (totals != 0))
+            return _to_buckets(phrases.take(kept), buckets, totals[kept])
 
-        waves = (texts.mapInArrow(partial(count, wave), CELLS) for wave in range(TRAINING_WAVES))
+        kinds = (sorted({*contexts} & {*kind}) for kind in (WORD_CONTEXTS, BYTE_CONTEXTS))
+        waves = (texts.mapInArrow(partial(count, due), CELLS) for due in kinds if due)
         counts = in_waves([by_target(cells, add_up, CELLS) for cells in waves])
-        return cls(counts, buckets, slot_bits)
+        return cls(counts, buckets, contexts, crowded)
 
     def with_bits(self, docs: DataFrame, logits: Broadcast) -> DataFrame:
         """Add the `bits` of each text, given the `logits` of the other contexts."""
@@ -103,20 +103,21 @@ class ContextShards:
 
     def _coded(self, blocks: DataFrame, logits: Broadcast) -> DataFrame:
         """The `digest` and the `bits` of each text in some blocks."""
-        buckets, slot_bits = self.buckets, self.slot_bits
+        buckets, contexts, crowded = self.buckets, self.contexts, self.crowded
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block, content in zip(batch["block"], batch["content"]):
-                    keys = distinct(context_keys(Texts.of(unpack(content)["text"]), slot_bits))
-                    cells = _to_buckets([keys], _KEY, buckets)
+                    index = PhraseIndex(Texts.of(unpack(content)["text"]), contexts, crowded)
+                    cells = _to_buckets(index.phrases, buckets)
                     cells = cells.append_column("block", pa.repeat(block, len(cells)))
                     yield from cells.to_batches()
 
         def code(block: pa.Table, answers: pa.Table) -> pa.Table:
             rows = unpack(block["content"][0])
-            texts, (found,) = Texts.of(rows["text"]), from_cells(answers.sort_by("bucket"), _LOGITS)
-            found = found[_ranked(context_keys(texts, slot_bits))[1]]
+            texts = Texts.of(rows["text"])
+            index = PhraseIndex(texts, contexts, crowded)
+            found = index.by_byte(np.concatenate(_contents(answers.sort_by("bucket"))).view("u8"))
             bits = Mixer(logits.value).code_lengths(texts, found)
             return pa.table({"digest": rows["digest"], "bits": bits})
 
@@ -139,101 +140,74 @@ def _scoring_waves(blocks: DataFrame) -> list[DataFrame]:
     return [blocks.where(F.col("block").between(first, last)) for first, last in ends]
 
 
-def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return (keys >> 32) * buckets >> 32
+def _crowded_contexts(texts: DataFrame, contexts: Sequence[int]) -> pa.Array:
+    """The hashes of the contexts that begin enough phrases to fill a bucket."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, BLOCK_BYTES):
+            phrases = PhraseIndex(Texts.of(block["text"]), contexts).phrases
+            while len(long := np.flatnonzero(phrases.lengths > 1)):
+                yield pa.record_batch({"context": phrases.contexts[long].view(np.int64)})
+                phrases = phrases.take(long).tails()
+
+    sampled = texts.sample(CROWDING_SAMPLE, seed=0).mapInArrow(tally, "context long")
+    is_crowded = F.col("count") > BUCKET_RECORDS * CROWDING_SAMPLE
+    crowded = sampled.groupBy("context").count().where(is_crowded).collect()
+    return pa.array([row.context for row in crowded], pa.int64()).view(pa.uint64())
 
 
-def _to_buckets(columns: Sequence[np.ndarray], record: np.dtype, buckets: int) -> pa.Table:
-    """One row of `CELLS` per bucket, from records whose first column is their ascending keys.
+def _to_buckets(phrases: Phrases, buckets: int, *counts: np.ndarray) -> pa.Table:
+    """One row of `CELLS` per bucket, from phrases that are in the order of their `buckets`.
 
     A context is written as its distance from the one before, and a cell holds the first byte of all
     its records, then the second, and so on. All but the random part of the hashes then compresses.
     """
-    keys, *others = columns
-    targets, records = _bucket(keys, buckets), np.empty(len(keys), record)
+    targets = phrases.buckets(buckets)
     firsts = np.flatnonzero(run_starts(targets))
-    steps = keys.copy()
-    steps[1:] -= keys[:-1] >> 8 << 8
-    steps[firsts] = keys[firsts]
-    for name, column in zip(record.names, [steps, *others], strict=True):
-        records[name] = column
-    planes = records.view(np.uint8).reshape(-1, record.itemsize).T
-    bounds, codec = np.append(firsts, len(keys)), pa.Codec("zstd", 1)
-    cells = [codec.compress(planes[:, a:b].tobytes(), asbytes=True) for a, b in pairwise(bounds)]
+    steps = np.diff(phrases.contexts, prepend=np.uint64(0))
+    steps[firsts] = phrases.contexts[firsts]
+    records = np.column_stack([steps, phrases.spellings, *(each.view("u8") for each in counts)])
+    planes, bounds = records.view(np.uint8).T, [*firsts.tolist(), len(targets)]
+    return _cells(targets[firsts], [planes[:, a:b].copy() for a, b in pairwise(bounds)])
+
+
+def _from_buckets(cells: pa.Table, columns: int) -> list[np.ndarray]:
+    """The contexts, the spellings and any counts in some rows from `_to_buckets`."""
+    bounds = _record_bounds(cells, columns)
+    records = np.empty((bounds[-1], columns), np.uint64)
+    for planes, (a, b) in zip(_contents(cells), pairwise(bounds.tolist())):
+        records[a:b].view(np.uint8)[:] = planes.reshape(-1, b - a).T
+    steps, *others = records.T
+    contexts = np.cumsum(steps)
+    before = contexts[bounds[:-1]] - steps[bounds[:-1]]
+    return [contexts - np.repeat(before, np.diff(bounds)), *others]
+
+
+def _record_bounds(cells: pa.Table, columns: int) -> np.ndarray:
+    return bounds_of(cells["size"].to_numpy() // (8 * columns))
+
+
+def _cells(targets: np.ndarray, contents: list[np.ndarray]) -> pa.Table:
+    codec = pa.Codec("zstd", 1)
     return pa.table(
         {
-            "target": targets[firsts].astype(np.int64),
-            "size": np.diff(bounds) * record.itemsize,
-            "cell": pa.array(cells, pa.binary()),
+            "target": targets.astype(np.int64),
+            "size": pa.array([each.nbytes for each in contents], pa.int64()),
+            "cell": pa.array([codec.compress(each, asbytes=True) for each in contents], "binary"),
         }
     )
 
 
-def _from_buckets(cells: pa.Table, record: np.dtype) -> list[np.ndarray]:
-    """The columns of the records in some rows from `_to_buckets`."""
-    lengths = cells["size"].to_numpy() // record.itemsize
-    bounds = bounds_of(lengths)
-    records = np.empty(bounds[-1], record)
-    planes = records.view(np.uint8).reshape(-1, record.itemsize).T
-    for cell, (a, b) in zip(cells["cell"].to_pylist(), pairwise(bounds.tolist())):
-        plain = pa.decompress(cell, (b - a) * record.itemsize, "zstd")
-        planes[:, a:b] = np.frombuffer(plain, np.uint8).reshape(record.itemsize, -1)
-    steps, *others = (records[name] for name in record.names)
-    distances = steps >> 8 << 8
-    before = np.cumsum(distances) - distances
-    return [steps + before - np.repeat(before[bounds[:-1]], lengths), *others]
-
-
-def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct keys, and each key's place among them."""
-    # Sorting numbers is far quicker than an argsort, so each carries its position in place of the
-    # end of its hash. That leaves a few out of order, which a merge sort mends in about one pass.
-    bits = len(keys).bit_length()
-    order = keys >> bits + 8 << 8
-    order |= keys.astype(np.uint8)
-    order <<= bits
-    order |= np.arange(len(keys), dtype=np.uint64)
-    order.sort()
-    order &= (1 << bits) - 1
-    keys = keys.take(order.view(np.int64))
-    mended = np.argsort(keys, kind="stable")
-    moved = np.flatnonzero(mended != np.arange(len(keys)))
-    keys[moved], order[moved] = keys[mended[moved]], order[mended[moved]]
-    firsts, places = np.flatnonzero(run_starts(keys)), np.empty(len(keys), np.int32)
-    ranks = np.arange(len(firsts), dtype=np.int32)
-    places[order.view(np.int64)] = np.repeat(ranks, np.diff(firsts, append=len(keys)))
-    return keys[firsts], places
-
-
-def _run_totals(before: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """For each value, the summed counts of its run, given the `bounds_of` the counts."""
-    bounds = np.append(np.flatnonzero(run_starts(values)), len(values))
-    return np.repeat(np.diff(before[bounds]), np.diff(bounds))
+def _contents(cells: pa.Table) -> list[np.ndarray]:
+    codec, rows = pa.Codec("zstd"), zip(cells["cell"].to_pylist(), cells["size"].to_pylist())
+    return [np.frombuffer(codec.decompress(*row, asbytes=True), np.uint8) for row in rows]
 
 
 def _answer(questions: pa.Table, counted: pa.Table) -> pa.Table:
-    """For each block that asks a bucket, the logits of its keys in their order."""
-    wanted, places = _ranked(_from_buckets(questions, _KEY)[0])
-    found = _key_logits(wanted, *_from_buckets(counted, _COUNT))
-    askers = np.repeat(questions["block"].to_numpy(), questions["size"].to_numpy() // _KEY.itemsize)
-    return to_cells([found[places]], _LOGITS, askers).append_column("bucket", questions["target"])
-
-
-def _key_logits(wanted: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The logits in favour of each wanted key's eight bits, packed. Both lists are sorted."""
-    starts = np.flatnonzero(run_starts(wanted >> 8))
-    firsts = np.searchsorted(keys, wanted[starts] >> 8 << 8)
-    sizes = np.searchsorted(keys, wanted[starts] | 255, "right") - firsts
-    seen, related = sizes > 0, ranges(firsts, sizes)
-    answered = ranges(starts[seen], np.diff(starts, append=len(wanted))[seen])
-    keys, places = _ranked(np.concatenate([keys[related], wanted[answered]]))
-    own, logits = np.zeros(len(keys), np.int64), np.empty((len(keys), 8), np.int8)
-    own[places[: len(related)]] = counts[related]
-    before = bounds_of(own)
-    for bit in range(8):
-        both, is_one = _run_totals(before, keys >> bit + 1), keys.astype(np.int8) >> bit & 1
-        ones = np.where(is_one, own, both - own)
-        logits[:, 7 - bit], own = bit_logits(both - ones, ones) * (2 * is_one - 1), both
-    found = np.zeros(len(wanted), np.uint64)
-    found[answered] = logits.view(np.uint64)[places[len(related) :], 0]
-    return found
+    """For each block that asks a bucket, the logits of its phrases' bytes in their order."""
+    asked = Phrases(*_from_buckets(questions, columns=2))
+    *known, counts = _from_buckets(counted, columns=3)
+    logits = phrase_logits(asked, Phrases(*known), counts.view(np.int64))
+    bounds = bounds_of(asked.lengths)[_record_bounds(questions, columns=2)]
+    cells = _cells(questions["block"].to_numpy(), [logits[a:b] for a, b in pairwise(bounds)])
+    return cells.append_column("bucket", questions["target"])
