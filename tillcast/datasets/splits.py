@@ -60,8 +60,10 @@ def build_splits(
     offsets: Sequence[int] = TRAINING_OFFSETS,
     recipe: Recipe = Recipe(),
     seed: int = DEFAULT_SEED,
+    assembly: Assembly | None = None,
 ) -> Splits:
-    return splits_by_features(spark, source, [recipe.features], run_day, offsets, recipe, seed)[0]
+    choices = [recipe.features]
+    return splits_by_features(spark, source, choices, run_day, offsets, recipe, seed, assembly)[0]
 
 
 def splits_by_features(
@@ -72,18 +74,24 @@ def splits_by_features(
     offsets: Sequence[int] = TRAINING_OFFSETS,
     recipe: Recipe = Recipe(),
     seed: int = DEFAULT_SEED,
+    assembly: Assembly | None = None,
 ) -> list[Splits]:
     """The splits that the recipe gives with each choice of features in place of its own.
 
     Prices, sizes and peers are built once for all. Only they multiply rows, so choices that agree
     on them draw the same rows, and each takes its columns from one stored table.
+
+    Args:
+        assembly: The features, if the caller has them already for the offsets and the test day.
     """
     recipes = [replace(recipe, features=features) for features in choices]
     training, sources = recipe.snapshots(run_day, offsets), open_sources(spark, source)
     if min(training.offsets) <= YESTERDAY:
         raise ValueError("training offsets must be 2 or more, because offset 1 is the test day")
-    scope = feature_scope(sources, training.with_offsets([*training.offsets, YESTERDAY]))
-    assembly = Assembly(scope, [name for each in recipes for name in each.features], reused=True)
+    if assembly is None:
+        scope = feature_scope(sources, training.with_offsets([*training.offsets, YESTERDAY]))
+        names = [name for each in recipes for name in each.features]
+        assembly = Assembly(scope, names, reused=True)
 
     def grain(of: Recipe) -> tuple[str, ...]:
         return tuple(name for name in MULTI_VALUED if name in of.features)

@@ -13,6 +13,8 @@ from tillcast.features.registry import (
     MULTI_VALUED,
     WAREHOUSE_FEATURES,
     WEEKDAY,
+    Family,
+    Feature,
     Scope,
     build_families,
     columns_of,
@@ -45,9 +47,12 @@ class Assembly:
 
     Args:
         reused: Store the multi-valued features, for when `rows` is called more than once.
+        days_reused: Store the daily figures, for when the same dates are asked for again.
     """
 
-    def __init__(self, scope: Scope, features: Sequence[str], reused: bool = False) -> None:
+    def __init__(
+        self, scope: Scope, features: Sequence[str], reused: bool = False, days_reused: bool = False
+    ) -> None:
         self.scope = scope
         self.features = select_features(features)
         parts = {
@@ -60,7 +65,11 @@ class Assembly:
         if reused:
             stored = map_concurrently(scope.sources.spark, as_table, parts.values())
             parts = dict(zip(parts, stored, strict=True))
-        self._variants = parts
+        self._variants, self._stored_calendars = parts, {}
+        if days_reused:
+            calendars = self._calendars(scope, self.features)
+            stored = map_concurrently(scope.sources.spark, as_table, calendars.values())
+            self._stored_calendars = dict(zip(calendars, stored, strict=True))
         item_counts = scope.items.groupBy("sku").count()
         self._lanes = KnownLanes(item_counts, "sku", F.col("count") / ITEMS_PER_LANE)
 
@@ -71,17 +80,16 @@ class Assembly:
         scope = replace(self.scope, snapshots=snapshots or self.scope.snapshots)
         chosen = [each for each in self.features if each.name in only]
         variants = {name: spans for name, spans in self._variants.items() if name in only}
-        daily = [each for each in chosen if each is not WEEKDAY and each.name not in variants]
         lanes, keys = self._lanes, self._lanes.partitioning
         # Both sides have a row for every SKU and date. One that is off is the bare SKU.
         # It is stored, or Spark would drop `spread` as redundant and merge the tasks.
         across = variants.pop("prices", scope.skus)
         down = variants.pop("sizes") if "sizes" in variants else as_table(scope.skus)
         calendars, figures = [], {}
-        for number, family in enumerate(build_families(scope, daily).values()):
+        for number, days in enumerate(self._calendars(scope, chosen).values()):
             calendar = f"_calendar_{number}"
-            calendars.append(calendar_of(family, "sku", calendar))
-            for name in family.drop("sku", "snapshot_date").columns:
+            calendars.append(days.withColumnRenamed("calendar", calendar))
+            for name in days.schema["calendar"].dataType.valueType.names:
                 figures[name] = F.expr(f"{calendar}[snapshot_date].{name}")
         runs = spread(lanes.tile(down, across=False), *keys)
         # The size of a map is underestimated, so Spark must not choose to broadcast one.
@@ -93,6 +101,14 @@ class Assembly:
             "snapshot_date", "sku", *columns_of(chosen)
         )
 
+    def _calendars(self, scope: Scope, chosen: Sequence[Feature]) -> dict[Family, DataFrame]:
+        """For each family of daily features, a `calendar` of its figures per SKU."""
+        daily = [each for each in chosen if each is not WEEKDAY and each.name not in MULTI_VALUED]
+        if self._stored_calendars:
+            return {each.family: self._stored_calendars[each.family] for each in daily}
+        families = build_families(scope, daily).items()
+        return {family: calendar_of(rows, "sku", "calendar") for family, rows in families}
+
 
 def feature_matrix(
     spark: SparkSession,

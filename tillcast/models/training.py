@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillcast.datasets.balance import DEFAULT_SEED, drawn_features
 from tillcast.datasets.imputation import fill_inputs, fill_target, input_medians, medians_by
 from tillcast.datasets.splits import Splits, build_splits, splits_by_features
-from tillcast.features.matrix import feature_matrix
+from tillcast.features.matrix import Assembly, feature_matrix, feature_scope
 from tillcast.features.registry import FEATURE_NAMES, TARGET, WAREHOUSE_FEATURES, Recipe
 from tillcast.functions.literals import local_frame
 from tillcast.models.demand import DEFAULT_FOREST, DemandModel, ForestSettings
@@ -64,9 +64,10 @@ def train_model(
     recipe: Recipe = Recipe(),
     seed: int = DEFAULT_SEED,
     forest: ForestSettings = DEFAULT_FOREST,
+    assembly: Assembly | None = None,
 ) -> DemandModel:
     """The model that `demand_model_train` would save, without writing any of its outputs."""
-    splits = build_splits(spark, source, run_day, offsets, recipe, seed)
+    splits = build_splits(spark, source, run_day, offsets, recipe, seed, assembly)
     return Trial.prepare(splits).fit(forest, seed)
 
 
@@ -234,16 +235,20 @@ def saved_model_scoring(
     """Load the model saved for the run day and predict every SKU on each of the last `days` days.
 
     It is an error if `model_folder` holds no such model. Without a folder, a model is first
-    trained on those days and saved to a new one.
+    trained on those days and saved to a new one; their features are then built once for both.
     """
     sources, offsets = open_sources(spark, source), range(YESTERDAY, days + 1)
+
+    def features_of(recipe: Recipe, reused: bool) -> Assembly:
+        scope = feature_scope(sources, recipe.snapshots(run_day, offsets))
+        return Assembly(scope, recipe.features, reused=reused, days_reused=reused)
+
+    assembly = None
     if model_folder is None:
-        model_folder = output_folder(spark, None)
-        train_model(spark, sources, run_day=run_day, offsets=offsets[1:]).save(
+        model_folder, assembly = output_folder(spark, None), features_of(Recipe(), reused=True)
+        train_model(spark, sources, run_day=run_day, offsets=offsets[1:], assembly=assembly).save(
             spark, model_folder, run_day
         )
     model = DemandModel.load(spark, model_folder, run_day)
-    history = feature_matrix(
-        spark, sources, model.recipe.snapshots(run_day, offsets), model.recipe.features
-    )
+    history = (assembly or features_of(model.recipe, reused=False)).rows()
     return sku_errors(model.predict(fill_target(history))).drop("mae")
