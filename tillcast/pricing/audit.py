@@ -1,6 +1,8 @@
 """Whether swept demand can be believed: the shapes of its curves, and real price rises."""
 
+from collections.abc import Callable
 from datetime import date
+from operator import gt, lt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,33 +20,46 @@ from tillcast.snapshots import DEFAULT_RUN_DAY, HISTORY_DAYS, YESTERDAY
 from tillcast.sources.tables import Source, open_sources
 from tillcast.storage.workspace import as_table
 
+STEPS_PER_ROW = 13
+
 
 def curve_shapes(sweep: DataFrame) -> DataFrame:
-    """Describe each SKU's curve: its summed `predicted_sales` by step, over rows with a profit."""
-    units, by_step = F.col("units"), Window.partitionBy("sku").orderBy("step")
-    rises, falls = F.count_if(F.col("change") > 0), F.count_if(F.col("change") < 0)
+    """Describe each SKU's curve: its summed `predicted_sales` by step, over rows with a profit.
+
+    Neighbouring steps are summed side by side, so that a few rows per SKU are shuffled.
+    """
+    sums = (
+        F.expr(f"sum(if(step % {STEPS_PER_ROW} = {place}, predicted_sales, NULL))")
+        for place in range(STEPS_PER_ROW)
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("stretch", "units")))["units"]
+    curves = (
+        sweep.where(F.col("profit").isNotNull())
+        .groupBy("sku", F.expr(f"step div {STEPS_PER_ROW}").alias("stretch"))
+        .agg(F.count("*").alias("rows"), F.array(*sums).alias("units"))
+        .groupBy("sku")
+        .agg(F.sum("rows").alias("row_count"), F.array_compact(F.flatten(in_order)).alias("curve"))
+    )
+
+    def changes(test: Callable[[Column, Column], Column]) -> Column:
+        return F.size(F.filter("curve", lambda units, at: test(units, F.get("curve", at - 1))))
+
+    rises, falls = F.col("rise_count"), F.col("fall_count")
     shape = (
-        F.when(F.every(units == 0), "no_sales")
+        F.when((rises + falls == 0) & (F.col("first_sales") == 0), "no_sales")
         .when(rises + falls == 0, "flat")
         .when(rises == 0, "falling")
         .when(falls == 0, "rising")
         .otherwise("mixed")
     )
-    return (
-        sweep.where(F.col("profit").isNotNull())
-        .groupBy("sku", "step")
-        .agg(F.sum("predicted_sales").alias("units"), F.count("*").alias("rows"))
-        .withColumn("change", units - F.lag(units).over(by_step))
-        .groupBy("sku")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.min_by(units, "step").alias("first_sales"),
-            F.max_by(units, "step").alias("last_sales"),
-            rises.cast("int").alias("rise_count"),
-            falls.cast("int").alias("fall_count"),
-            shape.alias("curve_shape"),
-        )
-    )
+    return curves.select(
+        "sku",
+        "row_count",
+        F.get("curve", 0).alias("first_sales"),
+        F.get("curve", F.size("curve") - 1).alias("last_sales"),
+        changes(gt).alias("rise_count"),
+        changes(lt).alias("fall_count"),
+    ).withColumn("curve_shape", shape)
 
 
 def flat_share(shapes: DataFrame) -> float | None:
