@@ -31,7 +31,8 @@ class Lanes:
     """
 
     def __init__(self, sizes: DataFrame, keys: Sequence[str], lanes_needed: Column) -> None:
-        lanes = F.least(F.ceil(lanes_needed), F.lit(MAX_LANES))
+        # `least` skips a null, which would give a key without rows the most lanes of all.
+        lanes = F.least(F.zeroifnull(F.ceil(lanes_needed)), F.lit(MAX_LANES))
         hot_keys = [f"_hot_{key}" for key in keys]
         self._is_hot = [F.col(key).eqNullSafe(F.col(hot)) for key, hot in zip(keys, hot_keys)]
         self._hot = F.broadcast(
