@@ -231,15 +231,19 @@ def _count_block(
     draws = np.frombuffer(block["weights"], np.uint8).reshape(-1, len(bins))
     labels, label_index = _numbered(np.frombuffer(block["labels"], np.int64))
     bin_count = max(map(len, cuts)) + 1
-    cell_count = len(cuts) * bin_count
-    cells = bins + np.arange(0, cell_count, bin_count, dtype=np.int32)
     for root, weights in zip(forest.roots, draws):
-        node = forest.leaves_reached(root, bins)
-        drawn = np.repeat(np.arange(len(node)), weights * (node >= first_open))
-        groups, group = _numbered((node * len(labels) + label_index)[drawn])
-        slots = (group[:, None] * cell_count + cells.take(drawn, axis=0)).ravel()
-        counts = np.bincount(slots, minlength=len(groups) * cell_count)
-        for code, row in zip(groups.tolist(), counts.reshape(-1, cell_count)):
+        drawn = np.flatnonzero(weights > 0)
+        node = forest.leaves_reached(root, bins.take(drawn, axis=0))
+        still_open = np.flatnonzero(node >= first_open)
+        drawn, node = drawn.take(still_open), node.take(still_open)
+        groups, group = _numbered(node * len(labels) + label_index.take(drawn))
+        starts, times = group * bin_count, weights.take(drawn).astype(float)
+        # An input at a time, the slots and their counts stay in the processor's caches.
+        counts = np.empty((len(groups), len(cuts), bin_count), np.int64)
+        for at, column in enumerate(bins.take(drawn, axis=0).T):
+            found = np.bincount(starts + column, times, len(groups) * bin_count)
+            counts[:, at] = found.reshape(-1, bin_count)
+        for code, row in zip(groups.tolist(), counts.reshape(-1, len(cuts) * bin_count)):
             yield code // len(labels), labels[code % len(labels)], row
 
 
